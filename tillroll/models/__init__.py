@@ -1 +1 @@
-"""Learned estimates. The predictions hold back the end of the ledger and return it for comparison."""
+"""Learned estimates. Predictions hold back the end of the ledger and return it for comparison."""

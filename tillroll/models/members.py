@@ -51,7 +51,7 @@ def _visit_rate(horizon: int) -> Column:
 
 
 def _activity(horizon: int) -> list[Column]:
-    """Signs of whether a member is still active. They level off, so shared cards can't sway a fit."""
+    """Signs that a member is still active. They level off, so shared cards can't sway a fit."""
     idle, rate = F.col("idle_days"), _visit_rate(horizon)
     rate_while_active = F.col("visits") / (F.col("tenure") - idle + horizon)
     missed_visits = F.least(idle * rate_while_active, F.lit(10.0))

@@ -28,14 +28,16 @@ def member_segments(ledger: DataFrame, segments: int = 5, seed: int = 0) -> Data
         .withColumn("recency_days", F.datediff(last_purchase_date(ledger), "last_visit"))
         .drop("last_visit")
     )
-    if members.isEmpty():
+    axes = _standardised_axes(members)
+    if not axes:
         return members.withColumn("segment", F.lit(0))
-    points = members.withColumn("features", array_to_vector(_standardised_point(members)))
+    points = members.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=segments, seed=seed, predictionCol="segment", tol=1e-2).fit(points)
     return model.transform(points).drop("features")
 
 
-def _standardised_point(members: DataFrame) -> Column:
+def _standardised_axes(members: DataFrame) -> list[Column]:
+    """The figures in which members differ at all, scaled to mean 0 and variance 1."""
     axes = [
         F.log("visits"),
         F.log1p(F.greatest("mean_value", F.lit(0.0))),
@@ -43,9 +45,4 @@ def _standardised_point(members: DataFrame) -> Column:
         F.log1p("recency_days"),
     ]
     moments = members.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    return F.array(
-        *(
-            (axis - mean) / spread if spread else F.lit(0.0)
-            for axis, (mean, spread) in zip(axes, moments)
-        )
-    )
+    return [(axis - mean) / spread for axis, (mean, spread) in zip(axes, moments) if spread]

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tillroll.operators.ordered import SLICE, OrderedGroups
+from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.timelines import order_with_nulls_last
 
 Rule = Callable[[np.ndarray], Sequence]
 
+_PART = "_part"
 _STARTS = "_starts"
 _DIGESTS = "_digests"
 
@@ -53,15 +54,16 @@ def grouped_transform(
     """
     grouping = OrderedGroups.of if condense else OrderedGroups.whole
     timelines = grouping(ledger, ["member"], order_with_nulls_last())
-    rows = timelines.sorted_slices(_STARTS).select("seq", "member", column, SLICE, _STARTS)
-    output = rows.select("seq", "member", column, F.lit(None).cast(result_type).alias("result"))
+    rows = _in_order(timelines, column)
+    kept = rows.drop(_PART, _STARTS).columns
+    output = rows.select(*kept, F.lit(None).cast(result_type).alias("result"))
     arrow_type = to_arrow_type(output.schema["result"].dataType)
     if timelines.is_sliced:
-        rows = _with_digests(rows, column, condense)
+        rows = _with_digests(rows, _in_order(timelines.hot_groups(), column), column, condense)
 
     def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_slices(batches):
-            slices = table[SLICE].to_numpy()
+            slices = table[_PART].fill_null(-1).to_numpy()
             results = []
             for start, values in _values_by_slice(table, column):
                 if slices[start] < 0:
@@ -69,32 +71,40 @@ def grouped_transform(
                 else:
                     digests = table[_DIGESTS][start].as_py()
                     results.extend(_among_digests(rule, values, slices[start], digests))
-            kept = table.select(["seq", "member", column])
-            yield from kept.append_column("result", pa.array(results, arrow_type)).to_batches()
+            result = pa.array(results, arrow_type)
+            yield from table.select(kept).append_column("result", result).to_batches()
 
     return rows.mapInArrow(apply_rule, output.schema)
 
 
-def _with_digests(rows: DataFrame, column: str, condense: Rule) -> DataFrame:
+def _in_order(timelines: OrderedGroups, column: str) -> DataFrame:
+    marks = {_PART: timelines.slice_number(), _STARTS: timelines.starts_slice()}
+    columns = dict.fromkeys(["seq", "member", column, *marks])
+    return timelines.with_columns(**marks).sorted_rows().select(*columns)
+
+
+def _with_digests(rows: DataFrame, hot_rows: DataFrame, column: str, condense: Rule) -> DataFrame:
     """Give the first row of each hot slice the condensed values of all its member's slices."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_slices(batches):
             digests = [list(condense(values)) for _, values in _values_by_slice(table, column)]
-            firsts = table.filter(table[_STARTS]).select(["member", SLICE])
+            firsts = table.filter(table[_STARTS]).select(["member", _PART])
             values = pa.array(digests, pa.list_(table[column].type))
             yield from firsts.append_column("values", values).to_batches()
 
     types = dict(rows.dtypes)
+    schema = f"member {types['member']}, {_PART} int, values array<{types[column]}>"
     # A few values for each slice, and there are fewer than two slices per shuffle partition.
     digests = (
-        rows.where(F.col(SLICE) >= 0)
-        .mapInArrow(digest, f"member {types['member']}, {SLICE} int, values array<{types[column]}>")
+        hot_rows.mapInArrow(digest, schema)
         .groupBy(F.col("member").alias("_member"))
-        .agg(F.sort_array(F.collect_list(F.struct(SLICE, "values"))).alias(_DIGESTS))
+        .agg(F.sort_array(F.collect_list(F.struct(_PART, "values"))).alias(_DIGESTS))
     )
     on_first_row = F.col("member").eqNullSafe(F.col("_member")) & F.col(_STARTS)
-    return rows.join(F.broadcast(digests), on_first_row, "left").drop("_member")
+    joined = rows.join(F.broadcast(digests), on_first_row, "left").drop("_member")
+    # Spark converts long runs of null arrays to Arrow far more slowly than empty ones.
+    return joined.withColumn(_DIGESTS, F.coalesce(_DIGESTS, F.array()))
 
 
 def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -127,7 +137,7 @@ def _checked(rule: Rule, values: np.ndarray) -> Sequence:
 
 
 def _among_digests(rule: Rule, values: np.ndarray, own: int, digests: list[dict]) -> Sequence:
-    before = [value for digest in digests if digest[SLICE] < own for value in digest["values"]]
-    after = [value for digest in digests if digest[SLICE] > own for value in digest["values"]]
+    before = [value for digest in digests if digest[_PART] < own for value in digest["values"]]
+    after = [value for digest in digests if digest[_PART] > own for value in digest["values"]]
     padded = np.concatenate([np.array(before, values.dtype), values, np.array(after, values.dtype)])
     return _checked(rule, padded)[len(before) : len(before) + len(values)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.codes import member_code
 from tillroll.operators.ordered import number_rows
-from tillroll.operators.skew import spread_join
+from tillroll.operators.skew import null_safe_join, spread_join
 from tillroll.sources.schemas import MEMBER_CODES
 from tillroll.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ def altered_members(source: DataFrame, copy: DataFrame, codes: DataFrame) -> Dat
         checksum = F.sum(F.xxhash64("seq", "value").cast("decimal(28,0)"))
         return ledger.groupBy("member").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
 
-    expected = spread_join(checksums(source), codes, ["member"], "left", spread_by=None)
+    expected = null_safe_join(checksums(source), codes, ["member"], "left")
     found = checksums(copy).select("member", -F.col("rows"), -F.col("checksum"))
     return (
         expected.select("code", "rows", "checksum")
@@ -93,7 +93,8 @@ def verify_anonymization(source: DataFrame, copy: DataFrame, codes: DataFrame) -
 
     `problem` is 'lost_row', 'extra_row', 'wrong_code' or 'changed_value'. Null equals null.
     """
-    expected = with_member_codes(source, codes).select("seq", F.struct("code", "value").alias("was"))
+    coded = with_member_codes(source, codes)
+    expected = coded.select("seq", F.struct("code", "value").alias("was"))
     found = copy.select("seq", F.struct(F.col("member").alias("code"), "value").alias("now"))
     was, now = F.col("was"), F.col("now")
     on_both = was.isNotNull() & now.isNotNull()

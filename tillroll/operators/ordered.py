@@ -9,24 +9,21 @@ All other groups stay whole in the same shuffle. Without a hot group the plan is
 """
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import (
-    KeySizes,
     estimate_key_sizes,
     hot_key_rows,
-    key_hash,
+    null_safe_join,
     shuffle_partitions,
-    spread_join,
 )
+from tillroll.operators.slices import SLICE, position_in, with_slices
 from tillroll.sources.scratch import materialize
 
-# The partition that a row goes to: from 0 up on the rows of hot groups, and negative, counted from
-# the last partition, on those of whole groups.
-SLICE = "_slice"
-_DRAWS_PER_SLICE = 40
+Aggregate = Callable[[Column | str], Column]
 
 _START, _HERE, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
@@ -38,7 +35,7 @@ def _column(value: Column | str) -> Column:
 class OrderedGroups:
     """Rows grouped by `keys` and sorted ascending by `order`, which must have no ties in a group.
 
-    The window methods return columns for this object's `with_columns` and `where`:
+    The window methods return columns for this object's own `with_columns` and `where`:
 
         groups = OrderedGroups.of(ledger, ["member"], ["date", "seq"])
         groups.with_columns(spend=groups.running_sum("value"), then=groups.next("date")).rows
@@ -52,49 +49,44 @@ class OrderedGroups:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column],
-        shuffled: DataFrame | None = None,
+        is_hot: Column | None,
+        shuffled: DataFrame,
     ):
-        """Use `of` or `whole`. `shuffled` is `rows` brought together, if they aren't already."""
-        self._rows = rows
-        self._keys = list(keys)
-        self._order = list(order)
-        self._shuffled = rows if shuffled is None else shuffled
-        self.is_sliced = SLICE in rows.columns
+        """Use `of` or `whole`. `shuffled` is `rows` once each slice has been brought together."""
+        self._rows, self._shuffled = rows, shuffled
+        self._keys, self._order, self._is_hot = list(keys), list(order), is_hot
         self._slice_keys = [*keys, SLICE] if self.is_sliced else self._keys
         self._within = Window.partitionBy(*self._slice_keys).orderBy(*order)
         self._across = Window.partitionBy(*keys).orderBy(SLICE)
-        self._summaries: dict[str, tuple[Callable[[str], Column], Column]] = {}
+        self._summaries: dict[str, tuple[Aggregate, Column]] = {}
         self._carries: dict[str, Column] = {}
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-    ) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Look for hot groups and choose where to cut them. No keys make the table one group.
 
         The rows are read more than once, so materialize them first if they are costly to compute.
         """
-        order = [_column(column) for column in order]
-        if keys:
-            sizes = estimate_key_sizes(rows, keys)
-        else:
-            count = rows.count()
-            sizes = KeySizes(count, {0: count} if count else {})
+        sizes = estimate_key_sizes(rows, keys)
         if not sizes.hot:
             return cls.whole(rows, keys, order)
         spark = rows.sparkSession
         useful = max(spark.sparkContext.defaultParallelism, int(sizes.rows / hot_key_rows(spark)))
         partitions = min(shuffle_partitions(spark), useful)
-        sliced = rows.withColumn(SLICE, _slice_of_row(rows, keys, order, sizes, partitions))
-        return cls(sliced, keys, order, sliced.repartitionById(partitions, SLICE))
+        order = [_column(column) for column in order]
+        sliced = with_slices(rows, sizes, order, partitions)
+        return cls(sliced, keys, order, sizes.is_hot(), sliced.repartitionById(partitions, SLICE))
 
     @classmethod
-    def whole(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-    ) -> "OrderedGroups":
+    def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Keep every group in one task, for groups that are known to be small."""
-        order = [_column(column) for column in order]
-        return cls(rows, keys, order, rows.repartition(*keys) if keys else rows.coalesce(1))
+        shuffled = rows.repartition(*keys) if keys else rows.coalesce(1)
+        return cls(rows, keys, [_column(column) for column in order], None, shuffled)
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any group has been cut."""
+        return self._is_hot is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -105,25 +97,23 @@ class OrderedGroups:
         """The rows laid out so that, read partition by partition, every group is in order."""
         return self._shuffled.sortWithinPartitions(*self._slice_keys, *self._order).drop(SLICE)
 
-    def sorted_slices(self, starts_slice: str) -> DataFrame:
-        """Like `sorted_rows`, with `SLICE` and a flag on the first row of each slice or group."""
-        flagged = self._shuffled.withColumn(starts_slice, F.row_number().over(self._within) == 1)
-        rows = flagged.sortWithinPartitions(*self._slice_keys, *self._order)
-        return rows if self.is_sliced else rows.withColumn(SLICE, F.lit(-1))
-
-    def with_columns(self, **columns: Column) -> "OrderedGroups":
+    def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns other than the keys and the order."""
         rows = self._shuffled
         if self._carries:
             # One row per slice: fewer than two per shuffle partition, however large the table.
             carries = F.broadcast(materialize(self._carry_table()))
-            rows = spread_join(rows, carries, self._slice_keys, "left", spread_by=None)
-        return OrderedGroups(rows.withColumns(columns).drop(*self._carries), self._keys, self._order)
+            rows = null_safe_join(rows, carries, self._slice_keys, "left")
+        return self._continued(rows.withColumns(columns).drop(*self._carries))
 
-    def where(self, condition: Column) -> "OrderedGroups":
+    def where(self, condition: Column) -> Self:
         """Keep the rows that meet the condition. Later windows no longer see the others."""
         marked = self.with_columns(_keep=condition)._rows
-        return OrderedGroups(marked.where("_keep").drop("_keep"), self._keys, self._order)
+        return self._continued(marked.where("_keep").drop("_keep"))
+
+    def hot_groups(self) -> Self:
+        """Only the groups that have been cut."""
+        return self._continued(self._shuffled.where(self._is_hot if self.is_sliced else "false"))
 
     def row_number(self) -> Column:
         """The row's place in its group, from 1."""
@@ -132,63 +122,87 @@ class OrderedGroups:
     def running_sum(self, value: Column | str) -> Column:
         """The sum through this row. Nulls count as 0."""
         value = F.coalesce(_column(value), F.lit(0))
-        earlier = self._carry(self._sum_of_earlier_slices(value))
-        return self._local(F.sum(value), _HERE) + F.coalesce(earlier, F.lit(0))
+        in_slice = self._in_slice(F.sum(value), _HERE)
+        if not self.is_sliced:
+            return in_slice
+        return in_slice + F.coalesce(self._carry(self._sum_of_earlier_slices(value)), F.lit(0))
 
     def lowest_running_sum(self, value: Column | str) -> Column:
         """The lowest point that the running sum reaches anywhere in the group."""
         value = F.coalesce(_column(value), F.lit(0))
-        running = self._local(F.sum(value), _HERE)
-        in_slice = self._sum_of_earlier_slices(value) + self._summary(F.min, running)
-        in_group = F.min(in_slice).over(self._across.rowsBetween(_START, _END))
-        return F.coalesce(self._carry(in_group), self._local(F.min(running), _END))
+        running = self._in_slice(F.sum(value), _HERE)
+        in_slice = self._in_slice(F.min(running), _END)
+        if not self.is_sliced:
+            return in_slice
+        per_slice = self._sum_of_earlier_slices(value) + self._summary(F.min, running)
+        in_group = F.min(per_slice).over(self._across.rowsBetween(_START, _END))
+        return F.coalesce(self._carry(in_group), in_slice)
 
     def running_max(self, value: Column | str) -> Column:
         """The highest value through this row."""
-        earlier = self._of_slices(F.max, value, _START, -1)
-        return F.greatest(self._local(F.max(value), _HERE), self._carry(earlier))
+        in_slice = self._in_slice(F.max(value), _HERE)
+        if not self.is_sliced:
+            return in_slice
+        return F.greatest(in_slice, self._carry(self._of_slices(F.max, value, _START, -1)))
 
-    def overall(self, aggregate: Callable[[Column | str], Column], value: Column | str) -> Column:
+    def overall(self, aggregate: Aggregate, value: Column | str) -> Column:
         """`F.sum`, `F.min` or `F.max` of the whole group."""
-        in_group = self._of_slices(aggregate, value, _START, _END)
-        return F.coalesce(self._carry(in_group), self._local(aggregate(value), _END))
+        in_slice = self._in_slice(aggregate(value), _END)
+        if not self.is_sliced:
+            return in_slice
+        return F.coalesce(self._carry(self._of_slices(aggregate, value, _START, _END)), in_slice)
 
     def latest(self, value: Column | str) -> Column:
         """The last non-null value through this row."""
-        earlier = self._of_slices(F.max, self._with_position(value), _START, -1)["value"]
-        return F.coalesce(self._local(F.last(value, ignorenulls=True), _HERE), self._carry(earlier))
+        in_slice = self._in_slice(F.last(value, ignorenulls=True), _HERE)
+        if not self.is_sliced:
+            return in_slice
+        earlier = self._of_slices(F.max, self._with_position(value), _START, -1)
+        return F.coalesce(in_slice, self._carry(earlier["value"]))
 
     def next(self, value: Column | str) -> Column:
         """The first non-null value after this row."""
-        later = self._of_slices(F.min, self._with_position(value), 1, _END)["value"]
         # LEAD ... IGNORE NULLS takes linear time, where FIRST over the following rows is quadratic.
         lead = F.call_function("lead", _column(value), F.lit(1), F.lit(None), F.lit(True))
-        return F.coalesce(lead.over(self._within), self._carry(later))
+        in_slice = lead.over(self._within)
+        if not self.is_sliced:
+            return in_slice
+        later = self._of_slices(F.min, self._with_position(value), 1, _END)
+        return F.coalesce(in_slice, self._carry(later["value"]))
+
+    def slice_number(self) -> Column:
+        """A number that ascends with the slices of a hot group; null in other groups."""
+        return F.when(self._is_hot, F.col(SLICE)) if self.is_sliced else F.lit(None).cast("int")
+
+    def starts_slice(self) -> Column:
+        """Whether the row is the first of its slice, or of its group if that is whole."""
+        return F.row_number().over(self._within) == 1
 
-    def _local(self, aggregate: Column, until: int) -> Column:
+    def _continued(self, rows: DataFrame) -> Self:
+        return type(self)(rows, self._keys, self._order, self._is_hot, rows)
+
+    def _in_slice(self, aggregate: Column, until: int) -> Column:
         return aggregate.over(self._within.rowsBetween(_START, until))
 
     def _with_position(self, value: Column | str) -> Column:
         value = _column(value)
-        return F.when(value.isNotNull(), F.struct(_position(self._order), value.alias("value")))
+        return F.when(value.isNotNull(), F.struct(position_in(self._order), value.alias("value")))
 
-    def _summary(self, aggregate: Callable[[str], Column], value: Column | str) -> Column:
-        """Ask for an aggregate of every slice; the column is one of the table of summaries."""
+    def _summary(self, aggregate: Aggregate, value: Column | str) -> Column:
+        """Ask for an aggregate of every slice. The column belongs to the table of summaries."""
         name = f"_summary_{len(self._summaries)}"
         self._summaries[name] = (aggregate, _column(value))
         return F.col(name)
 
-    def _of_slices(self, aggregate: Callable, value: Column | str, first: int, last: int) -> Column:
+    def _of_slices(self, aggregate: Aggregate, value: Column | str, start: int, end: int) -> Column:
         summary = self._summary(aggregate, value)
-        return aggregate(summary).over(self._across.rowsBetween(first, last))
+        return aggregate(summary).over(self._across.rowsBetween(start, end))
 
     def _sum_of_earlier_slices(self, value: Column) -> Column:
         return F.coalesce(self._of_slices(F.sum, value, _START, -1), F.lit(0))
 
     def _carry(self, of_summaries: Column) -> Column:
         """Hand a figure to the rows of each slice. It is null on the rows of whole groups."""
-        if not self.is_sliced:
-            return F.lit(None)
         name = f"_carry_{len(self._carries)}"
         self._carries[name] = of_summaries
         return F.col(name)
@@ -196,7 +210,7 @@ class OrderedGroups:
     def _carry_table(self) -> DataFrame:
         summaries = self._summaries.items()
         return (
-            self._rows.where(F.col(SLICE) >= 0)
+            self._rows.where(self._is_hot)
             .select(*self._slice_keys, *(value.alias(name) for name, (_, value) in summaries))
             .groupBy(*self._slice_keys)
             .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in summaries))
@@ -204,50 +218,6 @@ class OrderedGroups:
         )
 
 
-def _position(order: Sequence[Column]) -> Column:
-    return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(order)))
-
-
-def _slice_of_row(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], sizes: KeySizes, partitions: int
-) -> Column:
-    """Lay the hot groups end to end and give every partition an equal stretch of them.
-
-    The cuts become a constant of the plan, so every pass and every retried task agrees on them.
-    """
-    group = key_hash(keys)
-    is_hot = group.isin(list(sizes.hot))
-    position = _position([group, *order])
-    rate = min(1.0, _DRAWS_PER_SLICE * partitions / sum(sizes.hot.values()))
-    draws = rows.where(is_hot).select(position.alias("draw")).sample(fraction=rate, seed=0)
-    cuts = _evenly_spaced(draws, partitions)
-
-    # Binary search for the number of cuts at or before the row.
-    steps = [1 << bit for bit in reversed(range(partitions.bit_length()))]
-    cuts_passed = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(
-            F.get(cuts, found + step - 1) <= position, found + step
-        ).otherwise(found),
-    )
-    by_hash = F.pmod(group, F.lit(partitions)).cast("int") - partitions
-    return F.when(is_hot, cuts_passed).otherwise(by_hash)
-
-
-def _evenly_spaced(draws: DataFrame, parts: int) -> Column:
-    """A constant array of the draws that divide all of them into equal parts."""
-    stride = F.size("draws") / parts
-    picks = F.transform(
-        F.sequence(F.lit(1), F.lit(parts)), lambda part: F.get("draws", (part * stride).cast("int"))
-    )
-    chosen = draws.agg(F.sort_array(F.collect_list("draw")).alias("draws")).select(
-        F.array_compact(picks).alias("cuts")
-    )
-    (text,) = chosen.select(F.to_json("cuts")).first()
-    return F.from_json(F.lit(text), chosen.schema["cuts"].dataType)
-
-
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number a whole table from `after + 1` without gaps, in parallel."""
     table = OrderedGroups.of(rows, keys=[], order=order)

@@ -41,22 +41,31 @@ def key_hash(keys: Sequence[str]) -> Column:
 class KeySizes:
     """The estimated rows of a table, and those of its hot keys by key hash, largest first."""
 
+    keys: Sequence[str]
     rows: float
     hot: dict[int, float]
 
+    def is_hot(self) -> Column:
+        """Whether the row belongs to a hot key."""
+        return key_hash(self.keys).isin(list(self.hot))
+
 
 def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     """Find the keys that are larger than both an average shuffle partition and the set minimum.
 
     This takes one pass over the key columns. There are fewer such keys than shuffle partitions,
-    whatever the size of the table.
+    whatever the size of the table. Without keys, the whole table counts as one hot key.
     """
+    if not keys:
+        count = rows.count()
+        return KeySizes(keys, count, {0: count} if count else {})
     partitions = shuffle_partitions(rows.sparkSession)
     minimum = hot_key_rows(rows.sparkSession)
     rate = min(1.0, _DRAWS_PER_HOT_KEY / minimum)
     largest = (
-        rows.select(key_hash(keys).alias("key"))
+        rows.select(*keys)
         .sample(fraction=rate, seed=0)
+        .select(key_hash(keys).alias("key"))
         .rollup("key")
         .agg((F.count("*") / rate).alias("size"))
         .orderBy(F.desc("size"))
@@ -65,7 +74,17 @@ def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     sizes = dict(largest)
     all_rows = sizes.pop(None, 0.0)
     limit = max(minimum, all_rows / partitions)
-    return KeySizes(all_rows, {key: size for key, size in sizes.items() if size > limit})
+    return KeySizes(keys, all_rows, {key: size for key, size in sizes.items() if size > limit})
+
+
+def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on equal keys, where null equals null as it does in `groupBy`. Columns keep their order.
+
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def spread_join(
@@ -73,31 +92,25 @@ def spread_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    spread_by: str | None = "seq",
+    spread_by: str = "seq",
 ) -> DataFrame:
-    """Join rows to a lookup with one row per key. Null matches null, as it does in `groupBy`.
+    """A `null_safe_join` of rows that may have hot keys to a lookup with one row per key.
 
     The rows of each hot key are salted by their `spread_by` column, and that key's lookup row is
-    copied once per salt. Other keys are not copied. Pass None where keys are known to be small.
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. Whether the lookup is broadcast is left to
+    copied once per salt. Other keys are not copied. Whether the lookup is broadcast is left to
     Spark's check of its size.
     """
-    keys = list(keys)
-    sizes = estimate_key_sizes(rows, keys) if spread_by else None
-    if sizes and sizes.hot:
-        pieces = _pieces_of_key(keys, sizes, shuffle_partitions(rows.sparkSession))
-        rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        keys.append("_salt")
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
-    return joined.drop("_salt", *renamed.values())
+    sizes = estimate_key_sizes(rows, keys)
+    if not sizes.hot:
+        return null_safe_join(rows, lookup, keys, how)
+    pieces = _pieces_of_key(sizes, shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _pieces_of_key(keys: Sequence[str], sizes: KeySizes, partitions: int) -> Column:
+def _pieces_of_key(sizes: KeySizes, partitions: int) -> Column:
     piece_rows = sizes.rows / (partitions * _PIECES_PER_PARTITION)
-    hashes = list(sizes.hot)
     pieces = [math.ceil(size / piece_rows) for size in sizes.hot.values()]
-    by_hash = F.map_from_arrays(F.lit(hashes), F.lit(pieces))
-    return F.when(key_hash(keys).isin(hashes), by_hash[key_hash(keys)]).otherwise(1)
+    by_hash = F.map_from_arrays(F.lit(list(sizes.hot)), F.lit(pieces))
+    return F.when(sizes.is_hot(), by_hash[key_hash(sizes.keys)]).otherwise(1)

@@ -17,13 +17,11 @@ from tillroll.operators.edits import (
 from tillroll.operators.features import prepare, with_features
 from tillroll.operators.timelines import matched_timelines
 from tillroll.plans.jobs import JobResult, finish, require_apart
-from tillroll.sources.batches import AppendTable, UpsertTable
+from tillroll.sources.batches import UpsertTable
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS, NEW_ENTRIES, PREPARED_LEDGER
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table, write_table
 
-CHANGE_SET = {**PREPARED_LEDGER, "change": "string"}
-
 
 def patch_ledger(
     spark: SparkSession, ledger_path: str, corrections_path: str, output_dir: str
@@ -37,7 +35,8 @@ def patch_ledger(
     corrections = read_table(spark, corrections_path, CORRECTIONS)
     patched = write_table(patch_rows(ledger, corrections), f"{output_dir}/patched")
     rejected = write_table(invalid_corrections(ledger, corrections), f"{output_dir}/rejected")
-    return finish("patch_ledger", patched, invalid=dict(rejected.groupBy("problem").count().collect()))
+    problems = dict(rejected.groupBy("problem").count().collect())
+    return finish("patch_ledger", patched, invalid=problems)
 
 
 def prepare_amended_ledger(
@@ -64,7 +63,8 @@ def prepare_amended_ledger(
     check_prepared(prepared)
 
     written = write_table(prepared, prepared_path)
-    return finish("prepare_amended_ledger", written, rows_in=amended.count(), rows_out=written.count())
+    counts = {"rows_in": amended.count(), "rows_out": written.count()}
+    return finish("prepare_amended_ledger", written, **counts)
 
 
 def restated_table(spark: SparkSession, store_dir: str) -> UpsertTable:
@@ -72,11 +72,6 @@ def restated_table(spark: SparkSession, store_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{store_dir}/prepared", PREPARED_LEDGER, ["seq"])
 
 
-def change_sets(spark: SparkSession, store_dir: str) -> AppendTable:
-    """The change sets that were merged into that table, one batch for each run."""
-    return AppendTable(spark, f"{store_dir}/changes", CHANGE_SET)
-
-
 def merge_changes(prepared: UpsertTable, batch: int, changes: DataFrame) -> None:
     """Apply a change set. It holds whole rows, so applying it again changes nothing."""
     is_delete = F.col("change") == "delete"
@@ -95,21 +90,23 @@ def restate_corrected_features(
     The first run stores the features of the uncorrected ledger. Only members whom a correction
     names, or whose rows it touches, are derived again. `corrections_path` holds all corrections to
     date; a later run returns the effect of those added since.
+
+    Each change set is kept in `changes/<batch>`. It is final once the table has that batch; one
+    that a stop kept from being merged is worked out again.
     """
     require_apart(spark, store_dir, ledger_path, corrections_path)
     ledger = read_table(spark, ledger_path, CODED_LEDGER)
     corrections = read_table(spark, corrections_path, CORRECTIONS)
-    prepared, changes = restated_table(spark, store_dir), change_sets(spark, store_dir)
+    prepared = restated_table(spark, store_dir)
     if not prepared.has(0):
         prepared.replace_all(0, prepare(ledger, threshold))
 
     batch = prepared.last_batch() + 1
-    if not changes.has(batch):
-        members = materialize(_affected_members(ledger, corrections))
-        corrected = patch_rows(rows_of_members(ledger, members), corrections)
-        after = prepare(materialize(corrected.select(*CODED_LEDGER)), threshold)
-        changes.append(batch, changed_rows(rows_of_members(prepared.read(), members), after))
-    change_set = changes.read_batch(batch)
+    members = materialize(_affected_members(ledger, corrections))
+    corrected = patch_rows(rows_of_members(ledger, members), corrections)
+    after = prepare(materialize(corrected.select(*CODED_LEDGER)), threshold)
+    changes = changed_rows(rows_of_members(prepared.read(), members), after)
+    change_set = write_table(changes, f"{store_dir}/changes/{batch}")
     merge_changes(prepared, batch, change_set)
 
     counts = dict(change_set.groupBy("change").count().collect())

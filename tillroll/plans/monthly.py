@@ -43,7 +43,8 @@ def merge_entries_by_month(
     store = Folder(spark, store_dir)
     if store.read_text(_FILLED_MARKER) is None:
         # A ledger arrives roughly by date, so it is written without a shuffle.
-        _write_load(_with_month(read_table(spark, ledger_path, CODED_LEDGER)), store_dir, _FIRST_LOAD)
+        ledger = read_table(spark, ledger_path, CODED_LEDGER)
+        _write_load(_with_month(ledger), store_dir, _FIRST_LOAD)
         store.write_text(_FILLED_MARKER, ledger_path)
 
     entries = _with_month(read_table(spark, entries_path, NEW_ENTRIES))

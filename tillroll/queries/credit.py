@@ -169,7 +169,8 @@ WITH ledger AS {BALANCED}, credits AS (
     FROM ledger WHERE movement < 0
 )
 SELECT s.seq AS spend_seq, c.seq AS credit_seq, s.member,
-       (least(s.upto, c.upto) - greatest(s.upto - s.size, c.upto - c.size))::DECIMAL(28,2) AS amount,
+       (least(s.upto, c.upto) - greatest(s.upto - s.size, c.upto - c.size))::DECIMAL(28,2)
+           AS amount,
        (s.date - c.date)::INT AS days_held
 FROM spends s JOIN credits c
   ON s.member = c.member AND c.upto - c.size < s.upto AND s.upto - s.size < c.upto"""

@@ -78,11 +78,12 @@ def purchase_rate_around_activation(ledger: DataFrame, days: int = 28) -> DataFr
     )
 
     visit = F.when(F.col("bought"), F.col("date"))
+    nearby = member_calendar().rangeBetween(-days, days)
     hits = (
         rows.where(is_activation() | is_purchase())
         .groupBy("member", "date")
         .agg(activations, F.bool_or(is_purchase()).alias("bought"))
-        .withColumn("visits", F.collect_list(visit).over(member_calendar().rangeBetween(-days, days)))
+        .withColumn("visits", F.collect_list(visit).over(nearby))
         .where(F.col("activations") > 0)
         .withColumn("visit", F.explode("visits"))
         .select(
@@ -98,6 +99,6 @@ def purchase_rate_around_activation(ledger: DataFrame, days: int = 28) -> DataFr
         every_offset.unionByName(observed, allowMissingColumns=True)
         .unionByName(hits, allowMissingColumns=True)
         .groupBy("day_offset")
-        .agg(F.sum("activations").alias("activations"), F.sum("with_purchase").alias("with_purchase"))
+        .agg(*(F.sum(count).alias(count) for count in ("activations", "with_purchase")))
         .withColumn("rate", F.try_divide("with_purchase", "activations"))
     )

@@ -28,11 +28,18 @@ def reidentification_risk(ledger: DataFrame) -> DataFrame:
         F.struct(F.lit(known).alias("known"), date.alias("date"), value.alias("value"))
         for known, (date, value) in _what_is_known().items()
     ]
-    sole_member = F.when(F.min("member") == F.max("member"), F.min("member"))
+    # A group has one member if its lowest and highest code agree. Both roll up from finer groups.
+    sole_member = F.when(F.min("lowest") == F.max("highest"), F.min("lowest"))
     groups = (
-        purchases.select("member", F.inline(F.array(*clues)))
+        purchases.groupBy("date", "value")
+        .agg(
+            F.count("*").alias("purchases"),
+            F.min("member").alias("lowest"),
+            F.max("member").alias("highest"),
+        )
+        .select("purchases", "lowest", "highest", F.inline(F.array(*clues)))
         .groupBy("known", "date", "value")
-        .agg(F.count("*").alias("purchases"), sole_member.alias("exposed"))
+        .agg(F.sum("purchases").alias("purchases"), sole_member.alias("exposed"))
     )
     figures = groups.groupBy("known").agg(
         F.count("*").alias("group_count"),

@@ -61,7 +61,8 @@ def cohort_retention(ledger: DataFrame) -> DataFrame:
             "cohort",
             (months_apart("month", "cohort") + F.col("months_on")).alias("months_since"),
             "cohort_size",
-            *(F.when(is_active, F.col(c)).otherwise(0).alias(c) for c in ("active_members", "spend")),
+            F.when(is_active, F.col("active_members")).otherwise(0).alias("active_members"),
+            F.when(is_active, F.col("spend")).otherwise(0).alias("spend"),
         )
         .withColumn("retention", F.col("active_members") / F.col("cohort_size"))
     )

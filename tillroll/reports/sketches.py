@@ -55,7 +55,8 @@ def approx_purchase_quantiles(
         purchases_of(ledger)
         .groupBy(month_start().alias("month"))
         .agg(
-            F.count("*").alias("purchases"), F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch")
+            F.count("*").alias("purchases"),
+            F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"),
         )
         .withColumn("period", F.explode(F.array(month_label("month"), F.lit(ALL))))
         .groupBy("period")
@@ -87,7 +88,8 @@ def approx_heavy_members(ledger: DataFrame, share: float = 0.002) -> DataFrame:
         for batch in batches:
             rows += batch.num_rows
             ones = pa.table({"member": batch["member"], "rows": np.ones(batch.num_rows, np.int64)})
-            summary = _trim(ones if summary is None else pa.concat_tables([summary, ones]), counters)
+            counts = ones if summary is None else pa.concat_tables([summary, ones])
+            summary = _trim(counts, counters)
         if rows:
             yield from summary.to_batches()
             yield pa.RecordBatch.from_pylist([{"member": None, "rows": rows}], summary.schema)

@@ -59,16 +59,13 @@ def rfm_scores(ledger: DataFrame, grades: int = 5) -> DataFrame:
         "m_score": F.col("spend"),
     }
     steps = _score_steps(members, figures, [-(-count * g // grades) for g in range(1, grades)])
-    return members.select(
-        "member",
-        F.datediff(F.lit(latest), "last_visit").alias("recency_days"),
-        "visits",
-        "spend",
-        *(
-            sum(((figure > step).cast("int") for step in steps.get(score, ())), F.lit(1)).alias(score)
-            for score, figure in figures.items()
-        ),
-    )
+
+    def score(name: str) -> Column:
+        passed = ((figures[name] > step).cast("int") for step in steps.get(name, ()))
+        return sum(passed, F.lit(1)).alias(name)
+
+    recency = F.datediff(F.lit(latest), "last_visit").alias("recency_days")
+    return members.select("member", recency, "visits", "spend", *map(score, figures))
 
 
 def _score_steps(
@@ -145,28 +142,38 @@ def spend_concentration(ledger: DataFrame) -> DataFrame:
 
 
 def purchase_mix_cube(raw: DataFrame) -> DataFrame:
-    """Raw purchases by month, payment device and sale or return, with every subtotal as 'all'."""
-    device_group = F.when(F.col("device").isin(LOYALTY, PAYMENT), F.col("device")).otherwise("other")
-    kind = F.when(F.col("value") < 0, "return").otherwise("sale")
-    dimensions = ["month", "device_group", "kind"]
-    amounts = (total("value_total").alias("value_total"), total("discount_total").alias("discount_total"))
-    return (
+    """Raw purchases by month, payment device and sale or return, with every subtotal as 'all'.
+
+    The subtotals are formed member by member and then counted. A `cube` with a distinct count
+    would shuffle every member eight times.
+    """
+    device = F.col("device")
+    dimensions = {
+        "month": month_start(),
+        "device_group": F.when(device.isin(LOYALTY, PAYMENT), device).otherwise("other"),
+        "kind": F.when(F.col("value") < 0, "return").otherwise("sale"),
+    }
+    per_member = (
         purchases_of(raw)
-        .withColumns({"month": month_start(), "device_group": device_group, "kind": kind})
-        .groupBy(*dimensions, "member")
+        .withColumns(dimensions)
+        .groupBy("member", *dimensions)
         .agg(
             F.count("*").alias("purchases"),
             total("value").alias("value_total"),
             total("discount").alias("discount_total"),
         )
-        .cube(*dimensions)
-        .agg(
-            F.sum("purchases").alias("purchases"),
-            F.count_distinct("member").alias("members"),
-            *amounts,
-        )
+        .repartition("member")
         .withColumn("month", month_label("month"))
-        .fillna(ALL, dimensions)
+    )
+    for dimension in dimensions:
+        per_member = per_member.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
+    purchases = F.sum("purchases").alias("purchases")
+    amounts = [total(name).alias(name) for name in ("value_total", "discount_total")]
+    return (
+        per_member.groupBy("member", *dimensions)
+        .agg(purchases, *amounts)
+        .groupBy(*dimensions)
+        .agg(purchases, F.count("member").alias("members"), *amounts)
     )
 
 

@@ -36,10 +36,11 @@ def missed_voucher_streaks(ledger: DataFrame, min_length: int = 3) -> DataFrame:
     """Unbroken runs of missed purchases, with the state of the purchase that ended each, if any."""
     purchases = _purchase_states(ledger)
     ender = purchases.next(F.when(~F.col("p_v_miss"), F.struct("seq", "state")))
+    next_state = F.col("ender.state").alias("next_state")
     return (
         purchases.with_columns(ender=ender)
         .rows.where("p_v_miss")
-        .groupBy("member", F.col("ender.seq").alias("ender"), F.col("ender.state").alias("next_state"))
+        .groupBy("member", "ender")
         .agg(
             F.min(F.struct("date", "seq"))["seq"].alias("first_seq"),
             F.min("date").alias("first_date"),
@@ -48,7 +49,7 @@ def missed_voucher_streaks(ledger: DataFrame, min_length: int = 3) -> DataFrame:
             total("value").alias("spend"),
         )
         .where(F.col("purchases") >= min_length)
-        .select("first_seq", "member", "first_date", "last_date", "purchases", "spend", "next_state")
+        .select("first_seq", "member", "first_date", "last_date", "purchases", "spend", next_state)
     )
 
 
@@ -84,7 +85,9 @@ def voucher_state_transitions(ledger: DataFrame) -> DataFrame:
     )
 
 
-def purchase_interval_by_flags(ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def purchase_interval_by_flags(
+    ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Mean, median and 90th percentile of the days to the next purchase, by state and discount.
 
     The percentiles are exact. They are read off a histogram, which has one row per number of days.

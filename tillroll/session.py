@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # pandas stores timestamps in nanoseconds, which Spark can only read as plain numbers.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column makes wide plans slow to build.
@@ -22,7 +23,5 @@ def get_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under `spark-submit`."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import spread_join
+from tillroll.operators.skew import null_safe_join, spread_join
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.tables import SUCCESS_MARKER, empty_table, write_table
@@ -56,10 +56,9 @@ class AppendTable(_BatchFolders):
         if not self.has(batch):
             write_table(rows.select(*self.schema), self._path_of(_BATCH, batch))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches numbered below `before`."""
-        batches = [b for b in self._finished(_BATCH) if before is None or b < before]
-        return self._read(_BATCH, batches, self.schema)
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._read(_BATCH, self._finished(_BATCH), self.schema)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one finished batch added."""
@@ -121,11 +120,11 @@ class UpsertTable(_BatchFolders):
         changes = self._read(_BATCH, batches, stamped)
         newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
         versions = snapshot.unionByName(changes.where("not _deleted"), allowMissingColumns=True)
-        return (
-            spread_join(versions, newest, self.keys, "left", self.spread_by)
-            .where(F.col("_batch").eqNullSafe(F.col("_newest")))
-            .select(*self.schema)
-        )
+        if self.spread_by:
+            dated = spread_join(versions, newest, self.keys, "left", self.spread_by)
+        else:
+            dated = null_safe_join(versions, newest, self.keys, "left")
+        return dated.where(F.col("_batch").eqNullSafe(F.col("_newest"))).select(*self.schema)
 
     def _batches_since_snapshot(self) -> list[int]:
         snapshot = max(self._finished(_SNAPSHOT), default=-1)

@@ -1,6 +1,6 @@
 """Ledger files as the tills export them: without a row key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordered import OrderedGroups
@@ -9,6 +9,9 @@ from tillroll.sources.schemas import UNKEYED_LEDGER, Schema
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table
 
+# Nanosecond timestamps reach Spark as plain numbers.
+_NANOS_PER_DAY = 86_400 * 10**9
+
 
 def scan_ledger(
     spark: SparkSession, path: str, schema: Schema = UNKEYED_LEDGER, key: str = "position"
@@ -23,11 +26,17 @@ def scan_ledger(
     )
     return (
         spread_join(rows, _first_positions(rows), ["file_path"], spread_by="row_index")
-        .withColumn("date", F.col("date").cast("date"))
+        .withColumn("date", _business_day(schema["date"]))
         .select((F.col("first_position") + F.col("row_index")).alias(key), *schema)
     )
 
 
+def _business_day(stored_type: str) -> Column:
+    if stored_type == "bigint":
+        return F.date_from_unix_date(F.floor(F.col("date").cast("decimal(20,0)") / _NANOS_PER_DAY))
+    return F.col("date").cast("date")
+
+
 def _first_positions(rows: DataFrame) -> DataFrame:
     # Spark reports paths percent-encoded, which would sort them differently from their names.
     name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))

@@ -34,7 +34,7 @@ class OrphanAlerts(StreamJob):
             return
         self.ingest.apply(delivered, batch)
         entries = self.ingest.on_days_touched_by(batch).where(is_purchase() | is_redemption())
-        redemptions = materialize(self._judge(entries))
+        redemptions = materialize(self._match(entries))
         raised = redemptions.where(~F.col("matched") & (F.col("batch") == batch))
         withdrawn = self.alerts.read().join(redemptions.where("matched"), "entry_id", "left_semi")
         self.alerts.upsert(batch, raised, deleted=withdrawn)
@@ -42,11 +42,11 @@ class OrphanAlerts(StreamJob):
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _judge(self, entries: DataFrame) -> DataFrame:
+    def _match(self, entries: DataFrame) -> DataFrame:
         """The redemptions, `matched` if the purchase just before or just after is near enough."""
         day = OrderedGroups.of(entries, MEMBER_DAY, ["posted_at", "entry_id"])
         posted, bought = F.col("posted_at"), F.when(is_purchase(), F.col("posted_at"))
         leeway = F.make_dt_interval(hours=F.lit(self.hours))
         is_near = (day.latest(bought) >= posted - leeway) | (day.next(bought) <= posted + leeway)
-        judged = day.with_columns(matched=F.coalesce(is_near, F.lit(False))).rows
-        return judged.where(is_redemption()).select(*ALERTS, "batch", "matched")
+        marked = day.with_columns(matched=F.coalesce(is_near, F.lit(False))).rows
+        return marked.where(is_redemption()).select(*ALERTS, "batch", "matched")

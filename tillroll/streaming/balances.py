@@ -54,7 +54,8 @@ class VoucherBalances(StreamJob):
         entries = self.ingest.on_days_touched_by(batch)
         self.feed_runs.upsert(batch, _runs(entries, ["posted_at", "entry_id"]))
         touched = self.ingest.entries.read_batch(batch).select("member").distinct()
-        self.balances.upsert(batch, _balances(self._all_runs().join(touched, "member", "left_semi")))
+        their_runs = self._all_runs().join(touched, "member", "left_semi")
+        self.balances.upsert(batch, _balances(their_runs))
 
     def read(self) -> DataFrame:
         return self.balances.read()

@@ -58,6 +58,7 @@ def _newer_fixes() -> dict[str, Column]:
     for field, set_by in _SET_BY.items():
         fix = F.col("fixes")[field]
         newest = F.greatest(fix["correction_id"], set_by)
-        updates[field] = F.when(fix["correction_id"] == newest, fix["value"]).otherwise(F.col(field))
+        wins = fix["correction_id"] == newest
+        updates[field] = F.when(wins, fix["value"]).otherwise(F.col(field))
         updates[set_by] = newest
     return updates

@@ -19,7 +19,8 @@ class EntryIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
-        self.entries = AppendTable(spark, f"{store_dir}/entries", {**NEW_ENTRIES, "batch": "bigint"})
+        schema = {**NEW_ENTRIES, "batch": "bigint"}
+        self.entries = AppendTable(spark, f"{store_dir}/entries", schema)
 
     def apply(self, delivered: DataFrame, batch: int) -> None:
         if self.entries.has(batch):

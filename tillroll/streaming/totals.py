@@ -28,7 +28,8 @@ class DailyTotals(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
         self.ingest = EntryIngest(spark, store_dir)
-        self.totals = UpsertTable(spark, f"{store_dir}/totals", {"date": "date", **_FIGURES}, ["date"])
+        schema = {"date": "date", **_FIGURES}
+        self.totals = UpsertTable(spark, f"{store_dir}/totals", schema, ["date"])
 
     def apply(self, delivered: DataFrame, batch: int) -> None:
         if self.totals.has(batch):
