@@ -44,6 +44,7 @@ def windows_by_hand(group):
             "highest": max(so_far, default=None),
             "least": min(so_far + to_come, default=None),
             "latest": so_far[-1] if so_far else None,
+            "previous": next((v for v in reversed(values[: place - 1]) if v is not None), None),
             "next": to_come[0] if to_come else None,
         }
 
@@ -63,6 +64,7 @@ def test_windows_equal_a_walk_over_each_group(spark, keys, partitions):
         highest=groups.running_max("value"),
         least=groups.overall(F.min, "value"),
         latest=groups.latest("value"),
+        previous=groups.previous("value"),
         next=groups.next("value"),
     ).rows
 

@@ -17,7 +17,7 @@ from tillroll.plans.end_to_end import raw_to_prepared
 from tillroll.plans.importing import import_ledger
 from tillroll.plans.monthly import merge_entries_by_month
 from tillroll.plans.preparing import prepare_ledger
-from tillroll.plans.refreshing import refresh_prepared_ledger
+from tillroll.plans.refreshing import PreparedStore, refresh_prepared_ledger
 from tillroll.queries.catalog import sql_of
 from tillroll.queries.sql_parts import prepared
 from tillroll.queries.upkeep import CORRECTED_LEDGER
@@ -48,12 +48,15 @@ def data_files(folder):
 
 
 def test_cleaning_reports_on_its_input_and_output(spark, raw_path, tmp_path):
-    report = cleaning.clean_ledger(spark, raw_path, f"{tmp_path}/clean", f"{tmp_path}/map").report
+    outputs = [f"{tmp_path}/{name}" for name in ("clean", "map", "labels")]
+    report = cleaning.clean_ledger(spark, raw_path, *outputs).report
     assert (report["rows_in"], report["rows_out"], report["members"]) == (4, 3, 3)
     assert (report["first_date"], report["last_date"]) == (date(2024, 1, 2), date(2024, 1, 9))
     assert {name for name, count in report["nulls"].items() if count} == {"date", "discount"}
-    assert ("device", "Loyalty", 1) in report["labels_before"]
-    assert sorted(report["labels_after"]) == [
+    labels = report["frequent_labels"]
+    assert pq.read_table(tmp_path / "labels").num_rows == len(labels)
+    assert ("raw", "device", "Loyalty", 1) in labels
+    assert sorted(label[1:] for label in labels if label[0] == "clean") == [
         ("device", "Loyalty Voucher", 1),
         ("device", "Payment", 2),
         ("trx_type", "Activation", 1),
@@ -206,6 +209,12 @@ def test_a_refresh_writes_only_the_touched_members(spark, tmp_path):
     assert credit == {1: (5, 0), 3: (5, -5)}
 
 
+def test_a_store_cannot_be_continued_with_another_threshold(spark, tmp_path):
+    PreparedStore(spark, str(tmp_path), threshold=0.1)
+    with pytest.raises(ValueError, match="was built with"):
+        PreparedStore(spark, str(tmp_path), threshold=0.2)
+
+
 def test_restating_ends_at_the_corrected_features(spark, awkward, awkward_dir, tmp_path):
     store = f"{tmp_path}/store"
     older = sorted(awkward_tables()["corrections"], key=lambda row: row[0])[:150]

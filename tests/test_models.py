@@ -32,6 +32,12 @@ def tiny_dir(tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("tiny"), {"coded_ledger": postings(rows)})
 
 
+@pytest.fixture(scope="module")
+def one_week_dir(tmp_path_factory):
+    rows = "a 2020-01-01 Activation 5\na 2020-01-07 Purchase 9\nb 2020-01-07 Redemption -5"
+    return write_data_dir(tmp_path_factory.mktemp("week"), {"coded_ledger": postings(rows)})
+
+
 @pytest.fixture
 def result(spark, larger_sample_dir):
     return lambda name: QUERIES[name](spark, larger_sample_dir).toArrow().to_pandas()
@@ -42,7 +48,7 @@ def area_under_roc(outcomes, scores):
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "tiny_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["awkward_dir", "tiny_dir", "one_week_dir", "empty_dir"])
 @pytest.mark.parametrize("name", MODELS)
 def test_the_facts_are_exact_and_the_estimates_in_range(request, spark, name, folder):
     data_dir = request.getfixturevalue(folder)

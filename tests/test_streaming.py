@@ -100,3 +100,11 @@ def test_rows_without_a_code_are_held_back_unchanged(spark, tmp_path, deliver):
     assert [(row.member, row.device) for row in deliver(job, rows).collect()] == [("01", "Payment")]
     held = job.held_back.read().orderBy("seq").collect()
     assert [(row.member, row.device) for row in held] == [(61, "Loyalty"), (None, "Loyalty")]
+
+
+def test_a_store_belongs_to_one_job_and_its_settings(spark, tmp_path, deliver):
+    store = f"{tmp_path}/store"
+    deliver(OrphanAlerts(spark, store), [])
+    for other in (OrphanAlerts(spark, store, hours=1), DailyTotals(spark, store)):
+        with pytest.raises(ValueError, match="was built with"):
+            deliver(other, [])

@@ -11,7 +11,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tillroll.plans.amending import patch_ledger, prepare_amended_ledger, restate_corrected_features
-from tillroll.plans.cleaning import clean_ledger, extend_member_codes, validate_raw_ledger
+from tillroll.plans.cleaning import (
+    clean_ledger,
+    extend_member_codes,
+    merge_swapped_cards,
+    validate_raw_ledger,
+)
 from tillroll.plans.end_to_end import raw_to_prepared
 from tillroll.plans.importing import import_ledger
 from tillroll.plans.monthly import merge_entries_by_month
@@ -31,6 +36,7 @@ from tillroll.streaming.totals import DailyTotals
 JOBS = {
     "import": import_ledger,
     "validate": validate_raw_ledger,
+    "merge-cards": merge_swapped_cards,
     "clean": clean_ledger,
     "prepare": prepare_ledger,
     "raw-to-prepared": raw_to_prepared,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import total, zero
 from tillroll.functions.postings import credit_out, is_dated_amount
 from tillroll.models.learning import learn_amount
 from tillroll.operators.days import fill_quiet_days
@@ -18,9 +18,10 @@ def daily_redemption_forecast(ledger: DataFrame, horizon: int = 28) -> DataFrame
 
     The mean of the weekday is scaled by a trend and, given enough history, by the month.
     """
-    daily = (
-        ledger.where(is_dated_amount()).groupBy("date").agg(total(-credit_out()).alias("actual"))
-    )
+    spends = ledger.where(is_dated_amount()).select("date", (-credit_out()).alias("actual"))
+    # An empty entry on the first day to forecast, in case the ledger is shorter than the horizon.
+    first_day = spends.agg(F.date_sub(F.max("date"), horizon - 1), zero()).dropna()
+    daily = spends.union(first_day).groupBy("date").agg(total("actual").alias("actual"))
     age = F.datediff(F.max("date").over(Window.partitionBy()), "date")
     is_history = F.col("age") >= horizon
     known = F.when(is_history, F.col("actual").cast("double"))

@@ -37,6 +37,22 @@ def link_swapped_cards(raw: DataFrame, swaps: DataFrame) -> DataFrame:
     return linked.select("member", "account", "cards", "account_rows")
 
 
+def merge_swapped_cards(raw: DataFrame, swaps: DataFrame) -> DataFrame:
+    """The raw ledger with each card number replaced by the lowest one of its account.
+
+    Cleaned and prepared from there, a customer has one timeline and one balance across all cards.
+    """
+    groups = materialize(_components(swaps))
+    lowest = groups.groupBy("group").agg(F.min("card").alias("account"))
+    linked = spread_join(groups, lowest, ["group"], spread_by="card")
+    accounts = materialize(linked.select(F.col("card").alias("member"), "account"))
+    return (
+        spread_join(raw, accounts, ["member"], "left")
+        .withColumn("member", F.coalesce("account", "member"))
+        .drop("account")
+    )
+
+
 def _components(swaps: DataFrame) -> DataFrame:
     """Every linked `card` with its `group`: one card, the same for the whole component."""
     links = _distinct_links(swaps, "old_member", "new_member")

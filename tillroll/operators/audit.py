@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import require_none
-from tillroll.functions.money import total
+from tillroll.functions.money import TOTAL, total
+from tillroll.functions.periods import month_start
 from tillroll.functions.postings import (
+    PURCHASE,
+    REDEMPTION,
+    credit_out,
     is_activation,
     is_complete,
     is_purchase,
     is_redemption,
     movement,
 )
-from tillroll.operators.features import with_features
+from tillroll.operators.features import featured_timelines
 from tillroll.operators.redemptions import find_orphan_redemptions
 from tillroll.operators.timelines import matched_timelines
 
@@ -78,10 +82,39 @@ def control_totals(ledger: DataFrame) -> DataFrame:
         "matched": _ledger_figures(every_row),
         "prepared": _ledger_figures(prepared) | _feature_figures(prepared),
     }
-    featured = with_features(matched_timelines(ledger)).rows
+    featured = featured_timelines(ledger).rows
     return _totals(ledger, early).unionByName(_totals(featured, late), allowMissingColumns=True)
 
 
+def reconcile_spent_credit(ledger: DataFrame) -> DataFrame:
+    """By month, where the credit that a ledger shows as `spent` ends up in the prepared one.
+
+    `voucher_red` does not add up to all spending, and this accounts for the rest to the cent. A
+    spend is `ignored` for a null, `orphaned`, attached `on_purchases` or `on_other_rows`, or left
+    `unattached` because a redemption or nothing comes before it. Undated spends have no month.
+    """
+    spent = -credit_out()
+    booked = ledger.where(spent > 0).select(
+        "date", spent.alias("booked"), F.when(is_complete(), spent).alias("complete")
+    )
+    timelines = matched_timelines(ledger)
+    after = timelines.previous("trx_type")
+    counted = timelines.with_columns(after=after, matched=spent).rows.where(spent > 0)
+    after_purchase, after_redemption = F.col("after") == PURCHASE, F.col("after") == REDEMPTION
+    return (
+        booked.unionByName(counted.select("date", "after", "matched"), allowMissingColumns=True)
+        .groupBy(month_start().alias("month"))
+        .agg(
+            total("booked").alias("spent"),
+            (total("booked") - total("complete")).cast(TOTAL).alias("ignored"),
+            (total("complete") - total("matched")).cast(TOTAL).alias("orphaned"),
+            total("matched", after_purchase).alias("on_purchases"),
+            total("matched", ~after_purchase & ~after_redemption).alias("on_other_rows"),
+            total("matched", F.isnull("after") | after_redemption).alias("unattached"),
+        )
+    )
+
+
 def check_balances(featured: DataFrame) -> None:
     """Check the rows that the balance was kept on, redemptions included."""
     require_none(no_orphan_redemptions=find_orphan_redemptions(featured).count())

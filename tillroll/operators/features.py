@@ -24,6 +24,7 @@ from tillroll.functions.discounts import (
 )
 from tillroll.functions.money import AMOUNT, TOTAL, depth_below_zero, zero
 from tillroll.functions.postings import (
+    LOYALTY,
     credit_in,
     credit_out,
     is_activation,
@@ -81,12 +82,13 @@ def _voucher_flags() -> dict[str, Column]:
     }
 
 
-def with_features(
-    timelines: OrderedGroups,
+def featured_timelines(
+    ledger: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     rule: BalanceRule = BalanceRule.RUNNING_MIN,
 ) -> OrderedGroups:
-    """Add every feature to timelines without orphans. The redemption rows are still there."""
+    """The timelines with every feature, before the redemption rows are dropped."""
+    timelines = matched_timelines(ledger)
     windowed = timelines.with_columns(
         voucher_act=credit_in(),
         voucher_red=_attached_redemption(timelines),
@@ -103,8 +105,7 @@ def prepare(
     rule: BalanceRule = BalanceRule.RUNNING_MIN,
 ) -> DataFrame:
     """The prepared ledger, laid out so that writing it stores each timeline in order."""
-    featured = with_features(matched_timelines(ledger), threshold, rule)
-    return featured.where(~is_redemption()).sorted_rows()
+    return featured_timelines(ledger, threshold, rule).where(~is_redemption()).sorted_rows()
 
 
 def drop_orphan_redemptions(ledger: DataFrame) -> DataFrame:
@@ -171,3 +172,16 @@ def discount_ratio(ledger: DataFrame) -> DataFrame:
 def flag_discounted(ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add `p_discount` on rows of any type: the discount share reaches the threshold."""
     return ledger.withColumn("p_discount", is_discounted(threshold))
+
+
+def flag_purchase_kinds(ledger: DataFrame, device: str = LOYALTY) -> DataFrame:
+    """Flag purchases paid with `device` (`p_device`) and those that pay money back (`p_refund`).
+
+    Cleaning merges the payment devices, so flag a raw ledger to tell those apart.
+    """
+    return ledger.withColumns(
+        {
+            "p_device": is_purchase() & F.col("device").eqNullSafe(device),
+            "p_refund": is_purchase() & F.coalesce(F.col("value") < 0, F.lit(False)),
+        }
+    )

@@ -154,7 +154,11 @@ class OrderedGroups:
 
     def latest(self, value: Column | str) -> Column:
         """The last non-null value through this row."""
-        in_slice = self._in_slice(F.last(value, ignorenulls=True), _HERE)
+        return F.coalesce(value, self.previous(value))
+
+    def previous(self, value: Column | str) -> Column:
+        """The last non-null value before this row."""
+        in_slice = self._in_slice(F.last(value, ignorenulls=True), -1)
         if not self.is_sliced:
             return in_slice
         earlier = self._of_slices(F.max, self._with_position(value), _START, -1)

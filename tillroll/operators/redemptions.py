@@ -8,6 +8,7 @@ from tillroll.functions.postings import credit_out, is_dated_amount, is_purchase
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.selection import purchases_of
 from tillroll.operators.skew import spread_join
+from tillroll.operators.timelines import member_timelines
 
 MEMBER_DAY = ("member", "date")
 
@@ -41,6 +42,30 @@ def find_orphan_redemptions(ledger: DataFrame) -> DataFrame:
     return spread_join(redemptions, visits, MEMBER_DAY, "left_anti")
 
 
+def propose_orphan_dates(ledger: DataFrame, days: int = 7) -> DataFrame:
+    """Each orphan redemption with its member's nearest purchase date within `days`, if any.
+
+    An orphan next to a purchase was probably booked on the wrong day, and correcting its date
+    brings its credit back into the balance. Of two equally near dates the earlier is proposed.
+    """
+    timelines = member_timelines(ledger.where(is_purchase() | is_redemption()))
+    bought = F.when(is_purchase(), F.col("date"))
+    rows = timelines.with_columns(
+        since=F.datediff("date", timelines.running_max(bought)),
+        until=F.datediff(timelines.next(bought), "date"),
+    ).rows
+    since, until, nearest = F.col("since"), F.col("until"), F.least("since", "until")
+    days_off = F.when(nearest <= days, F.when(since == nearest, -since).otherwise(until))
+    return rows.where(is_redemption() & ~since.eqNullSafe(0)).select(
+        "seq",
+        "member",
+        "date",
+        "value",
+        F.date_add("date", days_off).alias("proposed_date"),
+        days_off.alias("days_off"),
+    )
+
+
 def allocate_redemptions(ledger: DataFrame) -> DataFrame:
     """Spread the credit a member redeemed on a day over that day's purchases, by their value.
 

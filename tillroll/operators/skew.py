@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.tillroll.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Expected draws from a key that is only just hot; its size is then known to about 15%.
 _DRAWS_PER_HOT_KEY = 50
@@ -24,7 +24,8 @@ _PIECES_PER_PARTITION = 8
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.postings import is_complete, is_purchase, is_redemption
 from tillroll.operators.ordered import OrderedGroups
+from tillroll.operators.profile import observation_period
 from tillroll.operators.skew import spread_join
 from tillroll.sources.scratch import materialize
 
@@ -38,12 +39,17 @@ def matched_timelines(ledger: DataFrame) -> OrderedGroups:
     return without_orphans(member_timelines(ledger))
 
 
-def last_matched_date(ledger: DataFrame) -> Column:
-    """The latest date in `matched_timelines`, as a scalar subquery that needs no shuffle.
+def matched_period(ledger: DataFrame) -> DataFrame:
+    """One row: the `first_date` and `last_date` in `matched_timelines`, without building them.
 
-    A redemption only stays if a purchase shares its date, so it never sets the latest one.
+    A redemption only stays if a purchase shares its date, so it never sets either.
     """
-    return ledger.where(is_complete() & ~is_redemption()).agg(F.max("date")).scalar()
+    return observation_period(ledger.where(is_complete() & ~is_redemption()))
+
+
+def last_matched_date(ledger: DataFrame) -> Column:
+    """The last of those dates, as a scalar subquery."""
+    return matched_period(ledger).select("last_date").scalar()
 
 
 def order_ledger(ledger: DataFrame) -> DataFrame:

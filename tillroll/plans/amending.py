@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import together
 from tillroll.functions.discounts import DEFAULT_THRESHOLD
 from tillroll.functions.postings import is_redemption
 from tillroll.operators.audit import check_balances, check_prepared
@@ -14,10 +15,10 @@ from tillroll.operators.edits import (
     rows_of_members,
     winning_corrections,
 )
-from tillroll.operators.features import prepare, with_features
-from tillroll.operators.timelines import matched_timelines
+from tillroll.operators.features import featured_timelines, prepare
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import UpsertTable
+from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS, NEW_ENTRIES, PREPARED_LEDGER
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table, write_table
@@ -30,11 +31,14 @@ def patch_ledger(
 
     Invalid corrections never stop the job; the report counts them by problem.
     """
-    require_apart(spark, output_dir, ledger_path, corrections_path)
+    require_apart(spark, [output_dir], [ledger_path, corrections_path])
     ledger = read_table(spark, ledger_path, CODED_LEDGER)
     corrections = read_table(spark, corrections_path, CORRECTIONS)
-    patched = write_table(patch_rows(ledger, corrections), f"{output_dir}/patched")
-    rejected = write_table(invalid_corrections(ledger, corrections), f"{output_dir}/rejected")
+    patched, rejected = together(
+        spark,
+        lambda: write_table(patch_rows(ledger, corrections), f"{output_dir}/patched"),
+        lambda: write_table(invalid_corrections(ledger, corrections), f"{output_dir}/rejected"),
+    )
     problems = dict(rejected.groupBy("problem").count().collect())
     return finish("patch_ledger", patched, invalid=problems)
 
@@ -51,16 +55,15 @@ def prepare_amended_ledger(
 
     A broken check raises `CheckFailed` with its name and leaves earlier output in place.
     """
-    require_apart(spark, prepared_path, ledger_path, corrections_path, entries_path)
+    require_apart(spark, [prepared_path], [ledger_path, corrections_path, entries_path])
     ledger = read_table(spark, ledger_path, CODED_LEDGER)
     patched = patch_rows(ledger, read_table(spark, corrections_path, CORRECTIONS))
     appended = append_rows(patched, read_table(spark, entries_path, NEW_ENTRIES))
     amended = materialize(appended.select(*CODED_LEDGER))
 
-    featured = materialize(with_features(matched_timelines(amended), threshold).sorted_rows())
-    check_balances(featured)
+    featured = materialize(featured_timelines(amended, threshold).sorted_rows())
     prepared = featured.where(~is_redemption())
-    check_prepared(prepared)
+    together(spark, lambda: check_balances(featured), lambda: check_prepared(prepared))
 
     written = write_table(prepared, prepared_path)
     counts = {"rows_in": amended.count(), "rows_out": written.count()}
@@ -94,7 +97,8 @@ def restate_corrected_features(
     Each change set is kept in `changes/<batch>`. It is final once the table has that batch; one
     that a stop kept from being merged is worked out again.
     """
-    require_apart(spark, store_dir, ledger_path, corrections_path)
+    require_apart(spark, [store_dir], [ledger_path, corrections_path])
+    Folder(spark, store_dir).pin_settings(threshold=threshold)
     ledger = read_table(spark, ledger_path, CODED_LEDGER)
     corrections = read_table(spark, corrections_path, CORRECTIONS)
     prepared = restated_table(spark, store_dir)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import together
 from tillroll.errors import require_none
-from tillroll.operators import profile
+from tillroll.operators import accounts, profile
 from tillroll.operators.identity import (
     altered_members,
     anonymize_members,
@@ -15,52 +16,65 @@ from tillroll.operators.selection import exclude_trx_types, recode_devices
 from tillroll.operators.validation import with_problems
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import UpsertTable
-from tillroll.sources.schemas import MEMBER_CODES, RAW_LEDGER
+from tillroll.sources.schemas import CARD_SWAPS, MEMBER_CODES, RAW_LEDGER
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import read_table, write_table
 
-# Stray labels are unbounded in number, so a job's report names the most frequent ones.
-# `profile.value_counts` gives them all.
-REPORTED_LABELS = 25
+# Stray labels are unbounded in number. All are stored; the log names the most frequent ones.
+LOGGED_LABELS = 15
 
 
 def clean_ledger(
-    spark: SparkSession, raw_path: str, clean_path: str, map_path: str | None = None
+    spark: SparkSession,
+    raw_path: str,
+    clean_path: str,
+    map_path: str | None = None,
+    labels_path: str | None = None,
 ) -> JobResult:
     """Drop returns, rename devices, replace card numbers with codes and write the clean ledger.
 
-    The member map is written to `map_path`, or else stays in the scratch folder. The job fails if
-    the written ledger does not hold exactly each member's values under that member's code.
+    The member map goes to `map_path`, and the counts of every type and device before and after
+    cleaning to `labels_path`; without a path they stay in the scratch folder. The job fails if the
+    written ledger does not hold exactly each member's values under that member's code.
     """
     map_path = map_path or scratch_path(spark, "member-map")
-    require_apart(spark, clean_path, raw_path, map_path)
-    require_apart(spark, map_path, raw_path)
+    labels_path = labels_path or scratch_path(spark, "labels")
+    require_apart(spark, [clean_path, map_path, labels_path], [raw_path])
     raw = read_table(spark, raw_path, RAW_LEDGER)
     kept = raw.transform(exclude_trx_types).transform(recode_devices)
-    codes = write_table(member_id_map(kept), map_path)
-    clean = write_table(anonymize_members(kept, codes), clean_path)
-    require_none(member_values_unchanged=altered_members(kept, clean, codes).count())
 
-    size = profile.size_and_period(raw).first()
-    nulls = profile.column_profile(raw).select("column_name", "null_count")
+    codes, size, columns = together(
+        spark,
+        lambda: write_table(member_id_map(kept), map_path),
+        lambda: profile.size_and_period(raw).first(),
+        lambda: profile.column_profile(raw).collect(),
+    )
+    clean = write_table(anonymize_members(kept, codes), clean_path)
+    altered, labels, rows_out = together(
+        spark,
+        lambda: altered_members(kept, clean, codes).count(),
+        lambda: _report_labels(raw, clean, labels_path),
+        clean.count,
+    )
+    require_none(member_values_unchanged=altered)
     return finish(
         "clean_ledger",
         clean,
         rows_in=size.row_count,
-        rows_out=clean.count(),
+        rows_out=rows_out,
         members=size.members,
         first_date=size.first_date,
         last_date=size.last_date,
-        nulls=dict(nulls.collect()),
-        labels_before=_frequent_labels(raw),
-        labels_after=_frequent_labels(clean),
+        nulls={column.column_name: column.null_count for column in columns},
+        frequent_labels=labels,
+        labels_path=labels_path,
     )
 
 
-def _frequent_labels(ledger: DataFrame) -> list[tuple[str, str | None, int]]:
-    counts = profile.value_counts(ledger).select("column_name", "level", "row_count")
-    ranked = counts.orderBy(F.desc("row_count"), "column_name", "level")
-    return [tuple(row) for row in ranked.take(REPORTED_LABELS)]
+def _report_labels(raw: DataFrame, clean: DataFrame, path: str) -> list[tuple]:
+    counts = profile.side_by_side({"raw": raw, "clean": clean}, profile.value_counts).drop("share")
+    most_frequent = write_table(counts, path).orderBy(F.desc("row_count"), "table_name", "level")
+    return [tuple(row) for row in most_frequent.take(LOGGED_LABELS)]
 
 
 def validate_raw_ledger(
@@ -70,13 +84,15 @@ def validate_raw_ledger(
 
     The result has one row for each quarantined `seq` and `problem`.
     """
-    require_apart(spark, passed_path, raw_path, quarantine_path)
-    require_apart(spark, quarantine_path, raw_path)
+    require_apart(spark, [passed_path, quarantine_path], [raw_path])
     raw = read_table(spark, raw_path, RAW_LEDGER)
-    judged = with_problems(raw)
+    checked = with_problems(raw)
     passes = F.size("problems") == 0
-    passed = write_table(judged.where(passes).drop("problems"), passed_path)
-    quarantined = write_table(judged.where(~passes), quarantine_path)
+    passed, quarantined = together(
+        spark,
+        lambda: write_table(checked.where(passes).drop("problems"), passed_path),
+        lambda: write_table(checked.where(~passes), quarantine_path),
+    )
 
     counts = {"rows_in": raw.count(), "passed": passed.count(), "quarantined": quarantined.count()}
     require_none(rows_add_up=abs(counts["rows_in"] - counts["passed"] - counts["quarantined"]))
@@ -84,6 +100,16 @@ def validate_raw_ledger(
     return finish("validate_raw_ledger", problems, **counts)
 
 
+def merge_swapped_cards(
+    spark: SparkSession, raw_path: str, swaps_path: str, merged_path: str
+) -> JobResult:
+    """Write a raw ledger in which cards that replaced one another share their lowest number."""
+    require_apart(spark, [merged_path], [raw_path, swaps_path])
+    raw, swaps = read_table(spark, raw_path, RAW_LEDGER), read_table(spark, swaps_path, CARD_SWAPS)
+    merged = write_table(accounts.merge_swapped_cards(raw, swaps), merged_path)
+    return finish("merge_swapped_cards", merged, rows_in=raw.count(), rows_out=merged.count())
+
+
 def member_map_table(spark: SparkSession, map_dir: str) -> UpsertTable:
     """The stored member map. `is_new` marks the members that the last run added."""
     return UpsertTable(spark, map_dir, {**MEMBER_CODES, "is_new": "boolean"}, ["member"])
@@ -97,7 +123,7 @@ def extend_member_codes(
     Each run adds a whole new version of the map to `map_dir`, so a stop leaves the old one in
     force. As long as there is none, the map at `first_map_path` is extended, or an empty one.
     """
-    require_apart(spark, map_dir, raw_path)
+    require_apart(spark, [map_dir], [raw_path])
     versions = member_map_table(spark, map_dir)
     version = versions.last_batch() + 1
     if version == 0 and first_map_path:

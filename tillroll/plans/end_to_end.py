@@ -1,6 +1,5 @@
 """Cleaning and the feature job as one run that can be stopped and started again."""
 
-import json
 from collections.abc import Callable
 from typing import Any
 
@@ -22,15 +21,17 @@ def raw_to_prepared(
     output_dir: str,
     threshold: float = DEFAULT_THRESHOLD,
     rule: BalanceRule = BalanceRule.RUNNING_MIN,
+    map_path: str | None = None,
 ) -> JobResult:
     """Write `clean` and then `prepared` below `output_dir`, reusing a stage that is finished.
 
     A stage leaves a receipt once its output is written and checked. It is reused only while its
-    input, its settings and its output are still those on the receipt.
+    input, its settings and its output are still those on the receipt. To keep the member map, name
+    a `map_path` outside any folder that is shared.
     """
     clean_path, prepared_path = f"{output_dir}/clean", f"{output_dir}/prepared"
     receipts = Folder(spark, output_dir)
-    cleaning = _run_stage(spark, receipts, clean_ledger, raw_path, clean_path)
+    cleaning = _run_stage(spark, receipts, clean_ledger, raw_path, clean_path, map_path=map_path)
     preparing = _run_stage(
         spark, receipts, prepare_ledger, clean_path, prepared_path, threshold=threshold, rule=rule
     )
@@ -50,20 +51,12 @@ def _run_stage(
     output = Folder(spark, output_path)
     made_from = {"path": input_path, "files": Folder(spark, input_path).signature(), **settings}
 
-    receipt = _parse_receipt(receipts.read_text(receipt_name))
+    receipt = receipts.read_note(receipt_name)
     if receipt and receipt["made_from"] == made_from and receipt["output"] == output.signature():
         return {**receipt["counts"], "reused": True}
 
     report = job(spark, input_path, output_path, **settings).report
     counts = {"rows_in": report["rows_in"], "rows_out": report["rows_out"]}
     receipt = {"made_from": made_from, "output": output.signature(), "counts": counts}
-    receipts.write_text(receipt_name, json.dumps(receipt))
+    receipts.write_note(receipt_name, receipt)
     return {**counts, "reused": False}
-
-
-def _parse_receipt(text: str | None) -> dict[str, Any] | None:
-    """A receipt that a stop cut short counts as none."""
-    try:
-        return json.loads(text or "")
-    except json.JSONDecodeError:
-        return None

@@ -15,7 +15,7 @@ def import_ledger(spark: SparkSession, exports_path: str, ledger_path: str) -> J
     The order of the rows becomes `seq`, timestamps are cut to the day and floating-point amounts
     go to the nearest cent. Numeric members make a raw ledger and text members a coded one.
     """
-    require_apart(spark, ledger_path, exports_path)
+    require_apart(spark, [ledger_path], [exports_path])
     stored = dict(spark.read.parquet(exports_path).dtypes)
     as_stored = {name: stored.get(name, declared) for name, declared in UNKEYED_LEDGER.items()}
     rows = scan_ledger(spark, exports_path, as_stored, key="seq")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,8 +27,9 @@ def finish(job: str, rows: DataFrame, **report: Any) -> JobResult:
     return JobResult(rows, report)
 
 
-def require_apart(spark: SparkSession, output_path: str, *other_paths: str) -> None:
-    """Refuse an output path whose replacement would destroy or pollute another table."""
-    for path in other_paths:
-        if Folder(spark, output_path).overlaps(Folder(spark, path)):
-            raise ValueError(f"the output {output_path} overlaps {path}")
+def require_apart(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
+    """Refuse output paths that would destroy or pollute an input or one another."""
+    for index, output in enumerate(outputs):
+        for other in [*inputs, *outputs[:index]]:
+            if Folder(spark, output).overlaps(Folder(spark, other)):
+                raise ValueError(f"the output {output} overlaps {other}")

@@ -23,7 +23,7 @@ MONTHLY_LEDGER = {**CODED_LEDGER, **NEW_ENTRIES, "month": "string", "load": "str
 UNDATED_MONTH = "unknown"
 
 _FIRST_LOAD = "ledger"
-_FILLED_MARKER = "_FILLED"
+_FILLED_NOTE = "_filled.json"
 
 
 def read_monthly_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def merge_entries_by_month(
     The ledger at `ledger_path` only fills an empty store. Entries that the store holds are
     skipped, so merging again, also after a stop, adds nothing twice.
     """
-    require_apart(spark, store_dir, ledger_path, entries_path)
+    require_apart(spark, [store_dir], [ledger_path, entries_path])
     store = Folder(spark, store_dir)
-    if store.read_text(_FILLED_MARKER) is None:
+    if store.read_note(_FILLED_NOTE) is None:
         # A ledger arrives roughly by date, so it is written without a shuffle.
         ledger = read_table(spark, ledger_path, CODED_LEDGER)
         _write_load(_with_month(ledger), store_dir, _FIRST_LOAD)
-        store.write_text(_FILLED_MARKER, ledger_path)
+        store.write_note(_FILLED_NOTE, {"from": ledger_path})
 
     entries = _with_month(read_table(spark, entries_path, NEW_ENTRIES))
     months = sorted(month for (month,) in entries.select("month").distinct().collect())

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import together
 from tillroll.functions.discounts import DEFAULT_THRESHOLD
 from tillroll.functions.postings import is_complete
 from tillroll.operators.features import BalanceRule, prepare
@@ -23,12 +24,14 @@ def prepare_ledger(
     Each member's rows are stored in timeline order. Rows without a date, type or value have no
     place in a timeline; they are left out and counted in the report.
     """
-    require_apart(spark, prepared_path, clean_path)
+    require_apart(spark, [prepared_path], [clean_path])
     ledger = read_table(spark, clean_path, CODED_LEDGER)
-    prepared = write_table(prepare(ledger, threshold, rule), prepared_path)
     size = ledger.agg(
         F.count("*").alias("rows_in"),
         F.count_distinct("member").alias("members"),
         F.count_if(~is_complete()).alias("ignored_for_nulls"),
     )
-    return finish("prepare_ledger", prepared, **size.first().asDict(), rows_out=prepared.count())
+    prepared, counts = together(
+        spark, lambda: write_table(prepare(ledger, threshold, rule), prepared_path), size.first
+    )
+    return finish("prepare_ledger", prepared, **counts.asDict(), rows_out=prepared.count())

@@ -13,6 +13,7 @@ from tillroll.operators.edits import distinct_entries, number_entries, rows_of_m
 from tillroll.operators.features import prepare
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import AppendTable, UpsertTable
+from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, NEW_ENTRIES, PREPARED_LEDGER
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table
@@ -25,6 +26,7 @@ class PreparedStore:
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, threshold: float = DEFAULT_THRESHOLD):
+        Folder(spark, store_dir).pin_settings(threshold=threshold)
         self.threshold = threshold
         self.ledger = AppendTable(
             spark, f"{store_dir}/ledger", {**CODED_LEDGER, "entry_id": "bigint"}
@@ -73,7 +75,7 @@ def refresh_prepared_ledger(
     The ledger at `ledger_path` only fills an empty store. Entries that were applied before are
     skipped, so the job can be run again at any time; none is refused for being late.
     """
-    require_apart(spark, store_dir, ledger_path, entries_path)
+    require_apart(spark, [store_dir], [ledger_path, entries_path])
     store = PreparedStore(spark, store_dir, threshold)
     store.open(read_table(spark, ledger_path, CODED_LEDGER))
 

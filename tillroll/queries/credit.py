@@ -37,6 +37,19 @@ SELECT * FROM {DATED} r WHERE trx_type = 'Redemption'
 AND NOT EXISTS (SELECT 1 FROM {PURCHASES} p WHERE p.member = r.member AND p.date = r.date)"""
 
 
+def propose_orphan_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of those redemptions, the nearest day within a week on which it would count."""
+    return redemptions.propose_orphan_dates(load(spark, data_dir, "coded_ledger"))
+
+
+PROPOSE_ORPHAN_DATES_SQL = f"""
+SELECT o.seq, o.member, o.date, o.value, v.date AS proposed_date, (v.date - o.date)::INT AS days_off
+FROM ({FIND_ORPHAN_REDEMPTIONS_SQL}) o
+LEFT JOIN (SELECT DISTINCT member, date FROM {PURCHASES}) v
+  ON v.member = o.member AND v.date BETWEEN o.date - 7 AND o.date + 7
+QUALIFY row_number() OVER (PARTITION BY o.seq ORDER BY abs(v.date - o.date), v.date) = 1"""
+
+
 def allocate_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's part of the credit that its member redeemed that day."""
     return redemptions.allocate_redemptions(load(spark, data_dir, "coded_ledger"))

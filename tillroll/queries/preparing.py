@@ -8,7 +8,14 @@ from tillroll.operators import audit, features, grouped
 from tillroll.operators.features import BalanceRule
 from tillroll.plans import end_to_end, preparing
 from tillroll.queries.cleaning import CLEAN_LEDGER_SQL
-from tillroll.queries.sql_parts import BALANCED, LEDGER_COLUMNS, PREPARED, prepared, reaches
+from tillroll.queries.sql_parts import (
+    BALANCED,
+    LEDGER_COLUMNS,
+    PREPARED,
+    TIMELINE,
+    prepared,
+    reaches,
+)
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import load, table_path, write_table
 
@@ -77,6 +84,32 @@ UNION ALL BY NAME SELECT 'complete' AS stage, {_STAGE_FIGURES} FROM coded_ledger
 UNION ALL BY NAME SELECT 'input' AS stage, {_STAGE_FIGURES} FROM coded_ledger"""
 
 
+def reconcile_spent_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, how much spent credit the feature job attaches, and where the rest goes."""
+    return audit.reconcile_spent_credit(load(spark, data_dir, "coded_ledger"))
+
+
+RECONCILE_SPENT_CREDIT_SQL = f"""
+WITH fates AS (
+    SELECT date, -value AS amount,
+           CASE WHEN date IS NULL OR trx_type IS NULL THEN 'ignored'
+                WHEN kept IS NULL THEN 'orphaned'
+                WHEN previous = 'Purchase' THEN 'on_purchases'
+                WHEN previous <> 'Redemption' THEN 'on_other_rows' ELSE 'unattached' END AS fate
+    FROM coded_ledger LEFT JOIN (
+        SELECT seq, true AS kept, lag(trx_type) OVER ({TIMELINE}) AS previous FROM {BALANCED}
+    ) USING (seq)
+    WHERE device = 'Loyalty Voucher' AND value < 0
+)
+SELECT date_trunc('month', date)::DATE AS month, sum(amount)::DECIMAL(28,2) AS spent,
+       sum(if(fate = 'ignored', amount, 0))::DECIMAL(28,2) AS ignored,
+       sum(if(fate = 'orphaned', amount, 0))::DECIMAL(28,2) AS orphaned,
+       sum(if(fate = 'on_purchases', amount, 0))::DECIMAL(28,2) AS on_purchases,
+       sum(if(fate = 'on_other_rows', amount, 0))::DECIMAL(28,2) AS on_other_rows,
+       sum(if(fate = 'unattached', amount, 0))::DECIMAL(28,2) AS unattached
+FROM fates GROUP BY 1"""
+
+
 def drop_orphan_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows without the redemptions that lack a purchase that day."""
     return features.drop_orphan_redemptions(load(spark, data_dir, "coded_ledger"))
@@ -196,6 +229,17 @@ def flag_discounted(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAG_DISCOUNTED_SQL = f"SELECT *, {reaches('0.1::DOUBLE')} AS p_discount FROM coded_ledger"
 
 
+def flag_purchase_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row, flagged if it is a purchase paid by loyalty card or one that is a refund."""
+    return features.flag_purchase_kinds(load(spark, data_dir, "raw_ledger"))
+
+
+FLAG_PURCHASE_KINDS_SQL = """
+SELECT *, (trx_type = 'Purchase' AND device = 'Loyalty') IS TRUE AS p_device,
+       (trx_type = 'Purchase' AND value < 0) IS TRUE AS p_refund
+FROM raw_ledger"""
+
+
 def discount_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross value, discount share and discount flag of every row."""
     rows = features.discount_ratio(flag_discounted(spark, data_dir))

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import accounts
+from tillroll.plans import cleaning
 from tillroll.queries.sql_parts import PURCHASES
 from tillroll.reports import privacy, quality
-from tillroll.sources.tables import load
+from tillroll.sources.scratch import scratch_path
+from tillroll.sources.tables import load, table_path
 
 
 def duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +137,14 @@ WITH RECURSIVE links AS (
 SELECT member, account, count(*) OVER (PARTITION BY account) AS cards,
        (sum(n) OVER (PARTITION BY account))::BIGINT AS account_rows
 FROM cards"""
+
+
+def merge_swapped_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ledger with one number for all the cards of an account."""
+    inputs = (table_path(data_dir, name) for name in ("raw_ledger", "card_swaps"))
+    return cleaning.merge_swapped_cards(spark, *inputs, scratch_path(spark, "merged")).rows
+
+
+MERGE_SWAPPED_CARDS_SQL = f"""
+SELECT l.* REPLACE (a.account AS member)
+FROM raw_ledger l LEFT JOIN ({LINK_SWAPPED_CARDS_SQL}) a ON a.member = l.member"""

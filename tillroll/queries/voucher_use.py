@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.features import featured_timelines, prepare
 from tillroll.queries.sql_parts import DATED, PREPARED, PURCHASES, TIMELINE
 from tillroll.reports import activations, voucher_use
 from tillroll.sources.tables import load
@@ -16,7 +17,7 @@ _ACTIVATIONS = f"(SELECT * FROM {DATED} WHERE trx_type = 'Activation')"
 
 def missed_voucher_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases made while voucher credit went unused."""
-    return voucher_use.missed_voucher_purchases(load(spark, data_dir, "coded_ledger"))
+    return voucher_use.missed_voucher_purchases(prepare(load(spark, data_dir, "coded_ledger")))
 
 
 MISSED_VOUCHER_PURCHASES_SQL = f"""
@@ -25,7 +26,8 @@ SELECT seq, member, date, value, voucher_cumsum FROM {_STATES} WHERE state = 'mi
 
 def missed_voucher_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more purchases that left credit unused, and how each ended."""
-    return voucher_use.missed_voucher_streaks(load(spark, data_dir, "coded_ledger"))
+    timelines = featured_timelines(load(spark, data_dir, "coded_ledger"))
+    return voucher_use.missed_voucher_streaks(timelines)
 
 
 MISSED_VOUCHER_STREAKS_SQL = f"""
@@ -42,7 +44,7 @@ FROM runs WHERE state = 'missed' GROUP BY member, run HAVING count(*) >= 3"""
 
 def voucher_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases that used, left or lacked credit, by month, by year and overall."""
-    return voucher_use.voucher_usage_rollup(load(spark, data_dir, "coded_ledger"))
+    return voucher_use.voucher_usage_rollup(prepare(load(spark, data_dir, "coded_ledger")))
 
 
 VOUCHER_USAGE_ROLLUP_SQL = f"""
@@ -56,7 +58,8 @@ GROUP BY period, state"""
 
 def voucher_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How members move between using, missing and lacking credit."""
-    return voucher_use.voucher_state_transitions(load(spark, data_dir, "coded_ledger"))
+    timelines = featured_timelines(load(spark, data_dir, "coded_ledger"))
+    return voucher_use.voucher_state_transitions(timelines)
 
 
 VOUCHER_STATE_TRANSITIONS_SQL = f"""
@@ -68,7 +71,7 @@ WHERE to_state IS NOT NULL GROUP BY from_state, to_state"""
 
 def purchase_interval_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of the days to the next purchase, by voucher state and discount."""
-    return voucher_use.purchase_interval_by_flags(load(spark, data_dir, "coded_ledger"))
+    return voucher_use.purchase_interval_by_flags(prepare(load(spark, data_dir, "coded_ledger")))
 
 
 PURCHASE_INTERVAL_BY_FLAGS_SQL = f"""
@@ -80,7 +83,7 @@ FROM {_STATES} WHERE delta_p IS NOT NULL GROUP BY state, p_discount"""
 
 def member_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of features per member."""
-    return voucher_use.member_summary(load(spark, data_dir, "coded_ledger"))
+    return voucher_use.member_summary(prepare(load(spark, data_dir, "coded_ledger")))
 
 
 MEMBER_SUMMARY_SQL = f"""

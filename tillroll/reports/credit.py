@@ -12,7 +12,7 @@ from tillroll.functions.postings import credit_in, credit_out, is_purchase, move
 from tillroll.operators.days import fill_quiet_days, member_calendar
 from tillroll.operators.features import BalanceRule, opening_credit
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.timelines import last_matched_date, matched_timelines
+from tillroll.operators.timelines import last_matched_date, matched_period, matched_timelines
 
 
 def _with_running_sum(timelines: OrderedGroups) -> DataFrame:
@@ -63,10 +63,13 @@ def balance_history(ledger: DataFrame) -> DataFrame:
     Only the lowest point so far counts as opening credit, so later rows never change a span.
     `valid_to` is the first day of the next span, or null for the current one.
     """
+    timelines = matched_timelines(ledger)
+    # Of the rows that move no credit, only a member's first can begin a span.
+    turning_points = timelines.where((movement() != 0) | timelines.starts_slice())
     so_far = member_calendar()
     balance = F.sum(_net()).over(so_far) + depth_below_zero(F.min("lowest").over(so_far))
     return (
-        _credit_by(matched_timelines(ledger), "date")
+        _credit_by(turning_points, "date")
         .withColumn("balance", balance.cast(TOTAL))
         .withColumn("previous", F.lag("balance").over(so_far))
         .where(~F.col("balance").eqNullSafe(F.col("previous")))
@@ -86,14 +89,19 @@ def daily_voucher_liability(ledger: DataFrame) -> DataFrame:
     start or stop holding credit, so no table of all members on all days is built.
     """
     opening = depth_below_zero(F.min("lowest").over(Window.partitionBy("member")))
-    member_days = _credit_by(matched_timelines(ledger), "date").withColumns(
+    moving = matched_timelines(ledger).where(movement() != 0)
+    member_days = _credit_by(moving, "date").withColumns(
         {
             "closing": opening + F.sum(_net()).over(member_calendar()),
             "opening": F.when(F.row_number().over(member_calendar()) == 1, opening),
         }
     )
     holds, held = F.col("closing") > 0, F.col("closing") - _net() > 0
-    daily = member_days.groupBy("date").agg(
+    both_ends = F.explode(F.array_compact(F.array("first_date", "last_date"))).alias("date")
+    whole_period = member_days.unionByName(
+        matched_period(ledger).select(both_ends), allowMissingColumns=True
+    )
+    daily = whole_period.groupBy("date").agg(
         total("issued").alias("issued"),
         total("spent").alias("spent"),
         total("opening").alias("opening"),

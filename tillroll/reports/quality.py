@@ -82,10 +82,10 @@ def late_row_profile(ledger: DataFrame) -> DataFrame:
 def purchase_outliers(ledger: DataFrame, min_purchases: int = 10, factor: int = 10) -> DataFrame:
     """Purchases more than `factor` median deviations away from their member's median value.
 
-    Members with fewer than `min_purchases`, or whose median deviation is 0, are not judged.
+    Members with fewer than `min_purchases`, or whose median deviation is 0, have no outliers.
     """
     purchases = purchases_of(ledger).select("seq", "member", "value")
-    judged = materialize(
+    regulars = materialize(
         _with_member_median(purchases, "value", "median_value")
         .where(F.col("purchases") >= min_purchases)
         .withColumn("distance", F.abs(F.col("value") - F.col("median_value")))
@@ -93,7 +93,7 @@ def purchase_outliers(ledger: DataFrame, min_purchases: int = 10, factor: int =
     )
     deviation = F.col("median_deviation")
     return (
-        _with_member_median(judged, "distance", "median_deviation")
+        _with_member_median(regulars, "distance", "median_deviation")
         .where((deviation > 0) & (F.col("distance") > deviation * factor))
         .select("seq", "member", "value", "median_value", "median_deviation")
     )

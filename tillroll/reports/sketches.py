@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT
@@ -84,27 +84,21 @@ def approx_heavy_members(ledger: DataFrame, share: float = 0.002) -> DataFrame:
     counters = int(4 / share)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, rows = None, 0
+        summary = None
         for batch in batches:
-            rows += batch.num_rows
             ones = pa.table({"member": batch["member"], "rows": np.ones(batch.num_rows, np.int64)})
             counts = ones if summary is None else pa.concat_tables([summary, ones])
             summary = _trim(counts, counters)
-        if rows:
+        if summary is not None:
             yield from summary.to_batches()
-            yield pa.RecordBatch.from_pylist([{"member": None, "rows": rows}], summary.schema)
 
-    # Codes are never null, so the null member can carry the number of all rows. It is the largest.
-    all_rows = F.max("row_estimate").over(Window.partitionBy())
+    member_type = dict(ledger.dtypes)["member"]
     return (
         ledger.select("member")
-        .mapInArrow(summarise, "member string, rows bigint")
+        .mapInArrow(summarise, f"member {member_type}, rows bigint")
         .groupBy("member")
         .agg(F.sum("rows").alias("row_estimate"))
-        .orderBy(F.desc("row_estimate"))
-        .limit(counters)
-        .withColumn("total_rows", all_rows)
-        .where(F.col("member").isNotNull())
+        .withColumn("total_rows", F.lit(ledger.count()).cast("bigint"))
         .where(F.col("row_estimate") >= F.col("total_rows") * (0.75 * share))
     )
 

@@ -2,40 +2,37 @@
 
 Every purchase is in one `state`: 'redeemed' if it used credit, 'missed' if it left credit unused,
 and 'empty' if there was none.
+
+The reports on sequences take timelines: `member_timelines` of a stored prepared ledger, or
+`featured_timelines` of a clean one, which derives the features in the same shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.discounts import DEFAULT_THRESHOLD
 from tillroll.functions.money import total
 from tillroll.functions.periods import ALL, month_label, month_start, year_label
 from tillroll.functions.postings import is_activation, is_purchase
-from tillroll.operators.features import prepare, with_features
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.timelines import matched_timelines
 
 
-def _purchase_states(ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> OrderedGroups:
-    state = F.when(F.col("p_v_red"), "redeemed").when(F.col("p_v_miss"), "missed")
-    featured = with_features(matched_timelines(ledger), threshold)
-    return featured.where(is_purchase()).with_columns(state=state.otherwise("empty"))
+def _state() -> Column:
+    return F.when(F.col("p_v_red"), "redeemed").when(F.col("p_v_miss"), "missed").otherwise("empty")
 
 
 def _share_within(group: str, count: str) -> Column:
     return F.col(count) / F.sum(count).over(Window.partitionBy(group))
 
 
-def missed_voucher_purchases(ledger: DataFrame) -> DataFrame:
+def missed_voucher_purchases(prepared: DataFrame) -> DataFrame:
     """The purchases made while credit went unused, with the balance that was there."""
-    missed = _purchase_states(ledger).rows.where("p_v_miss")
-    return missed.select("seq", "member", "date", "value", "voucher_cumsum")
+    return prepared.where("p_v_miss").select("seq", "member", "date", "value", "voucher_cumsum")
 
 
-def missed_voucher_streaks(ledger: DataFrame, min_length: int = 3) -> DataFrame:
+def missed_voucher_streaks(timelines: OrderedGroups, min_length: int = 3) -> DataFrame:
     """Unbroken runs of missed purchases, with the state of the purchase that ended each, if any."""
-    purchases = _purchase_states(ledger)
-    ender = purchases.next(F.when(~F.col("p_v_miss"), F.struct("seq", "state")))
+    purchases = timelines.where(is_purchase())
+    ender = purchases.next(F.when(~F.col("p_v_miss"), F.struct("seq", _state().alias("state"))))
     next_state = F.col("ender.state").alias("next_state")
     return (
         purchases.with_columns(ender=ender)
@@ -53,12 +50,12 @@ def missed_voucher_streaks(ledger: DataFrame, min_length: int = 3) -> DataFrame:
     )
 
 
-def voucher_usage_rollup(ledger: DataFrame) -> DataFrame:
+def voucher_usage_rollup(prepared: DataFrame) -> DataFrame:
     """Purchases, members and spend in each state, by month, by year and for 'all'."""
     periods = F.array(month_label("month"), year_label("month"), F.lit(ALL))
     return (
-        _purchase_states(ledger)
-        .rows.groupBy("member", month_start().alias("month"), "state")
+        prepared.where(is_purchase())
+        .groupBy("member", month_start().alias("month"), _state().alias("state"))
         .agg(F.count("*").alias("purchases"), total("value").alias("spend"))
         .withColumn("period", F.explode(periods))
         .groupBy("member", "period", "state")
@@ -73,29 +70,27 @@ def voucher_usage_rollup(ledger: DataFrame) -> DataFrame:
     )
 
 
-def voucher_state_transitions(ledger: DataFrame) -> DataFrame:
+def voucher_state_transitions(timelines: OrderedGroups) -> DataFrame:
     """How often a purchase in one state is followed by the member's next in another."""
-    purchases = _purchase_states(ledger)
+    purchases = timelines.where(is_purchase())
     return (
-        purchases.with_columns(to_state=purchases.next("state"))
+        purchases.with_columns(to_state=purchases.next(_state()))
         .rows.where(F.col("to_state").isNotNull())
-        .groupBy(F.col("state").alias("from_state"), "to_state")
+        .groupBy(_state().alias("from_state"), "to_state")
         .agg(F.count("*").alias("pairs"))
         .withColumn("share", _share_within("from_state", "pairs"))
     )
 
 
-def purchase_interval_by_flags(
-    ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD
-) -> DataFrame:
+def purchase_interval_by_flags(prepared: DataFrame) -> DataFrame:
     """Mean, median and 90th percentile of the days to the next purchase, by state and discount.
 
     The percentiles are exact. They are read off a histogram, which has one row per number of days.
     """
     flags = ("state", "p_discount")
     histogram = (
-        _purchase_states(ledger, threshold)
-        .rows.where(F.col("delta_p").isNotNull())
+        prepared.where(F.col("delta_p").isNotNull())
+        .withColumn("state", _state())
         .groupBy(*flags, "delta_p")
         .count()
         .withColumn("so_far", F.sum("count").over(Window.partitionBy(*flags).orderBy("delta_p")))
@@ -113,23 +108,19 @@ def purchase_interval_by_flags(
     )
 
 
-def member_summary(ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def member_summary(prepared: DataFrame) -> DataFrame:
     """The prepared ledger rolled up to one row of features per member."""
-    return (
-        prepare(ledger, threshold)
-        .groupBy("member")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count_if(is_activation()).alias("activations"),
-            F.count_if(is_purchase()).alias("purchases"),
-            total("value", is_purchase()).alias("spend"),
-            total("voucher_act").alias("credit_issued"),
-            F.count_if("p_v_red").alias("redeemed_purchases"),
-            F.count_if("p_v_miss").alias("missed_purchases"),
-            F.count_if("p_v_empty").alias("empty_purchases"),
-            F.count_if(is_purchase() & F.col("p_discount")).alias("discounted_purchases"),
-            F.avg("delta_a").alias("mean_delta_a"),
-            F.avg("delta_p").alias("mean_delta_p"),
-        )
+    return prepared.groupBy("member").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_if(is_activation()).alias("activations"),
+        F.count_if(is_purchase()).alias("purchases"),
+        total("value", is_purchase()).alias("spend"),
+        total("voucher_act").alias("credit_issued"),
+        F.count_if("p_v_red").alias("redeemed_purchases"),
+        F.count_if("p_v_miss").alias("missed_purchases"),
+        F.count_if("p_v_empty").alias("empty_purchases"),
+        F.count_if(is_purchase() & F.col("p_discount")).alias("discounted_purchases"),
+        F.avg("delta_a").alias("mean_delta_a"),
+        F.avg("delta_p").alias("mean_delta_p"),
     )

@@ -1,7 +1,12 @@
 """The few file operations the jobs need, on whatever file system Spark reads and writes."""
 
+import json
+from typing import Any
+
 from pyspark.sql import SparkSession
 
+_SETTINGS_NOTE = "_settings.json"
+
 
 class Folder:
     """A path on HDFS, an object store or a local disk. It need not exist."""
@@ -17,25 +22,35 @@ class Folder:
         matches = self._fs.globStatus(self._hadoop_path(self._root, f"*/{file_name}")) or []
         return sorted(match.getPath().getParent().getName() for match in matches)
 
-    def read_text(self, file_name: str) -> str | None:
-        """The content of a small file in the folder, or None if it is absent."""
+    def read_note(self, file_name: str) -> dict[str, Any] | None:
+        """The content of a small JSON file; None if it is absent or a stop cut it short."""
         path = self._hadoop_path(self._root, file_name)
         if not self._fs.exists(path):
             return None
         stream = self._fs.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(stream.readAllBytes())
+        except json.JSONDecodeError:
+            return None
         finally:
             stream.close()
 
-    def write_text(self, file_name: str, text: str) -> None:
-        """Create or replace a small file in the folder."""
+    def write_note(self, file_name: str, content: dict[str, Any]) -> None:
+        """Create or replace a small JSON file in the folder."""
         stream = self._fs.create(self._hadoop_path(self._root, file_name), True)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
 
+    def pin_settings(self, **settings: Any) -> None:
+        """Note the settings that a store is built with, and refuse to continue it with others."""
+        pinned = self.read_note(_SETTINGS_NOTE)
+        if pinned is None:
+            self.write_note(_SETTINGS_NOTE, settings)
+        elif pinned != settings:
+            raise ValueError(f"{self.path} was built with {pinned}, not {settings}")
+
     def signature(self) -> dict[str, int] | None:
         """Figures that change when files are added, lost or rewritten; None if nothing is there."""
         if not self._fs.exists(self._root):

@@ -24,7 +24,7 @@ class OrphanAlerts(StreamJob):
     feed_schema = NEW_ENTRIES
 
     def __init__(self, spark: SparkSession, store_dir: str, hours: int = 24):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, hours=hours)
         self.hours = hours
         self.ingest = EntryIngest(spark, store_dir)
         self.alerts = UpsertTable(spark, f"{store_dir}/alerts", ALERTS, ["entry_id"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import together
 from tillroll.operators.identity import with_member_codes
 from tillroll.operators.selection import exclude_trx_types, recode_devices
 from tillroll.sources.batches import AppendTable
@@ -30,8 +31,11 @@ class StreamCleaning(StreamJob):
         rows = with_member_codes(exclude_trx_types(delivered), self.codes)
         has_code = F.col("code").isNotNull()
         recoded = recode_devices(rows.where(has_code)).withColumn("member", F.col("code"))
-        self.clean.append(batch, recoded)
-        self.held_back.append(batch, rows.where(~has_code))
+        together(
+            self.spark,
+            lambda: self.clean.append(batch, recoded),
+            lambda: self.held_back.append(batch, rows.where(~has_code)),
+        )
 
     def read(self) -> DataFrame:
         return self.clean.read()

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import Schema, ddl
 
 
@@ -35,9 +36,11 @@ class StreamJob(ABC):
 
     feed_schema: Schema
 
-    def __init__(self, spark: SparkSession, store_dir: str):
+    def __init__(self, spark: SparkSession, store_dir: str, **settings: int):
+        """`settings` are those that the stored results depend on; they can't change later."""
         self.spark = spark
         self.store_dir = store_dir
+        self._settings = {"job": type(self).__name__, **settings}
 
     @abstractmethod
     def apply(self, delivered: DataFrame, batch: int) -> None:
@@ -49,6 +52,7 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
         """Poll the feed at an interval such as '1 minute', or just take what is there now."""
+        Folder(self.spark, self.store_dir).pin_settings(**self._settings)
         reader = self.spark.readStream.schema(ddl(self.feed_schema))
         if feed.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)

@@ -28,7 +28,7 @@ class PurchaseSpells(StreamJob):
     feed_schema = CODED_LEDGER
 
     def __init__(self, spark: SparkSession, store_dir: str, gap_days: int = 30):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, gap_days=gap_days)
         self.gap_days = gap_days
         self.spells = UpsertTable(spark, f"{store_dir}/spells", SPELLS, ["member"])
 
