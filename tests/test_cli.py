@@ -34,6 +34,13 @@ def test_a_job_takes_its_settings_and_logs_its_report(spark, tmp_path, caplog):
     assert '"rows_in": 4' in caplog.text
 
 
+def test_a_threshold_given_in_percent_is_refused(spark, tmp_path):
+    ledger = write_rows(tmp_path / "ledger.parquet", CODED_LEDGER, ROWS)
+    with pytest.raises(SystemExit, match="a fraction from 0 to 1, not 10"):
+        main(["prepare", ledger, f"{tmp_path}/out", "--threshold", "10"])
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path):
     write_rows(tmp_path / "feed/0.parquet", CODED_LEDGER, ROWS)
     main(["stream-spells", f"{tmp_path}/store", "--gap-days", "3", "--feed", f"{tmp_path}/feed"])

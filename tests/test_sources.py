@@ -3,17 +3,19 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
 
 from tests.made_up import postings, write_rows
+from tillroll.concurrency import together
 from tillroll.errors import SchemaMismatch
 from tillroll.sources.batches import AppendTable, UpsertTable
 from tillroll.sources.exports import scan_ledger
 from tillroll.sources.schemas import CODED_LEDGER, RAW_LEDGER, UNKEYED_LEDGER
-from tillroll.sources.scratch import scratch_path
-from tillroll.sources.tables import read_table
+from tillroll.sources.scratch import discarding_intermediates, materialize, scratch_path
+from tillroll.sources.tables import read_table, write_table
 
 PAIRS = {"key": "string", "value": "bigint"}
 
@@ -86,3 +88,15 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, snapshot_every):
     assert content(table) == [("a", 8), ("a", 9), ("b", 7), ("c", 4)]
     folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
     assert len(folders_read) == min(snapshot_every, 4)
+
+
+def test_only_intermediates_made_inside_the_block_are_discarded(spark, tmp_path):
+    def folder_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    rows = pairs(spark, ("a", 1))
+    earlier = folder_of(materialize(rows))
+    with discarding_intermediates():
+        (inside,) = together(spark, lambda: folder_of(materialize(rows)))
+        output = folder_of(write_table(rows, f"{tmp_path}/output"))
+    assert earlier.exists() and output.exists() and not inside.exists()

@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillroll.errors import CheckFailed
 from tillroll.plans.amending import patch_ledger, prepare_amended_ledger, restate_corrected_features
 from tillroll.plans.cleaning import (
     clean_ledger,
@@ -65,7 +66,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     run = arguments.pop("run")
-    run(get_session(), **arguments)
+    try:
+        run(get_session(), **arguments)
+    except (ValueError, CheckFailed) as refusal:
+        raise SystemExit(f"tillroll: {refusal}") from refusal
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Executors that one action leaves idle between its stages then work on another. The actions stay
     in the caller's job group, so cancelling that cancels them all.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    # Wrapped one by one, so that each thread gets its own copy of the caller's job properties.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

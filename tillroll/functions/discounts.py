@@ -26,6 +26,8 @@ def discount_share() -> Column:
     )
 
 
-def is_discounted(threshold: float | Column = DEFAULT_THRESHOLD) -> Column:
+def is_discounted(threshold: float = DEFAULT_THRESHOLD) -> Column:
     """The discount share reaches the threshold, a fraction. False if there is no share."""
+    if not 0 <= threshold <= 1:
+        raise ValueError(f"the discount threshold is a fraction from 0 to 1, not {threshold}")
     return F.coalesce(discount_share() >= threshold, F.lit(False))

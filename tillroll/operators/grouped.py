@@ -22,6 +22,9 @@ from tillroll.operators.timelines import order_with_nulls_last
 
 Rule = Callable[[np.ndarray], Sequence]
 
+# The condensed values are broadcast, so their number is checked.
+MAX_CONDENSED_VALUES = 100
+
 _PART = "_part"
 _STARTS = "_starts"
 _DIGESTS = "_digests"
@@ -89,6 +92,8 @@ def _with_digests(rows: DataFrame, hot_rows: DataFrame, column: str, condense: R
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_slices(batches):
             digests = [list(condense(values)) for _, values in _values_by_slice(table, column)]
+            if max(map(len, digests)) > MAX_CONDENSED_VALUES:
+                raise ValueError(f"condense returned more than {MAX_CONDENSED_VALUES} values")
             firsts = table.filter(table[_STARTS]).select(["member", _PART])
             values = pa.array(digests, pa.list_(table[column].type))
             yield from firsts.append_column("values", values).to_batches()

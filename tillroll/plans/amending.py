@@ -20,7 +20,7 @@ from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import UpsertTable
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS, NEW_ENTRIES, PREPARED_LEDGER
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import discarding_intermediates, materialize
 from tillroll.sources.tables import read_table, write_table
 
 
@@ -43,6 +43,7 @@ def patch_ledger(
     return finish("patch_ledger", patched, invalid=problems)
 
 
+@discarding_intermediates()
 def prepare_amended_ledger(
     spark: SparkSession,
     ledger_path: str,
@@ -81,6 +82,7 @@ def merge_changes(prepared: UpsertTable, batch: int, changes: DataFrame) -> None
     prepared.upsert(batch, changes.where(~is_delete), deleted=changes.where(is_delete))
 
 
+@discarding_intermediates()
 def restate_corrected_features(
     spark: SparkSession,
     ledger_path: str,

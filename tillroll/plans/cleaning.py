@@ -17,13 +17,14 @@ from tillroll.operators.validation import with_problems
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import UpsertTable
 from tillroll.sources.schemas import CARD_SWAPS, MEMBER_CODES, RAW_LEDGER
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import discarding_intermediates, scratch_path
 from tillroll.sources.tables import read_table, write_table
 
 # Stray labels are unbounded in number. All are stored; the log names the most frequent ones.
 LOGGED_LABELS = 15
 
 
+@discarding_intermediates()
 def clean_ledger(
     spark: SparkSession,
     raw_path: str,
@@ -100,6 +101,7 @@ def validate_raw_ledger(
     return finish("validate_raw_ledger", problems, **counts)
 
 
+@discarding_intermediates()
 def merge_swapped_cards(
     spark: SparkSession, raw_path: str, swaps_path: str, merged_path: str
 ) -> JobResult:
@@ -115,6 +117,7 @@ def member_map_table(spark: SparkSession, map_dir: str) -> UpsertTable:
     return UpsertTable(spark, map_dir, {**MEMBER_CODES, "is_new": "boolean"}, ["member"])
 
 
+@discarding_intermediates()
 def extend_member_codes(
     spark: SparkSession, raw_path: str, map_dir: str, first_map_path: str | None = None
 ) -> JobResult:

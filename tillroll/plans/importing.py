@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.exports import scan_ledger
 from tillroll.sources.schemas import CODED_LEDGER, RAW_LEDGER, UNKEYED_LEDGER
+from tillroll.sources.scratch import discarding_intermediates
 from tillroll.sources.tables import write_table
 
 
+@discarding_intermediates()
 def import_ledger(spark: SparkSession, exports_path: str, ledger_path: str) -> JobResult:
     """Turn Parquet files without a row key, such as pandas writes, into a ledger.
 

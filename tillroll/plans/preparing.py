@@ -9,9 +9,11 @@ from tillroll.functions.postings import is_complete
 from tillroll.operators.features import BalanceRule, prepare
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.schemas import CODED_LEDGER
+from tillroll.sources.scratch import discarding_intermediates
 from tillroll.sources.tables import read_table, write_table
 
 
+@discarding_intermediates()
 def prepare_ledger(
     spark: SparkSession,
     clean_path: str,

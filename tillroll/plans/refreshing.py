@@ -15,7 +15,7 @@ from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import AppendTable, UpsertTable
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, NEW_ENTRIES, PREPARED_LEDGER
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import discarding_intermediates, materialize
 from tillroll.sources.tables import read_table
 
 
@@ -63,6 +63,7 @@ class PreparedStore:
         self.prepared.upsert(batch, prepare(materialize(timelines), self.threshold))
 
 
+@discarding_intermediates()
 def refresh_prepared_ledger(
     spark: SparkSession,
     ledger_path: str,

@@ -62,6 +62,10 @@ class Folder:
             "modified": self._fs.getFileStatus(self._root).getModificationTime(),
         }
 
+    def remove(self) -> None:
+        """Delete the folder. Only for one that the same run has made."""
+        self._fs.delete(self._root, True)
+
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two paths are the same or one lies inside the other."""
         mine, theirs = (f"{f._fs.makeQualified(f._root).toString()}/" for f in (self, other))

@@ -1,18 +1,23 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-What is stored there outlives any executor. Every use takes a folder of its own, and clearing old
-ones is left to the retention rule of the checkpoint folder.
+What is stored there outlives any executor. Every use takes a new folder of its own.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.folders import Folder
 from tillroll.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: ContextVar[list[Folder] | None] = ContextVar("intermediates", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -36,4 +41,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are kept as Parquet, so later reads prune columns and Spark knows their true size when it
     decides whether to broadcast them.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"))
+    path = scratch_path(rows.sparkSession, "rows")
+    if (made := _intermediates.get()) is not None:
+        made.append(Folder(rows.sparkSession, path))
+    return write_table(rows, path)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """At the end of the block, remove the folders that `materialize` made inside it, and no others.
+
+    This is for jobs, whose results are stored elsewhere by then. A lazy result that outlives the
+    block must not read them.
+    """
+    made: list[Folder] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            folder.remove()

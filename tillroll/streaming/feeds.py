@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import Schema, ddl
+from tillroll.sources.scratch import discarding_intermediates
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             reader.parquet(feed.path)
-            .writeStream.foreachBatch(lambda rows, batch_id: self.apply(rows, batch_id + 1))
+            .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.store_dir}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -69,3 +70,7 @@ class StreamJob(ABC):
         """Work through the files that have arrived so far and return the result."""
         self.start(feed).awaitTermination()
         return self.read()
+
+    def _on_batch(self, delivered: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates():
+            self.apply(delivered, batch_id + 1)
