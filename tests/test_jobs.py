@@ -21,6 +21,7 @@ from tillroll.plans.refreshing import PreparedStore, refresh_prepared_ledger
 from tillroll.queries.catalog import sql_of
 from tillroll.queries.sql_parts import prepared
 from tillroll.queries.upkeep import CORRECTED_LEDGER
+from tillroll.sources.member_maps import read_member_map
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS, NEW_ENTRIES, RAW_LEDGER, TABLES
 from tillroll.sources.tables import table_path
 
@@ -72,6 +73,15 @@ def test_cleaning_fails_if_recoding_loses_a_row(spark, raw_path, tmp_path, monke
         cleaning.clean_ledger(spark, raw_path, f"{tmp_path}/clean")
 
 
+def test_a_clean_ledger_is_verified_against_its_source(spark, raw_path, tmp_path):
+    clean, codes, faults = (f"{tmp_path}/{name}" for name in ("clean", "map", "faults"))
+    cleaning.clean_ledger(spark, raw_path, clean, codes)
+    assert cleaning.verify_clean_ledger(spark, raw_path, clean, codes, faults).rows.isEmpty()
+    shorter = write_rows(tmp_path / "shorter.parquet", RAW_LEDGER, RAW_ROWS[:-1])
+    report = cleaning.verify_clean_ledger(spark, shorter, clean, codes, faults).report
+    assert report == {"faults": {"extra_row": 1}}
+
+
 def test_a_job_will_not_write_over_its_input(spark, raw_path, tmp_path):
     with pytest.raises(ValueError, match="overlaps"):
         cleaning.clean_ledger(spark, raw_path, str(tmp_path))
@@ -155,7 +165,7 @@ def test_the_member_map_grows_by_whole_versions(spark, raw_path, tmp_path):
     later = write_rows(tmp_path / "later.parquet", RAW_LEDGER, [(0, 80, *RAW_ROWS[1][2:])])
     with stopped_while_writing("snapshot-00000002"):
         cleaning.extend_member_codes(spark, later, map_dir)
-    assert cleaning.member_map_table(spark, map_dir).read().count() == 2
+    assert read_member_map(spark, map_dir).count() == 2
     rows = cleaning.extend_member_codes(spark, later, map_dir).rows.collect()
     assert sorted(map(tuple, rows)) == [
         (60, 1, "1", False),

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from enum import Enum
 from functools import partial
@@ -17,9 +18,11 @@ from tillroll.plans.cleaning import (
     extend_member_codes,
     merge_swapped_cards,
     validate_raw_ledger,
+    verify_clean_ledger,
 )
 from tillroll.plans.end_to_end import raw_to_prepared
 from tillroll.plans.importing import import_ledger
+from tillroll.plans.jobs import log
 from tillroll.plans.monthly import merge_entries_by_month
 from tillroll.plans.preparing import prepare_ledger
 from tillroll.plans.refreshing import refresh_prepared_ledger
@@ -39,6 +42,7 @@ JOBS = {
     "validate": validate_raw_ledger,
     "merge-cards": merge_swapped_cards,
     "clean": clean_ledger,
+    "verify": verify_clean_ledger,
     "prepare": prepare_ledger,
     "raw-to-prepared": raw_to_prepared,
     "extend-codes": extend_member_codes,
@@ -64,12 +68,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command on the session that Spark was started with."""
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillroll").setLevel(logging.INFO)
-    run = arguments.pop("run")
+    log.setLevel(logging.INFO)
+    run, started = arguments.pop("run"), time.monotonic()
     try:
         run(get_session(), **arguments)
     except (ValueError, CheckFailed) as refusal:
         raise SystemExit(f"tillroll: {refusal}") from refusal
+    log.info("finished in %.1f s", time.monotonic() - started)
 
 
 def _parser() -> argparse.ArgumentParser:

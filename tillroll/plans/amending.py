@@ -16,7 +16,7 @@ from tillroll.operators.edits import (
     winning_corrections,
 )
 from tillroll.operators.features import featured_timelines, prepare
-from tillroll.plans.jobs import JobResult, finish, require_apart
+from tillroll.plans.jobs import JobResult, finish, require_apart, tally
 from tillroll.sources.batches import UpsertTable
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS, NEW_ENTRIES, PREPARED_LEDGER
@@ -39,8 +39,7 @@ def patch_ledger(
         lambda: write_table(patch_rows(ledger, corrections), f"{output_dir}/patched"),
         lambda: write_table(invalid_corrections(ledger, corrections), f"{output_dir}/rejected"),
     )
-    problems = dict(rejected.groupBy("problem").count().collect())
-    return finish("patch_ledger", patched, invalid=problems)
+    return finish("patch_ledger", patched, invalid=tally(rejected, "problem"))
 
 
 @discarding_intermediates()
@@ -115,7 +114,7 @@ def restate_corrected_features(
     change_set = write_table(changes, f"{store_dir}/changes/{batch}")
     merge_changes(prepared, batch, change_set)
 
-    counts = dict(change_set.groupBy("change").count().collect())
+    counts = tally(change_set, "change")
     return finish("restate_corrected_features", change_set, batch=batch, changes=counts)
 
 

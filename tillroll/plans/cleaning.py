@@ -11,12 +11,13 @@ from tillroll.operators.identity import (
     anonymize_members,
     extend_member_map,
     member_id_map,
+    verify_anonymization,
 )
 from tillroll.operators.selection import exclude_trx_types, recode_devices
 from tillroll.operators.validation import with_problems
-from tillroll.plans.jobs import JobResult, finish, require_apart
-from tillroll.sources.batches import UpsertTable
-from tillroll.sources.schemas import CARD_SWAPS, MEMBER_CODES, RAW_LEDGER
+from tillroll.plans.jobs import JobResult, finish, require_apart, tally
+from tillroll.sources.member_maps import member_map_table, read_member_map
+from tillroll.sources.schemas import CARD_SWAPS, CODED_LEDGER, RAW_LEDGER
 from tillroll.sources.scratch import discarding_intermediates, scratch_path
 from tillroll.sources.tables import read_table, write_table
 
@@ -78,6 +79,17 @@ def _report_labels(raw: DataFrame, clean: DataFrame, path: str) -> list[tuple]:
     return [tuple(row) for row in most_frequent.take(LOGGED_LABELS)]
 
 
+def verify_clean_ledger(
+    spark: SparkSession, raw_path: str, clean_path: str, map_path: str, faults_path: str
+) -> JobResult:
+    """Write every row that a clean ledger has lost, gained or altered against its raw source."""
+    require_apart(spark, [faults_path], [raw_path, clean_path, map_path])
+    source = exclude_trx_types(read_table(spark, raw_path, RAW_LEDGER))
+    copy, codes = read_table(spark, clean_path, CODED_LEDGER), read_member_map(spark, map_path)
+    faults = write_table(verify_anonymization(source, copy, codes), faults_path)
+    return finish("verify_clean_ledger", faults, faults=tally(faults, "problem"))
+
+
 def validate_raw_ledger(
     spark: SparkSession, raw_path: str, passed_path: str, quarantine_path: str
 ) -> JobResult:
@@ -112,11 +124,6 @@ def merge_swapped_cards(
     return finish("merge_swapped_cards", merged, rows_in=raw.count(), rows_out=merged.count())
 
 
-def member_map_table(spark: SparkSession, map_dir: str) -> UpsertTable:
-    """The stored member map. `is_new` marks the members that the last run added."""
-    return UpsertTable(spark, map_dir, {**MEMBER_CODES, "is_new": "boolean"}, ["member"])
-
-
 @discarding_intermediates()
 def extend_member_codes(
     spark: SparkSession, raw_path: str, map_dir: str, first_map_path: str | None = None
@@ -130,7 +137,7 @@ def extend_member_codes(
     versions = member_map_table(spark, map_dir)
     version = versions.last_batch() + 1
     if version == 0 and first_map_path:
-        codes = read_table(spark, first_map_path, MEMBER_CODES)
+        codes = read_member_map(spark, first_map_path)
     else:
         codes = versions.read()
     kept = exclude_trx_types(read_table(spark, raw_path, RAW_LEDGER))

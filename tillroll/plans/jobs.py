@@ -27,6 +27,11 @@ def finish(job: str, rows: DataFrame, **report: Any) -> JobResult:
     return JobResult(rows, report)
 
 
+def tally(rows: DataFrame, column: str) -> dict[str, int]:
+    """For a report: the rows by a column that has only a few, fixed values."""
+    return dict(rows.groupBy(column).count().collect())
+
+
 def require_apart(spark: SparkSession, outputs: Sequence[str], inputs: Sequence[str]) -> None:
     """Refuse output paths that would destroy or pollute an input or one another."""
     for index, output in enumerate(outputs):

@@ -53,7 +53,8 @@ def merge_entries_by_month(
         F.col("month").isin(months) & (F.col("load") != _FIRST_LOAD)
     )
     unseen = distinct_entries(entries).join(merged_before, "entry_id", "left_anti")
-    _write_load(unseen.hint("rebalance", "month"), store_dir, uuid.uuid4().hex)
+    # Ranges spread a busy month over many tasks and still give a quiet one a single file.
+    _write_load(unseen.repartitionByRange("month", "entry_id"), store_dir, uuid.uuid4().hex)
 
     totals = (
         read_monthly_ledger(spark, store_dir)

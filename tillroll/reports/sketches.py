@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import AMOUNT
@@ -14,7 +14,15 @@ from tillroll.operators.selection import purchases_of
 # 2^14 HyperLogLog registers: at most 16 KB a month, with a standard error of 0.8%.
 HLL_PRECISION = 14
 # A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows.
-KLL_SIZE = 8192
+KLL_SIZE = 4096
+# A large scan yields too many sketches of a month for one task, so this many merge them first.
+MERGING_TASKS = 64
+
+
+def _purchases_by_month_part(ledger: DataFrame) -> GroupedData:
+    part = F.spark_partition_id() % MERGING_TASKS
+    parts = purchases_of(ledger).withColumns({"month": month_start(), "part": part})
+    return parts.groupBy("month", "part")
 
 
 def monthly_member_sketches(ledger: DataFrame) -> DataFrame:
@@ -22,9 +30,10 @@ def monthly_member_sketches(ledger: DataFrame) -> DataFrame:
     # The sketch would skip an empty code, so it is given hashes.
     buyers = F.hll_sketch_agg(F.xxhash64("member"), HLL_PRECISION)
     return (
-        purchases_of(ledger)
-        .groupBy(month_start().alias("month"))
+        _purchases_by_month_part(ledger)
         .agg(F.count("*").alias("purchases"), buyers.alias("buyers"))
+        .groupBy("month")
+        .agg(F.sum("purchases").alias("purchases"), F.hll_union_agg("buyers").alias("buyers"))
     )
 
 
@@ -52,8 +61,7 @@ def approx_purchase_quantiles(
     ranks = F.lit([percent / 100 for percent in percents])
     merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
     return (
-        purchases_of(ledger)
-        .groupBy(month_start().alias("month"))
+        _purchases_by_month_part(ledger)
         .agg(
             F.count("*").alias("purchases"),
             F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"),

@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Jobs that work batch by batch repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,8 +7,8 @@ from tillroll.concurrency import together
 from tillroll.operators.identity import with_member_codes
 from tillroll.operators.selection import exclude_trx_types, recode_devices
 from tillroll.sources.batches import AppendTable
-from tillroll.sources.schemas import CODED_LEDGER, MEMBER_CODES, RAW_LEDGER
-from tillroll.sources.tables import read_table
+from tillroll.sources.member_maps import read_member_map
+from tillroll.sources.schemas import CODED_LEDGER, RAW_LEDGER
 from tillroll.streaming.feeds import StreamJob
 
 
@@ -23,7 +23,7 @@ class StreamCleaning(StreamJob):
 
     def __init__(self, spark: SparkSession, store_dir: str, map_path: str):
         super().__init__(spark, store_dir)
-        self.codes = read_table(spark, map_path, MEMBER_CODES)
+        self.codes = read_member_map(spark, map_path)
         self.clean = AppendTable(spark, f"{store_dir}/clean", CODED_LEDGER)
         self.held_back = AppendTable(spark, f"{store_dir}/held_back", RAW_LEDGER)
 
