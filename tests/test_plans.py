@@ -41,5 +41,10 @@ def test_member_reports_reuse_the_shuffle_of_the_timelines(spark, sample_dir, pl
     assert steps(plan_of(QUERIES[name](spark, sample_dir))).count("Exchange") == 1
 
 
+def test_the_usage_rollup_shuffles_members_once(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["voucher_usage_rollup"](spark, sample_dir))
+    assert plan.count("hashpartitioning(member") == 1
+
+
 def test_the_smallest_members_are_chosen_ahead_of_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 5, Partial" in plan_of(QUERIES["extract_test_members"](spark, sample_dir))

@@ -73,6 +73,10 @@ def _member_states(
         fields = (by.get(name, F.lit(0)).alias(name) for name in _STATE)
         return F.struct(F.date_add("date", after_days).alias("date"), *fields)
 
+    def in_cents(amount: Column) -> Column:
+        # Whole numbers add up exactly in doubles, and several times faster than wide decimals.
+        return (total(amount) * 100).cast("double")
+
     one, spend, credit = F.lit(1), F.col("spend"), F.col("credit")
     of_visit = F.array(
         change(-outcome_days, outcome=spend),
@@ -84,15 +88,16 @@ def _member_states(
     return (
         ledger.where(is_dated_amount() & (is_purchase() | (is_activation() & (credit_in() > 0))))
         .groupBy("member", "date", is_purchase().alias("is_visit"))
-        .agg(total("value").alias("spend"), total(credit_in()).alias("credit"))
+        .agg(in_cents(F.col("value")).alias("spend"), in_cents(credit_in()).alias("credit"))
         .repartition("member")
         .select("member", F.inline(F.when(F.col("is_visit"), of_visit).otherwise(of_voucher)))
         .select(
             "date",
             F.lead("date").over(member_calendar()).alias("until"),
-            *(F.sum(name).over(member_calendar()).cast("double").alias(name) for name in _STATE),
+            *(F.sum(name).over(member_calendar()).alias(name) for name in _STATE),
         )
         .where(F.col("until") > F.col("date"))
+        .withColumns({amount: F.col(amount) / 100 for amount in ("spend", "outcome", "credit")})
     )
 
 
