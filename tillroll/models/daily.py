@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total, zero
 from tillroll.functions.postings import credit_out, is_dated_amount
 from tillroll.models.learning import learn_amount
-from tillroll.operators.days import fill_quiet_days
+from tillroll.operators.days import all_days, fill_quiet_days
 from tillroll.sources.scratch import materialize
 
 # Season and trend can only be told apart once some months have been seen twice.
@@ -22,7 +22,7 @@ def daily_redemption_forecast(ledger: DataFrame, horizon: int = 28) -> DataFrame
     # An empty entry on the first day to forecast, in case the ledger is shorter than the horizon.
     first_day = spends.agg(F.date_sub(F.max("date"), horizon - 1), zero()).dropna()
     daily = spends.union(first_day).groupBy("date").agg(total("actual").alias("actual"))
-    age = F.datediff(F.max("date").over(Window.partitionBy()), "date")
+    age = F.datediff(F.max("date").over(all_days()), "date")
     is_history = F.col("age") >= horizon
     known = F.when(is_history, F.col("actual").cast("double"))
     weekday_mean = F.coalesce(F.avg(known).over(Window.partitionBy(F.dayofweek("date"))), F.lit(0))

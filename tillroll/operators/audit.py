@@ -1,7 +1,5 @@
 """Evidence that the feature job did its work: totals for each stage, and checks that must hold."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,53 +19,14 @@ from tillroll.functions.postings import (
 from tillroll.operators.features import featured_timelines
 from tillroll.operators.redemptions import find_orphan_redemptions
 from tillroll.operators.timelines import matched_timelines
+from tillroll.sources.tables import one_row_each
 
-
-def _ledger_figures(kept: Column) -> dict[str, Column]:
-    return {
-        "row_count": F.count_if(kept),
-        "members": (F.count_if(kept) > 0).cast("bigint"),
-        "activations": F.count_if(kept & is_activation()),
-        "purchases": F.count_if(kept & is_purchase()),
-        "redemptions": F.count_if(kept & is_redemption()),
-        "voucher_total": total(movement(), kept),
-    }
+STAGES = ("input", "complete", "matched", "prepared")
 
 
-def _feature_figures(kept: Column) -> dict[str, Column]:
-    return {
-        "min_balance": F.min(F.when(kept, F.col("voucher_cumsum"))),
-        "attached_total": total("voucher_red", is_purchase()),
-        "delta_a_total": F.sum("delta_a"),
-        "delta_a_count": F.count("delta_a"),
-        "delta_p_count": F.count("delta_p"),
-    }
-
-
-def _totals(rows: DataFrame, stages: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row per stage from a single pass: each figure is taken per member, then over members."""
-    per_member = rows.groupBy("member").agg(
-        *(
-            F.struct(*(figure.alias(name) for name, figure in figures.items())).alias(stage)
-            for stage, figures in stages.items()
-        )
-    )
-    types = {f.name: f.dataType for stage in stages for f in per_member.schema[stage].dataType}
-
-    def over_members(stage: str, name: str) -> Column:
-        if name not in stages[stage]:
-            return F.lit(None)
-        figure = F.col(stage)[name]
-        return F.min(figure) if name == "min_balance" else F.coalesce(F.sum(figure), F.lit(0))
-
-    lines = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            *(over_members(stage, name).cast(kind).alias(name) for name, kind in types.items()),
-        )
-        for stage in stages
-    ]
-    return per_member.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+def _once_per_stage(rows: DataFrame, stage: str, next_stage: str, goes_on: Column) -> DataFrame:
+    reached = F.when(goes_on, F.lit([stage, next_stage])).otherwise(F.lit([stage]))
+    return rows.withColumn("stage", F.explode(reached))
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -76,14 +35,31 @@ def control_totals(ledger: DataFrame) -> DataFrame:
     The stages are 'input', 'complete' (rows with a date, type and value), 'matched' (also without
     orphan redemptions) and 'prepared'. Only the last has figures about the features.
     """
-    every_row, prepared = F.lit(True), ~is_redemption()
-    early = {"input": _ledger_figures(every_row), "complete": _ledger_figures(is_complete())}
-    late = {
-        "matched": _ledger_figures(every_row),
-        "prepared": _ledger_figures(prepared) | _feature_figures(prepared),
+    early = _once_per_stage(ledger, "input", "complete", is_complete())
+    late = _once_per_stage(featured_timelines(ledger).rows, "matched", "prepared", ~is_redemption())
+    of_features = {
+        "min_balance": F.min("voucher_cumsum"),
+        "attached_total": total("voucher_red", is_purchase()),
+        "delta_a_total": F.coalesce(F.sum("delta_a"), F.lit(0)),
+        "delta_a_count": F.count("delta_a"),
+        "delta_p_count": F.count("delta_p"),
     }
-    featured = featured_timelines(ledger).rows
-    return _totals(ledger, early).unionByName(_totals(featured, late), allowMissingColumns=True)
+    is_prepared = F.col("stage") == "prepared"
+    return (
+        one_row_each(ledger.sparkSession, "stage", STAGES)
+        .unionByName(early, allowMissingColumns=True)
+        .unionByName(late, allowMissingColumns=True)
+        .groupBy("stage")
+        .agg(
+            F.count("seq").alias("row_count"),
+            F.count_distinct("member").alias("members"),
+            F.count_if(is_activation()).alias("activations"),
+            F.count_if(is_purchase()).alias("purchases"),
+            F.count_if(is_redemption()).alias("redemptions"),
+            total(movement()).alias("voucher_total"),
+            *(F.when(is_prepared, figure).alias(name) for name, figure in of_features.items()),
+        )
+    )
 
 
 def reconcile_spent_credit(ledger: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ Their size per member is bounded by the calendar, not by the ledger: a shared ca
 than any regular. Plain windows are therefore safe on them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
+from tillroll.functions.periods import months_apart
 from tillroll.operators.selection import purchases_of
 
 
@@ -35,22 +38,44 @@ def up_to_days_before(days: int) -> WindowSpec:
     return member_calendar().rangeBetween(Window.unboundedPreceding, -days)
 
 
+def days_so_far() -> WindowSpec:
+    """For a table with one row per `date`: the days up to and including the current one."""
+    return Window.orderBy("date")
+
+
+def all_days() -> WindowSpec:
+    """For a table with one row per `date`: all of it."""
+    return days_so_far().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def fill_quiet_days(daily: DataFrame) -> DataFrame:
     """Give a table with one row per `date` a row of zeros for each date that it skips."""
-    until = F.coalesce(F.date_sub(F.lead("date").over(Window.orderBy("date")), 1), "date")
+    until = F.coalesce(F.date_sub(F.lead("date").over(days_so_far()), 1), "date")
     figures = [name for name in daily.columns if name != "date"]
-    is_own_day = F.col("day") == F.col("date")
+    is_own_day = F.col("days_on") == 0
     return (
         daily.withColumn("until", until)
-        .withColumn("day", F.explode(days_from_through("date", "until")))
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.datediff("until", "date"))))
         .select(
-            F.col("day").alias("date"),
+            F.date_add("date", "days_on").alias("date"),
             *(F.when(is_own_day, F.col(name)).otherwise(0).alias(name) for name in figures),
         )
     )
 
 
-def days_from_through(first: Column | str, last: Column | str) -> Column:
-    """The array of all dates in a range, whatever the session's time zone."""
-    offsets = F.sequence(F.lit(0), F.datediff(last, first))
-    return F.transform(offsets, lambda offset: F.date_add(first, offset))
+def fill_quiet_months(
+    monthly: DataFrame, key: str, last_date: Column, zeroed: Sequence[str]
+) -> DataFrame:
+    """Give each key a row for every `month` from its first through that of `last_date`.
+
+    An added row has 0 in the `zeroed` columns and carries all others forward.
+    """
+    next_month = F.lead("month").over(Window.partitionBy(key).orderBy("month"))
+    is_own_month = F.col("months_on") == 0
+    return (
+        monthly.withColumn("until", F.coalesce(F.add_months(next_month, -1), last_date))
+        .withColumn("months_on", F.explode(F.sequence(F.lit(0), months_apart("until", "month"))))
+        .withColumn("month", F.add_months("month", "months_on"))
+        .withColumns({name: F.when(is_own_month, F.col(name)).otherwise(0) for name in zeroed})
+        .select(*monthly.columns)
+    )

@@ -80,8 +80,7 @@ class OrderedGroups:
     @classmethod
     def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Keep every group in one task, for groups that are known to be small."""
-        shuffled = rows.repartition(*keys) if keys else rows.coalesce(1)
-        return cls(rows, keys, [_column(column) for column in order], None, shuffled)
+        return cls(rows, keys, [_column(column) for column in order], None, rows.repartition(*keys))
 
     @property
     def is_sliced(self) -> bool:

@@ -58,8 +58,8 @@ def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     whatever the size of the table. Without keys, the whole table counts as one hot key.
     """
     if not keys:
-        count = rows.count()
-        return KeySizes(keys, count, {0: count} if count else {})
+        count = max(rows.count(), 1)
+        return KeySizes(keys, count, {0: count})
     partitions = shuffle_partitions(rows.sparkSession)
     minimum = hot_key_rows(rows.sparkSession)
     rate = min(1.0, _DRAWS_PER_HOT_KEY / minimum)

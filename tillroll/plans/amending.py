@@ -93,7 +93,7 @@ def restate_corrected_features(
 
     The first run stores the features of the uncorrected ledger. Only members whom a correction
     names, or whose rows it touches, are derived again. `corrections_path` holds all corrections to
-    date; a later run returns the effect of those added since.
+    date; a later run on the same ledger returns the effect of those added since.
 
     Each change set is kept in `changes/<batch>`. It is final once the table has that batch; one
     that a stop kept from being merged is worked out again.

@@ -1,12 +1,13 @@
 """What members do after they are given a voucher."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_start
 from tillroll.functions.postings import is_activation, is_dated_amount, is_purchase, is_redemption
-from tillroll.operators.days import member_calendar
+from tillroll.operators.days import all_days, member_calendar
 from tillroll.operators.timelines import matched_timelines, member_timelines
+from tillroll.sources.tables import one_row_each
 
 
 def activation_to_next_purchase(ledger: DataFrame) -> DataFrame:
@@ -64,15 +65,15 @@ def purchase_rate_around_activation(ledger: DataFrame, days: int = 28) -> DataFr
     An activation only counts for the offsets that fall within the period the ledger covers.
     """
     rows = ledger.where(is_dated_amount())
-    offsets = F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("day_offset")
+    offsets = list(range(-days, days + 1))
     activations = F.count_if(is_activation()).alias("activations")
 
-    all_days = Window.partitionBy()
     observed = (
         rows.groupBy("date")
         .agg(activations)
-        .withColumns({"first": F.min("date").over(all_days), "last": F.max("date").over(all_days)})
-        .select("*", offsets)
+        .withColumn("first", F.min("date").over(all_days()))
+        .withColumn("last", F.max("date").over(all_days()))
+        .withColumn("day_offset", F.explode(F.lit(offsets)))
         .where(F.date_add("date", "day_offset").between(F.col("first"), F.col("last")))
         .select("day_offset", "activations")
     )
@@ -92,13 +93,12 @@ def purchase_rate_around_activation(ledger: DataFrame, days: int = 28) -> DataFr
         )
     )
 
-    every_offset = ledger.sparkSession.range(1).select(
-        offsets, F.lit(0).alias("activations"), F.lit(0).alias("with_purchase")
-    )
     return (
-        every_offset.unionByName(observed, allowMissingColumns=True)
+        one_row_each(ledger.sparkSession, "day_offset", offsets)
+        .unionByName(observed, allowMissingColumns=True)
         .unionByName(hits, allowMissingColumns=True)
         .groupBy("day_offset")
         .agg(*(F.sum(count).alias(count) for count in ("activations", "with_purchase")))
+        .fillna(0)
         .withColumn("rate", F.try_divide("with_purchase", "activations"))
     )

@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL, depth_below_zero, total
-from tillroll.functions.periods import month_start, months_apart
+from tillroll.functions.periods import month_start
 from tillroll.functions.postings import credit_in, credit_out, is_purchase, movement
-from tillroll.operators.days import fill_quiet_days, member_calendar
+from tillroll.operators.days import (
+    all_days,
+    days_so_far,
+    fill_quiet_days,
+    fill_quiet_months,
+    member_calendar,
+)
 from tillroll.operators.features import BalanceRule, opening_credit
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.timelines import last_matched_date, matched_period, matched_timelines
@@ -108,10 +114,9 @@ def daily_voucher_liability(ledger: DataFrame) -> DataFrame:
         F.count_if(F.col("opening") > 0).alias("opening_holders"),
         (F.count_if(holds) - F.count_if(held)).alias("holders_gained"),
     )
-    so_far = Window.orderBy("date")
-    all_days = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    outstanding = F.sum("opening").over(all_days) + F.sum(_net()).over(so_far)
-    holders = F.sum("opening_holders").over(all_days) + F.sum("holders_gained").over(so_far)
+    so_far = days_so_far()
+    outstanding = F.sum("opening").over(all_days()) + F.sum(_net()).over(so_far)
+    holders = F.sum("opening_holders").over(all_days()) + F.sum("holders_gained").over(so_far)
     return fill_quiet_days(daily).select(
         "date",
         "issued",
@@ -129,26 +134,13 @@ def member_month_statements(ledger: DataFrame) -> DataFrame:
     moving = matched_timelines(ledger).where(movement() != 0)
     by_month = Window.partitionBy("member").orderBy("month")
     opening = depth_below_zero(F.min("lowest").over(Window.partitionBy("member")))
-    month_before_next = F.add_months(F.lead("month").over(by_month), -1)
-    active_months = (
-        _credit_by(moving, month_start().alias("month"))
-        .withColumn("closing", (opening + F.sum(_net()).over(by_month)).cast(TOTAL))
-        .withColumn("until", F.coalesce(month_before_next, last_matched_date(ledger)))
+    active_months = _credit_by(moving, month_start().alias("month")).withColumn(
+        "closing", (opening + F.sum(_net()).over(by_month)).cast(TOTAL)
     )
-    is_active = F.col("months_on") == 0
     return (
-        active_months.withColumn(
-            "months_on", F.explode(F.sequence(F.lit(0), months_apart("until", "month")))
-        )
-        .withColumns({c: F.when(is_active, F.col(c)).otherwise(0) for c in ("issued", "spent")})
-        .select(
-            "member",
-            F.add_months("month", "months_on").alias("month"),
-            (F.col("closing") - _net()).cast(TOTAL).alias("opening"),
-            "issued",
-            "spent",
-            "closing",
-        )
+        fill_quiet_months(active_months, "member", last_matched_date(ledger), ["issued", "spent"])
+        .withColumn("opening", (F.col("closing") - _net()).cast(TOTAL))
+        .select("member", "month", "opening", "issued", "spent", "closing")
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.periods import month_start
 from tillroll.operators.selection import purchases_of
+from tillroll.sources.tables import one_row_each
 
 
 def _what_is_known() -> dict[str, tuple[Column, Column]]:
@@ -46,11 +47,9 @@ def reidentification_risk(ledger: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("exposed").isNotNull(), F.col("purchases"))).alias("exposed_purchases"),
         F.count_distinct("exposed").alias("exposed_members"),
     )
-    kinds = F.explode(F.lit(list(_what_is_known()))).alias("known")
     members = purchases.agg(F.count_distinct("member")).scalar()
     return (
-        ledger.sparkSession.range(1)
-        .select(kinds)
+        one_row_each(ledger.sparkSession, "known", _what_is_known())
         .join(figures, "known", "left")
         .fillna(0)
         .withColumn("exposed_share", F.try_divide("exposed_members", members))

@@ -67,6 +67,7 @@ def late_row_profile(ledger: DataFrame) -> DataFrame:
     """How many rows arrive how many days behind the latest date that the ledger had seen."""
     dated = ledger.where(F.col("date").isNotNull()).select("seq", "member", "date")
     arrivals = OrderedGroups.of(dated, keys=[], order=["seq"])
+    # These two run over the finished histogram, which has one row per number of days.
     so_far = Window.orderBy("days_late")
     in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total
 from tillroll.functions.periods import month_start, months_apart
 from tillroll.functions.postings import is_dated_amount, is_purchase, is_redemption
-from tillroll.operators.days import fill_quiet_days, last_purchase_date, member_calendar, visits_of
+from tillroll.operators.days import (
+    days_so_far,
+    fill_quiet_days,
+    fill_quiet_months,
+    last_purchase_date,
+    member_calendar,
+    visits_of,
+)
 from tillroll.operators.selection import purchases_of
 
 
@@ -50,21 +57,17 @@ def cohort_retention(ledger: DataFrame) -> DataFrame:
         .groupBy("cohort", "month")
         .agg(F.count("*").alias("active_members"), total("spend").alias("spend"))
     )
-    by_month = Window.partitionBy("cohort").orderBy("month")
-    month_before_next = F.add_months(F.lead("month").over(by_month), -1)
-    is_active = F.col("months_on") == 0
-    return (
-        active.withColumn("cohort_size", F.first("active_members").over(by_month))
-        .withColumn("until", F.coalesce(month_before_next, last_purchase_date(ledger)))
-        .withColumn("months_on", F.explode(F.sequence(F.lit(0), months_apart("until", "month"))))
-        .select(
-            "cohort",
-            (months_apart("month", "cohort") + F.col("months_on")).alias("months_since"),
-            "cohort_size",
-            F.when(is_active, F.col("active_members")).otherwise(0).alias("active_members"),
-            F.when(is_active, F.col("spend")).otherwise(0).alias("spend"),
-        )
-        .withColumn("retention", F.col("active_members") / F.col("cohort_size"))
+    size = F.first("active_members").over(Window.partitionBy("cohort").orderBy("month"))
+    figures = ["active_members", "spend"]
+    every_month = fill_quiet_months(
+        active.withColumn("cohort_size", size), "cohort", last_purchase_date(ledger), figures
+    )
+    return every_month.select(
+        "cohort",
+        months_apart("month", "cohort").alias("months_since"),
+        "cohort_size",
+        *figures,
+        (F.col("active_members") / F.col("cohort_size")).alias("retention"),
     )
 
 
@@ -74,37 +77,32 @@ def rolling_active_members(ledger: DataFrame, spans: Sequence[int] = (1, 30, 365
     A visit keeps its member active until the span runs out or their next visit takes over. These
     stretches never overlap, so a running sum of starts and ends counts distinct members.
     """
-
-    def change(date: Column, span: int, by: int) -> Column:
-        return F.struct(date.alias("date"), F.lit(span).alias("span"), F.lit(by).alias("by"))
-
-    def end_of(span: int) -> Column:
-        return F.date_add("date", F.least("gap", F.lit(span)))
-
+    gap = F.datediff(F.lead("date").over(member_calendar()), "date")
     visit_counts = (
         visits_of(ledger)
-        .withColumn("gap", F.datediff(F.lead("date").over(member_calendar()), "date"))
+        .withColumn("gap", F.least(gap, F.lit(max(spans))))
         .withColumn("is_first", F.row_number().over(member_calendar()) == 1)
-        .groupBy("date", F.least("gap", F.lit(max(spans))).alias("gap"))
+        .groupBy("date", "gap")
         .agg(F.count("*").alias("visits"), F.count_if("is_first").alias("first_visits"))
     )
-    changes = F.array(change(F.col("date"), 0, 1), *(change(end_of(s), s, -1) for s in spans))
-    is_start = F.col("span") == 0
 
-    def net_change(span: int) -> Column:
-        counts = is_start | (F.col("span") == span)
-        return F.sum(F.when(counts, F.col("by") * F.col("visits")).otherwise(0))
+    def change(figure: str, after_days: Column | int, by: Column) -> Column:
+        date = F.date_add("date", after_days)
+        return F.struct(F.lit(figure).alias("figure"), date.alias("date"), by.alias("by"))
 
+    active = {f"active_{span}": span for span in spans}
+    changes = [change("new_members", 0, F.col("first_visits"))]
+    for figure, span in active.items():
+        changes.append(change(figure, 0, F.col("visits")))
+        changes.append(change(figure, F.least("gap", F.lit(span)), -F.col("visits")))
     daily = (
-        visit_counts.select(F.inline(changes), "visits", "first_visits")
+        visit_counts.select(F.inline(F.array(*changes)))
         .where(F.col("date") <= last_purchase_date(ledger))
         .groupBy("date")
-        .agg(
-            F.sum(F.when(is_start, F.col("first_visits")).otherwise(0)).alias("new_members"),
-            *(net_change(span).alias(f"active_{span}") for span in spans),
-        )
+        .pivot("figure", ["new_members", *active])
+        .sum("by")
+        .fillna(0)
     )
-    so_far = Window.orderBy("date")
     return fill_quiet_days(daily).withColumns(
-        {f"active_{span}": F.sum(f"active_{span}").over(so_far) for span in spans}
+        {figure: F.sum(figure).over(days_so_far()) for figure in active}
     )

@@ -1,5 +1,7 @@
 """Parquet tables, read against a declared schema."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def one_row_each(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
+    """The lines that a report has to show even if no row of the ledger falls under them."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{data_dir}/{name}.parquet"
