@@ -8,11 +8,12 @@ from tests import made_up
 from tillroll.operators.skew import HOT_KEY_ROWS_SETTING
 from tillroll.session import get_session
 
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = get_session("tests", "local[*]", settings)
+    session = get_session("tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

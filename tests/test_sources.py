@@ -90,6 +90,14 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, snapshot_every):
     assert len(folders_read) == min(snapshot_every, 4)
 
 
+def test_batches_that_outweigh_the_snapshot_bring_a_new_one(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], slack_bytes=0)
+    table.replace_all(0, pairs(spark, ("a", 1)))
+    table.upsert(1, pairs(spark, *((str(n), n) for n in range(100))))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-00000001"}
+    assert table.read().count() == 101
+
+
 def test_only_intermediates_made_inside_the_block_are_discarded(spark, tmp_path):
     def folder_of(table):
         return Path(urlparse(table.inputFiles()[0]).path).parent

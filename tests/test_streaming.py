@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_table, run_sql
 from tests.made_up import awkward_tables, postings, write_rows
 from tests.stops import stopped_while_writing
+from tillroll.errors import SchemaMismatch
 from tillroll.queries.catalog import sql_of
 from tillroll.sources.schemas import CODED_LEDGER, MEMBER_CODES
 from tillroll.sources.tables import table_path
@@ -108,3 +109,13 @@ def test_a_store_belongs_to_one_job_and_its_settings(spark, tmp_path, deliver):
     for other in (OrphanAlerts(spark, store, hours=1), DailyTotals(spark, store)):
         with pytest.raises(ValueError, match="was built with"):
             deliver(other, [])
+
+
+def test_a_feed_may_be_empty_but_not_of_another_kind(spark, tmp_path):
+    job, feed = EntryIngest(spark, f"{tmp_path}/store"), tmp_path / "feed"
+    feed.mkdir()
+    (feed / "_SUCCESS").touch()
+    assert job.catch_up(Feed(str(feed))).isEmpty()
+    write_rows(feed / "0.parquet", CODED_LEDGER, postings("a 2020-01-01 Purchase 1"))
+    with pytest.raises(SchemaMismatch, match="'entry_id' is missing"):
+        job.catch_up(Feed(str(feed)))

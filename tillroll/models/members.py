@@ -14,6 +14,7 @@ from tillroll.sources.scratch import materialize
 
 # A year of whole weeks, so that the same season also has the same weekdays.
 _YEAR = 364
+_REGULAR_VISITS = 5
 
 
 def _snapshots(ledger: DataFrame, horizon: int) -> DataFrame:
@@ -37,6 +38,7 @@ def _snapshots(ledger: DataFrame, horizon: int) -> DataFrame:
             F.count_if(is_recent).alias("recent_visits"),
             total("spend", is_past).alias("spend"),
             total("spend", is_recent).alias("recent_spend"),
+            F.max(F.when(is_past, F.col("spend"))).alias("largest_visit"),
             F.min(F.when(is_past, age)).alias("idle_days"),
             F.max(age).alias("tenure"),
             F.bool_and(is_past).alias("lapsed"),
@@ -51,6 +53,13 @@ def _visit_rate(horizon: int) -> Column:
     return F.col("visits") / (F.col("tenure") + horizon)
 
 
+def _usual_basket() -> Column:
+    """Spend per visit, at least 1. A regular's largest visit is left out, as it may be a typo."""
+    spend, visits = F.col("spend").cast("double"), F.col("visits")
+    trimmed = F.when(visits >= _REGULAR_VISITS, (spend - F.col("largest_visit")) / (visits - 1))
+    return F.greatest(F.coalesce(trimmed, spend / visits), F.lit(1.0))
+
+
 def _activity(horizon: int) -> list[Column]:
     """Signs that a member is still active. They level off, so shared cards can't sway a fit."""
     idle, rate = F.col("idle_days"), _visit_rate(horizon)
@@ -83,7 +92,7 @@ def member_spend_forecast(ledger: DataFrame, horizon: int = 90) -> DataFrame:
     members like them keep.
     """
     snapshots = _snapshots(ledger, horizon)
-    basket = F.greatest(F.col("spend").cast("double") / F.col("visits"), F.lit(1.0))
+    basket = _usual_basket()
     pace = basket * _visit_rate(horizon) * horizon
     # A mean basket says less the fewer visits it rests on.
     doubts = [F.log(basket) / F.sqrt("visits"), 1 / F.sqrt("visits")]

@@ -69,8 +69,9 @@ class UpsertTable(_BatchFolders):
     """A table in which a batch replaces all earlier rows of the keys it holds.
 
     A batch stores only those keys, so writing it costs no more than its size. Readers combine the
-    newest snapshot with the batches after it; every `snapshot_every` batches a new snapshot keeps
-    that cheap. Older folders are no longer read and can be expired by a retention rule.
+    newest snapshot with the batches after it. To keep that cheap, a new snapshot is written after
+    `snapshot_every` batches, or sooner if they outweigh both the last one and `slack_bytes`. Older
+    folders are no longer read and can be expired by a retention rule.
 
     If one key can have very many rows, name a column that tells them apart in `spread_by`.
     """
@@ -83,11 +84,13 @@ class UpsertTable(_BatchFolders):
         keys: Sequence[str],
         spread_by: str | None = None,
         snapshot_every: int = 16,
+        slack_bytes: int = 2**30,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.spread_by = spread_by
         self.snapshot_every = snapshot_every
+        self.slack_bytes = slack_bytes
 
     def replace_all(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole table, unless this batch has been applied before."""
@@ -107,7 +110,7 @@ class UpsertTable(_BatchFolders):
             changes = changes.unionByName(markers, allowMissingColumns=True)
         stamped = changes.withColumn("_batch", F.lit(batch).cast("bigint"))
         write_table(stamped, self._path_of(_BATCH, batch))
-        if len(self._batches_since_snapshot()) >= self.snapshot_every:
+        if self._needs_snapshot():
             write_table(self.read(), self._path_of(_SNAPSHOT, batch))
 
     def read(self) -> DataFrame:
@@ -126,6 +129,15 @@ class UpsertTable(_BatchFolders):
             dated = null_safe_join(versions, newest, self.keys, "left")
         return dated.where(F.col("_batch").eqNullSafe(F.col("_newest"))).select(*self.schema)
 
+    def _needs_snapshot(self) -> bool:
+        def size(kind: str, batches: Sequence[int]) -> int:
+            folders = (Folder(self.spark, self._path_of(kind, batch)) for batch in batches)
+            return sum(folder.signature()["bytes"] for folder in folders)
+
+        batches = self._batches_since_snapshot()
+        allowed = max(size(_SNAPSHOT, self._finished(_SNAPSHOT)[-1:]), self.slack_bytes)
+        return len(batches) >= self.snapshot_every or size(_BATCH, batches) > allowed
+
     def _batches_since_snapshot(self) -> list[int]:
         snapshot = max(self._finished(_SNAPSHOT), default=-1)
         return [batch for batch in self._finished(_BATCH) if batch > snapshot]

@@ -1,6 +1,7 @@
 """The few file operations the jobs need, on whatever file system Spark reads and writes."""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,13 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def subfolders_holding(self, file_name: str) -> list[str]:
+    def subfolders_holding(self, name: str) -> list[str]:
         """The names of the direct subfolders that contain the named file."""
-        matches = self._fs.globStatus(self._hadoop_path(self._root, f"*/{file_name}")) or []
-        return sorted(match.getPath().getParent().getName() for match in matches)
+        return sorted(found.getPath().getParent().getName() for found in self._glob(f"*/{name}"))
+
+    def holds_data(self) -> bool:
+        """Whether it contains anything that Spark's readers would not skip as hidden."""
+        return len(self._glob("[^_.]*")) > 0
 
     def read_note(self, file_name: str) -> dict[str, Any] | None:
         """The content of a small JSON file; None if it is absent or a stop cut it short."""
@@ -70,3 +74,6 @@ class Folder:
         """Whether the two paths are the same or one lies inside the other."""
         mine, theirs = (f"{f._fs.makeQualified(f._root).toString()}/" for f in (self, other))
         return mine.startswith(theirs) or theirs.startswith(mine)
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._hadoop_path(self._root, pattern)) or []

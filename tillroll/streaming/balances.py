@@ -37,14 +37,17 @@ class VoucherBalances(StreamJob):
     feed_schema = NEW_ENTRIES
 
     def __init__(self, spark: SparkSession, store_dir: str, ledger_path: str):
-        """Open the store. The ledger is only read if the starting balances aren't there yet."""
         super().__init__(spark, store_dir)
+        self.ledger_path = ledger_path
         self.ingest = EntryIngest(spark, store_dir)
         self.ledger_runs = AppendTable(spark, f"{store_dir}/ledger_runs", _RUNS)
         self.feed_runs = UpsertTable(spark, f"{store_dir}/feed_runs", _RUNS, MEMBER_DAY)
         self.balances = UpsertTable(spark, f"{store_dir}/balances", BALANCES, ["member"])
+
+    def fill(self) -> None:
         if not self.balances.has(0):
-            self.ledger_runs.append(0, _runs(read_table(spark, ledger_path, CODED_LEDGER), ["seq"]))
+            ledger = read_table(self.spark, self.ledger_path, CODED_LEDGER)
+            self.ledger_runs.append(0, _runs(ledger, ["seq"]))
             self.balances.replace_all(0, _balances(self._all_runs()))
 
     def apply(self, delivered: DataFrame, batch: int) -> None:

@@ -23,16 +23,18 @@ class LedgerCorrections(StreamJob):
     feed_schema = CORRECTIONS
 
     def __init__(self, spark: SparkSession, store_dir: str, ledger_path: str):
-        """Open the store. The ledger is only read if the store is empty."""
         super().__init__(spark, store_dir)
+        self.ledger_path = ledger_path
         schema = {**CODED_LEDGER, **dict.fromkeys(_SET_BY.values(), "bigint")}
         self.ledger = UpsertTable(spark, f"{store_dir}/ledger", schema, ["seq"])
         self.rejected = AppendTable(
             spark, f"{store_dir}/rejected", {**CORRECTIONS, "problem": "string"}
         )
+
+    def fill(self) -> None:
         if not self.ledger.has(0):
             uncorrected = dict.fromkeys(_SET_BY.values(), F.lit(None).cast("bigint"))
-            starting = read_table(spark, ledger_path, CODED_LEDGER)
+            starting = read_table(self.spark, self.ledger_path, CODED_LEDGER)
             self.ledger.replace_all(0, starting.withColumns(uncorrected))
 
     def apply(self, delivered: DataFrame, batch: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.scratch import discarding_intermediates
+from tillroll.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,9 @@ class StreamJob(ABC):
         self.store_dir = store_dir
         self._settings = {"job": type(self).__name__, **settings}
 
+    def fill(self) -> None:
+        """Write the starting contents, if the job has any and they aren't there yet."""
+
     @abstractmethod
     def apply(self, delivered: DataFrame, batch: int) -> None:
         """Work one batch into the tables. Batches count from 1; 0 is for starting contents."""
@@ -53,7 +57,11 @@ class StreamJob(ABC):
 
     def start(self, feed: Feed, every: str | None = None) -> StreamingQuery:
         """Poll the feed at an interval such as '1 minute', or just take what is there now."""
+        if Folder(self.spark, feed.path).holds_data():
+            # A stream would store the wrong folder's missing columns as nulls, so check first.
+            read_table(self.spark, feed.path, self.feed_schema)
         Folder(self.spark, self.store_dir).pin_settings(**self._settings)
+        self.fill()
         reader = self.spark.readStream.schema(ddl(self.feed_schema))
         if feed.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
