@@ -1,9 +1,11 @@
 """The streaming jobs resume after a stop, and late deliveries revise what they have stored."""
 
 import random
+import shutil
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_table, run_sql
 from tests.made_up import awkward_tables, postings, write_rows
@@ -119,3 +121,12 @@ def test_a_feed_may_be_empty_but_not_of_another_kind(spark, tmp_path):
     write_rows(feed / "0.parquet", CODED_LEDGER, postings("a 2020-01-01 Purchase 1"))
     with pytest.raises(SchemaMismatch, match="'entry_id' is missing"):
         job.catch_up(Feed(str(feed)))
+
+
+def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path, deliver):
+    rows = postings("a 2020-01-01 Purchase 1")
+    deliver(PurchaseSpells(spark, f"{tmp_path}/store"), rows)
+    tables_only = shutil.ignore_patterns("checkpoint")
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=tables_only)
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        deliver(PurchaseSpells(spark, f"{tmp_path}/copy"), rows)

@@ -58,7 +58,8 @@ def rfm_scores(ledger: DataFrame, grades: int = 5) -> DataFrame:
         "f_score": F.col("visits"),
         "m_score": F.col("spend"),
     }
-    steps = _score_steps(members, figures, [-(-count * g // grades) for g in range(1, grades)])
+    places = [(count * grade + grades - 1) // grades for grade in range(1, grades)]
+    steps = _score_steps(members, figures, places)
 
     def score(name: str) -> Column:
         passed = ((figures[name] > step).cast("int") for step in steps.get(name, ()))

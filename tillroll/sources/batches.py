@@ -29,9 +29,12 @@ class _BatchFolders:
     def _path_of(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}-{batch:08d}"
 
-    def _finished(self, kind: str) -> list[int]:
-        names = (name.partition("-") for name in self._folder.subfolders_holding(SUCCESS_MARKER))
-        return sorted(int(number) for prefix, _, number in names if prefix == kind)
+    def _in_force(self) -> tuple[list[int], list[int]]:
+        """From one listing: the newest finished snapshot, if any, and the batches after it."""
+        names = [name.partition("-") for name in self._folder.subfolders_holding(SUCCESS_MARKER)]
+        snapshot = sorted(int(number) for kind, _, number in names if kind == _SNAPSHOT)[-1:]
+        batches = sorted(int(number) for kind, _, number in names if kind == _BATCH)
+        return snapshot, [batch for batch in batches if batch > max(snapshot, default=-1)]
 
     def _read(self, kind: str, batches: Sequence[int], schema: Schema) -> DataFrame:
         if not batches:
@@ -41,7 +44,8 @@ class _BatchFolders:
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, or -1 for a table that has none."""
-        return max(self._finished(_BATCH) + self._finished(_SNAPSHOT), default=-1)
+        snapshot, batches = self._in_force()
+        return max(snapshot + batches, default=-1)
 
     def has(self, batch: int) -> bool:
         """Whether the batch is part of the table. Batches are written in ascending order."""
@@ -58,7 +62,8 @@ class AppendTable(_BatchFolders):
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._read(_BATCH, self._finished(_BATCH), self.schema)
+        _, batches = self._in_force()
+        return self._read(_BATCH, batches, self.schema)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one finished batch added."""
@@ -115,14 +120,14 @@ class UpsertTable(_BatchFolders):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot = self._read(_SNAPSHOT, self._finished(_SNAPSHOT)[-1:], self.schema)
-        batches = self._batches_since_snapshot()
+        snapshot, batches = self._in_force()
+        base = self._read(_SNAPSHOT, snapshot, self.schema)
         if not batches:
-            return snapshot
+            return base
         stamped = {**self.schema, "_deleted": "boolean", "_batch": "bigint"}
         changes = self._read(_BATCH, batches, stamped)
         newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
-        versions = snapshot.unionByName(changes.where("not _deleted"), allowMissingColumns=True)
+        versions = base.unionByName(changes.where("not _deleted"), allowMissingColumns=True)
         if self.spread_by:
             dated = spread_join(versions, newest, self.keys, "left", self.spread_by)
         else:
@@ -134,10 +139,6 @@ class UpsertTable(_BatchFolders):
             folders = (Folder(self.spark, self._path_of(kind, batch)) for batch in batches)
             return sum(folder.signature()["bytes"] for folder in folders)
 
-        batches = self._batches_since_snapshot()
-        allowed = max(size(_SNAPSHOT, self._finished(_SNAPSHOT)[-1:]), self.slack_bytes)
+        snapshot, batches = self._in_force()
+        allowed = max(size(_SNAPSHOT, snapshot), self.slack_bytes)
         return len(batches) >= self.snapshot_every or size(_BATCH, batches) > allowed
-
-    def _batches_since_snapshot(self) -> list[int]:
-        snapshot = max(self._finished(_SNAPSHOT), default=-1)
-        return [batch for batch in self._finished(_BATCH) if batch > snapshot]

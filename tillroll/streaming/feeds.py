@@ -12,6 +12,8 @@ from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.scratch import discarding_intermediates
 from tillroll.sources.tables import read_table
 
+_STREAM_NOTE = "_stream.json"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -80,5 +82,15 @@ class StreamJob(ABC):
         return self.read()
 
     def _on_batch(self, delivered: DataFrame, batch_id: int) -> None:
+        self._require_own_checkpoint()
         with discarding_intermediates():
             self.apply(delivered, batch_id + 1)
+
+    def _require_own_checkpoint(self) -> None:
+        """A new checkpoint would count from 1 again, and the tables would skip those batches."""
+        store = Folder(self.spark, self.store_dir)
+        stream, first_stream = store.read_note("checkpoint/metadata"), store.read_note(_STREAM_NOTE)
+        if first_stream is None:
+            store.write_note(_STREAM_NOTE, stream)
+        elif stream != first_stream:
+            raise ValueError(f"{self.store_dir} has lost its checkpoint; backfill a new store")
