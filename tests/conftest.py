@@ -22,9 +22,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that treats even tiny keys as hot, in a time zone far from UTC."""
+    """A session that treats tiny keys as hot and tiny lookups as large, far from UTC."""
     session = spark.newSession()
     session.conf.set(HOT_KEY_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import uuid
 from collections import Counter
 
 import pyarrow as pa
@@ -117,3 +118,20 @@ def test_a_salted_join_spreads_the_hot_key(spark):
     placed = joined.select("key", F.spark_partition_id()).collect()
     tasks = Counter(task for key, task in placed if key == "hot")
     assert max(tasks.values()) < tasks.total() / 3
+
+
+def jobs_started_by(spark, build):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        build()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def test_nothing_is_sampled_for_a_small_table_or_a_small_lookup(spark):
+    small, large = spark.range(1000), spark.range(5_000_000)
+    assert not jobs_started_by(spark, lambda: OrderedGroups.of(small, ["id"], ["id"]))
+    assert not jobs_started_by(spark, lambda: spread_join(large, small, ["id"], spread_by="id"))
+    assert jobs_started_by(spark, lambda: spread_join(large, large, ["id"], spread_by="id"))

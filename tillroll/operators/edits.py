@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import parse_amount, parse_date
 from tillroll.operators.ordered import number_rows
-from tillroll.operators.skew import spread_join
+from tillroll.operators.skew import fits_broadcast, spread_join
 from tillroll.sources.schemas import CODED_LEDGER
 from tillroll.sources.scratch import materialize
 
@@ -74,6 +74,18 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
     return entries.distinct()
 
 
+def unseen_entries(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each delivered entry once, without those whose `entry_id` is stored already.
+
+    An anti join can only broadcast the stored side. A long history is therefore first cut down to
+    the delivered ids, which for a small delivery takes a scan of it but no shuffle.
+    """
+    seen = stored.select("entry_id").dropna()
+    if not fits_broadcast(seen):
+        seen = seen.join(delivered.select("entry_id").distinct(), "entry_id", "left_semi")
+    return distinct_entries(delivered).join(seen, "entry_id", "left_anti")
+
+
 def number_entries(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     """Distinct entries as ledger rows with their `entry_id`, numbered on from the highest `seq`.
 

@@ -129,11 +129,19 @@ def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _values_by_slice(table: pa.Table, column: str) -> Iterator[tuple[int, np.ndarray]]:
     starts = np.flatnonzero(table[_STARTS].to_numpy()).tolist()
-    values = table[column].to_numpy()
+    values = _to_numpy(table[column].combine_chunks())
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield start, values[start:end]
 
 
+def _to_numpy(values: pa.Array) -> np.ndarray:
+    if not pa.types.is_decimal(values.type):
+        return values.to_numpy(zero_copy_only=False)
+    # Making a `Decimal` is slow and amounts repeat, so each distinct one is made only once.
+    distinct = values.dictionary_encode(null_encoding="encode")
+    return distinct.dictionary.to_numpy(zero_copy_only=False)[distinct.indices.to_numpy()]
+
+
 def _checked(rule: Rule, values: np.ndarray) -> Sequence:
     results = rule(values)
     if len(results) != len(values):

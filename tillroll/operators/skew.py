@@ -20,6 +20,8 @@ _DRAWS_PER_HOT_KEY = 50
 # A hot key is joined in pieces of this fraction of an average partition, so that it does little
 # harm when several pieces are hashed to the same one.
 _PIECES_PER_PARTITION = 8
+# About what a ledger row takes up in Parquet.
+_BYTES_PER_ROW = 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,6 +35,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. It comes from file sizes, so asking for it runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number for a key of any types, nulls included. A collision only causes a spare split."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -54,14 +66,17 @@ class KeySizes:
 def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     """Find the keys that are larger than both an average shuffle partition and the set minimum.
 
-    This takes one pass over the key columns. There are fewer such keys than shuffle partitions,
-    whatever the size of the table. Without keys, the whole table counts as one hot key.
+    This takes one pass over the key columns, unless the whole table is below that minimum. There
+    are fewer such keys than shuffle partitions, whatever the size of the table. Without keys, the
+    whole table counts as one hot key.
     """
     if not keys:
         count = max(rows.count(), 1)
         return KeySizes(keys, count, {0: count})
     partitions = shuffle_partitions(rows.sparkSession)
     minimum = hot_key_rows(rows.sparkSession)
+    if (rough_count := _estimated_bytes(rows) // _BYTES_PER_ROW) < minimum:
+        return KeySizes(keys, rough_count, {})
     rate = min(1.0, _DRAWS_PER_HOT_KEY / minimum)
     largest = (
         rows.select(*keys)
@@ -97,10 +112,12 @@ def spread_join(
 ) -> DataFrame:
     """A `null_safe_join` of rows that may have hot keys to a lookup with one row per key.
 
-    The rows of each hot key are salted by their `spread_by` column, and that key's lookup row is
-    copied once per salt. Other keys are not copied. Whether the lookup is broadcast is left to
-    Spark's check of its size.
+    A lookup that is small enough is broadcast, and the rows are neither sampled nor shuffled.
+    Otherwise the rows of each hot key are salted by their `spread_by` column, and that key's lookup
+    row is copied once per salt. Other keys are not copied.
     """
+    if fits_broadcast(lookup):
+        return null_safe_join(rows, F.broadcast(lookup), keys, how)
     sizes = estimate_key_sizes(rows, keys)
     if not sizes.hot:
         return null_safe_join(rows, lookup, keys, how)

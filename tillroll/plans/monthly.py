@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
 from tillroll.functions.periods import month_label
-from tillroll.operators.edits import distinct_entries
+from tillroll.operators.edits import unseen_entries
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, NEW_ENTRIES, ddl
@@ -52,7 +52,7 @@ def merge_entries_by_month(
     merged_before = read_monthly_ledger(spark, store_dir).where(
         F.col("month").isin(months) & (F.col("load") != _FIRST_LOAD)
     )
-    unseen = distinct_entries(entries).join(merged_before, "entry_id", "left_anti")
+    unseen = unseen_entries(entries, merged_before)
     # Ranges spread a busy month over many tasks and still give a quiet one a single file.
     _write_load(unseen.repartitionByRange("month", "entry_id"), store_dir, uuid.uuid4().hex)
 

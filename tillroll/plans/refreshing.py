@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.discounts import DEFAULT_THRESHOLD
 from tillroll.functions.periods import month_start
-from tillroll.operators.edits import distinct_entries, number_entries, rows_of_members
+from tillroll.operators.edits import number_entries, rows_of_members, unseen_entries
 from tillroll.operators.features import prepare
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import AppendTable, UpsertTable
@@ -46,8 +46,7 @@ class PreparedStore:
     def apply(self, entries: DataFrame) -> int:
         """Add the entries that the store has not seen, as one batch, and return their number."""
         ledger = self.ledger.read()
-        seen = ledger.where(F.col("entry_id").isNotNull())
-        unseen = materialize(distinct_entries(entries).join(seen, "entry_id", "left_anti"))
+        unseen = materialize(unseen_entries(entries, ledger))
         count = unseen.count()
         if count:
             batch = self.ledger.last_batch() + 1

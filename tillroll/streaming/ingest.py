@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.postings import is_dated_amount
-from tillroll.operators.edits import distinct_entries
+from tillroll.operators.edits import unseen_entries
 from tillroll.operators.redemptions import MEMBER_DAY
 from tillroll.operators.skew import spread_join
 from tillroll.sources.batches import AppendTable
@@ -28,7 +28,7 @@ class EntryIngest(StreamJob):
         # Ids grow over time, so their range lets Parquet statistics skip most of the history.
         lowest, highest = delivered.agg(F.min("entry_id"), F.max("entry_id")).first()
         stored = self.entries.read().where(F.col("entry_id").between(lowest, highest))
-        unseen = distinct_entries(delivered).join(stored, "entry_id", "left_anti")
+        unseen = unseen_entries(delivered, stored)
         self.entries.append(batch, unseen.withColumn("batch", F.lit(batch).cast("bigint")))
 
     def read(self) -> DataFrame:
