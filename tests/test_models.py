@@ -127,3 +127,40 @@ def test_later_rows_do_not_move_an_estimate(spark, sample_dir, model, learned, c
     before, after = estimates_from(ledger), estimates_from(thinned)
     assert before and before.keys() == after.keys()
     assert all(math.isclose(before[key], after[key], rel_tol=1e-6, abs_tol=1e-9) for key in before)
+
+
+def assert_same_estimates(found, expected, key, learned):
+    found, expected = (dict(rows.select(key, learned).collect()) for rows in (found, expected))
+    assert found and found == pytest.approx(expected, rel=1e-6)
+
+
+def cut_short(ledger, days):
+    (end,) = purchases_of(ledger).agg(F.max("date")).first()
+    return ledger.where(F.col("date") <= end - timedelta(days))
+
+
+def test_the_member_outlook_is_what_the_held_back_days_test(spark, larger_sample_dir):
+    ledger = load(spark, larger_sample_dir, "coded_ledger")
+    outlook = members.member_outlook(cut_short(ledger, 90))
+    assert_same_estimates(outlook, members.lapse_risk(ledger), "member", "risk")
+    assert_same_estimates(outlook, members.member_spend_forecast(ledger), "member", "forecast")
+
+
+def test_the_redemption_outlook_is_what_the_held_back_days_test(spark, larger_sample_dir):
+    ledger = load(spark, larger_sample_dir, "coded_ledger")
+    outlook = daily.redemption_outlook(cut_short(ledger, 28))
+    assert_same_estimates(outlook, daily.daily_redemption_forecast(ledger), "date", "forecast")
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "one_week_dir", "empty_dir"])
+def test_the_outlooks_cover_every_buyer_and_every_day(request, spark, folder):
+    ledger = load(spark, request.getfixturevalue(folder), "coded_ledger")
+    buyers = {row.member for row in purchases_of(ledger).collect()}
+    by_member = members.member_outlook(ledger).collect()
+    assert sorted(row.member for row in by_member) == sorted(buyers)
+    assert all(0 <= row.risk <= 1 and 0 <= row.forecast < 1e12 for row in by_member)
+
+    (end,) = ledger.dropna(subset="value").agg(F.max("date")).first()
+    by_day = dict(daily.redemption_outlook(ledger).collect())
+    assert sorted(by_day) == ([end + timedelta(day) for day in range(1, 29)] if end else [])
+    assert all(0 <= forecast < 1e12 for forecast in by_day.values())

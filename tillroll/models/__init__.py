@@ -1 +1 @@
-"""Learned estimates. Predictions hold back the end of the ledger and return it for comparison."""
+"""Learned estimates: tested on the held-back end of a ledger, or made for the days after it."""

@@ -14,14 +14,22 @@ _DAYS_FOR_SEASONS = 450
 
 
 def daily_redemption_forecast(ledger: DataFrame, horizon: int = 28) -> DataFrame:
-    """The credit spent on each of the ledger's last days, and its forecast from the days before.
+    """The credit spent on each of the ledger's last days, and its forecast from the days before."""
+    return _forecast(ledger, horizon, held_back=horizon)
 
-    The mean of the weekday is scaled by a trend and, given enough history, by the month.
-    """
+
+def redemption_outlook(ledger: DataFrame, horizon: int = 28) -> DataFrame:
+    """The `forecast` of the credit that will be spent on each day after the ledger ends."""
+    return _forecast(ledger, horizon, held_back=0).drop("actual")
+
+
+def _forecast(ledger: DataFrame, horizon: int, held_back: int) -> DataFrame:
+    """The mean of the weekday, scaled by a trend and, given enough history, by the month."""
     spends = ledger.where(is_dated_amount()).select("date", (-credit_out()).alias("actual"))
-    # An empty entry on the first day to forecast, in case the ledger is shorter than the horizon.
-    first_day = spends.agg(F.date_sub(F.max("date"), horizon - 1), zero()).dropna()
-    daily = spends.union(first_day).groupBy("date").agg(total("actual").alias("actual"))
+    # Empty entries on the first and last day to forecast, which the ledger may not reach.
+    ends = F.array(*(F.date_add(F.max("date"), day - held_back) for day in (1, horizon)))
+    empty = spends.agg(ends.alias("ends")).select(F.explode("ends"), zero()).dropna()
+    daily = spends.union(empty).groupBy("date").agg(total("actual").alias("actual"))
     age = F.datediff(F.max("date").over(all_days()), "date")
     is_history = F.col("age") >= horizon
     known = F.when(is_history, F.col("actual").cast("double"))

@@ -1,7 +1,8 @@
-"""What each member will do over the next months, tested on the end of the ledger.
+"""What each member will do in the months after a cutoff.
 
-The cutoff lies one horizon before the last purchase. Members are described as they stood on that
-day, and the models learn from the same description at earlier days whose horizon ended by then.
+Members are described as they stood on that day, and the models learn from the same description at
+earlier days whose horizon ended by then. For `member_outlook` the cutoff is the last purchase. The
+other two test the same models with a cutoff one horizon earlier, and return what really happened.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,11 @@ _YEAR = 364
 _REGULAR_VISITS = 5
 
 
-def _snapshots(ledger: DataFrame, horizon: int) -> DataFrame:
+def _snapshots(ledger: DataFrame, horizon: int, held_back: int) -> DataFrame:
     """Each member who had bought by then, at the cutoff (`back` 0) and at two days before it.
 
-    These are the latest day that can be learned from and the same season a year earlier.
+    These are the latest day that can be learned from and the same season a year earlier. The cutoff
+    lies `held_back` days before the last purchase.
     """
     backs = sorted({0, horizon, max(horizon, _YEAR)})
     age = F.col("age")
@@ -30,7 +32,7 @@ def _snapshots(ledger: DataFrame, horizon: int) -> DataFrame:
         .repartition("member")
         .withColumn("before_end", F.datediff(last_purchase_date(ledger), "date"))
         .withColumn("back", F.explode(F.lit(backs)))
-        .withColumn("age", F.col("before_end") - horizon - F.col("back"))
+        .withColumn("age", F.col("before_end") - held_back - F.col("back"))
         .where(age >= -horizon)
         .groupBy("member", "back")
         .agg(
@@ -76,27 +78,39 @@ def _activity(horizon: int) -> list[Column]:
     ]
 
 
-def lapse_risk(ledger: DataFrame, horizon: int = 90) -> DataFrame:
-    """Each member's chance of buying nothing in the `horizon` days after the cutoff."""
-    snapshots = _snapshots(ledger, horizon)
+def _learn_risk(snapshots: DataFrame, horizon: int) -> Column:
     examples = snapshots.where(F.col("back") > 0)
-    risk = learn_chance(examples, _activity(horizon), F.col("lapsed"))
-    at_cutoff = snapshots.where(F.col("back") == 0)
-    return at_cutoff.select("member", "idle_days", "lapsed", risk.alias("risk"))
-
+    return learn_chance(examples, _activity(horizon), F.col("lapsed")).alias("risk")
 
-def member_spend_forecast(ledger: DataFrame, horizon: int = 90) -> DataFrame:
-    """What each member is expected to spend in the `horizon` days after the cutoff.
 
-    The starting point is the member's own pace so far. The model learns how much of that pace
-    members like them keep.
-    """
-    snapshots = _snapshots(ledger, horizon)
+def _learn_spend(snapshots: DataFrame, horizon: int) -> Column:
+    """Start from the member's own pace so far, and learn how much of it members like them keep."""
     basket = _usual_basket()
     pace = basket * _visit_rate(horizon) * horizon
     # A mean basket says less the fewer visits it rests on.
-    doubts = [F.log(basket) / F.sqrt("visits"), 1 / F.sqrt("visits")]
+    features = [*_activity(horizon), F.log(basket) / F.sqrt("visits"), 1 / F.sqrt("visits")]
     examples = snapshots.where(F.col("back") > 0)
-    forecast = learn_amount(examples, [*_activity(horizon), *doubts], F.col("actual_spend"), pace)
-    at_cutoff = snapshots.where(F.col("back") == 0)
-    return at_cutoff.select("member", "recent_spend", "actual_spend", forecast.alias("forecast"))
+    return learn_amount(examples, features, F.col("actual_spend"), pace).alias("forecast")
+
+
+def _at_cutoff(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
+    return snapshots.where(F.col("back") == 0).select("member", *columns)
+
+
+def lapse_risk(ledger: DataFrame, horizon: int = 90) -> DataFrame:
+    """Each member's chance of buying nothing in the ledger's last `horizon` days."""
+    snapshots = _snapshots(ledger, horizon, held_back=horizon)
+    return _at_cutoff(snapshots, "idle_days", "lapsed", _learn_risk(snapshots, horizon))
+
+
+def member_spend_forecast(ledger: DataFrame, horizon: int = 90) -> DataFrame:
+    """What each member was expected to spend in the ledger's last `horizon` days."""
+    snapshots = _snapshots(ledger, horizon, held_back=horizon)
+    return _at_cutoff(snapshots, "recent_spend", "actual_spend", _learn_spend(snapshots, horizon))
+
+
+def member_outlook(ledger: DataFrame, horizon: int = 90) -> DataFrame:
+    """Each member's `risk` of lapsing and `forecast` spend in the days after the ledger ends."""
+    snapshots = _snapshots(ledger, horizon, held_back=0)
+    estimates = _learn_risk(snapshots, horizon), _learn_spend(snapshots, horizon)
+    return _at_cutoff(snapshots, "idle_days", "recent_spend", *estimates)

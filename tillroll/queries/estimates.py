@@ -89,6 +89,11 @@ SELECT member, sum(if(age BETWEEN 90 AND 179, value, 0))::DECIMAL(28,2) AS recen
 FROM {_AGED_PURCHASES} GROUP BY member HAVING max(age) >= 90"""
 
 
+def member_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's chance of lapsing and expected spend in the 90 days after the ledger."""
+    return members.member_outlook(load(spark, data_dir, "coded_ledger"))
+
+
 def daily_redemption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast credit redeemed on each of the ledger's last 28 days."""
     return daily.daily_redemption_forecast(load(spark, data_dir, "coded_ledger"))
@@ -100,6 +105,11 @@ FROM (SELECT max(date) - unnest(range(28))::INT AS date FROM {DATED} HAVING coun
 LEFT JOIN {DATED} USING (date) GROUP BY date"""
 
 
+def redemption_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast credit redeemed on each of the 28 days after the ledger."""
+    return daily.redemption_outlook(load(spark, data_dir, "coded_ledger"))
+
+
 def voucher_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra spending in the 28 days after a voucher, against similar members without one."""
     return uplift.voucher_uplift(load(spark, data_dir, "coded_ledger"))
