@@ -53,7 +53,7 @@ def test_codes_are_padded_but_never_cut(spark):
 
 
 def test_a_faithful_copy_passes_both_checks(source, copy, codes):
-    assert identity.altered_members(source, copy, codes).isEmpty()
+    assert identity.altered_members(identity.member_checksums(source), copy, codes).isEmpty()
     assert identity.verify_anonymization(source, copy, codes).isEmpty()
 
 
@@ -70,5 +70,5 @@ def test_both_checks_find_a_fault(source, copy, codes, seq, column, value, fault
     spoilt = copy.withColumn(column, F.when(F.col("seq") == seq, value).otherwise(F.col(column)))
     found = identity.verify_anonymization(source, spoilt, codes).collect()
     assert {(row.seq, row.problem) for row in found} == faults
-    suspects = identity.altered_members(source, spoilt, codes).collect()
+    suspects = identity.altered_members(identity.member_checksums(source), spoilt, codes).collect()
     assert {row.code for row in suspects} == altered

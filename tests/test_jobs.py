@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from tillroll.queries.sql_parts import prepared
 from tillroll.queries.upkeep import CORRECTED_LEDGER
 from tillroll.sources.member_maps import read_member_map
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS, NEW_ENTRIES, RAW_LEDGER, TABLES
+from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import table_path
 
 # Made-up cards and postings.
@@ -66,6 +68,14 @@ def test_cleaning_reports_on_its_input_and_output(spark, raw_path, tmp_path):
     assert sorted(pq.read_table(tmp_path / "map")["member"].to_pylist()) == [60, 70]
 
 
+def test_cleaning_leaves_no_card_numbers_behind(spark, raw_path, tmp_path):
+    scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+    before = data_files(scratch)
+    cleaning.clean_ledger(spark, raw_path, f"{tmp_path}/clean")
+    left = data_files(scratch).keys() - before.keys()
+    assert left and not any("member" in pq.read_schema(file).names for file in left)
+
+
 def test_cleaning_fails_if_recoding_loses_a_row(spark, raw_path, tmp_path, monkeypatch):
     recode = cleaning.anonymize_members
     monkeypatch.setattr(cleaning, "anonymize_members", lambda *t: recode(*t).where("seq <> 4"))
@@ -157,6 +167,17 @@ def test_a_restart_redoes_only_what_is_unfinished_or_out_of_date(spark, raw_path
     assert run(threshold=0.5) == ([False, False], {2: False})
 
 
+def test_a_restart_notices_a_file_rewritten_at_the_same_size(spark, tmp_path):
+    def run_on(value):
+        row = (*RAW_ROWS[1][:5], value, "0")
+        file = write_rows(tmp_path / "raw/day.parquet", RAW_LEDGER, [row])
+        rows = raw_to_prepared(spark, f"{tmp_path}/raw", f"{tmp_path}/run").rows
+        return Path(file).stat().st_size, rows.first().value
+
+    size, _ = run_on("8")
+    assert run_on("9") == (size, 9)
+
+
 def test_the_member_map_grows_by_whole_versions(spark, raw_path, tmp_path):
     map_dir = f"{tmp_path}/map"
     assert cleaning.extend_member_codes(spark, raw_path, map_dir).report["added"] == 2

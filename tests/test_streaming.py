@@ -11,8 +11,9 @@ from tests.compare import assert_same_table, run_sql
 from tests.made_up import awkward_tables, postings, write_rows
 from tests.stops import stopped_while_writing
 from tillroll.errors import SchemaMismatch
+from tillroll.plans.cleaning import extend_member_codes, release_held_back
 from tillroll.queries.catalog import sql_of
-from tillroll.sources.schemas import CODED_LEDGER, MEMBER_CODES
+from tillroll.sources.schemas import CODED_LEDGER, MEMBER_CODES, RAW_LEDGER
 from tillroll.sources.tables import table_path
 from tillroll.streaming.alerts import OrphanAlerts
 from tillroll.streaming.balances import VoucherBalances
@@ -105,6 +106,40 @@ def test_rows_without_a_code_are_held_back_unchanged(spark, tmp_path, deliver):
     assert [(row.member, row.device) for row in held] == [(61, "Loyalty"), (None, "Loyalty")]
 
 
+@pytest.mark.parametrize("stopped_at", ["held_back", "clean"])
+def test_a_map_that_grows_during_a_stop_costs_no_row(spark, tmp_path, deliver, stopped_at):
+    def job_knowing(*cards):
+        codes = [(card, n, str(n)) for n, card in enumerate(cards, start=1)]
+        path = write_rows(tmp_path / f"codes{len(cards)}.parquet", MEMBER_CODES, codes)
+        return StreamCleaning(spark, f"{tmp_path}/store", path)
+
+    rows = [(card, card, None, "Purchase", "Loyalty", "1", "0") for card in (60, 61, 62)]
+    with stopped_while_writing(f"{stopped_at}/batch-00000001"):
+        deliver(job_knowing(60), rows)
+    job = job_knowing(60, 61)
+    stored = deliver(job, []).select("seq").union(job.held_back.read().select("seq"))
+    assert sorted(row.seq for row in stored.collect()) == [60, 61, 62]
+
+
+def test_held_back_rows_are_released_once_the_map_knows_them(spark, tmp_path, deliver):
+    store, codes = f"{tmp_path}/store", f"{tmp_path}/map"
+    cards = [60, 61, None, 61]
+    rows = [(seq, card, None, "Purchase", "Loyalty", "1", "0") for seq, card in enumerate(cards)]
+    extend_member_codes(spark, write_rows(tmp_path / "first.parquet", RAW_LEDGER, rows[:1]), codes)
+    with pytest.raises(ValueError, match="not the store of a cleaning stream"):
+        release_held_back(spark, store, codes)
+
+    job = StreamCleaning(spark, store, codes)
+    deliver(job, rows[:3])
+    extend_member_codes(spark, f"{tmp_path}/feed", codes)
+    with stopped_while_writing("released/batch-00000000"):
+        release_held_back(spark, store, codes)
+    assert release_held_back(spark, store, codes).report == {"released": 1, "waiting": 1}
+    assert release_held_back(spark, store, codes).report == {"released": 0, "waiting": 1}
+    clean = deliver(job, rows[3:]).select("seq", "member", "device").collect()
+    assert sorted(clean) == [(0, "1", "Payment"), (1, "2", "Payment"), (3, "2", "Payment")]
+
+
 def test_a_store_belongs_to_one_job_and_its_settings(spark, tmp_path, deliver):
     store = f"{tmp_path}/store"
     deliver(OrphanAlerts(spark, store), [])

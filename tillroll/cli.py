@@ -17,6 +17,8 @@ from tillroll.plans.cleaning import (
     clean_ledger,
     extend_member_codes,
     merge_swapped_cards,
+    net_of_returns,
+    release_held_back,
     validate_raw_ledger,
     verify_clean_ledger,
 )
@@ -41,11 +43,13 @@ JOBS = {
     "import": import_ledger,
     "validate": validate_raw_ledger,
     "merge-cards": merge_swapped_cards,
+    "net-returns": net_of_returns,
     "clean": clean_ledger,
     "verify": verify_clean_ledger,
     "prepare": prepare_ledger,
     "raw-to-prepared": raw_to_prepared,
     "extend-codes": extend_member_codes,
+    "release": release_held_back,
     "patch": patch_ledger,
     "prepare-amended": prepare_amended_ledger,
     "refresh": refresh_prepared_ledger,

@@ -4,11 +4,11 @@ A member map reverses the recoding, so it has to be kept apart from any ledger t
 Rows without a card number count as one member.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.codes import member_code
-from tillroll.operators.ordered import number_rows
+from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.skew import null_safe_join, spread_join
 from tillroll.sources.schemas import MEMBER_CODES
 from tillroll.sources.scratch import materialize
@@ -18,16 +18,32 @@ def _first_appearances(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("member").agg(F.min("seq").alias("first_seq"))
 
 
-def _give_codes(first_appearances: DataFrame, after: int) -> DataFrame:
-    members = materialize(first_appearances)
-    code = member_code(F.col("ordinal"), F.lit(after + members.count()))
-    numbered = number_rows(members, ["first_seq"], "ordinal", after)
-    return numbered.select("ordinal", "member", code.alias("code"))
+def member_checksums(ledger: DataFrame, counted: Column | bool = True) -> DataFrame:
+    """Every member with the `first_seq`, number of `rows` and `checksum` of their counted rows.
+
+    That is all it takes to give out codes and to check the recoding, so one shuffle serves both.
+    """
+    counted = F.lit(counted)
+    return ledger.groupBy("member").agg(
+        F.min(F.when(counted, F.col("seq"))).alias("first_seq"),
+        F.count_if(counted).alias("rows"),
+        F.bit_xor(F.when(counted, F.xxhash64("seq", "value"))).alias("checksum"),
+    )
+
+
+def give_codes(members: DataFrame, after: int = 0) -> DataFrame:
+    """Number a stored table of members from `after + 1` by `first_seq`, and give each its code."""
+    table = OrderedGroups.of(members.select("member", "first_seq"), keys=[], order=["first_seq"])
+    numbered = table.with_columns(
+        ordinal=table.row_number() + after, highest=table.overall(F.sum, F.lit(1)) + after
+    )
+    code = member_code(F.col("ordinal"), F.col("highest"))
+    return numbered.rows.select("ordinal", "member", code.alias("code"))
 
 
 def member_id_map(ledger: DataFrame) -> DataFrame:
     """Number the members from 1 in order of first appearance and give each its code."""
-    return _give_codes(_first_appearances(ledger), after=0)
+    return give_codes(materialize(_first_appearances(ledger)))
 
 
 def latest_member_codes(ledger: DataFrame, count: int = 5) -> DataFrame:
@@ -50,7 +66,8 @@ def extend_member_map(codes: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     (highest,) = codes.agg(F.coalesce(F.max("ordinal"), F.lit(0))).first()
     carded = ledger.where(F.col("member").isNotNull())
-    added = _give_codes(_first_appearances(carded).join(codes, "member", "left_anti"), highest)
+    unknown = materialize(_first_appearances(carded).join(codes, "member", "left_anti"))
+    added = give_codes(unknown, after=highest)
     known = codes.select(*MEMBER_CODES, F.lit(False).alias("is_new"))
     return known.unionByName(added.withColumn("is_new", F.lit(True)))
 
@@ -65,24 +82,19 @@ def anonymize_members(ledger: DataFrame, codes: DataFrame) -> DataFrame:
     return with_member_codes(ledger, codes).withColumn("member", F.col("code")).drop("code")
 
 
-def altered_members(source: DataFrame, copy: DataFrame, codes: DataFrame) -> DataFrame:
+def altered_members(source_checksums: DataFrame, copy: DataFrame, codes: DataFrame) -> DataFrame:
     """The codes under which a recoded copy does not hold exactly the source member's values.
 
-    This compares one checksum per member, so it shuffles no ledger rows and is cheap enough for
-    every run. `verify_anonymization` then finds the rows at fault.
+    This compares `member_checksums`, so it joins no ledger rows and is cheap enough for every run.
+    `verify_anonymization` then finds the rows at fault.
     """
-
-    def checksums(ledger: DataFrame) -> DataFrame:
-        checksum = F.sum(F.xxhash64("seq", "value").cast("decimal(28,0)"))
-        return ledger.groupBy("member").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
-
-    expected = null_safe_join(checksums(source), codes, ["member"], "left")
-    found = checksums(copy).select("member", -F.col("rows"), -F.col("checksum"))
+    expected = null_safe_join(source_checksums, codes, ["member"], "left")
+    found = member_checksums(copy).select("member", -F.col("rows"), "checksum")
     return (
         expected.select("code", "rows", "checksum")
         .union(found)
         .groupBy("code")
-        .agg(((F.sum("rows") != 0) | (F.sum("checksum") != 0)).alias("differs"))
+        .agg(((F.sum("rows") != 0) | (F.bit_xor("checksum") != 0)).alias("differs"))
         .where("differs")
         .select("code")
     )

@@ -5,21 +5,25 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import together
 from tillroll.errors import require_none
+from tillroll.functions.postings import is_return
 from tillroll.operators import accounts, profile
 from tillroll.operators.identity import (
     altered_members,
     anonymize_members,
     extend_member_map,
-    member_id_map,
+    give_codes,
+    member_checksums,
     verify_anonymization,
 )
+from tillroll.operators.returns import RETURN_DAYS, pair_returns, without_pairs
 from tillroll.operators.selection import exclude_trx_types, recode_devices
 from tillroll.operators.validation import with_problems
 from tillroll.plans.jobs import JobResult, finish, require_apart, tally
 from tillroll.sources.member_maps import member_map_table, read_member_map
 from tillroll.sources.schemas import CARD_SWAPS, CODED_LEDGER, RAW_LEDGER
-from tillroll.sources.scratch import discarding_intermediates, scratch_path
+from tillroll.sources.scratch import discarding_intermediates, materialize, scratch_path
 from tillroll.sources.tables import read_table, write_table
+from tillroll.streaming.cleaning import StreamCleaning
 
 # Stray labels are unbounded in number. All are stored; the log names the most frequent ones.
 LOGGED_LABELS = 15
@@ -35,26 +39,32 @@ def clean_ledger(
 ) -> JobResult:
     """Drop returns, rename devices, replace card numbers with codes and write the clean ledger.
 
-    The member map goes to `map_path`, and the counts of every type and device before and after
-    cleaning to `labels_path`; without a path they stay in the scratch folder. The job fails if the
-    written ledger does not hold exactly each member's values under that member's code.
+    The member map, which reverses the recoding, is only kept if there is a `map_path`. The counts
+    of every type and device before and after cleaning go to `labels_path`, or else to the scratch
+    folder. The job fails if the written ledger does not hold exactly each member's values under
+    that member's code.
     """
-    map_path = map_path or scratch_path(spark, "member-map")
     labels_path = labels_path or scratch_path(spark, "labels")
-    require_apart(spark, [clean_path, map_path, labels_path], [raw_path])
+    require_apart(spark, [path for path in (clean_path, map_path, labels_path) if path], [raw_path])
     raw = read_table(spark, raw_path, RAW_LEDGER)
     kept = raw.transform(exclude_trx_types).transform(recode_devices)
 
-    codes, size, columns = together(
+    members, period, columns = together(
         spark,
-        lambda: write_table(member_id_map(kept), map_path),
-        lambda: profile.size_and_period(raw).first(),
+        lambda: materialize(member_checksums(raw, counted=~is_return())),
+        lambda: profile.observation_period(raw).first(),
         lambda: profile.column_profile(raw).collect(),
     )
+    kept_members = members.where(F.col("rows") > 0)
+    codes, cards = together(
+        spark,
+        lambda: _store_map(give_codes(kept_members), map_path),
+        members.dropna(subset="member").count,
+    )
     clean = write_table(anonymize_members(kept, codes), clean_path)
     altered, labels, rows_out = together(
         spark,
-        lambda: altered_members(kept, clean, codes).count(),
+        lambda: altered_members(kept_members, clean, codes).count(),
         lambda: _report_labels(raw, clean, labels_path),
         clean.count,
     )
@@ -62,17 +72,20 @@ def clean_ledger(
     return finish(
         "clean_ledger",
         clean,
-        rows_in=size.row_count,
+        rows_in=columns[0].non_null_count + columns[0].null_count,
         rows_out=rows_out,
-        members=size.members,
-        first_date=size.first_date,
-        last_date=size.last_date,
+        members=cards,
+        **period.asDict(),
         nulls={column.column_name: column.null_count for column in columns},
         frequent_labels=labels,
         labels_path=labels_path,
     )
 
 
+def _store_map(codes: DataFrame, path: str | None) -> DataFrame:
+    return write_table(codes, path) if path else materialize(codes)
+
+
 def _report_labels(raw: DataFrame, clean: DataFrame, path: str) -> list[tuple]:
     counts = profile.side_by_side({"raw": raw, "clean": clean}, profile.value_counts).drop("share")
     most_frequent = write_table(counts, path).orderBy(F.desc("row_count"), "table_name", "level")
@@ -124,6 +137,25 @@ def merge_swapped_cards(
     return finish("merge_swapped_cards", merged, rows_in=raw.count(), rows_out=merged.count())
 
 
+@discarding_intermediates()
+def net_of_returns(
+    spark: SparkSession, raw_path: str, netted_path: str, pairs_path: str, days: int = RETURN_DAYS
+) -> JobResult:
+    """Write a raw ledger without the purchases that were returned in full, and those returns.
+
+    Cleaning drops a return but keeps its purchase, which then counts as a visit and as spend. Run
+    this first to avoid that. The pairs that were taken out go to `pairs_path`.
+    """
+    require_apart(spark, [netted_path, pairs_path], [raw_path])
+    raw = read_table(spark, raw_path, RAW_LEDGER)
+    pairs = write_table(pair_returns(raw, days), pairs_path)
+    netted = write_table(without_pairs(raw, pairs), netted_path)
+
+    rows_in, rows_out, paired = together(spark, raw.count, netted.count, pairs.count)
+    require_none(two_rows_per_pair=abs(rows_in - rows_out - 2 * paired))
+    return finish("net_of_returns", netted, rows_in=rows_in, rows_out=rows_out, pairs=paired)
+
+
 @discarding_intermediates()
 def extend_member_codes(
     spark: SparkSession, raw_path: str, map_dir: str, first_map_path: str | None = None
@@ -146,3 +178,16 @@ def extend_member_codes(
     extended = versions.read()
     members, added = extended.agg(F.count("*"), F.count_if("is_new")).first()
     return finish("extend_member_codes", extended, version=version, members=members, added=added)
+
+
+def release_held_back(spark: SparkSession, store_dir: str, map_path: str) -> JobResult:
+    """Add the rows that a cleaning stream held back to its clean ledger, if they now have a code.
+
+    Run it after extending the map. No row is released twice, however often it runs.
+    """
+    store = StreamCleaning(spark, store_dir, map_path)
+    if not store.held_back.has(1):
+        raise ValueError(f"{store_dir} is not the store of a cleaning stream")
+    released = store.release().count()
+    waiting = store.waiting().count()
+    return finish("release_held_back", store.read(), released=released, waiting=waiting)

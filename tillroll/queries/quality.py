@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import accounts
+from tillroll.operators import accounts, returns
 from tillroll.plans import cleaning
 from tillroll.queries.sql_parts import PURCHASES
 from tillroll.reports import privacy, quality
@@ -23,7 +23,7 @@ FROM raw_ledger GROUP BY ALL HAVING count(*) > 1"""
 
 def match_returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase that each return reverses."""
-    return quality.match_returns_to_purchases(load(spark, data_dir, "raw_ledger"))
+    return returns.match_returns_to_purchases(load(spark, data_dir, "raw_ledger"))
 
 
 MATCH_RETURNS_TO_PURCHASES_SQL = """
@@ -36,6 +36,40 @@ SELECT *, nullif(count(purchase_seq) OVER (PARTITION BY purchase_seq), 0) AS cla
     QUALIFY row_number() OVER (PARTITION BY r.seq ORDER BY p.date DESC, p.seq DESC) = 1)"""
 
 
+def pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns paired with the purchases they reverse, so that no purchase is returned twice."""
+    return returns.pair_returns(load(spark, data_dir, "raw_ledger"))
+
+
+PAIR_RETURNS_SQL = """
+WITH counted AS (
+    SELECT *, abs(value) AS amount, row_number() OVER alike AS place,
+           sum(sign(value)) OVER alike AS kept
+    FROM raw_ledger
+    WHERE date IS NOT NULL
+      AND (trx_type = 'Purchase' AND value > 0 OR trx_type = 'Return' AND value < 0)
+    WINDOW alike AS (PARTITION BY member, abs(value) ORDER BY date, trx_type, seq)
+)
+SELECT r.seq AS return_seq, p.seq AS purchase_seq, r.member, r.amount,
+       (r.date - p.date)::INT AS days_after
+FROM (FROM counted WHERE value < 0) r JOIN (FROM counted WHERE value > 0) p
+  ON p.member = r.member AND p.amount = r.amount AND p.place < r.place AND p.kept = r.kept + 1
+QUALIFY p.place = max(p.place) OVER (PARTITION BY r.seq) AND days_after <= 90"""
+
+
+def net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ledger without the purchases that were returned in full, and those returns."""
+    output = scratch_path(spark, "netting")
+    return cleaning.net_of_returns(
+        spark, table_path(data_dir, "raw_ledger"), f"{output}/ledger", f"{output}/pairs"
+    ).rows
+
+
+NET_OF_RETURNS_SQL = f"""
+SELECT * FROM raw_ledger
+WHERE seq NOT IN (SELECT unnest([return_seq, purchase_seq]) FROM ({PAIR_RETURNS_SQL}))"""
+
+
 def late_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of date order postings arrive."""
     return quality.late_row_profile(load(spark, data_dir, "coded_ledger"))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans import cleaning
+from tillroll.queries.cleaning import EXTEND_MEMBER_CODES_SQL
 from tillroll.queries.sql_parts import (
     ENTRIES,
     LEDGER_COLUMNS,
@@ -49,6 +51,20 @@ SELECT kept.* REPLACE (code AS member, {RENAMED_DEVICE} AS device)
 FROM {WITHOUT_RETURNS} kept JOIN member_codes ON kept.member = member_codes.member"""
 
 
+def release_held_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed clean ledger once the map is extended and the held-back rows are released."""
+    raw_path, first_map = (table_path(data_dir, name) for name in ("raw_ledger", "member_codes"))
+    store, extended_map = scratch_path(spark, "store"), scratch_path(spark, "member-map")
+    _backfill(StreamCleaning(spark, store, first_map), data_dir, "raw_ledger")
+    cleaning.extend_member_codes(spark, raw_path, extended_map, first_map)
+    return cleaning.release_held_back(spark, store, extended_map).rows
+
+
+RELEASE_HELD_BACK_SQL = f"""
+SELECT kept.* REPLACE (code AS member, {RENAMED_DEVICE} AS device)
+FROM {WITHOUT_RETURNS} kept JOIN ({EXTEND_MEMBER_CODES_SQL}) codes ON kept.member = codes.member"""
+
+
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily purchase and voucher totals, revised as late postings come."""
     return _backfill(DailyTotals(spark, scratch_path(spark, "store")), data_dir, "new_entries")

@@ -3,16 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.postings import (
-    is_activation,
-    is_dated_amount,
-    is_purchase,
-    is_redemption,
-    is_return,
-)
+from tillroll.functions.postings import is_activation, is_purchase, is_redemption
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.selection import purchases_of
-from tillroll.operators.skew import spread_join
 from tillroll.sources.scratch import materialize
 
 
@@ -31,38 +24,6 @@ def duplicate_postings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def match_returns_to_purchases(raw: DataFrame, days: int = 90) -> DataFrame:
-    """Each return with the member's latest purchase of that amount in the `days` up to it.
-
-    `claims` tells how many returns chose the same purchase. Returns and purchases of one member
-    and amount are put in order and each return looks back once; candidates are never listed.
-    """
-    can_be_returned = is_purchase() & is_dated_amount() & (F.col("value") > 0)
-    rows = raw.where(is_return() | (can_be_returned & F.col("member").isNotNull())).withColumn(
-        "amount", F.when(is_return(), -F.col("value")).otherwise(F.col("value"))
-    )
-    alike = OrderedGroups.of(rows, ["member", "amount"], ["date", is_return(), "seq"])
-    gap = F.datediff("date", "purchase.date")
-    returns = materialize(
-        alike.with_columns(purchase=alike.latest(F.when(is_purchase(), F.struct("seq", "date"))))
-        .rows.where(is_return())
-        .select(
-            "seq",
-            "member",
-            "date",
-            "value",
-            F.when(gap <= days, F.col("purchase.seq")).alias("purchase_seq"),
-            F.when(gap <= days, gap).alias("days_after"),
-        )
-    )
-    claims = (
-        returns.where(F.col("purchase_seq").isNotNull())
-        .groupBy("purchase_seq")
-        .agg(F.count("*").alias("claims"))
-    )
-    return spread_join(returns, claims, ["purchase_seq"], "left")
-
-
 def late_row_profile(ledger: DataFrame) -> DataFrame:
     """How many rows arrive how many days behind the latest date that the ledger had seen."""
     dated = ledger.where(F.col("date").isNotNull()).select("seq", "member", "date")

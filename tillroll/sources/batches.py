@@ -136,8 +136,7 @@ class UpsertTable(_BatchFolders):
 
     def _needs_snapshot(self) -> bool:
         def size(kind: str, batches: Sequence[int]) -> int:
-            folders = (Folder(self.spark, self._path_of(kind, batch)) for batch in batches)
-            return sum(folder.signature()["bytes"] for folder in folders)
+            return sum(Folder(self.spark, self._path_of(kind, batch)).size() for batch in batches)
 
         snapshot, batches = self._in_force()
         allowed = max(size(_SNAPSHOT, snapshot), self.slack_bytes)

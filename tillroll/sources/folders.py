@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 _SETTINGS_NOTE = "_settings.json"
 
@@ -13,6 +14,7 @@ class Folder:
     """A path on HDFS, an object store or a local disk. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
@@ -55,16 +57,20 @@ class Folder:
         elif pinned != settings:
             raise ValueError(f"{self.path} was built with {pinned}, not {settings}")
 
-    def signature(self) -> dict[str, int] | None:
-        """Figures that change when files are added, lost or rewritten; None if nothing is there."""
+    def size(self) -> int:
+        """The bytes of all its files."""
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def signature(self) -> int | None:
+        """A hash that changes when a data file is added, lost or rewritten; None without any.
+
+        It covers each file's name, size and time, as Spark lists them; no file is opened. The time
+        of the folder itself would miss a rewritten file, and means nothing on an object store.
+        """
         if not self._fs.exists(self._root):
             return None
-        content = self._fs.getContentSummary(self._root)
-        return {
-            "files": content.getFileCount(),
-            "bytes": content.getLength(),
-            "modified": self._fs.getFileStatus(self._root).getModificationTime(),
-        }
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def remove(self) -> None:
         """Delete the folder. Only for one that the same run has made."""

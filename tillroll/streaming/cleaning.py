@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import together
 from tillroll.operators.identity import with_member_codes
 from tillroll.operators.selection import exclude_trx_types, recode_devices
 from tillroll.sources.batches import AppendTable
@@ -15,27 +14,47 @@ from tillroll.streaming.feeds import StreamJob
 class StreamCleaning(StreamJob):
     """Drops returns, renames devices and recodes members by a stored map.
 
-    Rows whose member has no code are held back unchanged in a table of their own, from where they
-    can be fed in again once the map has been extended.
+    Each batch uses the newest version of the map. Rows whose member has no code in it are held back
+    unchanged in a table of their own, and can be released once the map has been extended.
     """
 
     feed_schema = RAW_LEDGER
 
     def __init__(self, spark: SparkSession, store_dir: str, map_path: str):
         super().__init__(spark, store_dir)
-        self.codes = read_member_map(spark, map_path)
+        self.map_path = map_path
         self.clean = AppendTable(spark, f"{store_dir}/clean", CODED_LEDGER)
         self.held_back = AppendTable(spark, f"{store_dir}/held_back", RAW_LEDGER)
+        self.released = AppendTable(spark, f"{store_dir}/released", CODED_LEDGER)
 
     def apply(self, delivered: DataFrame, batch: int) -> None:
-        rows = with_member_codes(exclude_trx_types(delivered), self.codes)
-        has_code = F.col("code").isNotNull()
-        recoded = recode_devices(rows.where(has_code)).withColumn("member", F.col("code"))
-        together(
-            self.spark,
-            lambda: self.clean.append(batch, recoded),
-            lambda: self.held_back.append(batch, rows.where(~has_code)),
-        )
+        kept = exclude_trx_types(delivered)
+        if self.held_back.has(batch):
+            # The map may have grown during a stop. What was held back before it stays held back.
+            kept = kept.join(self.held_back.read_batch(batch), "seq", "left_anti")
+        rows = self._with_codes(kept)
+        self.held_back.append(batch, rows.where(F.isnull("code")))
+        self.clean.append(batch, _recoded(rows))
 
     def read(self) -> DataFrame:
-        return self.clean.read()
+        return self.clean.read().unionByName(self.released.read())
+
+    def waiting(self) -> DataFrame:
+        """The held-back rows that have not been released."""
+        return self.held_back.read().join(self.released.read(), "seq", "left_anti")
+
+    def release(self) -> DataFrame:
+        """Clean the waiting rows whose member has a code by now, and return them.
+
+        They go to a table that the stream never writes, so it can keep running meanwhile.
+        """
+        batch = self.released.last_batch() + 1
+        self.released.append(batch, _recoded(self._with_codes(self.waiting())))
+        return self.released.read_batch(batch)
+
+    def _with_codes(self, rows: DataFrame) -> DataFrame:
+        return with_member_codes(rows, read_member_map(self.spark, self.map_path))
+
+
+def _recoded(rows: DataFrame) -> DataFrame:
+    return recode_devices(rows.dropna(subset="code")).withColumn("member", F.col("code"))
