@@ -65,21 +65,27 @@ def test_uplift_equals_matching_on_a_daily_panel(spark, awkward_dir):
         sizes = ((len(recent), 2), (len(past), 2), (max(sum(past), 0), 1))
         return tuple(math.floor(math.log2(size + 1) * bands) for size, bands in sizes)
 
-    gains = []
+    def lead_over(peers, member, *span):
+        spends = [float(sum(visits(one, *span))) for one in (member, *peers)]
+        return spends[0] - fmean(spends[1:])
+
+    gains, prior_gaps = [], []
     for member, day in recipients:
         peers = [
-            float(sum(visits(other, day, 1, 28)))
+            other
             for other in spend
             if (other, day) not in recipients
             and visits(other, day, -179, 0)
             and stratum(other, day) == stratum(member, day)
         ]
         if peers and (last_date - day).days >= 28:
-            gains.append(float(sum(visits(member, day, 1, 28))) - fmean(peers))
+            gains.append(lead_over(peers, member, day, 1, 28))
+            prior_gaps.append(lead_over(peers, member, day, -179, 0) * 28 / 180)
 
     found = overall(voucher_uplift(load(spark, awkward_dir, "coded_ledger"), min_controls=1))
     assert (found.recipients, found.matched) == (len(recipients), len(gains))
     assert found.uplift == pytest.approx(fmean(gains))
+    assert found.prior_gap == pytest.approx(fmean(prior_gaps))
 
 
 def test_no_vouchers_give_no_estimate(spark, empty_dir):

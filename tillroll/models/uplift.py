@@ -34,6 +34,9 @@ def voucher_uplift(
     their `outcome_days`. Over the matched ones, `uplift` is mean `recipient_spend` minus mean
     `control_spend`, and `mean_credit` is what was issued for it. `standard_error` treats recipients
     as independent, so it is somewhat too low. Causes the ledger doesn't show are not allowed for.
+
+    `prior_gap` checks the matching: it is the same difference over the look-back, scaled to
+    `outcome_days`. The voucher cannot have caused it, so it should be small beside `uplift`.
     """
     states = _member_states(ledger, outcome_days, recent_days, lookback_days)
     days_left = F.datediff(ledger.where(is_dated_amount()).agg(F.max("date")).scalar(), "date")
@@ -46,6 +49,8 @@ def voucher_uplift(
     def per_matched(figure: Column) -> Column:
         return F.sum(F.when(is_matched, figure)) / matched
 
+    control_prior = recipients * F.try_divide("control_prior", controls)
+    prior_gap = per_matched(F.col("recipient_prior") - control_prior) * outcome_days / lookback_days
     noise = per_matched(recipients * variance * (1 + F.try_divide(recipients, controls)))
     return (
         _cells(states)
@@ -60,6 +65,7 @@ def voucher_uplift(
             per_matched(recipients * control_mean).alias("control_spend"),
             per_matched(F.col("recipient_sum") - recipients * control_mean).alias("uplift"),
             F.sqrt(noise / matched).alias("standard_error"),
+            prior_gap.alias("prior_gap"),
         )
     )
 
@@ -121,6 +127,7 @@ def _cells(states: DataFrame) -> DataFrame:
         "controls": as_control,
         "control_sum": as_control * outcome,
         "control_squares": as_control * outcome**2,
+        "control_prior": as_control * F.col("spend"),
     }
     so_far = Window.partitionBy("stratum").orderBy("date")
     return (
@@ -130,6 +137,7 @@ def _cells(states: DataFrame) -> DataFrame:
         .agg(
             F.sum(as_recipient).alias("recipients"),
             F.sum(as_recipient * outcome).alias("recipient_sum"),
+            F.sum(as_recipient * F.col("spend")).alias("recipient_prior"),
             F.sum(as_recipient * F.col("credit")).alias("credit"),
             *(F.sum(change).alias(name) for name, change in control_sums.items()),
         )
