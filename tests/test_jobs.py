@@ -98,6 +98,13 @@ def test_a_job_will_not_write_over_its_input(spark, raw_path, tmp_path):
     assert Path(raw_path).exists()
 
 
+def test_a_job_will_not_empty_a_folder_of_other_files(spark, raw_path, tmp_path):
+    other = write_rows(tmp_path / "archive/2023.parquet", RAW_LEDGER, RAW_ROWS)
+    with pytest.raises(ValueError, match="will not be replaced"):
+        cleaning.clean_ledger(spark, raw_path, f"{tmp_path}/archive")
+    assert Path(other).exists()
+
+
 def test_validation_stores_both_sides(spark, raw_path, tmp_path):
     result = cleaning.validate_raw_ledger(spark, raw_path, f"{tmp_path}/ok", f"{tmp_path}/bad")
     assert result.report == {"rows_in": 4, "passed": 2, "quarantined": 2}

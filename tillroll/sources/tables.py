@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import SchemaMismatch
+from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import TABLES, Schema
 
 # Spark writes this file last, so a folder that has it holds a whole table.
@@ -31,7 +32,12 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as Parquet, replacing earlier output, and return them as read back."""
+    """Write the rows as Parquet, replacing earlier output, and return them as read back.
+
+    Spark would empty whatever folder it is given, so one that holds anything else is refused.
+    """
+    if Folder(rows.sparkSession, path).holds_foreign_data():
+        raise ValueError(f"{path} holds more than an earlier output and will not be replaced")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
