@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from tillroll.operators import ordered
+from tillroll.operators.edits import unseen_entries
 from tillroll.operators.features import prepare
 from tillroll.queries.catalog import QUERIES
 from tillroll.sources.tables import load
@@ -30,6 +32,18 @@ def test_the_features_take_one_shuffle_one_sort_and_no_python(either_spark, awkw
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+def test_no_window_over_the_slices_is_quadratic(splitting_spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(ordered, "materialize", lambda carries: carries)
+    plan = plan_of(prepare(load(splitting_spark, awkward_dir, "coded_ledger")))
+    open_ended = re.findall(r"Frame, ([^,]+), unboundedfollowing", plan)
+    assert set(open_ended) == {"unboundedpreceding$()"}
+
+
+def test_a_long_history_of_entries_is_cut_down_ahead_of_any_shuffle(spark, plan_of):
+    stored, delivered = (spark.range(rows).toDF("entry_id") for rows in (10**10, 10))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(unseen_entries(delivered, stored))
+
+
 def test_a_selection_is_pushed_into_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["select_transactions"](spark, sample_dir))
     assert "EqualNullSafe(trx_type,Purchase)" in plan

@@ -32,6 +32,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _next_non_null(value: Column | str) -> Column:
+    # LEAD ... IGNORE NULLS takes linear time; an aggregate over the following rows is quadratic.
+    return F.call_function("lead", _column(value), F.lit(1), F.lit(None), F.lit(True))
+
+
 class OrderedGroups:
     """Rows grouped by `keys` and sorted ascending by `order`, which must have no ties in a group.
 
@@ -142,14 +147,14 @@ class OrderedGroups:
         in_slice = self._in_slice(F.max(value), _HERE)
         if not self.is_sliced:
             return in_slice
-        return F.greatest(in_slice, self._carry(self._of_slices(F.max, value, _START, -1)))
+        return F.greatest(in_slice, self._carry(self._of_slices(F.max, value, -1)))
 
     def overall(self, aggregate: Aggregate, value: Column | str) -> Column:
         """`F.sum`, `F.min` or `F.max` of the whole group."""
         in_slice = self._in_slice(aggregate(value), _END)
         if not self.is_sliced:
             return in_slice
-        return F.coalesce(self._carry(self._of_slices(aggregate, value, _START, _END)), in_slice)
+        return F.coalesce(self._carry(self._of_slices(aggregate, value, _END)), in_slice)
 
     def latest(self, value: Column | str) -> Column:
         """The last non-null value through this row."""
@@ -160,17 +165,15 @@ class OrderedGroups:
         in_slice = self._in_slice(F.last(value, ignorenulls=True), -1)
         if not self.is_sliced:
             return in_slice
-        earlier = self._of_slices(F.max, self._with_position(value), _START, -1)
+        earlier = self._of_slices(F.max, self._with_position(value), -1)
         return F.coalesce(in_slice, self._carry(earlier["value"]))
 
     def next(self, value: Column | str) -> Column:
         """The first non-null value after this row."""
-        # LEAD ... IGNORE NULLS takes linear time, where FIRST over the following rows is quadratic.
-        lead = F.call_function("lead", _column(value), F.lit(1), F.lit(None), F.lit(True))
-        in_slice = lead.over(self._within)
+        in_slice = _next_non_null(value).over(self._within)
         if not self.is_sliced:
             return in_slice
-        later = self._of_slices(F.min, self._with_position(value), 1, _END)
+        later = _next_non_null(self._summary(F.min, self._with_position(value))).over(self._across)
         return F.coalesce(in_slice, self._carry(later["value"]))
 
     def slice_number(self) -> Column:
@@ -197,12 +200,12 @@ class OrderedGroups:
         self._summaries[name] = (aggregate, _column(value))
         return F.col(name)
 
-    def _of_slices(self, aggregate: Aggregate, value: Column | str, start: int, end: int) -> Column:
+    def _of_slices(self, aggregate: Aggregate, value: Column | str, until: int) -> Column:
         summary = self._summary(aggregate, value)
-        return aggregate(summary).over(self._across.rowsBetween(start, end))
+        return aggregate(summary).over(self._across.rowsBetween(_START, until))
 
     def _sum_of_earlier_slices(self, value: Column) -> Column:
-        return F.coalesce(self._of_slices(F.sum, value, _START, -1), F.lit(0))
+        return F.coalesce(self._of_slices(F.sum, value, -1), F.lit(0))
 
     def _carry(self, of_summaries: Column) -> Column:
         """Hand a figure to the rows of each slice. It is null on the rows of whole groups."""

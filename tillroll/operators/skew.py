@@ -5,6 +5,7 @@ laid out over tasks; no result depends on them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -84,6 +85,8 @@ def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
         .select(key_hash(keys).alias("key"))
         .rollup("key")
         .agg((F.count("*") / rate).alias("size"))
+        # Otherwise every task would return as many small keys as there are partitions.
+        .where(F.isnull("key") | (F.col("size") > minimum))
         .orderBy(F.desc("size"))
         .take(partitions + 1)
     )
@@ -128,7 +131,11 @@ def spread_join(
 
 
 def _pieces_of_key(sizes: KeySizes, partitions: int) -> Column:
+    """Rounded up to a power of two, so that a few set lookups serve any number of hot keys."""
     piece_rows = sizes.rows / (partitions * _PIECES_PER_PARTITION)
-    pieces = [math.ceil(size / piece_rows) for size in sizes.hot.values()]
-    by_hash = F.map_from_arrays(F.lit(list(sizes.hot)), F.lit(pieces))
-    return F.when(sizes.is_hot(), by_hash[key_hash(sizes.keys)]).otherwise(1)
+    hashes_by_pieces = defaultdict(list)
+    for hashed, size in sizes.hot.items():
+        hashes_by_pieces[2 ** math.ceil(math.log2(size / piece_rows))].append(hashed)
+    own = key_hash(sizes.keys)
+    choices = (F.when(own.isin(hashes), pieces) for pieces, hashes in hashes_by_pieces.items())
+    return F.coalesce(*choices, F.lit(1))
