@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.made_up import postings, write_rows
+from tests.stops import stopped_while_writing
 from tillroll.concurrency import together
 from tillroll.errors import SchemaMismatch
 from tillroll.sources.batches import AppendTable, UpsertTable
@@ -90,6 +91,16 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path, snapshot_every):
     assert len(folders_read) == min(snapshot_every, 4)
 
 
+def test_a_half_written_snapshot_is_passed_over(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=1)
+    table.replace_all(0, pairs(spark, ("a", 1), ("b", 2)))
+    with stopped_while_writing("snapshot-00000001"):
+        table.upsert(1, pairs(spark, ("a", 3)))
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders_read == {"snapshot-00000000", "batch-00000001"}
+    assert table.last_batch() == 1 and content(table) == [("a", 3), ("b", 2)]
+
+
 def test_batches_that_outweigh_the_snapshot_bring_a_new_one(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], slack_bytes=0)
     table.replace_all(0, pairs(spark, ("a", 1)))

@@ -5,7 +5,8 @@ Readers skip half-written folders, and writing a finished batch again does nothi
 simply repeat the batch it was stopped in. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,11 @@ _BATCH = "batch"
 _SNAPSHOT = "snapshot"
 
 
+def _number_and_kind(folder_name: str) -> tuple[int, str]:
+    kind, _, number = folder_name.partition("-")
+    return int(number), kind
+
+
 class _BatchFolders:
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
@@ -29,12 +35,24 @@ class _BatchFolders:
     def _path_of(self, kind: str, batch: int) -> str:
         return f"{self.path}/{kind}-{batch:08d}"
 
+    def _finished(self) -> Iterator[tuple[int, str]]:
+        """The number and kind of each finished folder, newest first; a snapshot before its batch.
+
+        Markers are looked up only as far as the caller reads, so old folders cost no requests.
+        """
+        listings = [self._folder.names_descending(f"{kind}-") for kind in (_BATCH, _SNAPSHOT)]
+        for name in heapq.merge(*listings, key=_number_and_kind, reverse=True):
+            if self._folder.holds(f"{name}/{SUCCESS_MARKER}"):
+                yield _number_and_kind(name)
+
     def _in_force(self) -> tuple[list[int], list[int]]:
-        """From one listing: the newest finished snapshot, if any, and the batches after it."""
-        names = [name.partition("-") for name in self._folder.subfolders_holding(SUCCESS_MARKER)]
-        snapshot = sorted(int(number) for kind, _, number in names if kind == _SNAPSHOT)[-1:]
-        batches = sorted(int(number) for kind, _, number in names if kind == _BATCH)
-        return snapshot, [batch for batch in batches if batch > max(snapshot, default=-1)]
+        """The newest finished snapshot, if any, and the batches after it."""
+        batches: list[int] = []
+        for number, kind in self._finished():
+            if kind == _SNAPSHOT:
+                return [number], batches
+            batches.append(number)
+        return [], batches
 
     def _read(self, kind: str, batches: Sequence[int], schema: Schema) -> DataFrame:
         if not batches:
@@ -44,8 +62,7 @@ class _BatchFolders:
 
     def last_batch(self) -> int:
         """The number of the newest finished batch, or -1 for a table that has none."""
-        snapshot, batches = self._in_force()
-        return max(snapshot + batches, default=-1)
+        return next((number for number, _ in self._finished()), -1)
 
     def has(self, batch: int) -> bool:
         """Whether the batch is part of the table. Batches are written in ascending order."""

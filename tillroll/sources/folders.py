@@ -1,7 +1,7 @@
 """The few file operations the jobs need, on whatever file system Spark reads and writes."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,9 +20,13 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def subfolders_holding(self, name: str) -> list[str]:
-        """The names of the direct subfolders that contain the named file."""
-        return sorted(found.getPath().getParent().getName() for found in self._glob(f"*/{name}"))
+    def names_descending(self, prefix: str) -> Iterator[str]:
+        """The names directly in it that start with `prefix`, from one listing, last first."""
+        return (found.getPath().getName() for found in reversed(self._glob(f"{prefix}*")))
+
+    def holds(self, relative_path: str) -> bool:
+        """Whether that file or folder exists below it."""
+        return self._fs.exists(self._hadoop_path(self._root, relative_path))
 
     def holds_data(self) -> bool:
         """Whether it contains anything that Spark's readers would not skip as hidden."""
