@@ -5,9 +5,12 @@ import pytest
 
 from tests.made_up import postings, write_rows
 from tillroll.cli import JOBS, STREAMS, main
+from tillroll.plans.reporting import REPORTS
 from tillroll.sources.schemas import CODED_LEDGER
 from tillroll.streaming.spells import PurchaseSpells
 
+COMMANDS = [*JOBS, *STREAMS, "query", "report", *(f"report {name}" for name in REPORTS)]
+
 ROWS = postings(
     """
     a 2020-01-01 Activation 10
@@ -18,10 +21,10 @@ ROWS = postings(
 )
 
 
-@pytest.mark.parametrize("command", [*JOBS, *STREAMS, "query"])
+@pytest.mark.parametrize("command", COMMANDS)
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit) as stop:
-        main([command, "--help"])
+        main([*command.split(), "--help"])
     assert stop.value.code == 0
     assert f"tillroll {command}" in capsys.readouterr().out
 
@@ -47,6 +50,20 @@ def test_a_stream_catches_up_and_ends(spark, tmp_path):
     assert PurchaseSpells(spark, f"{tmp_path}/store").read().count() == 2
 
 
+def test_reports_read_a_jobs_output_and_take_settings(spark, tmp_path):
+    ledger, out = write_rows(tmp_path / "ledger.parquet", CODED_LEDGER, ROWS), f"{tmp_path}/out"
+    main(["prepare", ledger, f"{tmp_path}/prepared"])
+    main(["report", "member_summary", f"{tmp_path}/prepared", out])
+    assert pq.read_table(out)["redeemed_purchases"].to_pylist() == [1]
+
+    main(["report", "trailing_spend", ledger, out, "--spans", "6", "7"])
+    last = pq.read_table(out).sort_by("seq").to_pylist()[-1]
+    assert (last["spend_6"], last["spend_7"]) == (0, 95)
+
+    with pytest.raises(SystemExit, match="'voucher_act' is missing"):
+        main(["report", "member_summary", ledger, out])
+
+
 def test_a_query_writes_its_result(spark, sample_dir, tmp_path):
     main(["query", "preview_rows", sample_dir, "--output", f"{tmp_path}/out"])
     assert pq.read_table(tmp_path / "out").num_rows == 5

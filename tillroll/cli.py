@@ -1,4 +1,4 @@
-"""Run a loyalty ledger job, stream or query. Each command's arguments are its function's."""
+"""Run a loyalty ledger job, stream, report or query. Each takes the arguments of its function."""
 
 import argparse
 import inspect
@@ -28,8 +28,10 @@ from tillroll.plans.jobs import log
 from tillroll.plans.monthly import merge_entries_by_month
 from tillroll.plans.preparing import prepare_ledger
 from tillroll.plans.refreshing import refresh_prepared_ledger
+from tillroll.plans.reporting import REPORTS, write_report
 from tillroll.queries.catalog import QUERIES
 from tillroll.session import get_session
+from tillroll.sources.scratch import discarding_intermediates
 from tillroll.streaming.alerts import OrphanAlerts
 from tillroll.streaming.balances import VoucherBalances
 from tillroll.streaming.cleaning import StreamCleaning
@@ -85,34 +87,50 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(name: str, target: Callable, run: Callable) -> argparse.ArgumentParser:
-        text = inspect.getdoc(target)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(run=run)
-        for parameter in list(inspect.signature(target).parameters.values())[1:]:
-            _add_argument(command, parameter)
-        return command
-
     for name, job in JOBS.items():
-        add_command(name, job, job)
+        _add_command(commands, name, job, job)
     for name, job_class in STREAMS.items():
-        command = add_command(name, job_class, partial(_run_stream, job_class))
+        command = _add_command(commands, name, job_class, partial(_run_stream, job_class))
         command.add_argument("--feed", required=True, help="the folder into which files arrive")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--every", help="keep polling at an interval such as '1 minute'")
-    add_command("query", _run_query, _run_query).epilog = f"queries: {', '.join(QUERIES)}"
+
+    reporting = commands.add_parser("report", help=write_report.__doc__)
+    reports = reporting.add_subparsers(required=True, dest="name", metavar="name")
+    for name, report in REPORTS.items():
+        command = _add_command(reports, name, report.build, write_report)
+        command.add_argument("ledger_path", help=f"a {report.reads} ledger")
+        command.add_argument("report_path")
+
+    command = _add_command(commands, "query", _run_query, _run_query)
+    command.epilog = f"queries: {', '.join(QUERIES)}"
     return parser
 
 
+def _add_command(
+    commands: argparse.Action, name: str, target: Callable, run: Callable
+) -> argparse.ArgumentParser:
+    """A command with the description of `target` and all its parameters but the first."""
+    text = inspect.getdoc(target)
+    summary = text.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(name, help=summary, description=text)
+    command.set_defaults(run=run)
+    for parameter in list(inspect.signature(target).parameters.values())[1:]:
+        _add_argument(command, parameter)
+    return command
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     default = parameter.default
     if default is parameter.empty:
         choices = list(QUERIES) if parameter.name == "query" else None
         command.add_argument(parameter.name, choices=choices, metavar=parameter.name)
         return
+    is_list = isinstance(default, tuple)
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=str if default is None else type(default),
+        type=str if default is None else type(default[0] if is_list else default),
+        nargs="+" if is_list else None,
         choices=list(type(default)) if isinstance(default, Enum) else None,
         default=default,
         help=None if default is None else f"default: {default}",
@@ -130,6 +148,7 @@ def _run_stream(
     job_class(spark, **settings).start(Feed(feed, files_per_batch), every).awaitTermination()
 
 
+@discarding_intermediates()
 def _run_query(spark: SparkSession, query: str, data_dir: str, output: str | None = None) -> None:
     """Run a query on a data folder; write its result to a new folder, or show the first rows."""
     rows = QUERIES[query](spark, data_dir)

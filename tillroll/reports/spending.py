@@ -179,7 +179,7 @@ def purchase_mix_cube(raw: DataFrame) -> DataFrame:
 
 
 def discount_threshold_sweep(
-    ledger: DataFrame, percents: Sequence[int] = range(5, 51, 5)
+    ledger: DataFrame, percents: Sequence[int] = tuple(range(5, 51, 5))
 ) -> DataFrame:
     """What the discount flag would catch at each threshold, all from one pass."""
     percents = sorted(percents)
