@@ -1,5 +1,7 @@
 """Money is held as decimals, because balances are compared with exact zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,16 @@ def zero() -> Column:
     return F.lit(0).cast(AMOUNT)
 
 
+def to_cents(amount: Column) -> Column:
+    """A single amount as a whole number, which adds up as exactly as a decimal but faster."""
+    return (amount.cast(AMOUNT) * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as a single amount."""
+    return (cents.cast("decimal(18,0)") * Decimal("0.01")).cast(AMOUNT)
+
+
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the amounts on the rows that meet `where`, 0 over nothing."""
     amount = F.col(amount) if isinstance(amount, str) else amount

@@ -22,7 +22,7 @@ from tillroll.functions.discounts import (
     gross_value,
     is_discounted,
 )
-from tillroll.functions.money import AMOUNT, TOTAL, depth_below_zero, zero
+from tillroll.functions.money import TOTAL, depth_below_zero, from_cents, to_cents, zero
 from tillroll.functions.postings import (
     LOYALTY,
     credit_in,
@@ -45,15 +45,21 @@ class BalanceRule(StrEnum):
     MIN_MOVEMENT = "min_movement"
 
 
+def _lowest_point(timelines: OrderedGroups, rule: BalanceRule, movements: Column) -> Column:
+    if BalanceRule(rule) is BalanceRule.RUNNING_MIN:
+        return timelines.lowest_running_sum(movements)
+    return timelines.overall(F.min, movements)
+
+
 def opening_credit(timelines: OrderedGroups, rule: BalanceRule = BalanceRule.RUNNING_MIN) -> Column:
     """The credit that the row's member is taken to have started with."""
-    if BalanceRule(rule) is BalanceRule.RUNNING_MIN:
-        return depth_below_zero(timelines.lowest_running_sum(movement()))
-    return depth_below_zero(timelines.overall(F.min, movement()))
+    return depth_below_zero(_lowest_point(timelines, rule, movement()))
 
 
 def _balance(timelines: OrderedGroups, rule: BalanceRule) -> Column:
-    return (timelines.running_sum(movement()) + opening_credit(timelines, rule)).cast(AMOUNT)
+    cents = F.when(movement() != zero(), to_cents(movement()))
+    shortfall = F.least(_lowest_point(timelines, rule, cents), F.lit(0))
+    return from_cents(timelines.running_sum(cents) - shortfall)
 
 
 def _attached_redemption(timelines: OrderedGroups) -> Column:

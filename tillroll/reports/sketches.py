@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import AMOUNT
+from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.periods import ALL, month_label, month_start, quarter_label, year_label
 from tillroll.operators.selection import purchases_of
 
@@ -57,14 +57,13 @@ def approx_purchase_quantiles(
 
     The sketches hold whole cents, so each estimate is exactly a value that occurs in the period.
     """
-    cents = (F.col("value") * 100).cast("bigint")
     ranks = F.lit([percent / 100 for percent in percents])
     merged = F.kll_merge_agg_bigint("sketch", KLL_SIZE)
     return (
         _purchases_by_month_part(ledger)
         .agg(
             F.count("*").alias("purchases"),
-            F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"),
+            F.kll_sketch_agg_bigint(to_cents(F.col("value")), KLL_SIZE).alias("sketch"),
         )
         .withColumn("period", F.explode(F.array(month_label("month"), F.lit(ALL))))
         .groupBy("period")
@@ -77,7 +76,7 @@ def approx_purchase_quantiles(
             "period",
             F.get(F.lit(list(percents)), "index").alias("pct"),
             "purchases",
-            (F.col("cents").cast("decimal(20,0)") / 100).cast(AMOUNT).alias("estimate"),
+            from_cents(F.col("cents")).alias("estimate"),
         )
     )
 
