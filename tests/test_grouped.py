@@ -31,6 +31,18 @@ def test_a_wrong_number_of_results_fails(spark):
         grouped_transform(ledger_of(spark, ROWS), "seq", lambda values: [0], "int").collect()
 
 
+def test_a_member_too_large_for_one_task_needs_condensing(splitting_spark, awkward_dir):
+    ledger = load(splitting_spark, awkward_dir, "coded_ledger")
+    with pytest.raises(ValueError, match="pass `condense`"):
+        grouped_transform(ledger, "seq", np.cumsum, "bigint", max_whole_rows=100)
+
+
+def test_missing_amounts_reach_the_rule_as_none(spark, awkward_dir):
+    ledger = load(spark, awkward_dir, "coded_ledger")
+    rows = grouped_transform(ledger, "value", lambda values: values, "decimal(18,2)")
+    assert_same_table(rows.selectExpr("seq", "result as value"), ledger.select("seq", "value"))
+
+
 def test_slices_and_small_arrow_batches_change_nothing(spark, awkward_dir):
     def share_so_far(session, condense):
         ledger = load(session, awkward_dir, "coded_ledger")

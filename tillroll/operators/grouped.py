@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tillroll.operators.ordered import OrderedGroups
+from tillroll.operators.skew import estimate_key_sizes
 from tillroll.operators.timelines import order_with_nulls_last
 
 Rule = Callable[[np.ndarray], Sequence]
 
 # The condensed values are broadcast, so their number is checked.
 MAX_CONDENSED_VALUES = 100
+# As Python objects, this many values and their results take a few gigabytes.
+MAX_WHOLE_MEMBER_ROWS = 10_000_000
 
 _PART = "_part"
 _STARTS = "_starts"
@@ -48,13 +51,17 @@ def grouped_transform(
     rule: Rule,
     result_type: str,
     condense: Rule | None = None,
+    max_whole_rows: int = MAX_WHOLE_MEMBER_ROWS,
 ) -> DataFrame:
     """`seq`, `member`, `column` and the rule's `result` for every row of the ledger.
 
     Values come in timeline order, missing dates and types last; decimals arrive as `Decimal`. The
     job fails if the rule returns another number of results. Without `condense`, every member's
-    values have to fit in the memory of one task.
+    values have to fit in one task, so a hot member of more than about `max_whole_rows` is refused
+    before any row is shuffled.
     """
+    if not condense:
+        _require_members_within(ledger, max_whole_rows)
     grouping = OrderedGroups.of if condense else OrderedGroups.whole
     timelines = grouping(ledger, ["member"], order_with_nulls_last())
     rows = _in_order(timelines, column)
@@ -80,6 +87,12 @@ def grouped_transform(
     return rows.mapInArrow(apply_rule, output.schema)
 
 
+def _require_members_within(ledger: DataFrame, max_rows: int) -> None:
+    largest = max(estimate_key_sizes(ledger, ["member"]).hot.values(), default=0)
+    if largest > max_rows:
+        raise ValueError(f"a member has about {largest:,.0f} rows; pass `condense` to split it")
+
+
 def _in_order(timelines: OrderedGroups, column: str) -> DataFrame:
     marks = {_PART: timelines.slice_number(), _STARTS: timelines.starts_slice()}
     columns = dict.fromkeys(["seq", "member", column, *marks])
