@@ -8,6 +8,7 @@ from tillroll.operators import ordered
 from tillroll.operators.edits import unseen_entries
 from tillroll.operators.features import prepare
 from tillroll.queries.catalog import QUERIES
+from tillroll.sources.batches import UpsertTable
 from tillroll.sources.tables import load
 
 
@@ -44,6 +45,18 @@ def test_a_long_history_of_entries_is_cut_down_ahead_of_any_shuffle(spark, plan_
     assert "BroadcastHashJoin LeftSemi" in plan_of(unseen_entries(delivered, stored))
 
 
+def test_a_few_keys_are_picked_from_a_store_ahead_of_any_shuffle(spark, tmp_path, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    table = UpsertTable(session, str(tmp_path), {"id": "bigint"}, ["id"])
+    table.replace_all(0, session.range(10_000))
+    table.upsert(1, session.range(2, 5_000), deleted=session.range(1))
+    rows = table.read_matching(session.range(4))
+    order = steps(plan_of(rows))
+    assert order.index("BroadcastHashJoin") < order.index("Exchange")
+    assert sorted(row.id for row in rows.collect()) == [1, 2, 3]
+
+
 def test_a_selection_is_pushed_into_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["select_transactions"](spark, sample_dir))
     assert "EqualNullSafe(trx_type,Purchase)" in plan

@@ -1,4 +1,7 @@
-"""The streaming jobs resume after a stop, and late deliveries revise what they have stored."""
+"""The streaming jobs resume after a stop, and late deliveries revise what they have stored.
+
+All card numbers and postings are made up.
+"""
 
 import random
 import shutil

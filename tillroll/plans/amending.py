@@ -110,7 +110,7 @@ def restate_corrected_features(
     members = materialize(_affected_members(ledger, corrections))
     corrected = patch_rows(rows_of_members(ledger, members), corrections)
     after = prepare(materialize(corrected.select(*CODED_LEDGER)), threshold)
-    changes = changed_rows(rows_of_members(prepared.read(), members), after)
+    changes = changed_rows(prepared.read(lambda rows: rows_of_members(rows, members)), after)
     change_set = write_table(changes, f"{store_dir}/changes/{batch}")
     merge_changes(prepared, batch, change_set)
 

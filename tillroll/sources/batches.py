@@ -6,7 +6,7 @@ simply repeat the batch it was stopped in. A table has one writer at a time.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,22 +135,30 @@ class UpsertTable(_BatchFolders):
         if self._needs_snapshot():
             write_table(self.read(), self._path_of(_SNAPSHOT, batch))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those of them that `narrow` keeps.
+
+        It is applied before versions are compared. Spark would not move a semi join there by
+        itself, and could shuffle the whole table to find a few rows.
+        """
         snapshot, batches = self._in_force()
         base = self._read(_SNAPSHOT, snapshot, self.schema)
         if not batches:
-            return base
+            return narrow(base).select(*self.schema)
         stamped = {**self.schema, "_deleted": "boolean", "_batch": "bigint"}
         changes = self._read(_BATCH, batches, stamped)
         newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
-        versions = base.unionByName(changes.where("not _deleted"), allowMissingColumns=True)
+        versions = narrow(base.unionByName(changes.where("not _deleted"), allowMissingColumns=True))
         if self.spread_by:
             dated = spread_join(versions, newest, self.keys, "left", self.spread_by)
         else:
             dated = null_safe_join(versions, newest, self.keys, "left")
         return dated.where(F.col("_batch").eqNullSafe(F.col("_newest"))).select(*self.schema)
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of `wanted` in all its columns, none of them hot."""
+        return self.read(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+
     def _needs_snapshot(self) -> bool:
         def size(kind: str, batches: Sequence[int]) -> int:
             return sum(Folder(self.spark, self._path_of(kind, batch)).size() for batch in batches)

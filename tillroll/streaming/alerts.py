@@ -36,7 +36,7 @@ class OrphanAlerts(StreamJob):
         entries = self.ingest.on_days_touched_by(batch).where(is_purchase() | is_redemption())
         redemptions = materialize(self._match(entries))
         raised = redemptions.where(~F.col("matched") & (F.col("batch") == batch))
-        withdrawn = self.alerts.read().join(redemptions.where("matched"), "entry_id", "left_semi")
+        withdrawn = self.alerts.read_matching(redemptions.where("matched").select("entry_id"))
         self.alerts.upsert(batch, raised, deleted=withdrawn)
 
     def read(self) -> DataFrame:

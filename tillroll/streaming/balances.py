@@ -48,7 +48,7 @@ class VoucherBalances(StreamJob):
         if not self.balances.has(0):
             ledger = read_table(self.spark, self.ledger_path, CODED_LEDGER)
             self.ledger_runs.append(0, _runs(ledger, ["seq"]))
-            self.balances.replace_all(0, _balances(self._all_runs()))
+            self.balances.replace_all(0, _balances(self.ledger_runs.read(), self.feed_runs.read()))
 
     def apply(self, delivered: DataFrame, batch: int) -> None:
         if self.balances.has(batch):
@@ -57,16 +57,12 @@ class VoucherBalances(StreamJob):
         entries = self.ingest.on_days_touched_by(batch)
         self.feed_runs.upsert(batch, _runs(entries, ["posted_at", "entry_id"]))
         touched = self.ingest.entries.read_batch(batch).select("member").distinct()
-        their_runs = self._all_runs().join(touched, "member", "left_semi")
-        self.balances.upsert(batch, _balances(their_runs))
+        ledger_runs = self.ledger_runs.read().join(touched, "member", "left_semi")
+        self.balances.upsert(batch, _balances(ledger_runs, self.feed_runs.read_matching(touched)))
 
     def read(self) -> DataFrame:
         return self.balances.read()
 
-    def _all_runs(self) -> DataFrame:
-        from_ledger = self.ledger_runs.read().withColumn("from_feed", F.lit(False))
-        return from_ledger.unionByName(self.feed_runs.read().withColumn("from_feed", F.lit(True)))
-
 
 def _runs(postings: DataFrame, order: Sequence[str]) -> DataFrame:
     runs = OrderedGroups.of(postings.where(is_complete()), _RUN_KEYS, order)
@@ -77,7 +73,10 @@ def _runs(postings: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _balances(runs: DataFrame) -> DataFrame:
+def _balances(ledger_runs: DataFrame, feed_runs: DataFrame) -> DataFrame:
+    runs = ledger_runs.withColumn("from_feed", F.lit(False)).unionByName(
+        feed_runs.withColumn("from_feed", F.lit(True))
+    )
     timelines = without_orphans(
         OrderedGroups.whole(runs, ["member"], ["date", "trx_type", "from_feed"])
     )

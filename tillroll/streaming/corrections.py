@@ -40,8 +40,7 @@ class LedgerCorrections(StreamJob):
     def apply(self, delivered: DataFrame, batch: int) -> None:
         if self.ledger.has(batch):
             return
-        named = delivered.select("seq").distinct()
-        rows = materialize(self.ledger.read().join(named, "seq", "left_semi"))
+        rows = materialize(self.ledger.read_matching(delivered.select("seq").distinct()))
         self.rejected.append(batch, invalid_corrections(rows, delivered))
         corrected = rows.join(winning_corrections(delivered), "seq").withColumns(_newer_fixes())
         self.ledger.upsert(batch, corrected)

@@ -35,7 +35,7 @@ class PurchaseSpells(StreamJob):
     def apply(self, delivered: DataFrame, batch: int) -> None:
         day = F.col("date")
         visits = visits_of(delivered).withColumns({"first_date": day, "last_date": day})
-        stored = self.spells.read().join(visits.select("member").distinct(), "member", "left_semi")
+        stored = self.spells.read_matching(visits.select("member").distinct())
         self.spells.upsert(batch, merge_spells(stored.union(visits.select(*SPELLS)), self.gap_days))
 
     def read(self) -> DataFrame:
