@@ -161,6 +161,19 @@ def test_a_feed_may_be_empty_but_not_of_another_kind(spark, tmp_path):
         job.catch_up(Feed(str(feed)))
 
 
+def test_a_stray_file_stops_the_stream_until_it_is_replaced(spark, tmp_path, deliver):
+    def entry(entry_id):
+        return entry_id, "2020-01-01 10:00:00", "a", "2020-01-01", "Purchase", None, "5", None
+
+    job, feed = EntryIngest(spark, f"{tmp_path}/store"), tmp_path / "feed"
+    deliver(job, [entry(1)])
+    write_rows(feed / "1.parquet", CODED_LEDGER, postings("a 2020-01-01 Purchase 1"))
+    with pytest.raises(StreamingQueryException, match="has no 'entry_id'"):
+        job.catch_up(Feed(str(feed)))
+    write_rows(feed / "1.parquet", job.feed_schema, [entry(2)])
+    assert sorted(row.entry_id for row in job.catch_up(Feed(str(feed))).collect()) == [1, 2]
+
+
 def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path, deliver):
     rows = postings("a 2020-01-01 Purchase 1")
     deliver(PurchaseSpells(spark, f"{tmp_path}/store"), rows)

@@ -27,7 +27,7 @@ def _in_order(rows: DataFrame, *more_keys: str) -> OrderedGroups:
 
 
 def _with_latest_purchase(alike: OrderedGroups, days: int) -> DataFrame:
-    """The returns, with `purchase_seq` and `days_after` if their group's last purchase is recent."""
+    """The returns, with `purchase_seq` and `days_after` if the purchase before is recent."""
     purchase = alike.latest(F.when(is_purchase(), F.struct("seq", "date")))
     gap = F.datediff("date", "purchase.date")
 

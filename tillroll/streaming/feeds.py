@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.folders import Folder
@@ -31,6 +32,12 @@ def replay_as_feed(table: DataFrame, path: str, batches: int = 3) -> Feed:
     return Feed(path, math.ceil(len(files) / batches))
 
 
+def _requiring_key(rows: DataFrame) -> DataFrame:
+    """Fail on a row without a key, as from a file of another kind that arrives after the start."""
+    key = rows.columns[0]
+    return rows.withColumn(key, F.coalesce(key, F.raise_error(f"a delivered row has no '{key}'")))
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its stream's checkpoint together in `store_dir`.
 
@@ -38,6 +45,7 @@ class StreamJob(ABC):
     a batch they already hold, so no row is lost or doubled.
     """
 
+    # Its first column is the key of a delivered row.
     feed_schema: Schema
 
     def __init__(self, spark: SparkSession, store_dir: str, **settings: int):
@@ -70,6 +78,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             reader.parquet(feed.path)
+            .transform(_requiring_key)
             .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.store_dir}/checkpoint")
             .trigger(**trigger)
