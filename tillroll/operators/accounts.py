@@ -1,14 +1,9 @@
-"""Linking card numbers that replaced one another into accounts.
-
-Accounts are the connected components of the swap graph. They are found by randomised contraction
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): every card moves to
-the neighbour with the lowest hash, links inside a merged group vanish, and the rest is contracted
-again. A chain about halves in each pass, and finished accounts drop out of the work.
-"""
+"""Linking card numbers that replaced one another into accounts: the swap graph's components."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.components import connected_components
 from tillroll.operators.skew import spread_join
 from tillroll.sources.scratch import materialize
 
@@ -55,41 +50,4 @@ def merge_swapped_cards(raw: DataFrame, swaps: DataFrame) -> DataFrame:
 
 def _components(swaps: DataFrame) -> DataFrame:
     """Every linked `card` with its `group`: one card, the same for the whole component."""
-    links = _distinct_links(swaps, "old_member", "new_member")
-    passes = []
-    while not passes or not links.isEmpty():
-        ends = links.withColumn("card", F.explode(F.array("low", "high"))).withColumn(
-            "other", F.when(F.col("card") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-        )
-        moves = materialize(_moves(ends, seed=len(passes)))
-        passes.append(moves)
-        moved = (
-            spread_join(ends, moves, ["card"], spread_by="other")
-            .groupBy("low", "high")
-            .agg(F.min("group").alias("one"), F.max("group").alias("another"))
-        )
-        links = _distinct_links(moved, "one", "another")
-
-    groups = passes.pop()
-    for moves in reversed(passes):
-        onward = groups.select(F.col("card").alias("group"), F.col("group").alias("final"))
-        groups = spread_join(moves, onward, ["group"], "left", spread_by="card").select(
-            "card", F.coalesce("final", "group").alias("group")
-        )
-    return groups
-
-
-def _distinct_links(pairs: DataFrame, one: str, another: str) -> DataFrame:
-    links = pairs.where(F.col(one) != F.col(another)).select(
-        F.least(one, another).alias("low"), F.greatest(one, another).alias("high")
-    )
-    return materialize(links.distinct())
-
-
-def _moves(ends: DataFrame, seed: int) -> DataFrame:
-    """For each card, whichever of itself and its neighbours has the lowest hash in this pass."""
-    candidates = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("card"))
-        for end in ("low", "high")
-    )
-    return ends.groupBy("card").agg(F.min(F.least(*candidates))["card"].alias("group"))
+    return connected_components(swaps, "old_member", "new_member").withColumnRenamed("node", "card")

@@ -5,7 +5,7 @@ What is stored there outlives any executor. Every use takes a new folder of its
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -15,6 +15,7 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _intermediates: ContextVar[list[Folder] | None] = ContextVar("intermediates", default=None)
 
@@ -41,10 +42,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     They are kept as Parquet, so later reads prune columns and Spark knows their true size when it
     decides whether to broadcast them.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return write_table(rows, intermediate_path(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and keep nothing else of what they store on the way.
+
+    The shuffle files of each step go as soon as its table is written, and the tables go at the end,
+    so a long computation needs the disk of its largest step and not that of all together.
+    """
+    path = intermediate_path(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        with discarding_intermediates():
+            return write_table(steps(), path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path, which the enclosing `discarding_intermediates` block removes if there is one."""
+    path = scratch_path(spark, "rows")
     if (made := _intermediates.get()) is not None:
-        made.append(Folder(rows.sparkSession, path))
-    return write_table(rows, path)
+        made.append(Folder(spark, path))
+    return path
 
 
 @contextmanager
