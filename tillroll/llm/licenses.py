@@ -23,8 +23,8 @@ _FINDINGS = """array<struct<
     differences: array<struct<expected: string, found: string>>
 >>"""
 
-# Version numbers and hyphenated names are single words, so that BY-NC is not taken for BY.
-_WORD = re.compile(r"[^\W_]+(?:(?:-|(?<=\d)\.(?=\d))[^\W_]+)*")
+# A version number is one word. A hyphenated name is several, since lines may break inside it.
+_WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 _COMPRESSION_LEVEL = 6
 # A template is a winner if it saves this share of the bytes that it saves on its own text.
 _WINNING_SHARE = 0.3
