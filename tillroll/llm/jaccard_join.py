@@ -11,8 +11,9 @@ has to show over its segments so that the index lists it must probe are as short
   free, and the last pass, which takes lists whole, only pairs sets of different components.
 """
 
+import math
 from collections.abc import Callable
-from itertools import count
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,15 +27,19 @@ from tillroll.sources.scratch import materialize, materialize_result
 
 _OUTLINE = "struct<size: bigint, needed: map<int, int>>"
 _ENTRIES = """array<struct<
-    band: int, subsets: int, spare: int, segments: array<int>, signatures: array<bigint>
+    band: int, subsets: int, spare: int, segments: array<int>, signatures: array<bigint>,
+    sample: array<bigint>, parity: array<bigint>
 >>"""
+_LIST = ["signature", "is_deletion"]
 
 # About 100 MB in a Python worker.
 _LINKS_PER_TASK = 500_000
 # Lists are probed whole once they hold no more than this many other components for each probe...
-_CHEAP_PROBE = 4
+_CHEAP_PROBE = 256
 # ...or once a pass over their heads alone leaves more than this share of the cost.
 _STALLED = 0.9
+# Longer lists are stored in several pieces.
+_LIST_PIECE = 1024
 
 
 def near_duplicate_groups(
@@ -128,53 +133,52 @@ def _contested_sets(texts: DataFrame, outlines: DataFrame, scheme: Segmentation)
 def _components(sets: DataFrame, scheme: Segmentation) -> DataFrame:
     """The `group` of every `node` that has a link."""
     entries = F.inline(_of_each_text(scheme.index_entries, _ENTRIES))
-    index = materialize(sets.select("node", entries))
-    # A component's members weigh 1 together, so that the cost of a list counts components.
-    open_sets = sets.select("node", "size", F.col("node").alias("group"), F.lit(1.0).alias("weight"))
-    links = sets.select("node", F.col("node").alias("other")).limit(0)
-    groups = links.toDF("node", "group")
-    last_cost = None
-    for attempt in count():
+    index = materialize(sets.select("node", "size", entries))
+    links = []
+
+    def groups_after(pairs: DataFrame) -> DataFrame:
+        links.append(materialize(_verified(materialize(pairs), sets, scheme)))
+        so_far = reduce(DataFrame.union, links)
+        return connected_components(so_far, "node", "other", _LINKS_PER_TASK)
+
+    groups = groups_after(_list_heads(_by_typicality(index)))
+    open_nodes, last_cost = sets.select("node"), math.inf
+    while True:
+        open_sets = materialize(_with_groups(open_nodes, groups))
         probes = materialize(_allocate(index, open_sets))
         lists, cost = probes.agg(F.count("*"), F.sum("cost")).first()
         if not lists:
-            break
-        is_last = last_cost is not None and not lists * _CHEAP_PROBE < cost < last_cost * _STALLED
-        probing = materialize(_rank_probing_sets(open_sets, probes, attempt))
-        if is_last:
-            pairs = _whole_lists(probes, index, probing, scheme)
-        else:
-            pairs = _list_heads(probes, probing)
-        links = links.union(materialize(_verified(materialize(pairs), sets, scheme)))
-        groups = connected_components(links, "node", "other", _LINKS_PER_TASK)
-        if is_last:
-            break
-        open_sets, last_cost = materialize(_regrouped(probing, groups)), cost
-    return groups
+            return groups
+        open_nodes = probes.select("node").distinct()
+        if cost <= lists * _CHEAP_PROBE or cost > last_cost * _STALLED:
+            return groups_after(_within_reach(_whole_lists(probes, index), index, scheme))
+        at_random = probes.withColumn("rank", F.xxhash64("node", F.lit(len(links))))
+        groups, last_cost = groups_after(_list_heads(at_random)), cost
 
 
 def _postings(index: DataFrame, sets: DataFrame) -> DataFrame:
     """The index entries of these sets, one per row, with the sets' own columns."""
-    entries = index.join(sets, "node").select("*", F.posexplode("signatures").alias("at", "signature"))
-    return entries.withColumns(
-        {"segment": F.get("segments", "at"), "is_deletion": F.col("at") >= F.col("subsets")}
-    )
+    numbered = F.posexplode("signatures").alias("at", "signature")
+    places = {"segment": F.get("segments", "at"), "is_deletion": F.col("at") >= F.col("subsets")}
+    return index.join(sets.hint("shuffle_hash"), "node").select("*", numbered).withColumns(places)
 
 
 def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
-    """The lists that each `node` has to probe: `signature`, `is_deletion` and their `cost`.
+    """The lists that each set has to probe, with their `cost` and `length`.
 
     A segment shows its first difference by probing for equal subsets. It shows its second by also
     probing for its subset among the deletions and for its deletions among the subsets. The dearest
-    steps that a set can spare are left out. Steps that meet no other component are never listed.
+    steps that a set can spare are left out. Steps that meet no other component are never listed,
+    and a component's members cost 1 together. A set without probes can gain no further link.
     """
     postings = _postings(index, sets)
     is_deletion = F.col("is_deletion")
     lists = materialize(
         postings.groupBy("signature")
         .agg(
-            F.sum(F.when(~is_deletion, F.col("weight"))).alias("as_subset"),
-            F.sum(F.when(is_deletion, F.col("weight"))).alias("as_deletion"),
+            F.sum(F.when(~is_deletion, 1 / F.col("members"))).alias("as_subset"),
+            F.sum(F.when(is_deletion, 1 / F.col("members"))).alias("as_deletion"),
+            F.count("*").alias("length"),
             (F.min("group") != F.max("group")).alias("is_mixed"),
         )
         .where("is_mixed and as_subset is not null")
@@ -182,12 +186,14 @@ def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
     )
     own = postings.select("node", "band", "spare", "segment", "signature", "is_deletion")
     among_subsets = F.struct(1 + is_deletion.cast("int"), F.lit(False), "as_subset")
-    among_deletions = F.struct(F.lit(2), F.lit(True), F.when(~is_deletion, F.col("as_deletion")))
+    # Listed even if it is free, because it is lost together with the first step.
+    of_subset = F.when(~is_deletion, F.zeroifnull("as_deletion"))
+    among_deletions = F.struct(F.lit(2), F.lit(True), of_subset)
     probe = "struct<step: int, is_deletion: boolean, cost: double>"
     options = F.inline(F.array(among_subsets.cast(probe), among_deletions.cast(probe)))
     possible = (
         spread_join(own, lists.hint("shuffle_hash"), ["signature"], spread_by="node")
-        .select("node", "band", "spare", "segment", "signature", options)
+        .select("node", "band", "spare", "segment", "signature", "length", options)
         .where("cost is not null")
         .repartition("node")
     )
@@ -197,46 +203,72 @@ def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         possible.withColumn("price", F.sum("cost").over(through_step))
         .withColumn("dearness", F.dense_rank().over(dearest))
-        .where("dearness > spare")
-        .select("node", "band", "signature", "is_deletion", "cost")
+        .where("dearness > spare and cost > 0")
+        .select("node", "band", *_LIST, "cost", "length")
+        .join(sets.hint("shuffle_hash"), "node")
     )
 
 
-def _rank_probing_sets(sets: DataFrame, probes: DataFrame, attempt: int) -> DataFrame:
-    """The sets that may still gain a link, with a `rank` that says which of them head the lists.
+def _by_typicality(index: DataFrame) -> DataFrame:
+    """A few subsets of every set, with a `rank` that grows with how widely they are shared.
 
-    At first these are the sets with least of their own, such as the original of many edited copies.
-    Later attempts draw others.
+    Among many edited copies it is highest for their original.
     """
-    draw = F.xxhash64("node", F.lit(attempt)) / 2.0**64
-    rank = draw if attempt else (F.col("count") + draw) / F.col("size")
-    probing = sets.join(probes.groupBy("node").count(), "node")
-    return probing.select("node", "size", "group", rank.alias("rank"))
+    sample = index.select("node", "band", F.explode("sample").alias("signature"))
+    shared = materialize(sample.groupBy("signature").count().where("count > 1"))
+    rank = F.sum(F.log("count")).over(Window.partitionBy("node", "band")) + F.hash("node") / 2**42
+    in_lists = spread_join(sample, shared, ["signature"], spread_by="node")
+    return materialize(in_lists.withColumns({"group": F.col("node"), "rank": rank}))
 
 
-def _list_heads(probes: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each `node` and band, the `other` set that heads most of the lists it probes."""
-    ranked = materialize(probes.drop("cost").join(sets.drop("size"), "node"))
-    heads = ranked.groupBy("signature").agg(
+def _list_heads(probes: DataFrame) -> DataFrame:
+    """For each `node` and band, the `other` set that has the highest rank in most of its lists."""
+    heads = probes.groupBy("signature").agg(
         F.max_by("node", "rank").alias("other"), F.max_by("group", "rank").alias("other_group")
     )
-    met = spread_join(ranked, heads, ["signature"], spread_by="node").where("group != other_group")
+    met = spread_join(probes, heads, ["signature"], spread_by="node").where("group != other_group")
     return met.groupBy("node", "band").agg(F.mode("other").alias("other")).drop("band").distinct()
 
 
-def _whole_lists(
-    probes: DataFrame, index: DataFrame, sets: DataFrame, scheme: Segmentation
-) -> DataFrame:
-    """Every candidate pair across components. Either set would find it; the lower rank does."""
+def _whole_lists(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Every candidate pair across components. Either set would find it; only one of them looks.
+
+    That is the one in the smaller component. Lists are stored by component, with all the single
+    sets together, so a set passes over its own component without reading it.
+    """
+    sets = probes.select("node", "group", "members").distinct()
+    probed = materialize(probes.select(*_LIST, "length").distinct())
+    postings = _postings(index, materialize(sets)).select(*_LIST, *sets.columns)
+    component = F.when(F.col("members") > 1, F.struct("members", "group"))
+    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("length") / _LIST_PIECE)).alias("piece")
+    lists = materialize(
+        spread_join(postings, probed.hint("shuffle_hash"), _LIST, spread_by="node")
+        .groupBy(*_LIST, piece, component.alias("owner"))
+        .agg(F.collect_list("node").alias("others"))
+    )
+    later_singles = F.filter("others", lambda other: other > F.col("node"))
+    others = F.when(F.isnull("owner"), later_singles).otherwise(F.col("others"))
+    return (
+        spread_join(probes, lists, _LIST, spread_by="node")
+        .where(component.isNull() | (component < F.col("owner")))
+        .groupBy("node", "band", "piece")
+        .agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("others"))
+        .select("node", "band", F.explode("others").alias("other"))
+    )
+
+
+def _within_reach(pairs: DataFrame, index: DataFrame, scheme: Segmentation) -> DataFrame:
+    """The pairs that sizes and parities don't rule out. These are far smaller than the texts."""
+    own = index.select("node", "band", "size", "parity")
+    others = own.toDF("other", "band", "other_size", "other_parity")
+    flips = F.zip_with("parity", "other_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    by_parity = F.aggregate(flips, F.lit(0), lambda total, more: total + more)
+    differences = F.greatest(by_parity, F.abs(F.col("size") - F.col("other_size")))
     part, whole = scheme.threshold.as_integer_ratio()
-    names = {"node": "other", "size": "other_size", "group": "other_group", "rank": "other_rank"}
-    keys = ["signature", "is_deletion"]
-    entries = _postings(index, sets).select(*keys, *names).withColumnsRenamed(names)
-    probing = materialize(probes.select("node", *keys).join(sets, "node"))
     return (
-        spread_join(entries, probing, keys, spread_by="other")
-        .where("group != other_group and rank <= other_rank")
-        .where(F.least("size", "other_size") * whole >= F.greatest("size", "other_size") * part)
+        spread_join(materialize(pairs), others, ["other", "band"], spread_by="node")
+        .join(own, ["node", "band"])
+        .where(differences * (whole + part) <= F.expr("size + other_size") * (whole - part))
         .select("node", "other")
         .distinct()
     )
@@ -254,11 +286,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, scheme: Segmentation) -> DataFr
     return both.where(are_similar("text", "other_text")).select("node", "other")
 
 
-def _regrouped(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    weights = groups.groupBy("group").agg((1 / F.count("*")).alias("weight"))
-    weighted = spread_join(groups, weights, ["group"], spread_by="node")
-    joined = sets.select("node", "size").join(weighted, "node", "left")
-    return joined.withColumn("group", F.coalesce("group", "node")).fillna({"weight": 1.0})
+def _with_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each `node` with its `group` and that group's number of `members`."""
+    sizes = groups.groupBy("group").agg(F.count("*").alias("members"))
+    joined = nodes.join(spread_join(groups, sizes, ["group"], spread_by="node"), "node", "left")
+    return joined.withColumn("group", F.coalesce("group", "node")).fillna({"members": 1})
 
 
 def _label_rows(outlines: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:

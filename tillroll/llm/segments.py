@@ -18,6 +18,8 @@ BAND_MASK = 63
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Segments beyond those that the bound needs, so that empty and common ones can be passed over.
 _SPARE_SHARE, _SPARE_SEGMENTS = 0.4, 6
+_SAMPLED = 64
+_PARITY_BITS_PER_SHINGLE = 4
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
@@ -75,15 +77,26 @@ class Segmentation:
         """Per band, the signature of every segment's subset and then of each with one deletion.
 
         Every segment can show two differences; `spare` counts those that the set does not need.
+        `sample` has the non-empty subsets of the first segments. In `parity` each shingle flips a
+        bit, so two sets differ in at least as many shingles as their parities do in bits.
         """
         hashes = self._hashes(text)
         entries = []
         for band, needed in self.differences_needed(len(hashes)).items():
             subsets, segment_of = self._subsets(hashes, band)
-            entry = {"band": band, "subsets": len(subsets), "spare": 2 * len(subsets) - needed}
-            entry["segments"] = np.append(np.arange(len(subsets)), segment_of).astype(np.int32)
-            entry["signatures"] = np.append(subsets, subsets[segment_of] - hashes).view(np.int64)
-            entries.append(entry)
+            bits = max(64, _PARITY_BITS_PER_SHINGLE * 2**band)
+            flips = np.bincount((hashes.view(np.int64) >> 8) % bits, minlength=bits)
+            entries.append(
+                {
+                    "band": band,
+                    "subsets": len(subsets),
+                    "spare": 2 * len(subsets) - needed,
+                    "segments": np.append(np.arange(len(subsets)), segment_of).astype(np.int32),
+                    "signatures": np.append(subsets, subsets[segment_of] - hashes).view(np.int64),
+                    "sample": subsets[np.unique(segment_of[segment_of < _SAMPLED])].view(np.int64),
+                    "parity": np.packbits(flips % 2).view(np.int64),
+                }
+            )
         return entries
 
     def _most_differences(self, both_sizes: int) -> int:
