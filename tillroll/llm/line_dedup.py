@@ -22,7 +22,6 @@ from tillroll.sources.scratch import materialize, materialize_result
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _SKETCH = ["size", "parity_0", "parity_1"]
-_POSTING = ["line_id", "rest", *_SKETCH]
 
 # A token is a word's frequency class followed by this many bits of its hash.
 _HASH_BITS = 40
@@ -143,6 +142,7 @@ def _distinct_lines(texts: DataFrame, classes: DataFrame, threshold: Fraction) -
     may_miss = size * (threshold.denominator - threshold.numerator) / threshold.denominator
     described = (
         _lines(texts)
+        # A lambda may not name a subquery. Used only once, this column is inlined, not copied.
         .withColumn("classes", classes.scalar())
         .select(*_PLACE, "line", let(F.col("classes"), rarest_first).alias("tokens"))
         .select(
@@ -176,26 +176,22 @@ def _parity(tokens: Column, half: int) -> Column:
 def _postings(lines: DataFrame) -> DataFrame:
     """One row per prefix token; `rest` counts the line's tokens from that one on."""
     tokens = lines.select("line_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
-    return tokens.withColumn("rest", F.col("size") - F.col("position")).select("token", *_POSTING)
-
-
-def _as_other(postings: DataFrame) -> DataFrame:
-    return postings.withColumnsRenamed({name: f"other_{name}" for name in _POSTING})
+    return tokens.withColumn("rest", F.col("size") - F.col("position")).drop("position")
 
 
 def _suffices(overlap: Column, threshold: Fraction) -> Column:
-    union = F.col("size") + F.col("other_size") - overlap
+    """Whether the lines `own` and `other` of a join are similar if they share so many words."""
+    union = F.col("own.size") + F.col("other.size") - overlap
     return overlap * threshold.denominator >= union * threshold.numerator
 
 
 def _passes_filters(threshold: Fraction) -> Column:
     """Whether three upper bounds on the overlap suffice, if this is the first shared token."""
-    low, high = (F.col(f"parity_{half}").bitwiseXOR(F.col(f"other_parity_{half}")) for half in "01")
-    differing = F.bit_count(low) + F.bit_count(high)
-    by_parity = F.shiftright(F.col("size") + F.col("other_size") - differing, 1)
-    by_length = F.least("size", "other_size")
-    by_position = F.least("rest", "other_rest")
-    return _suffices(F.least(by_length, by_position, by_parity), threshold)
+    low, high = (F.expr(f"bit_count(own.parity_{half} ^ other.parity_{half})") for half in (0, 1))
+    by_parity = F.shiftright(F.col("own.size") + F.col("other.size") - low - high, 1)
+    by_length = F.least("own.size", "other.size")
+    by_position = F.least("own.rest", "other.rest")
+    return _suffices(F.least(by_length, by_position), threshold) & _suffices(by_parity, threshold)
 
 
 def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -206,10 +202,10 @@ def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
     postings = _postings(lines)
     is_hot = estimate_key_sizes(postings, ["token"]).is_hot()
     usual = postings.where(~is_hot)
-    others = _as_other(usual).withColumnRenamed("token", "other_token")
-    meets = (F.col("token") == F.col("other_token")) & _passes_filters(threshold)
-    is_another = F.col("line_id") != F.col("other_line_id")
-    found = usual.join(others.hint("merge"), meets & is_another, "left_semi")
+    meets = F.expr("own.token = other.token and own.line_id != other.line_id")
+    # The two sides have the same plan, so they read one shuffle.
+    others = usual.hint("merge").alias("other")
+    found = usual.alias("own").join(others, _passes_filters(threshold) & meets, "left_semi")
     ids = found.union(postings.where(is_hot)).select("line_id").distinct()
     return lines.join(materialize(ids), "line_id", "left_semi")
 
@@ -252,9 +248,9 @@ def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
         stratum = postings.where(draw.between(_GROWTH**step // _GROWTH, _GROWTH**step - 1))
         probes = postings.join(matched, "line_id", "left_anti")
         candidates = (
-            spread_join(_as_other(stratum), probes, ["token"], spread_by="other_line_id")
-            .where((F.col("other_line_id") < F.col("line_id")) & _passes_filters(threshold))
-            .select("line_id", "other_line_id")
+            spread_join(stratum.alias("other"), probes.alias("own"), ["token"], spread_by="line_id")
+            .where(F.expr("other.line_id < own.line_id") & _passes_filters(threshold))
+            .select(F.col("own.line_id").alias("later"), "other.line_id")
             .distinct()
         )
         matched = matched.union(materialize(_verified(materialize(candidates), lines, threshold)))
@@ -262,8 +258,9 @@ def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    own = lines.select("line_id", "size", "words")
-    others = own.toDF("other_line_id", "other_size", "other_words")
-    both = spread_join(pairs, others, ["other_line_id"], spread_by="line_id").join(own, "line_id")
-    overlap = F.size(F.array_intersect("words", "other_words")).cast("bigint")
-    return both.where(_suffices(overlap, threshold)).select("line_id").distinct()
+    """The `later` lines, as `line_id`, that are similar to the `line_id` they are paired with."""
+    worded = lines.select("line_id", "size", "words")
+    earlier = spread_join(pairs, worded, ["line_id"], spread_by="later").alias("other")
+    both = earlier.join(worded.alias("own"), F.expr("later = own.line_id"))
+    overlap = F.size(F.array_intersect("own.words", "other.words")).cast("bigint")
+    return both.where(_suffices(overlap, threshold)).select("own.line_id").distinct()
