@@ -16,38 +16,39 @@ _MAX_LOG_ODDS = 30.0
 class Chain:
     """Forward-backward over tokens with the given `scores` for tag 1, in log odds.
 
-    `transitions[i, j]` scores tag j after tag i, and `starts` marks each sequence's first token.
+    `coupling` scores tag 1 after tag 1; with two tags, the other transition weights only shift the
+    scores. `starts` marks each sequence's first token.
     """
 
-    def __init__(self, scores: np.ndarray, transitions: np.ndarray, starts: np.ndarray):
-        self._odds = np.exp(np.clip(scores, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
-        self._steps = np.exp(transitions)
-        self._starts, self._ends = starts, np.roll(starts, -1)
-        self._forward = _messages(self._odds, self._steps, starts)
-        self._backward = _messages(self._odds[::-1], self._steps.T, self._ends[::-1])[::-1]
+    def __init__(self, scores: np.ndarray, coupling: float, starts: np.ndarray):
+        self._odds = np.exp(_bounded(scores))
+        self._stay = np.exp(_bounded(coupling))
+        self._starts = starts
+        self._forward = self._messages(self._odds, starts)
+        self._backward = self._messages(self._odds[::-1], np.roll(starts, -1)[::-1])[::-1]
 
     def marginals(self) -> np.ndarray:
         """Each token's probability of tag 1, given its whole sequence."""
         odds = self._forward * self._backward / self._odds
         return odds / (1 + odds)
 
+    def pair_marginals(self) -> np.ndarray:
+        """Each token's probability that it and the one before it both have tag 1."""
+        before, own = np.roll(self._forward, 1) * ~self._starts, self._backward
+        both = before * own * self._stay
+        return both / (1 + before + own + both)
+
     def log_normalizers(self) -> np.ndarray:
         """Terms, one per token, that add up to the log partition function of its sequence."""
-        into_zero = self._steps[0, 0] + self._steps[1, 0] * self._forward
-        return np.log(np.where(self._ends, 1 + self._forward, into_zero))
+        return np.log1p(self._forward)
 
-    def expected_transitions(self, weights: np.ndarray) -> np.ndarray:
-        """How often each pair of tags is expected, with each step weighted as its second token."""
-        before, after = self._forward[~self._ends], self._backward[~self._starts]
-        joint = np.array([[np.ones_like(after), after], [before, before * after]])
-        joint *= self._steps[:, :, None]
-        return (joint * (weights[~self._starts] / joint.sum(axis=(0, 1)))).sum(axis=2)
+    def _messages(self, odds: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        continues = (~starts).astype(float)
+        return _scan(odds * self._stay * continues, odds, continues)
 
 
-def _messages(odds: np.ndarray, steps: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    (_, enter), (leave, stay) = steps / steps[0, 0]
-    inner = ~starts
-    return _scan(odds * (stay * inner), odds * np.where(starts, 1.0, enter), leave * inner)
+def _bounded(log_odds: np.ndarray | float) -> np.ndarray:
+    return np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
 
 
 def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -64,31 +65,31 @@ def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 def fit_chain(
     features: np.ndarray, tags: np.ndarray, starts: np.ndarray, weights: np.ndarray, penalty: float
-) -> tuple[np.ndarray, float, np.ndarray]:
-    """The feature weights, bias and transitions of highest penalised conditional likelihood.
+) -> tuple[np.ndarray, float, float]:
+    """The feature weights, bias and coupling of highest penalised conditional likelihood.
 
     `features` has a row of feature numbers for each template and a column for each token.
     """
     size = int(features.max(initial=-1)) + 1
-    pairs = (2 * np.roll(tags, 1) + tags)[~starts]
-    seen_transitions = np.bincount(pairs, weights[~starts], 4)
+    pairs = tags * np.roll(tags, 1) * ~starts
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = point[features].sum(axis=0) + point[size]
-        chain = Chain(scores, point[-4:].reshape(2, 2), starts)
-        path = tags * np.clip(scores, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
-        loss = (weights * (chain.log_normalizers() - path)).sum() - seen_transitions @ point[-4:]
+        bias, coupling = point[size:]
+        scores = point[features].sum(axis=0) + bias
+        chain = Chain(scores, coupling, starts)
+        path = tags * _bounded(scores) + pairs * _bounded(coupling)
         errors = weights * (chain.marginals() - tags)
         by_feature = sum(np.bincount(row, errors, size) for row in features)
-        by_transition = chain.expected_transitions(weights).ravel() - seen_transitions
-        return loss, np.concatenate([by_feature, [errors.sum()], by_transition])
+        by_coupling = _dot(weights, chain.pair_marginals() - pairs)
+        loss = _dot(weights, chain.log_normalizers() - path)
+        return loss, np.append(by_feature, [errors.sum(), by_coupling])
 
     # Frequent features bend the loss far more than rare ones, which the search is told up front.
     seen = sum(np.bincount(row, weights, size) for row in features)
-    frequency = np.append(seen, np.full(5, weights.sum()))
-    tagged_share = (weights * tags).sum() / max(weights.sum(), 1)
-    best = minimize(objective, penalty + frequency * tagged_share, penalty)
-    return best[:size], float(best[size]), best[-4:].reshape(2, 2)
+    tagged = _dot(weights, tags)
+    frequency = np.append(seen, [weights.sum(), tagged])
+    best = minimize(objective, penalty + frequency * tagged / weights.sum(), penalty)
+    return best[:size], *map(float, best[size:])
 
 
 def minimize(

@@ -31,9 +31,9 @@ _CUE_RATIO = 20
 _CUE_EVIDENCE = 9.0
 _WINDOW_TOKENS = 16
 _TAGGER_PENALTY = 0.3
-_CALIBRATION_PENALTY = 2.0
+_CALIBRATION_PENALTY = 0.3
 # Uncalibrated, a document's odds are its expected number of toxic tokens.
-_PLAIN_CALIBRATION = (0.0, 1.0, 0.0, 0.0)
+_PLAIN_CALIBRATION = (0.0, 1.0, 0.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class ToxicityModel:
     values: list[pa.Array]
     weights: list[np.ndarray]
     bias: float
-    transitions: np.ndarray
+    coupling: float
     calibration: tuple[float, ...] = _PLAIN_CALIBRATION
 
     def judge(self, text: Column | str) -> Column:
@@ -171,7 +171,7 @@ def fit_tagger(labelled_tokens: DataFrame, max_windows: int = 12_000) -> Toxicit
     )
     totals = dict(windows.groupBy("is_tagged").count().collect())
     if True not in totals:
-        return ToxicityModel([], [], -np.inf, np.zeros((2, 2)))
+        return ToxicityModel([], [], -np.inf, 0.0)
     sample = pa.concat_tables(
         windows.where(F.col("is_tagged") == kind)
         .orderBy(F.xxhash64("tokens", "tags"))
@@ -184,7 +184,7 @@ def fit_tagger(labelled_tokens: DataFrame, max_windows: int = 12_000) -> Toxicit
     words = pc.list_flatten(sample["tokens"]).combine_chunks()
     encoded = [column.dictionary_encode() for column in _features(words)]
     offsets = np.cumsum([0, *(len(column.dictionary) for column in encoded)])
-    weights, bias, transitions = fit_chain(
+    weights, bias, coupling = fit_chain(
         np.array([column.indices.to_numpy() + offset for column, offset in zip(encoded, offsets)]),
         pc.list_flatten(sample["tags"]).to_numpy().astype(np.int64),
         _starts(lengths),
@@ -192,7 +192,7 @@ def fit_tagger(labelled_tokens: DataFrame, max_windows: int = 12_000) -> Toxicit
         _TAGGER_PENALTY,
     )
     values = [column.dictionary for column in encoded]
-    return ToxicityModel(values, np.split(weights, offsets[1:-1]), bias, transitions)
+    return ToxicityModel(values, np.split(weights, offsets[1:-1]), bias, coupling)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -212,7 +212,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
         return loss, (summaries.T * (_probability(log_odds) - toxic)).sum(axis=1)
 
     shift = minimize(objective, 1 + (summaries**2).sum(axis=0), _CALIBRATION_PENALTY)
-    return replace(model, calibration=tuple(shift + _PLAIN_CALIBRATION))
+    return replace(model, calibration=tuple(map(float, shift + _PLAIN_CALIBRATION)))
 
 
 def _lower_tokens(texts: list[bytes]) -> list[list[str]]:
@@ -241,14 +241,16 @@ def _marginals(model: ToxicityModel, texts: list[str]) -> list[np.ndarray]:
         found = pc.index_in(column, value_set=values)
         scores += pa.array(weights).take(found).fill_null(0).to_numpy()
     offsets = tokens.offsets.to_numpy()
-    chain = Chain(scores[words.indices.to_numpy()], model.transitions, _starts(np.diff(offsets)))
+    chain = Chain(scores[words.indices.to_numpy()], model.coupling, _starts(np.diff(offsets)))
     return np.split(chain.marginals(), offsets[1:-1])
 
 
 def _summary(marginals: np.ndarray) -> np.ndarray:
-    """A constant, the expected toxic tokens and all tokens on log scales, and the likeliest."""
-    expected, highest = marginals.sum() + 1e-3, marginals.max(initial=0)
-    return np.array([1, np.log(expected), np.log1p(len(marginals)), highest])
+    """A constant, the expected toxic tokens, all tokens, and how sure the two likeliest are."""
+    second, first = np.partition(np.append(marginals, [0, 0]), -2)[-2:]
+    # Faint marginals are left out, or they would add up in any text that is long enough.
+    expected, doubt = max(marginals[marginals > 0.1].sum(), first) + 1e-3, 1 - first + 1e-3
+    return np.array([1, np.log(expected), np.log1p(len(marginals)), np.log(doubt), second])
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
