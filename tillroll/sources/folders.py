@@ -32,9 +32,10 @@ class Folder:
         """Whether it contains anything that Spark's readers would not skip as hidden."""
         return len(self._glob("[^_.]*")) > 0
 
-    def holds_foreign_data(self) -> bool:
-        """Whether any of that is something else than the part files of one table."""
-        return len(self._glob("[^_.]*")) > len(self._glob("part-*"))
+    def holds_other_data_than(self, pattern: str) -> bool:
+        """Whether any of that has a name that doesn't match the pattern."""
+        entries = len(self._glob("[^_.]*"))
+        return entries > 0 and entries > len(self._glob(pattern))
 
     def read_note(self, file_name: str) -> dict[str, Any] | None:
         """The content of a small JSON file; None if it is absent or a stop cut it short."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import SchemaMismatch
+from tillroll.sources.absent_columns import suspect_files
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import TABLES, Schema
 
@@ -17,8 +18,18 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The declared columns of a Parquet file or folder; any others are left out.
 
     Spark would read an absent column as all nulls, so the stored schema is compared with the
-    declared one first, and a missing or mistyped column raises `SchemaMismatch`.
+    declared one first, for a folder of several files in a job over their footers. A column that any
+    file lacks, or holds with a type that cannot be read as declared, raises `SchemaMismatch`.
     """
+    table = _read_checked(spark, path, schema)
+    if len(table._jdf.inputFiles()) > 1:
+        for file in suspect_files(spark, path, schema):
+            _read_checked(spark, file, schema)
+    return table.select(*schema)
+
+
+def _read_checked(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The table, if the file from which Spark takes its schema has the declared columns."""
     table = spark.read.parquet(path)
     stored = dict(table.dtypes)
     faults = [
@@ -27,18 +38,21 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         if stored.get(name) != declared
     ]
     if faults:
-        raise SchemaMismatch(f"{path}: {'; '.join(faults)}")
-    return table.select(*schema)
+        raise SchemaMismatch(f"{min(table.inputFiles(), default=path)}: {'; '.join(faults)}")
+    return table
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write the rows as Parquet, replacing earlier output, and return them as read back.
 
     Spark would empty whatever folder it is given, so one that holds anything else is refused.
     """
-    if Folder(rows.sparkSession, path).holds_foreign_data():
+    own_entries = f"{partition_by}=*" if partition_by else "part-*"
+    if Folder(rows.sparkSession, path).holds_other_data_than(own_entries):
         raise ValueError(f"{path} holds more than an earlier output and will not be replaced")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     writer.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

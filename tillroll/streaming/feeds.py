@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources.absent_columns import marker_tests, with_markers
 from tillroll.sources.folders import Folder
-from tillroll.sources.schemas import Schema, ddl
+from tillroll.sources.schemas import Schema
 from tillroll.sources.scratch import discarding_intermediates
 from tillroll.sources.tables import read_table
 
@@ -28,14 +29,21 @@ def replay_as_feed(table: DataFrame, path: str, batches: int = 3) -> Feed:
     """Lay a stored table out, unchanged, as a feed of several batches, to backfill a stream job."""
     rows_per_file = max(1, math.ceil(table.count() / (2 * batches)))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    files = table.sparkSession.read.schema(table.schema).parquet(path).inputFiles()
+    files = table.sparkSession.read.schema(table.schema).parquet(path)._jdf.inputFiles()
     return Feed(path, math.ceil(len(files) / batches))
 
 
-def _requiring_key(rows: DataFrame) -> DataFrame:
-    """Fail on a row without a key, as from a file of another kind that arrives after the start."""
+def _requiring_columns(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Fail on a file that lacks a column, or a row without a key, that arrives after the start."""
     key = rows.columns[0]
-    return rows.withColumn(key, F.coalesce(key, F.raise_error(f"a delivered row has no '{key}'")))
+    faults = [
+        F.when(is_absent | F.isnull(name) if name == key else is_absent, name)
+        for name, is_absent in marker_tests(schema).items()
+    ]
+    message = F.format_string("a delivered row has no '%s' in %s", "_absent", "_metadata.file_path")
+    checked = F.when(F.isnull("_absent"), True).otherwise(F.raise_error(message))
+    unmarked = (F.col(name).alias(name, metadata={"checked": True}) for name in schema)
+    return rows.withColumn("_absent", F.coalesce(*faults)).where(checked).select(*unmarked)
 
 
 class StreamJob(ABC):
@@ -72,13 +80,13 @@ class StreamJob(ABC):
             read_table(self.spark, feed.path, self.feed_schema)
         Folder(self.spark, self.store_dir).pin_settings(**self._settings)
         self.fill()
-        reader = self.spark.readStream.schema(ddl(self.feed_schema))
+        reader = self.spark.readStream.schema(with_markers(self.feed_schema))
         if feed.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             reader.parquet(feed.path)
-            .transform(_requiring_key)
+            .transform(_requiring_columns, self.feed_schema)
             .writeStream.foreachBatch(self._on_batch)
             .option("checkpointLocation", f"{self.store_dir}/checkpoint")
             .trigger(**trigger)
