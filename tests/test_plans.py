@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.scans import recorded_scans
 from tillroll.operators import ordered
 from tillroll.operators.edits import unseen_entries
 from tillroll.operators.features import prepare
@@ -33,6 +34,13 @@ def test_the_features_take_one_shuffle_one_sort_and_no_python(either_spark, awkw
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", ["prepare_ledger", "voucher_balance", "missed_voucher_streaks"])
+def test_split_timelines_scan_the_ledger_three_times_in_all(splitting_spark, awkward_dir, name):
+    with recorded_scans(splitting_spark, "coded_ledger.parquet") as scans:
+        QUERIES[name](splitting_spark, awkward_dir).collect()
+    assert len(scans) == 3
+
+
 def test_no_window_over_the_slices_is_quadratic(splitting_spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.setattr(ordered, "materialize", lambda carries: carries)
     plan = plan_of(prepare(load(splitting_spark, awkward_dir, "coded_ledger")))

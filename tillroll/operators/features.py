@@ -22,7 +22,7 @@ from tillroll.functions.discounts import (
     gross_value,
     is_discounted,
 )
-from tillroll.functions.money import TOTAL, depth_below_zero, from_cents, to_cents, zero
+from tillroll.functions.money import AMOUNT, TOTAL, depth_below_zero, from_cents, to_cents, zero
 from tillroll.functions.postings import (
     LOYALTY,
     credit_in,
@@ -33,7 +33,8 @@ from tillroll.functions.postings import (
     movement,
 )
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.timelines import matched_timelines, member_timelines
+from tillroll.operators.skew import KeySizes
+from tillroll.operators.timelines import matched_timelines, member_timelines, without_orphans
 
 
 class BalanceRule(StrEnum):
@@ -88,30 +89,46 @@ def _voucher_flags() -> dict[str, Column]:
     }
 
 
-def featured_timelines(
-    ledger: DataFrame,
-    threshold: float = DEFAULT_THRESHOLD,
-    rule: BalanceRule = BalanceRule.RUNNING_MIN,
-) -> OrderedGroups:
-    """The timelines with every feature, before the redemption rows are dropped."""
-    timelines = matched_timelines(ledger)
+def _with_features(timelines: OrderedGroups, balance: Column, threshold: float) -> OrderedGroups:
     windowed = timelines.with_columns(
         voucher_act=credit_in(),
         voucher_red=_attached_redemption(timelines),
-        voucher_cumsum=_balance(timelines, rule),
+        voucher_cumsum=balance,
         delta_a=_activation_gap(timelines),
         delta_p=_purchase_gap(timelines),
     )
     return windowed.with_columns(**_voucher_flags(), p_discount=is_discounted(threshold))
 
 
+def featured_timelines(
+    ledger: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    rule: BalanceRule = BalanceRule.RUNNING_MIN,
+    sizes: KeySizes | None = None,
+) -> OrderedGroups:
+    """The timelines with every feature, before the redemption rows are dropped."""
+    timelines = without_orphans(member_timelines(ledger, sizes))
+    return _with_features(timelines, _balance(timelines, rule), threshold)
+
+
 def prepare(
     ledger: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     rule: BalanceRule = BalanceRule.RUNNING_MIN,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
-    """The prepared ledger, laid out so that writing it stores each timeline in order."""
-    return featured_timelines(ledger, threshold, rule).where(~is_redemption()).sorted_rows()
+    """The prepared ledger, laid out so that writing it stores each timeline in order.
+
+    A caller who has counted the members' rows already can pass their `sizes`, which saves a pass.
+    """
+    return featured_timelines(ledger, threshold, rule, sizes).where(~is_redemption()).sorted_rows()
+
+
+def prepare_ends(ends: DataFrame, credit: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The prepared rows of timelines from some day on. Column `credit` is what was held then."""
+    timelines = matched_timelines(ends)
+    balance = (F.col(credit) + timelines.running_sum(movement())).cast(AMOUNT)
+    return _with_features(timelines, balance, threshold).rows.where(~is_redemption()).drop(credit)
 
 
 def drop_orphan_redemptions(ledger: DataFrame) -> DataFrame:

@@ -9,18 +9,19 @@ All other groups stay whole in the same shuffle. Without a hot group the plan is
 """
 
 from collections.abc import Callable, Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import (
+    KeySizes,
     estimate_key_sizes,
     hot_key_rows,
     null_safe_join,
     shuffle_partitions,
 )
-from tillroll.operators.slices import SLICE, position_in, with_slices
+from tillroll.operators.slices import SLICE, position_in, slicer
 from tillroll.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
@@ -37,6 +38,13 @@ def _next_non_null(value: Column | str) -> Column:
     return F.call_function("lead", _column(value), F.lit(1), F.lit(None), F.lit(True))
 
 
+class _Layouts(NamedTuple):
+    """The same rows as they happen to lie, and once each slice has been brought together."""
+
+    anyhow: DataFrame
+    by_slice: DataFrame
+
+
 class OrderedGroups:
     """Rows grouped by `keys` and sorted ascending by `order`, which must have no ties in a group.
 
@@ -45,20 +53,20 @@ class OrderedGroups:
         groups = OrderedGroups.of(ledger, ["member"], ["date", "seq"])
         groups.with_columns(spend=groups.running_sum("value"), then=groups.next("date")).rows
 
-    Chained steps share one shuffle and one sort. Each step costs one more pass over the hot groups,
-    so columns that don't depend on each other are best added together.
+    Chained steps share one shuffle and one sort. The rows of the hot groups are stored apart once,
+    and each step takes its summaries from there, so no step reads the input again.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column],
-        is_hot: Column | None,
-        shuffled: DataFrame,
+        everything: _Layouts,
+        hot: _Layouts | None = None,
+        is_hot: Column | None = None,
     ):
-        """Use `of` or `whole`. `shuffled` is `rows` once each slice has been brought together."""
-        self._rows, self._shuffled = rows, shuffled
+        """Use `of` or `whole`."""
+        self._all, self._hot = everything, hot
         self._keys, self._order, self._is_hot = list(keys), list(order), is_hot
         self._slice_keys = [*keys, SLICE] if self.is_sliced else self._keys
         self._within = Window.partitionBy(*self._slice_keys).orderBy(*order)
@@ -67,57 +75,69 @@ class OrderedGroups:
         self._carries: dict[str, Column] = {}
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        sizes: KeySizes | None = None,
+    ) -> Self:
         """Look for hot groups and choose where to cut them. No keys make the table one group.
 
-        The rows are read more than once, so materialize them first if they are costly to compute.
+        The rows are read up to three times, or twice if the groups' `sizes` are given, so
+        materialize them first if they are costly to compute. Without keys, always do so.
         """
-        sizes = estimate_key_sizes(rows, keys)
+        sizes = sizes or estimate_key_sizes(rows, keys)
         if not sizes.hot:
             return cls.whole(rows, keys, order)
         spark = rows.sparkSession
         useful = max(spark.sparkContext.defaultParallelism, int(sizes.rows / hot_key_rows(spark)))
         partitions = min(shuffle_partitions(spark), useful)
         order = [_column(column) for column in order]
-        sliced = with_slices(rows, sizes, order, partitions)
-        return cls(sliced, keys, order, sizes.is_hot(), sliced.repartitionById(partitions, SLICE))
+        hot_rows = materialize(sizes.hot_rows(rows)) if keys else rows
+        sliced = map(slicer(hot_rows, sizes, order, partitions), (rows, hot_rows))
+        layouts = (_Layouts(one, one.repartitionById(partitions, SLICE)) for one in sliced)
+        return cls(keys, order, *layouts, sizes.is_hot())
 
     @classmethod
     def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
         """Keep every group in one task, for groups that are known to be small."""
-        return cls(rows, keys, [_column(column) for column in order], None, rows.repartition(*keys))
+        return cls(keys, list(map(_column, order)), _Layouts(rows, rows.repartition(*keys)))
 
     @property
     def is_sliced(self) -> bool:
         """Whether any group has been cut."""
-        return self._is_hot is not None
+        return self._hot is not None
 
     @property
     def rows(self) -> DataFrame:
         """The rows as a plain DataFrame."""
-        return self._rows.drop(SLICE)
+        return self._all.anyhow.drop(SLICE)
 
     def sorted_rows(self) -> DataFrame:
         """The rows laid out so that, read partition by partition, every group is in order."""
-        return self._shuffled.sortWithinPartitions(*self._slice_keys, *self._order).drop(SLICE)
+        return self._all.by_slice.sortWithinPartitions(*self._slice_keys, *self._order).drop(SLICE)
 
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns other than the keys and the order."""
-        rows = self._shuffled
-        if self._carries:
-            # One row per slice: fewer than two per shuffle partition, however large the table.
-            carries = F.broadcast(materialize(self._carry_table()))
-            rows = null_safe_join(rows, carries, self._slice_keys, "left")
-        return self._continued(rows.withColumns(columns).drop(*self._carries))
+        # One row per slice: fewer than two per shuffle partition, however large the table.
+        carries = F.broadcast(materialize(self._carry_table())) if self._carries else None
+
+        def extended(rows: DataFrame) -> DataFrame:
+            if carries is not None:
+                rows = null_safe_join(rows, carries, self._slice_keys, "left")
+            return rows.withColumns(columns).drop(*self._carries)
+
+        return self._after(extended)
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet the condition. Later windows no longer see the others."""
-        marked = self.with_columns(_keep=condition)._rows
-        return self._continued(marked.where("_keep").drop("_keep"))
+        marked = self.with_columns(_keep=condition)
+        return marked._after(lambda rows: rows.where("_keep").drop("_keep"))
 
     def hot_groups(self) -> Self:
-        """Only the groups that have been cut."""
-        return self._continued(self._shuffled.where(self._is_hot if self.is_sliced else "false"))
+        """Only the groups that have been cut, of which there must be some."""
+        return type(self)(self._keys, self._order, self._hot, self._hot, self._is_hot)
 
     def row_number(self) -> Column:
         """The row's place in its group, from 1."""
@@ -184,8 +204,10 @@ class OrderedGroups:
         """Whether the row is the first of its slice, or of its group if that is whole."""
         return F.row_number().over(self._within) == 1
 
-    def _continued(self, rows: DataFrame) -> Self:
-        return type(self)(rows, self._keys, self._order, self._is_hot, rows)
+    def _after(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        results = (step(layouts.by_slice) for layouts in (self._all, self._hot) if layouts)
+        layouts = (_Layouts(rows, rows) for rows in results)
+        return type(self)(self._keys, self._order, *layouts, is_hot=self._is_hot)
 
     def _in_slice(self, aggregate: Column, until: int) -> Column:
         return aggregate.over(self._within.rowsBetween(_START, until))
@@ -215,9 +237,9 @@ class OrderedGroups:
 
     def _carry_table(self) -> DataFrame:
         summaries = self._summaries.items()
+        values = (value.alias(name) for name, (_, value) in summaries)
         return (
-            self._rows.where(self._is_hot)
-            .select(*self._slice_keys, *(value.alias(name) for name, (_, value) in summaries))
+            self._hot.anyhow.select(*self._slice_keys, *values)
             .groupBy(*self._slice_keys)
             .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in summaries))
             .select(*self._slice_keys, *(c.alias(name) for name, c in self._carries.items()))

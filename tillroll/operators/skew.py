@@ -53,16 +53,26 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class KeySizes:
-    """The estimated rows of a table, and those of its hot keys by key hash, largest first."""
+    """The estimated rows of a table, and those of its hot keys by key hash, largest first.
+
+    `leading` has the hot keys' values in the first key column.
+    """
 
     keys: Sequence[str]
     rows: float
     hot: dict[int, float]
+    leading: Sequence = ()
 
     def is_hot(self) -> Column:
         """Whether the row belongs to a hot key."""
         return key_hash(self.keys).isin(list(self.hot))
 
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, chosen also by value where Parquet can skip others that way."""
+        if self.leading and all(isinstance(value, int | str) for value in self.leading):
+            rows = rows.where(F.col(self.keys[0]).isin(list(self.leading)))
+        return rows.where(self.is_hot())
+
 
 def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     """Find the keys that are larger than both an average shuffle partition and the set minimum.
@@ -74,7 +84,6 @@ def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     if not keys:
         count = max(rows.count(), 1)
         return KeySizes(keys, count, {0: count})
-    partitions = shuffle_partitions(rows.sparkSession)
     minimum = hot_key_rows(rows.sparkSession)
     if (rough_count := _estimated_bytes(rows) // _BYTES_PER_ROW) < minimum:
         return KeySizes(keys, rough_count, {})
@@ -82,18 +91,40 @@ def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     largest = (
         rows.select(*keys)
         .sample(fraction=rate, seed=0)
-        .select(key_hash(keys).alias("key"))
-        .rollup("key")
+        .rollup(F.struct(*keys).alias("key"))
         .agg((F.count("*") / rate).alias("size"))
         # Otherwise every task would return as many small keys as there are partitions.
         .where(F.isnull("key") | (F.col("size") > minimum))
-        .orderBy(F.desc("size"))
-        .take(partitions + 1)
     )
-    sizes = dict(largest)
-    all_rows = sizes.pop(None, 0.0)
-    limit = max(minimum, all_rows / partitions)
-    return KeySizes(keys, all_rows, {key: size for key, size in sizes.items() if size > limit})
+    return _hot_among(largest, keys)[0]
+
+
+def count_key_sizes(rows: DataFrame, key: str, tally: Column) -> tuple[KeySizes, int, int]:
+    """Exact sizes, the number of non-null keys and the sum of a `tally` per key, from one pass."""
+    by_key = rows.groupBy(key).agg(F.count("*").alias("size"), tally.alias("tally"))
+    is_large = F.col("size") > hot_key_rows(rows.sparkSession)
+    # Every key counts towards the totals, and a large one also by itself.
+    shares = F.slice(F.array(F.lit(None), F.struct(key)), 1, 1 + is_large.cast("int"))
+    largest = (
+        by_key.withColumn("key", F.explode(shares))
+        .groupBy("key")
+        .agg(F.sum("size").alias("size"), F.count(key).alias("keys"), F.sum("tally").alias("tally"))
+    )
+    sizes, totals = _hot_among(largest, [key])
+    return sizes, totals.get("keys", 0), totals.get("tally", 0)
+
+
+def _hot_among(largest: DataFrame, keys: Sequence[str]) -> tuple[KeySizes, dict]:
+    """From the `size` of each large `key` and, under null, of all: the hot ones and that total."""
+    spark = largest.sparkSession
+    partitions = shuffle_partitions(spark)
+    hashed = largest.withColumn("hash", key_hash([f"key.{name}" for name in keys]))
+    found = hashed.orderBy(F.desc("size")).take(partitions + 1)
+    totals = next((row.asDict() for row in found if row.key is None), {"size": 0})
+    limit = max(hot_key_rows(spark), totals["size"] / partitions)
+    hot = [row for row in found if row.key is not None and row.size > limit]
+    by_hash, leading = {row.hash: row.size for row in hot}, [row.key[0] for row in hot]
+    return KeySizes(keys, totals["size"], by_hash, leading), totals
 
 
 def null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cutting hot groups into consecutive slices, one for each shuffle partition."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,10 @@ def position_in(order: Sequence[Column]) -> Column:
     return F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(order)))
 
 
-def with_slices(
-    rows: DataFrame, sizes: KeySizes, order: Sequence[Column], partitions: int
-) -> DataFrame:
-    """Add `SLICE`, the number of the partition that each row is to go to.
+def slicer(
+    hot_rows: DataFrame, sizes: KeySizes, order: Sequence[Column], partitions: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds `SLICE`, the number of the partition that each row is to go to.
 
     The hot groups are laid end to end and every partition gets an equal stretch of them, so a hot
     group's slices ascend with its order. Any other group goes to one partition by its hash. The
@@ -31,21 +31,24 @@ def with_slices(
     group, is_hot = key_hash(sizes.keys), sizes.is_hot()
     position = position_in([group, *order])
     rate = min(1.0, _DRAWS_PER_SLICE * partitions / sum(sizes.hot.values()))
-    draws = rows.where(is_hot).select(position.alias(_POSITION)).sample(fraction=rate, seed=0)
+    draws = hot_rows.select(position.alias(_POSITION)).sample(fraction=rate, seed=0)
     cuts = _evenly_spaced(draws, partitions)
     cuts_type = ArrayType(draws.schema[_POSITION].dataType)
 
-    # A binary search that finds one bit of the slice per step. Written out step by step it is
-    # compiled with the scan; as a higher-order function it would cost more than the windows.
-    searched = rows.withColumns({_POSITION: F.when(is_hot, position), SLICE: F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        of_this_step = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
-        midpoints = F.from_json(F.lit(f"[{of_this_step}]"), cuts_type)
-        is_past = F.coalesce(F.col(_POSITION) >= F.get(midpoints, SLICE), F.lit(False))
-        searched = searched.withColumn(SLICE, F.col(SLICE) * 2 + is_past.cast("int"))
-    by_hash = F.pmod(group, F.lit(partitions)).cast("int")
-    chosen = F.when(F.isnull(_POSITION), by_hash).otherwise(F.col(SLICE))
-    return searched.withColumn(SLICE, chosen).drop(_POSITION)
+    def with_slices(rows: DataFrame) -> DataFrame:
+        # A binary search that finds one bit of the slice per step. Written out step by step it is
+        # compiled with the scan; as a higher-order function it would cost more than the windows.
+        searched = rows.withColumns({_POSITION: F.when(is_hot, position), SLICE: F.lit(0)})
+        for bit in reversed(range(len(cuts).bit_length())):
+            of_this_step = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoints = F.from_json(F.lit(f"[{of_this_step}]"), cuts_type)
+            is_past = F.coalesce(F.col(_POSITION) >= F.get(midpoints, SLICE), F.lit(False))
+            searched = searched.withColumn(SLICE, F.col(SLICE) * 2 + is_past.cast("int"))
+        by_hash = F.pmod(group, F.lit(partitions)).cast("int")
+        chosen = F.when(F.isnull(_POSITION), by_hash).otherwise(F.col(SLICE))
+        return searched.withColumn(SLICE, chosen).drop(_POSITION)
+
+    return with_slices
 
 
 def _evenly_spaced(draws: DataFrame, parts: int) -> list[str]:

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.postings import is_complete, is_purchase, is_redemption
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.profile import observation_period
-from tillroll.operators.skew import spread_join
+from tillroll.operators.skew import KeySizes, spread_join
 from tillroll.sources.scratch import materialize
 
 TIMELINE_ORDER = ("date", "trx_type", "seq")
 
 
-def member_timelines(ledger: DataFrame) -> OrderedGroups:
+def member_timelines(ledger: DataFrame, sizes: KeySizes | None = None) -> OrderedGroups:
     """The timelines of the rows that have a date, a type and a value."""
-    return OrderedGroups.of(ledger.where(is_complete()), ["member"], TIMELINE_ORDER)
+    return OrderedGroups.of(ledger.where(is_complete()), ["member"], TIMELINE_ORDER, sizes)
 
 
 def order_with_nulls_last() -> list[Column | str]:

@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import together
 from tillroll.functions.discounts import DEFAULT_THRESHOLD
 from tillroll.functions.postings import is_complete
 from tillroll.operators.features import BalanceRule, prepare
+from tillroll.operators.skew import count_key_sizes
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.schemas import CODED_LEDGER
 from tillroll.sources.scratch import discarding_intermediates
@@ -28,12 +28,7 @@ def prepare_ledger(
     """
     require_apart(spark, [prepared_path], [clean_path])
     ledger = read_table(spark, clean_path, CODED_LEDGER)
-    size = ledger.agg(
-        F.count("*").alias("rows_in"),
-        F.count_distinct("member").alias("members"),
-        F.count_if(~is_complete()).alias("ignored_for_nulls"),
-    )
-    prepared, counts = together(
-        spark, lambda: write_table(prepare(ledger, threshold, rule), prepared_path), size.first
-    )
-    return finish("prepare_ledger", prepared, **counts.asDict(), rows_out=prepared.count())
+    sizes, members, ignored = count_key_sizes(ledger, "member", F.count_if(~is_complete()))
+    prepared = write_table(prepare(ledger, threshold, rule, sizes), prepared_path)
+    counts = {"rows_in": sizes.rows, "members": members, "ignored_for_nulls": ignored}
+    return finish("prepare_ledger", prepared, **counts, rows_out=prepared.count())
