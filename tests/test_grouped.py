@@ -1,13 +1,17 @@
 """Running a caller's rule over each member's values."""
 
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
-from tests.made_up import ledger_of
+from tests.made_up import ledger_of, postings, write_data_dir
 from tillroll.operators.grouped import grouped_transform
 from tillroll.operators.skew import HOT_KEY_ROWS_SETTING
+from tillroll.queries.catalog import QUERIES
 from tillroll.sources.tables import load
 
 ROWS = """
@@ -31,10 +35,37 @@ def test_a_wrong_number_of_results_fails(spark):
         grouped_transform(ledger_of(spark, ROWS), "seq", lambda values: [0], "int").collect()
 
 
-def test_a_member_too_large_for_one_task_needs_condensing(splitting_spark, awkward_dir):
-    ledger = load(splitting_spark, awkward_dir, "coded_ledger")
-    with pytest.raises(ValueError, match="pass `condense`"):
-        grouped_transform(ledger, "seq", np.cumsum, "bigint", max_whole_rows=100)
+def test_a_condense_that_does_not_fit_is_reported(either_spark, awkward_dir):
+    ledger = load(either_spark, awkward_dir, "coded_ledger")
+    with pytest.raises(PythonException, match="`condense` does not fit the rule"):
+        grouped_transform(ledger, "seq", np.cumsum, "bigint", lambda v: v[-1:]).collect()
+
+
+def test_digests_of_any_size_can_go_through_a_shuffle(spark, splitting_spark, awkward_dir):
+    def reversed_values(session, condense):
+        ledger = load(session, awkward_dir, "coded_ledger")
+        return grouped_transform(ledger, "value", lambda v: v[::-1], "decimal(18,2)", condense)
+
+    assert_same_table(reversed_values(splitting_spark, list), reversed_values(spark, None))
+
+
+@pytest.mark.parametrize(("batch_rows", "partitions"), [(1, 1), (2, 3), (10_000, 1)])
+def test_one_members_null_does_not_round_anothers_integers(spark, batch_rows, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    points = F.expr(f"case member when 'a' then {2**53 + 1} when 'c' then 1 end")
+    ledger = ledger_of(session, f"{ROWS}c 2020-01-01 Purchase 1").withColumn("points", points)
+    rows = grouped_transform(ledger, "points", lambda v: list(map(repr, v)), "string").collect()
+    expected = {("a", str(2**53 + 1)), ("b", "None"), ("c", "1")}
+    assert {(row.member, row.result) for row in rows} == expected
+
+
+def test_balances_beyond_64_bits_of_cents_stay_exact(spark, tmp_path):
+    rows = postings("a 2020-01-01 Activation 9999999999999999.99\n" * 12)
+    data_dir = write_data_dir(tmp_path, {"coded_ledger": rows})
+    (highest,) = QUERIES["grouped_transform"](spark, data_dir).agg(F.max("result")).first()
+    assert highest == 12 * Decimal("9999999999999999.99")
 
 
 def test_missing_amounts_reach_the_rule_as_none(spark, awkward_dir):

@@ -10,6 +10,8 @@ its own values, set between the condensed values of the slices before and after
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.skew import estimate_key_sizes
-from tillroll.operators.timelines import order_with_nulls_last
+from tillroll.operators.skew import fits_broadcast, null_safe_join
+from tillroll.operators.timelines import TIMELINE_ORDER, order_with_nulls_last
+from tillroll.sources.scratch import materialize
 
 Rule = Callable[[np.ndarray], Sequence]
 
-# The condensed values are broadcast, so their number is checked.
-MAX_CONDENSED_VALUES = 100
-# As Python objects, this many values and their results take a few gigabytes.
-MAX_WHOLE_MEMBER_ROWS = 10_000_000
-
 _PART = "_part"
 _STARTS = "_starts"
 _DIGESTS = "_digests"
@@ -35,92 +33,103 @@ _DIGESTS = "_digests"
 
 def never_negative_balance(movements: np.ndarray) -> np.ndarray:
     """A rule: the running sum, lifted so that its lowest point is not below zero."""
-    running = movements.cumsum()
+    running = _exact_running_sum(movements)
     return running - min(running.min(), 0)
 
 
 def dip_and_recovery(movements: np.ndarray) -> list:
     """Condenses movements for that rule: two of them reach the same low and the same total."""
-    running = movements.cumsum()
+    running = _exact_running_sum(movements)
     return [running.min(), running[-1] - running.min()]
 
 
+def _exact_running_sum(movements: np.ndarray) -> np.ndarray:
+    """In Python's integers where 64 bits might not do, since NumPy would wrap around silently."""
+    fits = movements.dtype != np.int64 or np.abs(movements).sum(dtype=float) < 2**62
+    return movements.cumsum(dtype=None if fits else object)
+
+
 def grouped_transform(
-    ledger: DataFrame,
-    column: str,
-    rule: Rule,
-    result_type: str,
-    condense: Rule | None = None,
-    max_whole_rows: int = MAX_WHOLE_MEMBER_ROWS,
+    ledger: DataFrame, column: str, rule: Rule, result_type: str, condense: Rule | None = None
 ) -> DataFrame:
     """`seq`, `member`, `column` and the rule's `result` for every row of the ledger.
 
-    Values come in timeline order, missing dates and types last; decimals arrive as `Decimal`. The
-    job fails if the rule returns another number of results. Without `condense`, every member's
-    values have to fit in one task, so a hot member of more than about `max_whole_rows` is refused
-    before any row is shuffled.
+    Values come in timeline order, missing dates and types last. Their type depends on the column
+    alone: decimals arrive as `Decimal`, and integers and booleans as a typed array if the column
+    cannot be null, otherwise as Python objects with `None`.
+
+    The job fails if the rule returns another number of results, or if `condense` changes them,
+    which is tried on the longest timeline of every batch. Without `condense` a rule needs all of a
+    member's values at once, so they have to fit in one task.
     """
-    if not condense:
-        _require_members_within(ledger, max_whole_rows)
     grouping = OrderedGroups.of if condense else OrderedGroups.whole
-    timelines = grouping(ledger, ["member"], order_with_nulls_last())
-    rows = _in_order(timelines, column)
-    kept = rows.drop(_PART, _STARTS).columns
+    needed = dict.fromkeys(["member", *TIMELINE_ORDER, column])
+    timelines = grouping(ledger.select(*needed), ["member"], order_with_nulls_last())
+    rows = _in_order(timelines)
+    kept = list(dict.fromkeys(["seq", "member", column]))
     output = rows.select(*kept, F.lit(None).cast(result_type).alias("result"))
     arrow_type = to_arrow_type(output.schema["result"].dataType)
+    by_slice = partial(_values_by_slice, column=column, nullable=ledger.schema[column].nullable)
     if timelines.is_sliced:
-        rows = _with_digests(rows, _in_order(timelines.hot_groups(), column), column, condense)
+        rows = _with_digests(rows, _digests(timelines.hot_groups(), column, by_slice, condense))
 
     def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_slices(batches):
-            slices = table[_PART].fill_null(-1).to_numpy()
+            numbers, slices = table[_PART].fill_null(-1).to_numpy(), by_slice(table)
             results = []
-            for start, values in _values_by_slice(table, column):
-                if slices[start] < 0:
-                    results.extend(_checked(rule, values))
+            for start, values in slices.items():
+                if numbers[start] < 0:
+                    results.append(_checked(rule, values))
                 else:
                     digests = table[_DIGESTS][start].as_py()
-                    results.extend(_among_digests(rule, values, slices[start], digests))
-            result = pa.array(results, arrow_type)
+                    results.append(_among_digests(rule, values, numbers[start], digests))
+            if condense:
+                _require_fit(rule, condense, max(slices.values(), key=len))
+            result = _joined(results, arrow_type)
             yield from table.select(kept).append_column("result", result).to_batches()
 
-    return rows.mapInArrow(apply_rule, output.schema)
+    unneeded = (name for name in needed if name not in kept)
+    return rows.drop(*unneeded).mapInArrow(apply_rule, output.schema)
 
 
-def _require_members_within(ledger: DataFrame, max_rows: int) -> None:
-    largest = max(estimate_key_sizes(ledger, ["member"]).hot.values(), default=0)
-    if largest > max_rows:
-        raise ValueError(f"a member has about {largest:,.0f} rows; pass `condense` to split it")
-
-
-def _in_order(timelines: OrderedGroups, column: str) -> DataFrame:
+def _in_order(timelines: OrderedGroups) -> DataFrame:
     marks = {_PART: timelines.slice_number(), _STARTS: timelines.starts_slice()}
-    columns = dict.fromkeys(["seq", "member", column, *marks])
-    return timelines.with_columns(**marks).sorted_rows().select(*columns)
+    return timelines.with_columns(**marks).sorted_rows()
 
 
-def _with_digests(rows: DataFrame, hot_rows: DataFrame, column: str, condense: Rule) -> DataFrame:
-    """Give the first row of each hot slice the condensed values of all its member's slices."""
+def _digests(hot: OrderedGroups, column: str, by_slice: Callable, condense: Rule) -> DataFrame:
+    """For each hot member, the condensed values of all their slices."""
+    rows = _in_order(hot).select("member", column, _PART, _STARTS)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_slices(batches):
-            digests = [list(condense(values)) for _, values in _values_by_slice(table, column)]
-            if max(map(len, digests)) > MAX_CONDENSED_VALUES:
-                raise ValueError(f"condense returned more than {MAX_CONDENSED_VALUES} values")
+            digests = [list(condense(values)) for values in by_slice(table).values()]
             firsts = table.filter(table[_STARTS]).select(["member", _PART])
             values = pa.array(digests, pa.list_(table[column].type))
             yield from firsts.append_column("values", values).to_batches()
 
     types = dict(rows.dtypes)
     schema = f"member {types['member']}, {_PART} int, values array<{types[column]}>"
-    # A few values for each slice, and there are fewer than two slices per shuffle partition.
-    digests = (
-        hot_rows.mapInArrow(digest, schema)
-        .groupBy(F.col("member").alias("_member"))
+    return materialize(
+        rows.mapInArrow(digest, schema)
+        .groupBy("member")
         .agg(F.sort_array(F.collect_list(F.struct(_PART, "values"))).alias(_DIGESTS))
     )
-    on_first_row = F.col("member").eqNullSafe(F.col("_member")) & F.col(_STARTS)
-    joined = rows.join(F.broadcast(digests), on_first_row, "left").drop("_member")
+
+
+def _with_digests(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """Give the first row of each hot slice its member's digests."""
+    for_first_rows = digests.withColumn(_STARTS, F.lit(True))
+    if fits_broadcast(digests):
+        joined = null_safe_join(rows, F.broadcast(for_first_rows), ["member", _STARTS], "left")
+    else:
+        per_slice = for_first_rows.withColumn(_PART, F.explode(F.col(_DIGESTS)[_PART]))
+        firsts = null_safe_join(rows.where(_STARTS), per_slice, ["member", _PART, _STARTS], "left")
+        joined = (
+            firsts.unionByName(rows.where(~F.col(_STARTS)), allowMissingColumns=True)
+            .repartition("member", _PART)
+            .sortWithinPartitions("member", _PART, *order_with_nulls_last())
+        )
     # Spark converts long runs of null arrays to Arrow far more slowly than empty ones.
     return joined.withColumn(_DIGESTS, F.coalesce(_DIGESTS, F.array()))
 
@@ -140,19 +149,30 @@ def _whole_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
-def _values_by_slice(table: pa.Table, column: str) -> Iterator[tuple[int, np.ndarray]]:
+def _values_by_slice(table: pa.Table, column: str, nullable: bool) -> dict[int, np.ndarray]:
     starts = np.flatnonzero(table[_STARTS].to_numpy()).tolist()
-    values = _to_numpy(table[column].combine_chunks())
-    for start, end in zip(starts, [*starts[1:], len(values)]):
-        yield start, values[start:end]
+    values = _to_numpy(table[column].combine_chunks(), nullable)
+    return {start: values[start:end] for start, end in pairwise([*starts, len(values)])}
 
 
-def _to_numpy(values: pa.Array) -> np.ndarray:
-    if not pa.types.is_decimal(values.type):
-        return values.to_numpy(zero_copy_only=False)
-    # Making a `Decimal` is slow and amounts repeat, so each distinct one is made only once.
-    distinct = values.dictionary_encode(null_encoding="encode")
-    return distinct.dictionary.to_numpy(zero_copy_only=False)[distinct.indices.to_numpy()]
+def _to_numpy(values: pa.Array, nullable: bool) -> np.ndarray:
+    if pa.types.is_decimal(values.type):
+        # Making a `Decimal` is slow and amounts repeat, so each distinct one is made only once.
+        distinct = values.dictionary_encode(null_encoding="encode")
+        return distinct.dictionary.to_numpy(zero_copy_only=False)[distinct.indices.to_numpy()]
+    if nullable and (pa.types.is_integer(values.type) or pa.types.is_boolean(values.type)):
+        # Arrow would choose the type by whether any member of the batch happens to have a null.
+        return np.array(values.to_pylist(), object)
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _joined(results: list[Sequence], arrow_type: pa.DataType) -> pa.Array:
+    """The members' results as one column. Typed arrays are joined as such if they are all alike."""
+    kinds = {getattr(one, "dtype", None) for one in results}
+    if kinds in ({np.dtype(np.int64)}, {np.dtype(np.float64)}):
+        return pa.array(np.concatenate(results)).cast(arrow_type)
+    plain = (one.tolist() if isinstance(one, np.ndarray) else one for one in results)
+    return pa.array(list(chain.from_iterable(plain)), arrow_type)
 
 
 def _checked(rule: Rule, values: np.ndarray) -> Sequence:
@@ -162,8 +182,26 @@ def _checked(rule: Rule, values: np.ndarray) -> Sequence:
     return results
 
 
+def _between(rule: Rule, before: Sequence, values: np.ndarray, after: Sequence) -> Sequence:
+    padded = np.concatenate([np.array(before, values.dtype), values, np.array(after, values.dtype)])
+    return _checked(rule, padded)[len(before) : len(before) + len(values)]
+
+
 def _among_digests(rule: Rule, values: np.ndarray, own: int, digests: list[dict]) -> Sequence:
     before = [value for digest in digests if digest[_PART] < own for value in digest["values"]]
     after = [value for digest in digests if digest[_PART] > own for value in digest["values"]]
-    padded = np.concatenate([np.array(before, values.dtype), values, np.array(after, values.dtype)])
-    return _checked(rule, padded)[len(before) : len(before) + len(values)]
+    return _between(rule, before, values, after)
+
+
+def _require_fit(rule: Rule, condense: Rule, values: np.ndarray) -> None:
+    """The middle third of the values must get the same results with the other two condensed."""
+    if len(values) < 3:
+        return
+    before, middle, after = np.array_split(values, 3)
+    whole = np.asarray(_between(rule, before, middle, after))
+    condensed = np.asarray(_between(rule, condense(before), middle, condense(after)))
+    differs = whole != condensed
+    for one, other in zip(whole[differs].tolist(), condensed[differs].tolist()):
+        is_rounding = isinstance(one, float) and np.isclose(one, other, equal_nan=True)
+        if one != other and not is_rounding:
+            raise ValueError(f"`condense` does not fit the rule: it turns {one} into {other}")

@@ -1,8 +1,9 @@
 """From a clean ledger to the prepared one: the jobs, their audit, and each step by itself."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.functions.money import TOTAL
+from tillroll.functions.money import TOTAL, from_cents, to_cents
 from tillroll.functions.postings import movement
 from tillroll.operators import audit, features, grouped
 from tillroll.operators.features import BalanceRule
@@ -256,10 +257,13 @@ FROM ({FLAG_DISCOUNTED_SQL})"""
 
 def grouped_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The never-negative balance over all rows, worked out by a Python rule per member."""
-    rows = load(spark, data_dir, "coded_ledger").withColumn("movement", movement())
-    return grouped.grouped_transform(
-        rows, "movement", grouped.never_negative_balance, TOTAL, condense=grouped.dip_and_recovery
+    cents = F.zeroifnull(to_cents(movement()))
+    rows = load(spark, data_dir, "coded_ledger").withColumn("cents", cents)
+    balances = grouped.grouped_transform(
+        rows, "cents", grouped.never_negative_balance, "decimal(28,0)", grouped.dip_and_recovery
     )
+    result = (F.col("result") / 100).cast(TOTAL).alias("result")
+    return balances.select("seq", "member", from_cents(F.col("cents")).alias("movement"), result)
 
 
 GROUPED_TRANSFORM_SQL = f"""
