@@ -19,7 +19,7 @@ from tillroll.plans.importing import import_ledger
 from tillroll.plans.monthly import merge_entries_by_month
 from tillroll.plans.preparing import prepare_ledger
 from tillroll.plans.refreshing import PreparedStore, refresh_prepared_ledger
-from tillroll.queries.catalog import sql_of
+from tillroll.queries.catalog import QUERIES, sql_of
 from tillroll.queries.sql_parts import prepared
 from tillroll.queries.upkeep import CORRECTED_LEDGER
 from tillroll.sources.member_maps import read_member_map
@@ -56,8 +56,8 @@ def test_cleaning_reports_on_its_input_and_output(spark, raw_path, tmp_path):
     assert (report["rows_in"], report["rows_out"], report["members"]) == (4, 3, 3)
     assert (report["first_date"], report["last_date"]) == (date(2024, 1, 2), date(2024, 1, 9))
     assert {name for name, count in report["nulls"].items() if count} == {"date", "discount"}
-    labels = report["frequent_labels"]
-    assert pq.read_table(tmp_path / "labels").num_rows == len(labels)
+    labels = [tuple(row.values()) for row in pq.read_table(report["labels_path"]).to_pylist()]
+    assert len(labels) == 10
     assert ("raw", "device", "Loyalty", 1) in labels
     assert sorted(label[1:] for label in labels if label[0] == "clean") == [
         ("device", "Loyalty Voucher", 1),
@@ -68,19 +68,26 @@ def test_cleaning_reports_on_its_input_and_output(spark, raw_path, tmp_path):
     assert sorted(pq.read_table(tmp_path / "map")["member"].to_pylist()) == [60, 70]
 
 
-def test_cleaning_leaves_no_card_numbers_behind(spark, raw_path, tmp_path):
+@pytest.mark.parametrize("name", ["clean_ledger", "write_clean_ledger", "anonymize_members"])
+def test_cleaning_leaves_no_card_numbers_behind(spark, awkward_dir, name):
     scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
     before = data_files(scratch)
-    cleaning.clean_ledger(spark, raw_path, f"{tmp_path}/clean")
+    QUERIES[name](spark, awkward_dir)
     left = data_files(scratch).keys() - before.keys()
-    assert left and not any("member" in pq.read_schema(file).names for file in left)
+    assert left and not any("member: int64" in str(pq.read_schema(file)) for file in left)
 
 
-def test_cleaning_fails_if_recoding_loses_a_row(spark, raw_path, tmp_path, monkeypatch):
+def test_a_failed_check_leaves_the_earlier_ledger_and_map(spark, raw_path, tmp_path, monkeypatch):
+    outputs = f"{tmp_path}/clean", f"{tmp_path}/map"
+    cleaning.clean_ledger(spark, raw_path, *outputs)
+    published = data_files(tmp_path)
+    assert {file.parent.name for file in published} == {"clean", "map", "_labels"}
+
     recode = cleaning.anonymize_members
     monkeypatch.setattr(cleaning, "anonymize_members", lambda *t: recode(*t).where("seq <> 4"))
     with pytest.raises(CheckFailed, match="member_values_unchanged"):
-        cleaning.clean_ledger(spark, raw_path, f"{tmp_path}/clean")
+        cleaning.clean_ledger(spark, raw_path, *outputs)
+    assert data_files(tmp_path) == published
 
 
 def test_a_clean_ledger_is_verified_against_its_source(spark, raw_path, tmp_path):

@@ -18,16 +18,18 @@ def _first_appearances(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("member").agg(F.min("seq").alias("first_seq"))
 
 
-def member_checksums(ledger: DataFrame, counted: Column | bool = True) -> DataFrame:
+def member_checksums(ledger: DataFrame, counted: Column | bool = True, *more: Column) -> DataFrame:
     """Every member with the `first_seq`, number of `rows` and `checksum` of their counted rows.
 
-    That is all it takes to give out codes and to check the recoding, so one shuffle serves both.
+    That is all it takes to give out codes and to check the recoding, so one shuffle serves both,
+    and any `more` aggregates.
     """
     counted = F.lit(counted)
     return ledger.groupBy("member").agg(
         F.min(F.when(counted, F.col("seq"))).alias("first_seq"),
         F.count_if(counted).alias("rows"),
         F.bit_xor(F.when(counted, F.xxhash64("seq", "value"))).alias("checksum"),
+        *more,
     )
 
 

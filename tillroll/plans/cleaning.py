@@ -1,6 +1,8 @@
 """The jobs on a raw ledger: validating it, cleaning it and keeping its member map."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import together
@@ -21,13 +23,10 @@ from tillroll.operators.validation import with_problems
 from tillroll.plans.jobs import JobResult, finish, require_apart, tally
 from tillroll.sources.member_maps import member_map_table, read_member_map
 from tillroll.sources.schemas import CARD_SWAPS, CODED_LEDGER, RAW_LEDGER
-from tillroll.sources.scratch import discarding_intermediates, materialize, scratch_path
+from tillroll.sources.scratch import discarding_intermediates, materialize
 from tillroll.sources.tables import read_table, write_table
 from tillroll.streaming.cleaning import StreamCleaning
 
-# Stray labels are unbounded in number. All are stored; the log names the most frequent ones.
-LOGGED_LABELS = 15
-
 
 @discarding_intermediates()
 def clean_ledger(
@@ -40,56 +39,53 @@ def clean_ledger(
     """Drop returns, rename devices, replace card numbers with codes and write the clean ledger.
 
     The member map, which reverses the recoding, is only kept if there is a `map_path`. The counts
-    of every type and device before and after cleaning go to `labels_path`, or else to the scratch
-    folder. The job fails if the written ledger does not hold exactly each member's values under
-    that member's code.
+    of every type and device before and after cleaning go to `labels_path`, or else to `_labels` in
+    the clean ledger's folder, where its readers skip them. Nothing is published unless the ledger
+    holds exactly each member's values under that member's code.
     """
-    labels_path = labels_path or scratch_path(spark, "labels")
     require_apart(spark, [path for path in (clean_path, map_path, labels_path) if path], [raw_path])
+    labels_path = labels_path or f"{clean_path}/_labels"
     raw = read_table(spark, raw_path, RAW_LEDGER)
     kept = raw.transform(exclude_trx_types).transform(recode_devices)
 
-    members, period, columns = together(
-        spark,
-        lambda: materialize(member_checksums(raw, counted=~is_return())),
-        lambda: profile.observation_period(raw).first(),
-        lambda: profile.column_profile(raw).collect(),
+    period = F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    nulls = (F.count_if(F.isnull(name)).alias(f"null_{name}") for name in RAW_LEDGER)
+    members = materialize(
+        member_checksums(raw, ~is_return(), F.count("*").alias("rows_in"), *period, *nulls)
     )
     kept_members = members.where(F.col("rows") > 0)
-    codes, cards = together(
-        spark,
-        lambda: _store_map(give_codes(kept_members), map_path),
-        members.dropna(subset="member").count,
+    codes, figures = together(
+        spark, lambda: materialize(give_codes(kept_members)), lambda: _raw_figures(members)
     )
-    clean = write_table(anonymize_members(kept, codes), clean_path)
-    altered, labels, rows_out = together(
+    staged = materialize(anonymize_members(kept, codes))
+    counts = profile.side_by_side({"raw": raw, "clean": staged}, profile.value_counts)
+    altered, labels = together(
         spark,
-        lambda: altered_members(kept_members, clean, codes).count(),
-        lambda: _report_labels(raw, clean, labels_path),
-        clean.count,
+        lambda: altered_members(kept_members, staged, codes).count(),
+        lambda: materialize(counts.drop("share")),
     )
     require_none(member_values_unchanged=altered)
-    return finish(
-        "clean_ledger",
-        clean,
-        rows_in=columns[0].non_null_count + columns[0].null_count,
-        rows_out=rows_out,
-        members=cards,
-        **period.asDict(),
-        nulls={column.column_name: column.null_count for column in columns},
-        frequent_labels=labels,
-        labels_path=labels_path,
-    )
 
+    clean = write_table(staged, clean_path)
+    if map_path:
+        write_table(codes, map_path)
+    write_table(labels, labels_path)
+    return finish("clean_ledger", clean, **figures, labels_path=labels_path)
 
-def _store_map(codes: DataFrame, path: str | None) -> DataFrame:
-    return write_table(codes, path) if path else materialize(codes)
 
+def _raw_figures(members: DataFrame) -> dict[str, Any]:
+    def summed(name: str) -> Column:
+        return F.zeroifnull(F.sum(name))
 
-def _report_labels(raw: DataFrame, clean: DataFrame, path: str) -> list[tuple]:
-    counts = profile.side_by_side({"raw": raw, "clean": clean}, profile.value_counts).drop("share")
-    most_frequent = write_table(counts, path).orderBy(F.desc("row_count"), "table_name", "level")
-    return [tuple(row) for row in most_frequent.take(LOGGED_LABELS)]
+    figures = members.agg(
+        summed("rows_in").alias("rows_in"),
+        summed("rows").alias("rows_out"),
+        F.count("member").alias("members"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.struct(*(summed(f"null_{name}").alias(name) for name in RAW_LEDGER)).alias("nulls"),
+    )
+    return figures.first().asDict(recursive=True)
 
 
 def verify_clean_ledger(

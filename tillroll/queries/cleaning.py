@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import identity, selection
 from tillroll.plans import cleaning
 from tillroll.queries.sql_parts import RENAMED_DEVICE, WITHOUT_RETURNS, code_of
-from tillroll.sources.scratch import materialize, scratch_path
+from tillroll.sources.scratch import (
+    discarding_intermediates,
+    intermediate_path,
+    materialize,
+    scratch_path,
+)
 from tillroll.sources.tables import load, table_path, write_table
 
 
@@ -44,12 +49,18 @@ def latest_member_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 LATEST_MEMBER_CODES_SQL = f"SELECT * FROM ({MEMBER_ID_MAP_SQL}) ORDER BY ordinal DESC LIMIT 5"
 
 
-def anonymize_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw ledger without returns, with codes in place of card numbers."""
+def _with_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = exclude_trx_types(spark, data_dir)
     return identity.anonymize_members(kept, materialize(identity.member_id_map(kept)))
 
 
+def anonymize_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ledger without returns, with codes in place of card numbers. The map is not kept."""
+    path = intermediate_path(spark)
+    with discarding_intermediates():
+        return write_table(_with_codes(spark, data_dir), path)
+
+
 ANONYMIZE_MEMBERS_SQL = f"""
 SELECT kept.* REPLACE (codes.code AS member)
 FROM {WITHOUT_RETURNS} kept
@@ -65,9 +76,10 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_LEDGER_SQL = f"SELECT * REPLACE ({RENAMED_DEVICE} AS device) FROM ({ANONYMIZE_MEMBERS_SQL})"
 
 
+@discarding_intermediates()
 def write_clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning steps written to Parquet and read back, without reports or checks."""
-    clean = selection.recode_devices(anonymize_members(spark, data_dir))
+    clean = selection.recode_devices(_with_codes(spark, data_dir))
     return write_table(clean, scratch_path(spark, "clean"))
 
 
