@@ -16,8 +16,9 @@ from tillroll.operators.edits import (
     winning_corrections,
 )
 from tillroll.operators.features import featured_timelines, prepare
+from tillroll.operators.skew import spread_join
 from tillroll.plans.jobs import JobResult, finish, require_apart, tally
-from tillroll.sources.batches import UpsertTable
+from tillroll.sources.batches import AppendTable, UpsertTable
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS, NEW_ENTRIES, PREPARED_LEDGER
 from tillroll.sources.scratch import discarding_intermediates, materialize
@@ -91,9 +92,9 @@ def restate_corrected_features(
 ) -> JobResult:
     """Bring a stored prepared ledger in line with the corrections, and return what changed.
 
-    The first run stores the features of the uncorrected ledger. Only members whom a correction
-    names, or whose rows it touches, are derived again. `corrections_path` holds all corrections to
-    date; a later run on the same ledger returns the effect of those added since.
+    The first run stores the features of the uncorrected ledger. `corrections_path` holds all
+    corrections to date. A later run on the same ledger returns the effect of those added since, and
+    derives only the members again whose rows these touch.
 
     Each change set is kept in `changes/<batch>`. It is final once the table has that batch; one
     that a stop kept from being merged is worked out again.
@@ -107,19 +108,31 @@ def restate_corrected_features(
         prepared.replace_all(0, prepare(ledger, threshold))
 
     batch = prepared.last_batch() + 1
-    members = materialize(_affected_members(ledger, corrections))
-    corrected = patch_rows(rows_of_members(ledger, members), corrections)
-    after = prepare(materialize(corrected.select(*CODED_LEDGER)), threshold)
+    applied = AppendTable(spark, f"{store_dir}/applied", {"correction_id": "bigint"})
+    new = materialize(corrections.join(applied.read(), "correction_id", "left_anti"))
+    members = materialize(_affected_members(ledger, corrections, new))
+    after = prepare(materialize(_corrected_rows_of(members, ledger, corrections)), threshold)
     changes = changed_rows(prepared.read(lambda rows: rows_of_members(rows, members)), after)
     change_set = write_table(changes, f"{store_dir}/changes/{batch}")
     merge_changes(prepared, batch, change_set)
+    applied.append(batch, new)
 
     counts = tally(change_set, "change")
     return finish("restate_corrected_features", change_set, batch=batch, changes=counts)
 
 
-def _affected_members(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Who owned a corrected row, and everyone that a correction has ever moved one to."""
-    owners = ledger.join(winning_corrections(corrections), "seq", "left_semi").select("member")
-    receivers = corrections.where(F.col("field_name") == "member").select("new_value")
-    return owners.union(receivers).distinct()
+def _affected_members(ledger: DataFrame, corrections: DataFrame, new: DataFrame) -> DataFrame:
+    """Who first owned a newly corrected row, and everyone it has ever been moved to."""
+    corrected = winning_corrections(new).select("seq")
+    owners = ledger.join(corrected, "seq", "left_semi").select("member")
+    moves = corrections.where(F.col("field_name") == "member")
+    receivers = spread_join(moves, corrected, ["seq"], "left_semi", spread_by="correction_id")
+    return owners.union(receivers.select("new_value")).distinct()
+
+
+def _corrected_rows_of(members: DataFrame, ledger: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The rows that belong to the members once all corrections are applied."""
+    moved_to = F.col("fixes.member.value").alias("moved_to")
+    moves = materialize(winning_corrections(corrections).select("seq", moved_to).dropna())
+    moved = ledger.join(moves, "seq", "left").withColumn("member", F.coalesce("moved_to", "member"))
+    return patch_rows(rows_of_members(moved, members), corrections).select(*CODED_LEDGER)

@@ -1,65 +1,140 @@
 """Keeping a stored prepared ledger current as new postings come in.
 
 Opening credit depends on a member's whole history, so one new posting can change that member's old
-balances and flags. Touched members are therefore derived again in full; all others are left alone.
+balances and flags. The store therefore sums up each member's months: the net movement, the lowest
+point and whether they bought. From those it tells whether the opening credit has changed. If it has
+not, only the end of the timeline is derived again, from the last purchase before the new postings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import together
 from tillroll.functions.discounts import DEFAULT_THRESHOLD
+from tillroll.functions.money import TOTAL, depth_below_zero, total
 from tillroll.functions.periods import month_start
-from tillroll.operators.edits import number_entries, rows_of_members, unseen_entries
-from tillroll.operators.features import prepare
+from tillroll.functions.postings import is_complete, is_purchase, movement
+from tillroll.operators.edits import number_entries, unseen_entries
+from tillroll.operators.features import prepare, prepare_ends
+from tillroll.operators.ordered import OrderedGroups
+from tillroll.operators.skew import spread_join
+from tillroll.operators.timelines import TIMELINE_ORDER, without_orphans
 from tillroll.plans.jobs import JobResult, finish, require_apart
-from tillroll.sources.batches import AppendTable, UpsertTable
+from tillroll.sources.batches import AppendTable, UpsertTable, part_by_member, store_parts
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import CODED_LEDGER, NEW_ENTRIES, PREPARED_LEDGER
 from tillroll.sources.scratch import discarding_intermediates, materialize
 from tillroll.sources.tables import read_table
 
+_MEMBER_MONTH = ["member", "month"]
+_MONTHS = {"member": "string", "month": "date", "net": TOTAL, "lowest": TOTAL, "bought": "boolean"}
+
 
 class PreparedStore:
     """A ledger and its prepared rows, stored side by side and advanced in numbered batches.
 
-    A batch is added to the ledger first, and is finished once the prepared table has it too.
+    A batch goes to the ledger, then to the prepared rows, and is finished once the months have it.
     """
 
     def __init__(self, spark: SparkSession, store_dir: str, threshold: float = DEFAULT_THRESHOLD):
-        Folder(spark, store_dir).pin_settings(threshold=threshold)
-        self.threshold = threshold
+        Folder(spark, store_dir).pin_settings(threshold=threshold, parts=store_parts(spark))
+        part = part_by_member(store_parts(spark))
+        self.spark, self.threshold = spark, threshold
         self.ledger = AppendTable(
-            spark, f"{store_dir}/ledger", {**CODED_LEDGER, "entry_id": "bigint"}
-        )
-        self.prepared = UpsertTable(
-            spark, f"{store_dir}/prepared", PREPARED_LEDGER, ["member"], spread_by="seq"
+            spark, f"{store_dir}/ledger", {**CODED_LEDGER, "entry_id": "bigint"}, part
         )
+        self.prepared = UpsertTable(spark, f"{store_dir}/prepared", PREPARED_LEDGER, ["seq"])
+        self.months = UpsertTable(spark, f"{store_dir}/months", _MONTHS, _MEMBER_MONTH, part)
 
     def open(self, starting_ledger: DataFrame) -> None:
         """Fill an empty store from the starting ledger, or finish what a stop left half done."""
         self.ledger.append(0, starting_ledger.withColumn("entry_id", F.lit(None).cast("bigint")))
-        if not self.prepared.has(0):
+        if not (self.prepared.has(0) and self.months.has(0)):
             stored = self.ledger.read_batch(0).select(*CODED_LEDGER)
-            self.prepared.replace_all(0, prepare(stored, self.threshold))
+            together(
+                self.spark,
+                lambda: self.prepared.replace_all(0, prepare(stored, self.threshold)),
+                lambda: self.months.replace_all(0, _months(stored)),
+            )
         self._restate(self.ledger.last_batch())
 
     def apply(self, entries: DataFrame) -> int:
         """Add the entries that the store has not seen, as one batch, and return their number."""
-        ledger = self.ledger.read()
-        unseen = materialize(unseen_entries(entries, ledger))
+        stored = self.ledger.read(self.ledger.parts_of(entries))
+        unseen = materialize(unseen_entries(entries, stored.where(F.isnotnull("entry_id"))))
         count = unseen.count()
         if count:
-            batch = self.ledger.last_batch() + 1
-            self.ledger.append(batch, number_entries(ledger, unseen))
-            self._restate(batch)
+            last = self.ledger.last_batch()
+            self.ledger.append(last + 1, number_entries(self.ledger.read_batch(last), unseen))
+            self._restate(last + 1)
         return count
 
     def _restate(self, batch: int) -> None:
-        if self.prepared.has(batch):
+        if self.months.has(batch):
             return
-        touched = self.ledger.read_batch(batch).select("member").distinct()
-        timelines = rows_of_members(self.ledger.read().select(*CODED_LEDGER), touched)
-        self.prepared.upsert(batch, prepare(materialize(timelines), self.threshold))
+        added = self.ledger.read_batch(batch).where(is_complete())
+        touched = materialize(added.select("member", month_start().alias("month")).distinct())
+        in_months = self._ledger_from(touched).withColumn("month", month_start())
+        revised = materialize(_months(materialize(spread_join(in_months, touched, _MEMBER_MONTH))))
+
+        stored = self.months.read_matching(touched.select("member").distinct())
+        starts = materialize(_starts(stored, revised))
+        joined = spread_join(self._ledger_from(starts), starts, ["member"])
+        ends = materialize(joined.where("date >= month").drop("month"))
+        self.prepared.upsert(batch, prepare_ends(ends, "credit_before", self.threshold))
+        self.months.upsert(batch, revised)
+
+    def _ledger_from(self, member_months: DataFrame) -> DataFrame:
+        """The parts of the ledger that hold these members, from the earliest of the months on."""
+        parts, first = member_months.agg(F.collect_set(self.ledger.part), F.min("month")).first()
+        return self.ledger.read(parts).where(F.col("date") >= F.lit(first)).select(*CODED_LEDGER)
+
+
+def _months(ledger: DataFrame) -> DataFrame:
+    dated = ledger.where(is_complete()).withColumn("month", month_start())
+    months = without_orphans(OrderedGroups.of(dated, _MEMBER_MONTH, TIMELINE_ORDER))
+    return (
+        months.with_columns(running=months.running_sum(movement()))
+        .rows.groupBy(*_MEMBER_MONTH)
+        .agg(
+            total(movement()).alias("net"),
+            F.min("running").cast(TOTAL).alias("lowest"),
+            F.bool_or(is_purchase()).alias("bought"),
+        )
+    )
+
+
+def _starts(stored: DataFrame, revised: DataFrame) -> DataFrame:
+    """For each revised member, the `month` from which rows can change and the `credit_before` it.
+
+    A row looks ahead no further than to the next purchase, so that is the last month with one
+    before the revised months, unless the opening credit has changed.
+    """
+    unrevised = stored.join(revised, _MEMBER_MONTH, "left_anti")
+    now = revised.withColumn("revised", F.col("month")).unionByName(
+        unrevised, allowMissingColumns=True
+    )
+    member = Window.partitionBy("member")
+    before = F.sum("net").over(member.orderBy("month")) - F.col("net")
+    opening = depth_below_zero(F.min(F.col("before") + F.col("lowest")))
+    was = stored.withColumn("before", before).groupBy("member").agg(opening.alias("was"))
+
+    start = F.struct("month", "before")
+    is_earlier = F.col("month") < F.col("revised")
+    chosen = F.coalesce(F.when(F.col("opening") == F.col("was"), F.col("resumed")), "first")
+    return (
+        now.withColumns({"before": before, "revised": F.min("revised").over(member)})
+        .dropna(subset="revised")
+        .groupBy("member")
+        .agg(
+            opening.alias("opening"),
+            F.min(start).alias("first"),
+            F.max(F.when(is_earlier & F.col("bought"), start)).alias("resumed"),
+        )
+        .join(was, "member", "left")
+        .withColumn("start", chosen)
+        .selectExpr("member", "start.month", "opening + start.before as credit_before")
+    )
 
 
 @discarding_intermediates()

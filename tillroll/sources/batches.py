@@ -3,12 +3,22 @@
 Each batch is written to a folder of its own and counts once that folder has its success marker.
 Readers skip half-written folders, and writing a finished batch again does nothing, so a job can
 simply repeat the batch it was stopped in. A table has one writer at a time.
+
+Folders that hold equally many batches are merged `merge_every` at a time, so the folders to read,
+and the times that a row is written, grow only with the logarithm of the batches. Superseded folders
+are no longer read and can be expired by a retention rule.
+
+A table can be divided into parts by an expression, and a reader then opens only those it names.
 """
 
 import heapq
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import reduce
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.skew import null_safe_join, spread_join
@@ -16,58 +26,137 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.tables import SUCCESS_MARKER, empty_table, write_table
 
-_BATCH = "batch"
-_SNAPSHOT = "snapshot"
+# Session setting: into how many parts a new store divides its members and its rows.
+STORE_PARTS_SETTING = "spark.tillroll.storeParts"
+DEFAULT_STORE_PARTS = 16
+
+PART = "part"
+# Neighbouring rows stay together in runs of this many, as corrections tend to name recent ones.
+_SEQ_RUN = 4096
+
+_BATCH, _MERGED, _SNAPSHOT = "batch", "merged", "snapshot"
+
+
+def store_parts(spark: SparkSession) -> int:
+    """The session's number of parts. A store must be continued with the one it was built with."""
+    return int(spark.conf.get(STORE_PARTS_SETTING, str(DEFAULT_STORE_PARTS)))
+
+
+def part_by_member(parts: int) -> Column:
+    """Divides a table by the hash of `member`."""
+    return F.pmod(F.xxhash64("member"), F.lit(parts))
+
+
+def part_by_seq(parts: int) -> Column:
+    """Divides a table by runs of `seq`."""
+    return F.pmod(F.expr(f"seq div {_SEQ_RUN}"), F.lit(parts))
+
+
+def part_by_month() -> Column:
+    """Divides a table by the month of `date`; rows without one are part 0."""
+    return F.zeroifnull(F.year("date") * 100 + F.month("date"))
 
 
-def _number_and_kind(folder_name: str) -> tuple[int, str]:
-    kind, _, number = folder_name.partition("-")
-    return int(number), kind
+class _Stored(NamedTuple):
+    """A folder with the batches `first` to `last`. Of two, the greater is the one to read."""
+
+    last: int
+    kind: str
+    span: int
+
+    @property
+    def first(self) -> int:
+        return self.last - self.span + 1
+
+    @property
+    def name(self) -> str:
+        span = f"-{self.span:08d}" if self.kind == _MERGED else ""
+        return f"{self.kind}-{self.last:08d}{span}"
+
+
+def _stored(kind: str, last: int | str, span: int | str = 1) -> _Stored:
+    return _Stored(int(last), kind, int(last) + 1 if kind == _SNAPSHOT else int(span))
 
 
 class _BatchFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        part: Column | None = None,
+        merge_every: int = 8,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.part = part
+        self.merge_every = merge_every
         self._folder = Folder(spark, path)
 
-    def _path_of(self, kind: str, batch: int) -> str:
-        return f"{self.path}/{kind}-{batch:08d}"
-
-    def _finished(self) -> Iterator[tuple[int, str]]:
-        """The number and kind of each finished folder, newest first; a snapshot before its batch.
-
-        Markers are looked up only as far as the caller reads, so old folders cost no requests.
-        """
-        listings = [self._folder.names_descending(f"{kind}-") for kind in (_BATCH, _SNAPSHOT)]
-        for name in heapq.merge(*listings, key=_number_and_kind, reverse=True):
-            if self._folder.holds(f"{name}/{SUCCESS_MARKER}"):
-                yield _number_and_kind(name)
-
-    def _in_force(self) -> tuple[list[int], list[int]]:
-        """The newest finished snapshot, if any, and the batches after it."""
-        batches: list[int] = []
-        for number, kind in self._finished():
-            if kind == _SNAPSHOT:
-                return [number], batches
-            batches.append(number)
-        return [], batches
-
-    def _read(self, kind: str, batches: Sequence[int], schema: Schema) -> DataFrame:
-        if not batches:
-            return empty_table(self.spark, schema)
-        paths = [self._path_of(kind, batch) for batch in batches]
-        return self.spark.read.schema(ddl(schema)).parquet(*paths)
-
     def last_batch(self) -> int:
         """The number of the newest finished batch, or -1 for a table that has none."""
-        return next((number for number, _ in self._finished()), -1)
+        return next((folder.last for folder in self._in_force()), -1)
 
     def has(self, batch: int) -> bool:
         """Whether the batch is part of the table. Batches are written in ascending order."""
         return batch <= self.last_batch()
 
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that such rows belong to. Settings or the calendar bound their number."""
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
+    def _in_force(self) -> Iterator[_Stored]:
+        """The finished folders that no other supersedes, newest first.
+
+        Markers are looked up only for these, so old folders cost no requests.
+        """
+        listings = (
+            (_stored(*name.split("-")) for name in self._folder.names_descending(f"{kind}-"))
+            for kind in (_BATCH, _MERGED, _SNAPSHOT)
+        )
+        covered_from = None
+        for folder in heapq.merge(*listings, reverse=True):
+            is_needed = covered_from is None or folder.last < covered_from
+            if is_needed and self._folder.holds(f"{folder.name}/{SUCCESS_MARKER}"):
+                yield folder
+                if (covered_from := folder.first) == 0:
+                    return
+
+    def _write(self, folder: _Stored, rows: DataFrame) -> None:
+        path = f"{self.path}/{folder.name}"
+        if self.part is None:
+            write_table(rows, path)
+        else:
+            together = rows.withColumn(PART, self.part).hint("rebalance", PART)
+            # In date order, a file's statistics let a reader skip the days it doesn't want.
+            order = [PART, "date"] if "date" in self.schema else [PART]
+            write_table(together.sortWithinPartitions(*order), path, partition_by=PART)
+
+    def _read(
+        self, folders: Sequence[_Stored], schema: Schema, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        paths = [f"{self.path}/{folder.name}" for folder in folders]
+        if self.part is None:
+            return self.spark.read.schema(ddl(schema)).parquet(*paths)
+        reader = self.spark.read.schema(ddl({**schema, PART: "bigint"}))
+        rows = reduce(DataFrame.union, map(reader.parquet, paths))
+        return (rows if parts is None else rows.where(F.col(PART).isin(*parts))).drop(PART)
+
+    def _merge_newest(self, merged: Callable[[Sequence[_Stored]], DataFrame]) -> None:
+        def tier(folder: _Stored) -> int:
+            return sum(self.merge_every**power <= folder.span for power in range(32))
+
+        while True:
+            folders = [folder for folder in self._in_force() if folder.kind != _SNAPSHOT]
+            alike = list(takewhile(lambda folder: tier(folder) <= tier(folders[0]), folders))
+            if len(alike) < self.merge_every:
+                return
+            last, first = alike[0].last, alike[-1].first
+            self._write(_stored(_MERGED, last, last - first + 1), merged(alike))
+
 
 class AppendTable(_BatchFolders):
     """A table to which batches only add rows."""
@@ -75,27 +164,27 @@ class AppendTable(_BatchFolders):
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless this batch has been added before."""
         if not self.has(batch):
-            write_table(rows.select(*self.schema), self._path_of(_BATCH, batch))
+            self._write(_stored(_BATCH, batch), rows.select(*self.schema))
+            self._merge_newest(lambda folders: self._read(folders, self.schema))
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        _, batches = self._in_force()
-        return self._read(_BATCH, batches, self.schema)
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of all finished batches, or those in some parts."""
+        return self._read(list(self._in_force()), self.schema, parts)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one finished batch added."""
-        return self._read(_BATCH, [batch], self.schema)
+        return self._read([_stored(_BATCH, batch)], self.schema)
 
 
 class UpsertTable(_BatchFolders):
     """A table in which a batch replaces all earlier rows of the keys it holds.
 
     A batch stores only those keys, so writing it costs no more than its size. Readers combine the
-    newest snapshot with the batches after it. To keep that cheap, a new snapshot is written after
-    `snapshot_every` batches, or sooner if they outweigh both the last one and `slack_bytes`. Older
-    folders are no longer read and can be expired by a retention rule.
+    newest snapshot with the batches after it. The whole table is written anew only once they
+    outweigh both that snapshot and `slack_bytes`, or after `snapshot_every` batches if that is set.
 
-    If one key can have very many rows, name a column that tells them apart in `spread_by`.
+    `part` may depend on the keys only. If one key can have very many rows, name a column that tells
+    them apart in `spread_by`.
     """
 
     def __init__(
@@ -104,20 +193,23 @@ class UpsertTable(_BatchFolders):
         path: str,
         schema: Schema,
         keys: Sequence[str],
+        part: Column | None = None,
         spread_by: str | None = None,
-        snapshot_every: int = 16,
+        merge_every: int = 8,
+        snapshot_every: float = math.inf,
         slack_bytes: int = 2**30,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, part, merge_every)
         self.keys = list(keys)
         self.spread_by = spread_by
         self.snapshot_every = snapshot_every
         self.slack_bytes = slack_bytes
+        self._stamped = {**schema, "_deleted": "boolean", "_batch": "bigint"}
 
     def replace_all(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole table, unless this batch has been applied before."""
         if not self.has(batch):
-            write_table(rows.select(*self.schema), self._path_of(_SNAPSHOT, batch))
+            self._write(_stored(_SNAPSHOT, batch), rows.select(*self.schema))
 
     def upsert(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Replace the rows of the given keys, unless this batch has been applied before.
@@ -131,38 +223,56 @@ class UpsertTable(_BatchFolders):
             markers = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
         stamped = changes.withColumn("_batch", F.lit(batch).cast("bigint"))
-        write_table(stamped, self._path_of(_BATCH, batch))
+        self._write(_stored(_BATCH, batch), stamped)
         if self._needs_snapshot():
-            write_table(self.read(), self._path_of(_SNAPSHOT, batch))
+            self._write(_stored(_SNAPSHOT, batch), self.read())
+        else:
+            self._merge_newest(self._newest_changes)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows, or those of them that `narrow` keeps.
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        parts: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The current rows, or those in some parts that `narrow` keeps.
 
         It is applied before versions are compared. Spark would not move a semi join there by
         itself, and could shuffle the whole table to find a few rows.
         """
-        snapshot, batches = self._in_force()
-        base = self._read(_SNAPSHOT, snapshot, self.schema)
-        if not batches:
+        snapshot, later = self._snapshot_and_later()
+        base = self._read(snapshot, self.schema, parts)
+        if not later:
             return narrow(base).select(*self.schema)
-        stamped = {**self.schema, "_deleted": "boolean", "_batch": "bigint"}
-        changes = self._read(_BATCH, batches, stamped)
-        newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
+        changes = self._read(later, self._stamped, parts)
         versions = narrow(base.unionByName(changes.where("not _deleted"), allowMissingColumns=True))
+        return self._current(versions, changes).select(*self.schema)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of `wanted` in all its columns, none of them hot."""
+        parts = None if self.part is None else self.parts_of(wanted)
+        return self.read(lambda rows: rows.join(wanted, wanted.columns, "left_semi"), parts)
+
+    def _snapshot_and_later(self) -> tuple[list[_Stored], list[_Stored]]:
+        folders = list(self._in_force())
+        later = [folder for folder in folders if folder.kind != _SNAPSHOT]
+        return folders[len(later) :], later
+
+    def _current(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
+        newest = changes.groupBy(*self.keys).agg(F.max("_batch").alias("_newest"))
         if self.spread_by:
             dated = spread_join(versions, newest, self.keys, "left", self.spread_by)
         else:
             dated = null_safe_join(versions, newest, self.keys, "left")
-        return dated.where(F.col("_batch").eqNullSafe(F.col("_newest"))).select(*self.schema)
+        return dated.where(F.col("_batch").eqNullSafe(F.col("_newest"))).drop("_newest")
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of `wanted` in all its columns, none of them hot."""
-        return self.read(lambda rows: rows.join(wanted, wanted.columns, "left_semi"))
+    def _newest_changes(self, folders: Sequence[_Stored]) -> DataFrame:
+        changes = self._read(folders, self._stamped)
+        return self._current(changes, changes)
 
     def _needs_snapshot(self) -> bool:
-        def size(kind: str, batches: Sequence[int]) -> int:
-            return sum(Folder(self.spark, self._path_of(kind, batch)).size() for batch in batches)
+        def size(folders: Sequence[_Stored]) -> int:
+            return sum(Folder(self.spark, f"{self.path}/{one.name}").size() for one in folders)
 
-        snapshot, batches = self._in_force()
-        allowed = max(size(_SNAPSHOT, snapshot), self.slack_bytes)
-        return len(batches) >= self.snapshot_every or size(_BATCH, batches) > allowed
+        snapshot, later = self._snapshot_and_later()
+        is_due = sum(folder.span for folder in later) >= self.snapshot_every
+        return is_due or self.slack_bytes < size(later) > size(snapshot)

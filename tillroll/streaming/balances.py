@@ -16,7 +16,7 @@ from tillroll.functions.postings import is_complete, movement
 from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.redemptions import MEMBER_DAY
 from tillroll.operators.timelines import without_orphans
-from tillroll.sources.batches import AppendTable, UpsertTable
+from tillroll.sources.batches import AppendTable, UpsertTable, part_by_member, store_parts
 from tillroll.sources.schemas import CODED_LEDGER, NEW_ENTRIES
 from tillroll.sources.tables import read_table
 from tillroll.streaming.feeds import StreamJob
@@ -37,11 +37,12 @@ class VoucherBalances(StreamJob):
     feed_schema = NEW_ENTRIES
 
     def __init__(self, spark: SparkSession, store_dir: str, ledger_path: str):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, parts=store_parts(spark))
+        part = part_by_member(store_parts(spark))
         self.ledger_path = ledger_path
         self.ingest = EntryIngest(spark, store_dir)
-        self.ledger_runs = AppendTable(spark, f"{store_dir}/ledger_runs", _RUNS)
-        self.feed_runs = UpsertTable(spark, f"{store_dir}/feed_runs", _RUNS, MEMBER_DAY)
+        self.ledger_runs = AppendTable(spark, f"{store_dir}/ledger_runs", _RUNS, part)
+        self.feed_runs = UpsertTable(spark, f"{store_dir}/feed_runs", _RUNS, MEMBER_DAY, part)
         self.balances = UpsertTable(spark, f"{store_dir}/balances", BALANCES, ["member"])
 
     def fill(self) -> None:
@@ -57,8 +58,13 @@ class VoucherBalances(StreamJob):
         entries = self.ingest.on_days_touched_by(batch)
         self.feed_runs.upsert(batch, _runs(entries, ["posted_at", "entry_id"]))
         touched = self.ingest.entries.read_batch(batch).select("member").distinct()
-        ledger_runs = self.ledger_runs.read().join(touched, "member", "left_semi")
-        self.balances.upsert(batch, _balances(ledger_runs, self.feed_runs.read_matching(touched)))
+        parts = self.ledger_runs.parts_of(touched)
+
+        def of_touched(runs: DataFrame) -> DataFrame:
+            return runs.join(touched, "member", "left_semi")
+
+        runs = of_touched(self.ledger_runs.read(parts)), self.feed_runs.read(of_touched, parts)
+        self.balances.upsert(batch, _balances(*runs))
 
     def read(self) -> DataFrame:
         return self.balances.read()

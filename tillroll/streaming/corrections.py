@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.edits import CORRECTABLE_FIELDS, invalid_corrections, winning_corrections
-from tillroll.sources.batches import AppendTable, UpsertTable
+from tillroll.sources.batches import AppendTable, UpsertTable, part_by_seq, store_parts
 from tillroll.sources.schemas import CODED_LEDGER, CORRECTIONS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table
@@ -23,10 +23,11 @@ class LedgerCorrections(StreamJob):
     feed_schema = CORRECTIONS
 
     def __init__(self, spark: SparkSession, store_dir: str, ledger_path: str):
-        super().__init__(spark, store_dir)
+        super().__init__(spark, store_dir, parts=store_parts(spark))
+        part = part_by_seq(store_parts(spark))
         self.ledger_path = ledger_path
         schema = {**CODED_LEDGER, **dict.fromkeys(_SET_BY.values(), "bigint")}
-        self.ledger = UpsertTable(spark, f"{store_dir}/ledger", schema, ["seq"])
+        self.ledger = UpsertTable(spark, f"{store_dir}/ledger", schema, ["seq"], part)
         self.rejected = AppendTable(
             spark, f"{store_dir}/rejected", {**CORRECTIONS, "problem": "string"}
         )
@@ -40,7 +41,7 @@ class LedgerCorrections(StreamJob):
     def apply(self, delivered: DataFrame, batch: int) -> None:
         if self.ledger.has(batch):
             return
-        rows = materialize(self.ledger.read_matching(delivered.select("seq").distinct()))
+        rows = materialize(self.ledger.read_matching(delivered.select("seq").dropna().distinct()))
         self.rejected.append(batch, invalid_corrections(rows, delivered))
         corrected = rows.join(winning_corrections(delivered), "seq").withColumns(_newer_fixes())
         self.ledger.upsert(batch, corrected)

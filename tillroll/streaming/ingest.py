@@ -7,7 +7,7 @@ from tillroll.functions.postings import is_dated_amount
 from tillroll.operators.edits import unseen_entries
 from tillroll.operators.redemptions import MEMBER_DAY
 from tillroll.operators.skew import spread_join
-from tillroll.sources.batches import AppendTable
+from tillroll.sources.batches import AppendTable, part_by_month
 from tillroll.sources.schemas import NEW_ENTRIES
 from tillroll.streaming.feeds import StreamJob
 
@@ -20,14 +20,16 @@ class EntryIngest(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
         schema = {**NEW_ENTRIES, "batch": "bigint"}
-        self.entries = AppendTable(spark, f"{store_dir}/entries", schema)
+        self.entries = AppendTable(spark, f"{store_dir}/entries", schema, part_by_month())
 
     def apply(self, delivered: DataFrame, batch: int) -> None:
         if self.entries.has(batch):
             return
-        # Ids grow over time, so their range lets Parquet statistics skip most of the history.
-        lowest, highest = delivered.agg(F.min("entry_id"), F.max("entry_id")).first()
-        stored = self.entries.read().where(F.col("entry_id").between(lowest, highest))
+        # A redelivery is in its entry's month. Ids grow over time, so there their range lets
+        # Parquet statistics skip most of the history.
+        named = F.collect_set(part_by_month()), F.min("entry_id"), F.max("entry_id")
+        months, lowest, highest = delivered.agg(*named).first()
+        stored = self.entries.read(months).where(F.col("entry_id").between(lowest, highest))
         unseen = unseen_entries(delivered, stored)
         self.entries.append(batch, unseen.withColumn("batch", F.lit(batch).cast("bigint")))
 
@@ -39,6 +41,6 @@ class EntryIngest(StreamJob):
     def on_days_touched_by(self, batch: int) -> DataFrame:
         """All entries with a date and a value on the member-days to which the batch added one."""
         touched = self.entries.read_batch(batch).where(is_dated_amount()).select(*MEMBER_DAY)
-        (earliest,) = touched.agg(F.min("date")).first()
-        stored = self.entries.read().where(is_dated_amount() & (F.col("date") >= F.lit(earliest)))
+        months, days = touched.agg(F.collect_set(part_by_month()), F.collect_set("date")).first()
+        stored = self.entries.read(months).where(is_dated_amount() & F.col("date").isin(days))
         return spread_join(stored, touched.distinct(), MEMBER_DAY, "left_semi", "entry_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import TOTAL, total
 from tillroll.operators.days import visits_of
-from tillroll.sources.batches import UpsertTable
+from tillroll.sources.batches import UpsertTable, part_by_member, store_parts
 from tillroll.sources.schemas import CODED_LEDGER
 from tillroll.streaming.feeds import StreamJob
 
@@ -28,9 +28,10 @@ class PurchaseSpells(StreamJob):
     feed_schema = CODED_LEDGER
 
     def __init__(self, spark: SparkSession, store_dir: str, gap_days: int = 30):
-        super().__init__(spark, store_dir, gap_days=gap_days)
+        super().__init__(spark, store_dir, gap_days=gap_days, parts=store_parts(spark))
+        part = part_by_member(store_parts(spark))
         self.gap_days = gap_days
-        self.spells = UpsertTable(spark, f"{store_dir}/spells", SPELLS, ["member"])
+        self.spells = UpsertTable(spark, f"{store_dir}/spells", SPELLS, ["member"], part)
 
     def apply(self, delivered: DataFrame, batch: int) -> None:
         day = F.col("date")
