@@ -1,15 +1,15 @@
 """Approximate figures from small summaries, for when shuffling every member costs too much."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.functions.periods import ALL, month_label, month_start, quarter_label, year_label
 from tillroll.operators.selection import purchases_of
+from tillroll.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB a month, with a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -84,36 +84,23 @@ def approx_purchase_quantiles(
 def approx_heavy_members(ledger: DataFrame, share: float = 0.002) -> DataFrame:
     """Shared cards: every member with `share` of all rows, and none with less than half of that.
 
-    Each task keeps a Misra-Gries summary of a fixed size, and only the summaries are shuffled.
+    Each task keeps a frequent-items sketch of a fixed size, and only the sketches are shuffled.
     `row_estimate` is never too high, and too low by less than a quarter of `share` of the rows,
     however those are ordered or split.
     """
-    counters = int(4 / share)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = None
-        for batch in batches:
-            ones = pa.table({"member": batch["member"], "rows": np.ones(batch.num_rows, np.int64)})
-            counts = ones if summary is None else pa.concat_tables([summary, ones])
-            summary = _trim(counts, counters)
-        if summary is not None:
-            yield from summary.to_batches()
-
-    member_type = dict(ledger.dtypes)["member"]
+    # Spark sizes the sketch so that it overcounts by at most 2.7 / tracked of the rows.
+    tracked = math.ceil(24 / share)
+    lanes = ledger.groupBy((F.spark_partition_id() % MERGING_TASKS).alias("lane")).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k(member, {tracked}, {tracked})").alias("top"),
+    )
+    # Every count in a sketch includes the same allowance for what it has had to forget.
+    allowance = F.least(F.array_min("top.count") - 1, F.floor(F.col("rows") * 2.7 / tracked))
+    counted = materialize(lanes.withColumn("allowance", allowance))
     return (
-        ledger.select("member")
-        .mapInArrow(summarise, f"member {member_type}, rows bigint")
-        .groupBy("member")
-        .agg(F.sum("rows").alias("row_estimate"))
-        .withColumn("total_rows", F.lit(ledger.count()).cast("bigint"))
+        counted.select("allowance", F.inline("top"))
+        .groupBy(F.col("item").alias("member"))
+        .agg(F.sum(F.col("count") - F.col("allowance")).alias("row_estimate"))
+        .withColumn("total_rows", counted.agg(F.sum("rows")).scalar())
         .where(F.col("row_estimate") >= F.col("total_rows") * (0.75 * share))
     )
-
-
-def _trim(counts: pa.Table, counters: int) -> pa.Table:
-    """Add up the counts, then lower them all alike until at most `counters` stay above zero."""
-    summed = counts.group_by("member", use_threads=False).aggregate([("rows", "sum")])
-    rows = summed["rows_sum"].to_numpy()
-    if len(rows) > counters:
-        rows = rows - np.partition(rows, -counters - 1)[-counters - 1]
-    return pa.table({"member": summed["member"], "rows": rows}).filter(rows > 0)
