@@ -27,6 +27,7 @@ from tillroll.plans.importing import import_ledger
 from tillroll.plans.jobs import log
 from tillroll.plans.monthly import merge_entries_by_month
 from tillroll.plans.preparing import prepare_ledger
+from tillroll.plans.privacy import erase_inactive_accounts, publish_shareable_ledger
 from tillroll.plans.refreshing import refresh_prepared_ledger
 from tillroll.plans.reporting import REPORTS, write_report
 from tillroll.queries.catalog import QUERIES
@@ -57,6 +58,8 @@ JOBS = {
     "refresh": refresh_prepared_ledger,
     "restate": restate_corrected_features,
     "merge-by-month": merge_entries_by_month,
+    "publish": publish_shareable_ledger,
+    "erase": erase_inactive_accounts,
 }
 
 STREAMS = {

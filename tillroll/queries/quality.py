@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import accounts, returns
 from tillroll.plans import cleaning
+from tillroll.plans import privacy as privacy_jobs
 from tillroll.queries.sql_parts import PURCHASES
 from tillroll.reports import privacy, quality
 from tillroll.sources.scratch import scratch_path
@@ -182,3 +183,51 @@ def merge_swapped_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_SWAPPED_CARDS_SQL = f"""
 SELECT l.* REPLACE (a.account AS member)
 FROM raw_ledger l LEFT JOIN ({LINK_SWAPPED_CARDS_SQL}) a ON a.member = l.member"""
+
+
+def publish_shareable_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coded ledger, coarsened until every posting fits at least five members."""
+    paths = table_path(data_dir, "coded_ledger"), scratch_path(spark, "shareable")
+    return privacy_jobs.publish_shareable_ledger(spark, *paths).rows
+
+
+_IS_SHARED = "count(DISTINCT member) OVER (PARTITION BY date, trx_type, device, value) >= 5"
+
+PUBLISH_SHAREABLE_LEDGER_SQL = f"""
+WITH exact AS (
+    SELECT member, date, trx_type, device, value, 0 AS level, {_IS_SHARED} AS shared
+    FROM coded_ledger WHERE date IS NOT NULL AND value IS NOT NULL
+), in_tens AS (
+    SELECT *, {_IS_SHARED} AS shared
+    FROM (SELECT member, date, trx_type, device,
+                 try_cast(value::DECIMAL(20,2) - (value % 10 + 10) % 10 AS DECIMAL(18,2)) AS value,
+                 1 AS level
+          FROM exact WHERE NOT shared)
+    WHERE value IS NOT NULL
+), in_months AS (
+    SELECT *, {_IS_SHARED} AS shared
+    FROM (SELECT member, date_trunc('month', date)::DATE AS date, trx_type, device, value, 2
+          FROM in_tens WHERE NOT shared)
+)
+SELECT * EXCLUDE (shared)
+FROM (FROM exact UNION ALL FROM in_tens UNION ALL FROM in_months) WHERE shared"""
+
+
+def erase_inactive_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows left in the raw ledger, member map and swaps once a year's inactivity is erased."""
+    return privacy_jobs.erase_inactive_accounts(spark, data_dir, scratch_path(spark, "kept")).rows
+
+
+ERASE_INACTIVE_ACCOUNTS_SQL = f"""
+WITH named AS (
+    SELECT 'raw_ledger' AS table_name, seq AS row_key, member, date FROM raw_ledger
+    UNION ALL SELECT 'member_codes', member, member, NULL FROM member_codes
+    UNION ALL SELECT 'card_swaps', swap_id, coalesce(old_member, new_member), swap_date
+              FROM card_swaps
+), dated AS (
+    SELECT *, (SELECT max(date) - 365 FROM raw_ledger) AS cutoff
+    FROM named LEFT JOIN ({LINK_SWAPPED_CARDS_SQL}) USING (member)
+)
+SELECT table_name, row_key FROM dated
+QUALIFY member IS NULL OR cutoff IS NULL
+     OR max(date) OVER (PARTITION BY coalesce(account, member)) > cutoff"""
