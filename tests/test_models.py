@@ -1,7 +1,7 @@
 """The learned models: their accuracy on held-back days, and that they never look ahead."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -93,6 +93,23 @@ def test_spend_forecast_beats_the_mean_and_adds_up(result):
     assert (rows.forecast - actual).abs().mean() < 0.7 * (recent.mean() - actual).abs().mean()
 
 
+@pytest.mark.parametrize(("days", "least_area"), [(175, 0.64), (366, 0.74)])
+def test_a_short_ledger_is_learned_from(spark, larger_sample_dir, days, least_area):
+    ledger = load(spark, larger_sample_dir, "coded_ledger")
+    short = ledger.where(F.col("date") > date(2024, 12, 31) - timedelta(days))
+    models = (members.lapse_risk, members.member_spend_forecast, visits.next_purchase_days)
+    risks, spends, waits = (model(short).toArrow().to_pandas() for model in models)
+    assert area_under_roc(risks.lapsed, risks.risk) > least_area
+    assert risks.risk.mean() == pytest.approx(risks.lapsed.mean(), abs=0.06)
+    assert spends.forecast.sum() == pytest.approx(float(spends.actual_spend.sum()), rel=0.2)
+    assert ((waits.predicted_days - waits.actual_days) ** 2).mean() < 0.8 * waits.actual_days.var()
+
+
+def test_a_model_without_examples_says_so(spark, one_week_dir, caplog):
+    daily.daily_redemption_forecast(load(spark, one_week_dir, "coded_ledger"))
+    assert "no examples to learn from" in caplog.text
+
+
 def test_daily_forecast_beats_the_flat_one(result, larger_sample_dir):
     rows = result("daily_redemption_forecast")
     flat_sql = f"""

@@ -9,8 +9,8 @@ from tillroll.models.learning import learn_amount
 from tillroll.operators.days import all_days, fill_quiet_days
 from tillroll.sources.scratch import materialize
 
-# Season and trend can only be told apart once some months have been seen twice.
-_DAYS_FOR_SEASONS = 450
+# A month's term counts as if so many more of its days had been ordinary ones.
+_CAUTION_DAYS = 3
 
 
 def daily_redemption_forecast(ledger: DataFrame, horizon: int = 28) -> DataFrame:
@@ -24,7 +24,7 @@ def redemption_outlook(ledger: DataFrame, horizon: int = 28) -> DataFrame:
 
 
 def _forecast(ledger: DataFrame, horizon: int, held_back: int) -> DataFrame:
-    """The mean of the weekday, scaled by a trend and, given enough history, by the month."""
+    """The mean of the weekday, scaled by a trend and, as far as it has been seen, by the month."""
     spends = ledger.where(is_dated_amount()).select("date", (-credit_out()).alias("actual"))
     # Empty entries on the first and last day to forecast, which the ledger may not reach.
     ends = F.array(*(F.date_add(F.max("date"), day - held_back) for day in (1, horizon)))
@@ -39,8 +39,7 @@ def _forecast(ledger: DataFrame, horizon: int, held_back: int) -> DataFrame:
     )
     history = days.where(is_history)
 
-    features = [F.col("age") / 365]
-    if history.count() >= _DAYS_FOR_SEASONS:
-        features += [F.month("date") == month for month in range(2, 13)]
-    forecast = learn_amount(history, features, F.col("actual"), F.col("weekday_mean"))
+    features = [F.col("age") / 180, *(F.month("date") == month for month in range(1, 13))]
+    baseline = F.col("weekday_mean")
+    forecast = learn_amount(history, features, F.col("actual"), baseline, _CAUTION_DAYS)
     return days.where(~is_history).select("date", "actual", forecast.alias("forecast"))

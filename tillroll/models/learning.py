@@ -1,8 +1,12 @@
 """Fitting linear models with Spark ML and applying them as plain columns.
 
-Both kinds need only a few passes over the examples, and no randomness. Features must never be null.
+Both kinds correct a baseline that the caller derives from the data. Every coefficient is drawn
+towards zero by a few imagined examples that agree with the baseline, so one model serves for any
+number of real ones, and departs from the baseline only as far as they give evidence. They need only
+a few passes over the examples, and no randomness. Features must never be null.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -10,56 +14,66 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A light ridge penalty keeps the fit defined when features repeat each other.
-RIDGE = 1e-4
-MIN_EXAMPLES_PER_FEATURE = 5
+log = logging.getLogger("tillroll")
 
 
-def learn_chance(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """The chance of a boolean outcome, by logistic regression. Without examples it is one half."""
-    fit = _fit(examples, features, outcome, F.lit(1.0), "binomial", default=0.5)
-    return F.lit(fit) if isinstance(fit, float) else 1 / (1 + F.exp(-fit))
+def learn_chance(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, baseline: Column
+) -> Column:
+    """The chance of a boolean outcome, by logistic regression from a baseline chance."""
+    bounded = 0.001 + 0.998 * baseline
+    offset = F.log(bounded / (1 - bounded))
+    return 1 / (1 + F.exp(-_fit(examples, features, "binomial", outcome, offset, F.lit(1.0), 1.0)))
 
 
 def learn_amount(
-    examples: DataFrame, features: Sequence[Column], amount: Column, baseline: Column
+    examples: DataFrame,
+    features: Sequence[Column],
+    amount: Column,
+    baseline: Column,
+    caution: float = 1.0,
 ) -> Column:
     """An amount, never negative, as a multiple of a baseline that is linear in the features.
 
     Examples are weighted by their baseline, so that the fitted amounts add up to the real ones.
-    Without examples the baseline itself is returned.
+    `caution` is the number of imagined examples for each coefficient.
     """
-    usable = examples.where(baseline > 0)
-    multiple = _fit(usable, features, amount / baseline, baseline, "gaussian", default=1.0)
-    return baseline * F.greatest(F.lit(multiple), F.lit(0.0))
+    usable, multiple = examples.where(baseline > 0), amount / baseline
+    fitted = _fit(usable, features, "gaussian", multiple, F.lit(1.0), baseline, caution)
+    return baseline * F.greatest(fitted, F.lit(0.0))
 
 
 def _fit(
     examples: DataFrame,
     features: Sequence[Column],
+    family: str,
     label: Column,
+    offset: Column,
     weight: Column,
-    family: str,
-    default: float,
-) -> Column | float:
-    """The linear predictor, or the mean label if the examples are too few or all alike."""
-    features = [feature.cast("double") for feature in features]
-    training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"),
+    caution: float,
+) -> Column:
+    """The linear predictor: the offset plus what has been learned."""
+    features = [F.lit(1.0), *(feature.cast("double") for feature in features)]
+    real = examples.select(
+        F.array(*features).alias("features"),
         label.cast("double").alias("label"),
+        offset.alias("offset"),
         weight.cast("double").alias("weight"),
     )
-    count, mean, varies = training.agg(
-        F.count("*"),
-        F.sum(F.col("label") * F.col("weight")) / F.sum("weight"),
-        F.min("label") < F.max("label"),
-    ).first()
-    if count < MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
-        return mean if count else default
+    (mean_weight,) = real.agg(F.avg("weight")).first()
+    if mean_weight is None:
+        log.warning("there are no examples to learn from; the estimates are the plain baseline")
+        return offset
 
+    # Each has one feature alone, and the label that a coefficient of zero predicts.
+    imagined = examples.sparkSession.range(len(features), numPartitions=1).select(
+        F.array(*((F.col("id") == place).cast("double") for place in range(len(features)))),
+        F.lit(0.5 if family == "binomial" else 0.0),
+        F.lit(0.0),
+        F.lit(caution * mean_weight),
+    )
     estimator = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=RIDGE, tol=1e-3
+        family=family, weightCol="weight", offsetCol="offset", fitIntercept=False, tol=1e-3
     )
-    model = estimator.fit(training)
-    terms = (feature * float(slope) for feature, slope in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    model = estimator.fit(real.union(imagined).withColumn("features", array_to_vector("features")))
+    return sum((f * float(slope) for f, slope in zip(features, model.coefficients)), offset)

@@ -1,8 +1,10 @@
 """What each member will do in the months after a cutoff.
 
 Members are described as they stood on that day, and the models learn from the same description at
-earlier days whose horizon ended by then. For `member_outlook` the cutoff is the last purchase. The
-other two test the same models with a cutoff one horizon earlier, and return what really happened.
+earlier days. Where such a day lies less than a horizon back, its outcome is what happened
+up to the cutoff, so a short ledger can be learned from too. For `member_outlook` the cutoff is the
+last purchase. The other two test the same models with a cutoff one horizon earlier, and return what
+really happened.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
 from tillroll.models.learning import learn_amount, learn_chance
-from tillroll.operators.days import last_purchase_date, visits_of
+from tillroll.operators.days import visits_of
+from tillroll.operators.profile import observation_period
+from tillroll.operators.selection import purchases_of
 from tillroll.sources.scratch import materialize
 
 # A year of whole weeks, so that the same season also has the same weekdays.
@@ -19,22 +23,24 @@ _REGULAR_VISITS = 5
 
 
 def _snapshots(ledger: DataFrame, horizon: int, held_back: int) -> DataFrame:
-    """Each member who had bought by then, at the cutoff (`back` 0) and at two days before it.
+    """Each member who had bought by then, at the cutoff (`back` 0) and at some days before it.
 
-    These are the latest day that can be learned from and the same season a year earlier. The cutoff
-    lies `held_back` days before the last purchase.
+    The cutoff lies `held_back` days before the last purchase. Outcomes cover the next `span` days.
     """
-    backs = sorted({0, horizon, max(horizon, _YEAR)})
-    age = F.col("age")
+    first, last = observation_period(purchases_of(ledger)).first()
+    history = max((last - first).days - held_back, 0) if last else 0
+    # The latest day with a whole horizon, the same season a year earlier, two for short ledgers.
+    backs = {0, horizon, max(horizon, _YEAR), *(min(horizon, history // n) for n in (2, 3))}
+    age, back = F.col("age"), F.col("back")
     is_past, is_recent = age >= 0, age.between(0, horizon - 1)
     return materialize(
         visits_of(ledger)
         .repartition("member")
-        .withColumn("before_end", F.datediff(last_purchase_date(ledger), "date"))
-        .withColumn("back", F.explode(F.lit(backs)))
-        .withColumn("age", F.col("before_end") - held_back - F.col("back"))
-        .where(age >= -horizon)
-        .groupBy("member", "back")
+        .withColumn("back", F.explode(F.lit(sorted(backs))))
+        .withColumn("span", F.least(F.when(back > 0, back), F.lit(horizon)))
+        .withColumn("age", F.datediff(F.lit(last), "date") - held_back - back)
+        .where(age >= -F.col("span"))
+        .groupBy("member", "back", "span")
         .agg(
             F.count_if(is_past).alias("visits"),
             F.count_if(is_recent).alias("recent_visits"),
@@ -47,12 +53,18 @@ def _snapshots(ledger: DataFrame, horizon: int, held_back: int) -> DataFrame:
             total("spend", ~is_past).alias("actual_spend"),
         )
         .where(F.col("visits") > 0)
+        .withColumn("quiet_before", history - back + 1 - F.col("tenure"))
     )
 
 
-def _visit_rate(horizon: int) -> Column:
-    """Visits a day. Counting from a horizon before the first keeps newcomers' rates modest."""
-    return F.col("visits") / (F.col("tenure") + horizon)
+def _visit_rate(horizon: int, but_last: Column | int = 0) -> Column:
+    """Visits a day. Counting some days before the first keeps newcomers' rates modest."""
+    lead_in = F.least("quiet_before", F.lit(horizon)) + horizon / 3
+    return F.col("visits") / (lead_in + F.col("tenure") - but_last)
+
+
+def _expected_visits(horizon: int) -> Column:
+    return _visit_rate(horizon) * F.col("span")
 
 
 def _usual_basket() -> Column:
@@ -64,14 +76,13 @@ def _usual_basket() -> Column:
 
 def _activity(horizon: int) -> list[Column]:
     """Signs that a member is still active. They level off, so shared cards can't sway a fit."""
-    idle, rate = F.col("idle_days"), _visit_rate(horizon)
-    rate_while_active = F.col("visits") / (F.col("tenure") - idle + horizon)
-    missed_visits = F.least(idle * rate_while_active, F.lit(10.0))
+    idle, expected = F.col("idle_days"), _expected_visits(horizon)
+    missed_visits = F.least(idle * _visit_rate(horizon, but_last=idle), F.lit(10.0))
     return [
         missed_visits,
         F.exp(-missed_visits),
-        F.exp(-rate * horizon),
-        F.least(rate * horizon, F.lit(10.0)),
+        F.exp(-expected),
+        F.least(expected, F.lit(10.0)),
         F.log1p(idle / horizon),
         1 / F.col("visits"),
         1 / (F.col("recent_visits") + 1),
@@ -80,13 +91,14 @@ def _activity(horizon: int) -> list[Column]:
 
 def _learn_risk(snapshots: DataFrame, horizon: int) -> Column:
     examples = snapshots.where(F.col("back") > 0)
-    return learn_chance(examples, _activity(horizon), F.col("lapsed")).alias("risk")
+    by_pace = 1 / (1 + _expected_visits(horizon))
+    return learn_chance(examples, _activity(horizon), F.col("lapsed"), by_pace).alias("risk")
 
 
 def _learn_spend(snapshots: DataFrame, horizon: int) -> Column:
     """Start from the member's own pace so far, and learn how much of it members like them keep."""
     basket = _usual_basket()
-    pace = basket * _visit_rate(horizon) * horizon
+    pace = basket * _expected_visits(horizon)
     # A mean basket says less the fewer visits it rests on.
     features = [*_activity(horizon), F.log(basket) / F.sqrt("visits"), 1 / F.sqrt("visits")]
     examples = snapshots.where(F.col("back") > 0)

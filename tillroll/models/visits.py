@@ -12,6 +12,7 @@ from tillroll.operators.days import (
     up_to_days_before,
     visits_of,
 )
+from tillroll.operators.selection import purchases_of
 from tillroll.sources.scratch import materialize
 
 # Stands in for the days since something that has never happened.
@@ -57,7 +58,7 @@ def redemption_propensity(ledger: DataFrame, test_days: int = 90) -> DataFrame:
     taken_share = (F.col("taken") + 1) / (F.col("taken") + F.col("passed") + 2)
     features = [taken_share, *(F.log1p(figure) for figure in history)]
     is_tested = F.col("age") < test_days
-    probability = learn_chance(chances.where(~is_tested), features, F.col("redeemed"))
+    probability = learn_chance(chances.where(~is_tested), features, F.col("redeemed"), taken_share)
     return chances.where(is_tested).select(
         "member", "date", "credit", "redeemed", probability.alias("probability")
     )
@@ -66,15 +67,17 @@ def redemption_propensity(ledger: DataFrame, test_days: int = 90) -> DataFrame:
 def next_purchase_days(ledger: DataFrame, horizon: int = 60) -> DataFrame:
     """The expected days to the next visit, up to `horizon`, for the latest visits that show it.
 
-    Those are the visits one to two horizons before the ledger's last. The model learns from visits
-    whose own horizon ended before them. Visit rates over several spans each give the wait of a
-    member who comes at random at that rate, and a linear model blends these waits.
+    Those are the visits one to two horizons before the ledger's last. The model learns from the
+    visits before them, each `watched` for as many days as lie in between, up to a horizon. Visit
+    rates over several spans each give the wait of a member who comes at random at that rate, and a
+    linear model blends these waits.
     """
     spans = (30, 90, 365)
 
     def visits_before(days: int) -> Column:
         return F.count("*").over(up_to_days_before(days))
 
+    first_purchase_date = purchases_of(ledger).agg(F.min("date")).scalar()
     gap = F.datediff(F.lead("date").over(member_calendar()), "date")
     visits = materialize(
         visits_of(ledger).select(
@@ -83,26 +86,28 @@ def next_purchase_days(ledger: DataFrame, horizon: int = 60) -> DataFrame:
             F.least(gap, F.lit(horizon)).alias("actual_days"),
             F.datediff(last_purchase_date(ledger), "date").alias("age"),
             F.datediff("date", F.min("date").over(up_to_days_before(0))).alias("tenure"),
+            F.datediff("date", first_purchase_date).alias("ledger_days"),
             visits_before(1).alias("visits"),
             *((visits_before(1) - visits_before(s + 1)).alias(f"visits_{s}") for s in spans),
         )
     )
 
-    def expected_wait(visit_count: str, days: Column) -> Column:
-        rate = (F.col(visit_count) + 1) / (days + horizon)
-        return -F.expm1(-rate * horizon) / rate
-
-    tenure = F.col("tenure")
-    features = [
-        expected_wait("visits", tenure),
-        *(expected_wait(f"visits_{span}", F.least(tenure, F.lit(span))) for span in spans),
-        horizon / (tenure + horizon),
-        1 / (F.col("visits") + 1),
-    ]
-    age = F.col("age")
-    longest = F.lit(float(horizon))
-    wait = learn_amount(visits.where(age >= 3 * horizon), features, F.col("actual_days"), longest)
-    predicted = F.least(F.greatest(wait, F.lit(1.0)), longest)
+    age, tenure = F.col("age"), F.col("tenure")
+    is_example = age > 2 * horizon
+    watched = F.least(F.when(is_example, age - 2 * horizon), F.lit(horizon))
+    # Counting some days before a member's first visit keeps a newcomer's rate modest.
+    known = tenure + F.least(F.col("ledger_days") - tenure + horizon / 4, F.lit(horizon))
+
+    def share_waited(visit_count: str, days: Column) -> Column:
+        expected_visits = watched * (F.col(visit_count) + 1) / days
+        return -F.expm1(-expected_visits) / expected_visits
+
+    overall = share_waited("visits", known)
+    recent = (share_waited(f"visits_{s}", F.least(known, F.lit(s + horizon / 4))) for s in spans)
+    features = [overall, *recent, (1 - overall) / (F.col("visits") + 1)]
+    waited = F.least("actual_days", watched)
+    wait = learn_amount(visits.where(is_example), features, waited, watched, caution=0.1)
+    predicted = F.least(F.greatest(wait, F.lit(1.0)), F.lit(float(horizon)))
     return visits.where(age.between(horizon, 2 * horizon - 1)).select(
         "member", "date", "actual_days", predicted.alias("predicted_days")
     )
