@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import timedelta
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from tests.compare import run_sql
@@ -46,6 +47,20 @@ def test_a_planted_effect_is_found_despite_selection(spark, effect):
     assert found.standard_error < 1
 
 
+@pytest.mark.parametrize(("campaign_days", "spent_after"), [(1, 7), (7, 1), (7, 14)])
+def test_peers_who_get_theirs_on_another_day_do_not_hide_it(spark, campaign_days, spent_after):
+    draw, events = random.Random(6), []
+    for member in range(3000):
+        rate = draw.choice([0.01, 0.03, 0.1])
+        events += [(member, day, "Purchase", 20) for day in range(260) if draw.random() < rate]
+        if draw.random() < 0.6:
+            day = 200 + draw.randrange(campaign_days)
+            events += [(member, day, "Activation", 5), (member, day + spent_after, "Purchase", 30)]
+    lines = (f"{m} {FIRST_DAY + timedelta(day)} {kind} {value}" for m, day, kind, value in events)
+    found = overall(voucher_uplift(ledger_of(spark, "\n".join(lines))))
+    assert found.uplift == pytest.approx(30, rel=0.15)
+
+
 def test_uplift_equals_matching_on_a_daily_panel(spark, awkward_dir):
     rows = run_sql(awkward_dir, f"SELECT * FROM {DATED}").to_pylist()
     last_date = max(row["date"] for row in rows)
@@ -60,32 +75,36 @@ def test_uplift_equals_matching_on_a_daily_panel(spark, awkward_dir):
     def visits(member, day, first, last):
         return [s for on, s in spend.get(member, {}).items() if first <= (on - day).days <= last]
 
+    def vouchers(member, day, first, last):
+        return sum((member, day + timedelta(n)) in recipients for n in range(first, last + 1))
+
     def stratum(member, day):
         recent, past = visits(member, day, -14, 0), visits(member, day, -179, 0)
-        sizes = ((len(recent), 2), (len(past), 2), (max(sum(past), 0), 1))
-        return tuple(math.floor(math.log2(size + 1) * bands) for size, bands in sizes)
+        sizes = ((max(sum(past), 0), 1), (len(recent), 2), (len(past), 2))
+        bands = (math.floor(math.log2(size + 1) * bands) for size, bands in sizes)
+        return (*bands, vouchers(member, day, -27, -1) > 0)
 
-    def lead_over(peers, member, *span):
-        spends = [float(sum(visits(one, *span))) for one in (member, *peers)]
-        return spends[0] - fmean(spends[1:])
+    def figures(member, day):
+        spends = (float(sum(visits(member, day, *span))) for span in ((1, 28), (-179, 0)))
+        return np.array([*spends, vouchers(member, day, 0, 14)])
 
-    gains, prior_gaps = [], []
+    gaps, weights = [], []
     for member, day in recipients:
-        peers = [
-            other
-            for other in spend
-            if (other, day) not in recipients
-            and visits(other, day, -179, 0)
-            and stratum(other, day) == stratum(member, day)
-        ]
-        if peers and (last_date - day).days >= 28:
-            gains.append(lead_over(peers, member, day, 1, 28))
-            prior_gaps.append(lead_over(peers, member, day, -179, 0) * 28 / 180)
-
-    found = overall(voucher_uplift(load(spark, awkward_dir, "coded_ledger"), min_controls=1))
-    assert (found.recipients, found.matched) == (len(recipients), len(gains))
-    assert found.uplift == pytest.approx(fmean(gains))
-    assert found.prior_gap == pytest.approx(fmean(prior_gaps))
+        buyers = {m: stratum(m, day) for m in spend if visits(m, day, -179, 0)}
+        others = [other for other in buyers if (other, day) not in recipients]
+        if member in buyers and others and (last_date - day).days >= 28:
+            alike = ([o for o in others if buyers[o][:n] == buyers[member][:n]] for n in (4, 2, 1))
+            peers, own = next(filter(None, alike), others), figures(member, day)
+            gaps.append(own - np.mean([figures(peer, day) for peer in peers], axis=0))
+            usual = max(fmean(figures(other, day)[1] for other in others), 1)
+            weights.append(1 / (1 + (own[1] / usual / 4) ** 2))
+    gain, prior_gap, extra_vouchers = np.average(gaps, axis=0, weights=weights)
+
+    found = overall(voucher_uplift(load(spark, awkward_dir, "coded_ledger")))
+    assert (found.recipients, found.matched) == (len(recipients), len(gaps))
+    assert 0 < found.pooled < found.matched
+    assert found.uplift == pytest.approx(gain / extra_vouchers)
+    assert found.prior_gap == pytest.approx(prior_gap * 28 / 180)
 
 
 def test_no_vouchers_give_no_estimate(spark, empty_dir):

@@ -2,7 +2,11 @@
 
 Vouchers go mostly to members who have just bought, and those would have spent more anyway. So each
 recipient is compared with the members who looked the same on that very day and got none: the same
-band of recent visits, and of visits and spend over the longer look-back.
+band of recent visits, and of visits and spend over the longer look-back, and alike in whether an
+earlier voucher may still be at work.
+
+Many of these peers get a voucher of their own a few days later. Leaving them out would keep only
+those who then stay away, so they count, and the gap in spending is set against the gap in vouchers.
 
 That calls for the state of every member on every day. A state only changes when a visit enters or
 leaves one of the spans, so only those changes are produced and summed up; the work grows with the
@@ -17,55 +21,75 @@ from tillroll.functions.periods import ALL, month_label
 from tillroll.functions.postings import credit_in, is_activation, is_dated_amount, is_purchase
 from tillroll.operators.days import member_calendar
 
-_STATE = ("recent_visits", "visits", "spend", "outcome", "credit")
+_STATE = ("recent_visits", "visits", "spend", "outcome", "credit", "earlier", "vouchers")
+# What is summed over the recipients and over the controls of a stratum.
+_FIGURES = ("members", "outcome", "squares", "spend", "vouchers")
+# What peers must have in common, from the closest match to the loosest.
+_LIKENESS = (
+    ("is_buyer", "spend_band", "recent_band", "is_exposed", "visits_band"),
+    ("is_buyer", "spend_band", "recent_band"),
+    ("is_buyer", "spend_band"),
+    ("is_buyer",),
+)
+# A recipient who has spent this many times the average buyer counts half.
+_HALF_WEIGHT_AT = 4
 
 
 def voucher_uplift(
-    ledger: DataFrame,
-    outcome_days: int = 28,
-    recent_days: int = 15,
-    lookback_days: int = 180,
-    min_controls: int = 5,
+    ledger: DataFrame, outcome_days: int = 28, recent_days: int = 15, lookback_days: int = 180
 ) -> DataFrame:
     """By month of issue and for 'all': what recipients spend in the following days, against peers.
 
     A recipient is a member on a day with an activation that issues credit. They are `matched` if
-    they bought within the look-back, have at least `min_controls` peers, and the ledger covers all
-    their `outcome_days`. Over the matched ones, `uplift` is mean `recipient_spend` minus mean
-    `control_spend`, and `mean_credit` is what was issued for it. `standard_error` treats recipients
-    as independent, so it is somewhat too low. Causes the ledger doesn't show are not allowed for.
+    they bought within the look-back and the ledger covers all their `outcome_days`. Those with no
+    peer in their own stratum are `pooled` with looser ones. Very large spenders count less, as
+    their spending varies far more than any voucher could move it.
+
+    `uplift` is mean `recipient_spend` minus mean `control_spend`, divided by `extra_vouchers`: how
+    many more the recipients got on that day and in the first half of the outcome days.
+    `mean_credit` is what was issued for it. `standard_error` treats recipients as independent, so
+    it is somewhat too low. Causes the ledger doesn't show are not allowed for.
 
-    `prior_gap` checks the matching: it is the same difference over the look-back, scaled to
+    `prior_gap` checks the matching: it is the difference in spend over the look-back, scaled to
     `outcome_days`. The voucher cannot have caused it, so it should be small beside `uplift`.
     """
     states = _member_states(ledger, outcome_days, recent_days, lookback_days)
     days_left = F.datediff(ledger.where(is_dated_amount()).agg(F.max("date")).scalar(), "date")
-    recipients, controls = F.col("recipients"), F.col("controls")
-    control_mean = F.try_divide("control_sum", controls)
-    variance = F.greatest(F.try_divide("control_squares", controls) - control_mean**2, F.lit(0.0))
-    is_matched = (controls >= min_controls) & (F.col("days_left") >= outcome_days)
-    matched = F.sum(F.when(is_matched, recipients))
-
-    def per_matched(figure: Column) -> Column:
-        return F.sum(F.when(is_matched, figure)) / matched
-
-    control_prior = recipients * F.try_divide("control_prior", controls)
-    prior_gap = per_matched(F.col("recipient_prior") - control_prior) * outcome_days / lookback_days
-    noise = per_matched(recipients * variance * (1 + F.try_divide(recipients, controls)))
+    recipients, controls = F.col("own.members"), F.col("peers.members")
+    is_matched = F.col("is_buyer") & F.isnotnull("peers") & (F.col("days_left") >= outcome_days)
+
+    def mean(side: str, figure: str) -> Column:
+        return F.try_divide(f"{side}.{figure}", f"{side}.members")
+
+    size = mean("own", "spend") / F.greatest(mean("everyone", "spend"), F.lit(1.0))
+    weight = F.when(is_matched, recipients / (1 + (size / _HALF_WEIGHT_AT) ** 2))
+
+    def weighted(figure: Column) -> Column:
+        return F.sum(F.col("weight") * figure) / F.sum("weight")
+
+    def gap(figure: str) -> Column:
+        return weighted(mean("own", figure) - mean("peers", figure))
+
+    variance = F.greatest(mean("peers", "squares") - mean("peers", "outcome") ** 2, F.lit(0.0))
+    noise = weighted(F.col("weight") * variance * (1 / recipients + 1 / controls)) / F.sum("weight")
+    extra_vouchers = F.when(gap("vouchers") > 0, gap("vouchers"))
     return (
         _cells(states)
         .withColumn("days_left", days_left)
+        .withColumn("weight", weight)
         .withColumn("period", F.explode(F.array(month_label(), F.lit(ALL))))
         .groupBy("period")
         .agg(
             F.sum(recipients).alias("recipients"),
-            F.coalesce(matched, F.lit(0)).alias("matched"),
-            per_matched(F.col("credit")).alias("mean_credit"),
-            per_matched(F.col("recipient_sum")).alias("recipient_spend"),
-            per_matched(recipients * control_mean).alias("control_spend"),
-            per_matched(F.col("recipient_sum") - recipients * control_mean).alias("uplift"),
-            F.sqrt(noise / matched).alias("standard_error"),
-            prior_gap.alias("prior_gap"),
+            F.sum(recipients * is_matched.cast("int")).alias("matched"),
+            F.sum(recipients * (is_matched & F.col("is_pooled")).cast("int")).alias("pooled"),
+            weighted(F.col("credit") / recipients).alias("mean_credit"),
+            weighted(mean("own", "outcome")).alias("recipient_spend"),
+            weighted(mean("peers", "outcome")).alias("control_spend"),
+            gap("vouchers").alias("extra_vouchers"),
+            (gap("outcome") / extra_vouchers).alias("uplift"),
+            (F.sqrt(noise) / extra_vouchers).alias("standard_error"),
+            (gap("spend") * outcome_days / lookback_days).alias("prior_gap"),
         )
     )
 
@@ -90,7 +114,12 @@ def _member_states(
         change(recent_days, recent_visits=-one),
         change(lookback_days, visits=-one, spend=-spend),
     )
-    of_voucher = F.array(change(0, credit=credit), change(1, credit=-credit))
+    of_voucher = F.array(
+        change(-(outcome_days // 2), vouchers=one),
+        change(0, credit=credit),
+        change(1, credit=-credit, vouchers=-one, earlier=one),
+        change(outcome_days, earlier=-one),
+    )
     return (
         ledger.where(is_dated_amount() & (is_purchase() | (is_activation() & (credit_in() > 0))))
         .groupBy("member", "date", is_purchase().alias("is_visit"))
@@ -108,39 +137,55 @@ def _member_states(
 
 
 def _cells(states: DataFrame) -> DataFrame:
-    """Per stratum and day with a recipient: the sums over its recipients and over its controls."""
+    """Per stratum and day with a recipient: sums over them (`own`), their `peers` and `everyone`.
 
-    def band(figure: str, bands_per_doubling: int) -> Column:
-        size = F.log2(F.greatest(figure, F.lit(0.0)) + 1)
-        return F.floor(size * bands_per_doubling).alias(figure)
+    The windows run over strata and days, so their size does not depend on the number of members.
+    """
 
-    stratum = F.struct(band("recent_visits", 2), band("visits", 2), band("spend", 1))
-    outcome, is_recipient = F.col("outcome"), F.col("credit") > 0
-    is_control = ~is_recipient & (F.col("visits") > 0)
+    def band(figure: str, bands_per_doubling: int) -> Column:
+        return F.floor(F.log2(F.greatest(figure, F.lit(0.0)) + 1) * bands_per_doubling)
+
+    def sums(times: Column) -> Column:
+        return F.struct(*(F.sum(times * F.col(name)).alias(name) for name in _FIGURES))
+
+    def controls_alike_in(keys: tuple[str, ...]) -> Column:
+        so_far = Window.partitionBy(*keys).orderBy("date")
+        totals = [F.sum(f"change.{name}").over(so_far).alias(name) for name in _FIGURES]
+        return F.when(totals[0] > 0, F.struct(*totals))
+
+    described = {
+        "is_buyer": F.col("visits") > 0,
+        "spend_band": band("spend", 1),
+        "recent_band": band("recent_visits", 2),
+        "is_exposed": F.col("earlier") > 0,
+        "visits_band": band("visits", 2),
+        "members": F.lit(1),
+        "squares": F.col("outcome") ** 2,
+    }
     joins, leaves = (
         F.struct(F.col(day).alias("date"), F.lit(sign).alias("sign"))
         for day, sign in (("date", 1), ("until", -1))
     )
+    is_recipient = F.col("credit") > 0
     as_recipient = (is_recipient & (F.col("sign") > 0)).cast("int")
-    as_control = is_control.cast("int") * F.col("sign")
-    control_sums = {
-        "controls": as_control,
-        "control_sum": as_control * outcome,
-        "control_squares": as_control * outcome**2,
-        "control_prior": as_control * F.col("spend"),
-    }
-    so_far = Window.partitionBy("stratum").orderBy("date")
+    controls = list(map(controls_alike_in, _LIKENESS))
     return (
-        states.where(is_recipient | is_control)
-        .select(stratum.alias("stratum"), F.inline(F.array(joins, leaves)), *_STATE)
-        .groupBy("stratum", "date")
+        states.withColumns(described)
+        .where(is_recipient | F.col("is_buyer"))
+        .select(*described, *_STATE, F.inline(F.array(joins, leaves)))
+        .groupBy(*_LIKENESS[0], "date")
         .agg(
-            F.sum(as_recipient).alias("recipients"),
-            F.sum(as_recipient * outcome).alias("recipient_sum"),
-            F.sum(as_recipient * F.col("spend")).alias("recipient_prior"),
+            sums(as_recipient).alias("own"),
+            sums((~is_recipient).cast("int") * F.col("sign")).alias("change"),
             F.sum(as_recipient * F.col("credit")).alias("credit"),
-            *(F.sum(change).alias(name) for name, change in control_sums.items()),
         )
-        .withColumns({name: F.sum(name).over(so_far) for name in control_sums})
-        .where(F.col("recipients") > 0)
+        .withColumn("controls", F.array(*controls))
+        .where(F.col("own.members") > 0)
+        .withColumns(
+            {
+                "peers": F.get(F.array_compact("controls"), 0),
+                "is_pooled": F.isnull(F.get("controls", 0)),
+                "everyone": F.element_at("controls", -1),
+            }
+        )
     )
