@@ -11,7 +11,7 @@ A line needs only one earlier match to go, so the pairs within a group of copies
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import as_fraction, digest, let, or_empty
@@ -21,10 +21,12 @@ from tillroll.sources.scratch import materialize, materialize_result
 # A hash of the text tells apart documents that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_SKETCH = ["size", "parity_0", "parity_1"]
+_SKETCH = ["size", "parity", "half"]
 
 # A token is a word's frequency class followed by this many bits of its hash.
 _HASH_BITS = 40
+# Beyond this many words, a line needs a second parity map to be told from unrelated ones.
+_LONG_LINE = 72
 # Each probing pass takes this many times the lines of the pass before.
 _GROWTH = 16
 
@@ -35,7 +37,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20)
     A line is the set of its lower-cased words, split at spaces, tabs and carriage returns. It goes
     if its Jaccard similarity with any earlier line, kept or not, reaches `threshold`. Lines are
     ordered by `doc_id` (null first) and then by position, so repeats within a document go too.
-    Words are counted over the whole corpus in `counters` hashed counters, which only affect speed.
+    Words are counted over the whole corpus in `counters` hashed counters, a power of two that only
+    affects speed.
 
     Lines without words always stay, so null and empty texts are unchanged. Texts and lines of any
     length are read whole. Rows equal in id and text are one document and all get its result; other
@@ -88,8 +91,8 @@ def _with_kept_lines(lines: Column) -> Column:
 
 def _kept_lines(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """For each document, the numbers of the lines with words that match no earlier line."""
-    lines = materialize(_distinct_lines(texts, _frequency_classes(texts, counters), threshold))
-    suspects = materialize(_in_order_with_words(_screen(lines, threshold), texts))
+    lines = materialize(_distinct_lines(texts, threshold, counters))
+    suspects = materialize(_in_order_with_text(_screen(lines, threshold), texts))
     repeats = suspects.join(_later_matches(suspects, threshold), "line_id", "left_semi")
     kept = null_safe_join(lines.select(*_PLACE), repeats.select(*_PLACE), _PLACE, "left_anti")
     return kept.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("kept"))
@@ -112,65 +115,70 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select(*_DOCUMENT, numbered).where(_has_words(F.col("line")))
 
 
+def _counter(hashed: Column, counters: int) -> Column:
+    return hashed.bitwiseAND(counters - 1).cast("int")
+
+
 def _frequency_classes(texts: DataFrame, counters: int) -> DataFrame:
     """One row with an array of one byte per counter, which ascends with the words counted there."""
     words = _lines(texts).select(F.explode(_fields(F.col("line"))).alias("word"))
-    counts = (
-        words.select(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter"))
-        .union(texts.sparkSession.range(counters))
-        .groupBy("counter")
-        .agg(F.floor(2 * F.log2(F.count("*"))).alias("class"))
-    )
+    counts = words.groupBy(_counter(F.xxhash64("word"), counters).alias("counter")).count()
+    every_counter = texts.sparkSession.range(counters).withColumn("count", F.lit(1))
+    frequency = F.floor(2 * F.log2(F.sum("count"))).alias("class")
+    by_counter = counts.union(every_counter).groupBy("counter").agg(frequency)
     in_order = F.sort_array(F.collect_list(F.col("counter") * 128 + F.col("class")))
     classes = F.transform(in_order, lambda packed: (packed % 128).cast("tinyint"))
-    return materialize(counts.agg(classes.alias("classes")))
+    return materialize(by_counter.agg(classes.alias("classes")))
 
 
-def _distinct_lines(texts: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each different line once: where it first occurs, its sketch and its prefix, but no text."""
-    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
-    hashes = F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+def _distinct_lines(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
+    """Each different line once: where it first occurs, its sketch and its prefix, but no text.
 
-    def rarest_first(table: Column) -> Column:
-        def token(hashed: Column) -> Column:
-            frequency = F.get(table, F.pmod(hashed, F.size(table)).cast("int")).cast("bigint")
-            return F.shiftleft(frequency, _HASH_BITS) + hashed.bitwiseAND(2**_HASH_BITS - 1)
+    Spark interprets whatever stands inside a lambda or its arguments, so the hashes are made a
+    column first, by a generator of one row, and the lambdas do as little as they can.
+    """
 
-        return F.sort_array(F.transform(hashes, token))
+    def token(hashed: Column) -> Column:
+        frequency = F.get("classes", _counter(hashed, counters)).cast("bigint")
+        return F.shiftleft(frequency, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
 
-    size = F.size("tokens").cast("bigint")
-    may_miss = size * (threshold.denominator - threshold.numerator) / threshold.denominator
+    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
+    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    size = F.size("hashes").cast("bigint")
+    may_miss = F.col("size") * (threshold.denominator - threshold.numerator) / threshold.denominator
     described = (
         _lines(texts)
+        .withColumn("hashes", F.explode(F.array(hashes)))
         # A lambda may not name a subquery. Used only once, this column is inlined, not copied.
-        .withColumn("classes", classes.scalar())
-        .select(*_PLACE, "line", let(F.col("classes"), rarest_first).alias("tokens"))
+        .withColumn("classes", _frequency_classes(texts, counters).scalar())
         .select(
+            *_PLACE,
             digest("line").alias("digest"),
-            F.struct(
-                *_PLACE,
-                size.alias("size"),
-                *(_parity(F.col("tokens"), half).alias(f"parity_{half}") for half in (0, 1)),
-                F.slice("tokens", 1, may_miss.cast("int") + 1).alias("prefix"),
-            ).alias("line"),
+            size.alias("size"),
+            _parity(F.col("hashes")).alias("parity"),
+            F.when(size > _LONG_LINE, _parity(F.col("hashes"), negative_only=True)).alias("half"),
+            F.sort_array(F.transform("hashes", token)).alias("tokens"),
         )
+        .withColumn("prefix", F.slice("tokens", 1, may_miss.cast("int") + 1))
     )
-    earliest = described.groupBy("digest").agg(F.min("line").alias("line"))
-    return earliest.select(F.monotonically_increasing_id().alias("line_id"), "line.*")
+    occurrence = F.row_number().over(Window.partitionBy("digest").orderBy(*_PLACE))
+    earliest = described.withColumn("occurrence", occurrence).where("occurrence = 1")
+    line_id = F.monotonically_increasing_id().alias("line_id")
+    return earliest.select(line_id, *_PLACE, *_SKETCH, "prefix")
 
 
-def _parity(tokens: Column, half: int) -> Column:
-    """Half of a map of 128 bits, of which each token flips one.
+def _parity(hashes: Column, negative_only: bool = False) -> Column:
+    """A map of 64 bits, of which each word, or each with a negative hash, flips one.
 
     Two lines differ in at least as many words as their maps do in bits (Sandes, Teodoro and Melo,
     "Bitmap filter", 2020).
     """
 
-    def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(63))
-        return F.when(token.bitwiseAND(64) == 64 * half, bits.bitwiseXOR(bit)).otherwise(bits)
+    def flip(bits: Column, hashed: Column) -> Column:
+        one = F.shiftrightunsigned(hashed, 63) if negative_only else F.lit(1).cast("bigint")
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, hashed.bitwiseAND(63)))
 
-    return F.aggregate(tokens, F.lit(0).cast("bigint"), flip)
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
 
 
 def _postings(lines: DataFrame) -> DataFrame:
@@ -181,17 +189,24 @@ def _postings(lines: DataFrame) -> DataFrame:
 
 def _suffices(overlap: Column, threshold: Fraction) -> Column:
     """Whether the lines `own` and `other` of a join are similar if they share so many words."""
-    union = F.col("own.size") + F.col("other.size") - overlap
-    return overlap * threshold.denominator >= union * threshold.numerator
+    part, whole = threshold.as_integer_ratio()
+    return overlap * (whole + part) >= (F.col("own.size") + F.col("other.size")) * part
 
 
 def _passes_filters(threshold: Fraction) -> Column:
-    """Whether three upper bounds on the overlap suffice, if this is the first shared token."""
-    low, high = (F.expr(f"bit_count(own.parity_{half} ^ other.parity_{half})") for half in (0, 1))
-    by_parity = F.shiftright(F.col("own.size") + F.col("other.size") - low - high, 1)
+    """Whether all upper bounds on the overlap suffice, if this is the first shared token."""
+
+    def overlap_if(differences: Column) -> Column:
+        return F.shiftright(F.col("own.size") + F.col("other.size") - differences, 1)
+
+    flips, in_half = F.expr("own.parity ^ other.parity"), F.expr("own.half ^ other.half")
+    by_halves = F.zeroifnull(F.bit_count(in_half) + F.bit_count(flips.bitwiseXOR(in_half)))
     by_length = F.least("own.size", "other.size")
     by_position = F.least("own.rest", "other.rest")
-    return _suffices(F.least(by_length, by_position), threshold) & _suffices(by_parity, threshold)
+    # The first test is the one that nearly all pairs fail.
+    return _suffices(overlap_if(F.bit_count(flips)), threshold) & _suffices(
+        F.least(by_length, by_position, overlap_if(by_halves)), threshold
+    )
 
 
 def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
@@ -210,8 +225,8 @@ def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
     return lines.join(materialize(ids), "line_id", "left_semi")
 
 
-def _in_order_with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The lines with their distinct `words`, and with a new `line_id` that ascends with place."""
+def _in_order_with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines with their text as `line`, and with a new `line_id` that ascends with place."""
     by_document = lines.groupBy(*_DOCUMENT).agg(
         F.collect_list(F.struct("line_no", *_SKETCH, "prefix")).alias("wanted")
     )
@@ -222,45 +237,41 @@ def _in_order_with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
         ),
     )
     found = null_safe_join(texts, by_document.hint("shuffle_hash"), _DOCUMENT, "inner")
-    once = materialize(found.select(*_DOCUMENT, F.inline(picked)).dropDuplicates(_PLACE))
-    return once.orderBy(*_PLACE).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        *_PLACE,
-        *_SKETCH,
-        "prefix",
-        F.array_remove(F.array_distinct(_fields(F.col("line"))), "").alias("words"),
-    )
+    stored = materialize(found.select(*_DOCUMENT, F.inline(picked)))
+    once = stored.repartitionByRange(*_PLACE).dropDuplicates(_PLACE).sortWithinPartitions(*_PLACE)
+    return once.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The `line_id` of every line that is similar to an earlier one.
 
-    The index is cut into random strata of growing size, which are probed in turn by the lines that
-    have no match yet. A line with many matches finds one in a small stratum and stops, so it is
-    paired with about `_GROWTH` of them however many there are. The last stratum ends the index.
+    Lines without a match probe ever larger random shares of the index, and at last all of it. A
+    line with many matches finds one in a small share and stops, so it meets about `_GROWTH` of them
+    however many there are. Before the last pass, it is only compared with the likeliest.
     """
     postings = materialize(_postings(lines))
     longest = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 1
-    passes = max(1, math.ceil(math.log(longest, _GROWTH)))
-    draw = F.pmod(F.xxhash64("line_id"), F.lit(_GROWTH ** (passes - 1)))
     matched = lines.select("line_id").limit(0)
-    for step in range(passes):
-        stratum = postings.where(draw.between(_GROWTH**step // _GROWTH, _GROWTH**step - 1))
+    for step in reversed(range(max(1, math.ceil(math.log(longest, _GROWTH))))):
+        share = postings.where(F.xxhash64("line_id") % _GROWTH**step == 0)
         probes = postings.join(matched, "line_id", "left_anti")
-        candidates = (
-            spread_join(stratum.alias("other"), probes.alias("own"), ["token"], spread_by="line_id")
-            .where(F.expr("other.line_id < own.line_id") & _passes_filters(threshold))
-            .select(F.col("own.line_id").alias("later"), "other.line_id")
-            .distinct()
-        )
-        matched = matched.union(materialize(_verified(materialize(candidates), lines, threshold)))
+        met = spread_join(share.alias("other"), probes.alias("own"), ["token"], spread_by="line_id")
+        passed = met.where(_passes_filters(threshold) & F.expr("other.line_id < own.line_id"))
+        later = F.col("own.line_id").alias("later")
+        likeliest = F.expr("min_by(other.line_id, bit_count(own.parity ^ other.parity)) line_id")
+        if step:
+            pairs = passed.groupBy(later).agg(likeliest)
+        else:
+            pairs = passed.select(later, "other.line_id").distinct()
+        matched = matched.union(materialize(_verified(materialize(pairs), lines, threshold)))
     return matched
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """The `later` lines, as `line_id`, that are similar to the `line_id` they are paired with."""
-    worded = lines.select("line_id", "size", "words")
-    earlier = spread_join(pairs, worded, ["line_id"], spread_by="later").alias("other")
-    both = earlier.join(worded.alias("own"), F.expr("later = own.line_id"))
-    overlap = F.size(F.array_intersect("own.words", "other.words")).cast("bigint")
+    texts = lines.select("line_id", "size", "line")
+    earlier = spread_join(pairs, texts, ["line_id"], spread_by="later").alias("other")
+    both = earlier.join(texts.alias("own"), F.expr("later = own.line_id"))
+    shared = F.array_intersect(_fields(F.col("own.line")), _fields(F.col("other.line")))
+    overlap = F.size(F.array_remove(shared, "")).cast("bigint")
     return both.where(_suffices(overlap, threshold)).select("own.line_id").distinct()
