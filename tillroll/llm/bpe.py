@@ -1,15 +1,14 @@
 """Byte-level BPE encoding and decoding with the vocabulary file of a `tokenizers` model.
 
-A text is split into pieces, and each piece is merged under a segment tree over the ranks of its
-adjacent pairs. A piece of n bytes therefore takes O(n log n), even if it is a whole document.
+A text is split into pieces, and each piece that the task has not met yet is merged under a segment
+tree; see `pair_trees`. Nothing is shuffled.
 """
 
 import json
 import re
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain, filterfalse, islice
 from pathlib import Path
 from typing import Self
 
@@ -20,6 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.pair_trees import PairMerger
 from tillroll.llm.texts import ChunkFunction, decoded, map_texts
 
 # How byte-level BPE splits a text into pieces, given the classes of letters and of numbers.
@@ -34,11 +34,8 @@ _AFTER_UNICODE_16 = """
     2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 
-# About 100 MB in a Python worker. Longer pieces hardly repeat, and are not kept.
-_CACHED_PIECES, _CACHED_LENGTH = 2**19, 64
-# A leaf of the tree is a pair's rank above these bits and its position in them.
-_POSITION_BITS = 32
-_NO_MERGE = 2**59
+# The pieces whose ids a task remembers take about 50 MB. Longer ones hardly repeat.
+_KNOWN_PIECES, _KNOWN_LENGTH = 2**18, 64
 
 
 @dataclass(frozen=True)
@@ -129,22 +126,34 @@ def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encoder(vocabulary: Vocabulary) -> ChunkFunction:
-    merge = PieceMerger(vocabulary).merge
-    cached = lru_cache(_CACHED_PIECES)(merge)
-    added = sorted(vocabulary.added_ids, key=len, reverse=True)
-    at_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
+    merger = PairMerger(vocabulary.byte_ids, vocabulary.merges)
+    added = {text: np.int32(number).tobytes() for text, number in vocabulary.added_ids.items()}
+    longest_first = map(re.escape, sorted(added, key=len, reverse=True))
+    at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
     split = _piece_splitter()
-
-    def ids_of(text: str) -> np.ndarray:
-        packed = []
-        for place, part in enumerate(at_added.split(text)):
-            if place % 2:
-                packed.append(array("i", [vocabulary.added_ids[part]]).tobytes())
-            else:
-                packed += [cached(p) if len(p) <= _CACHED_LENGTH else merge(p) for p in split(part)]
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    return lambda texts: [ids_of(decoded(text)) for text in texts]
+    known = dict(added)
+
+    def pieces_of(text: bytes) -> list[str]:
+        pieces = []
+        for part in at_added.split(decoded(text)):
+            pieces += [part] if part in added else split(part)
+        return pieces
+
+    def ids_of(texts: list[bytes]) -> list[np.ndarray]:
+        nonlocal known
+        if len(known) > _KNOWN_PIECES:
+            # Frequent pieces are met early, so the first half is the better one to keep.
+            known = dict(islice(known.items(), _KNOWN_PIECES // 2)) | added
+        by_text = list(map(pieces_of, texts))
+        new = set(filterfalse(known.__contains__, chain.from_iterable(by_text)))
+        known.update(merger.merge(new))
+        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in by_text]
+        for piece in new:
+            if len(piece) > _KNOWN_LENGTH:
+                del known[piece]
+        return [np.frombuffer(ids, np.int32) for ids in packed]
+
+    return ids_of
 
 
 def _piece_splitter() -> Callable[[str], list[str]]:
@@ -157,53 +166,3 @@ def _piece_splitter() -> Callable[[str], list[str]]:
     in_first_plane = newer[: newer.index("\U000107bb")]
     needs_exact = re.compile(f"[{in_first_plane}\U00010000-\U0010ffff]").search
     return lambda text: (exact if needs_exact(text) else plain).findall(text)
-
-
-class PieceMerger:
-    """Applies a vocabulary's merges to single pieces."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._byte_ids = vocabulary.byte_ids
-        self._merged_ids = [merged for _, _, merged in vocabulary.merges]
-        self._ranks: list[dict[int, int]] = [{} for _ in vocabulary.token_bytes]
-        for rank, (left, right, _) in enumerate(vocabulary.merges):
-            self._ranks[left][right] = rank << _POSITION_BITS
-
-    def merge(self, piece: str) -> bytes:
-        """The piece's token ids, as 32-bit integers.
-
-        Leaf i holds the rank of the pair that starts at byte i, followed by i, and every inner node
-        the lower of its children. So the root names the leftmost pair of the lowest rank. Merging
-        it changes three leaves: its own, that of its right half and that of the token before.
-        """
-        ranks, merged_ids = self._ranks, self._merged_ids
-        ids = [*map(self._byte_ids.__getitem__, piece.encode()), None]
-        size = len(ids) - 1
-        tree = [_NO_MERGE] * size
-        tree += [ranks[ids[at]].get(ids[at + 1], _NO_MERGE) + at for at in range(size)]
-        for node in range(size - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-        while (root := tree[1]) < _NO_MERGE:
-            at = root & (1 << _POSITION_BITS) - 1
-            absorbed, before = following[at], preceding[at]
-            after = following[at] = following[absorbed]
-            preceding[after] = at
-            token = ids[at] = merged_ids[root >> _POSITION_BITS]
-            ids[absorbed] = None
-            _update(tree, size + absorbed, _NO_MERGE + absorbed)
-            if before >= 0:
-                _update(tree, size + before, ranks[ids[before]].get(token, _NO_MERGE) + before)
-            _update(tree, size + at, ranks[token].get(ids[after], _NO_MERGE) + at)
-        return array("i", [token for token in ids if token is not None]).tobytes()
-
-
-def _update(tree: list[int], node: int, value: int) -> None:
-    """Set a leaf and mend the minima above it, as far as they change."""
-    while node and tree[node] != value:
-        tree[node] = value
-        if (sibling := tree[node ^ 1]) < value:
-            value = sibling
-        node >>= 1
