@@ -6,7 +6,7 @@ tree; see `pair_trees`. Nothing is shuffled.
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, filterfalse, islice
 from pathlib import Path
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.pair_trees import PairMerger
-from tillroll.llm.texts import ChunkFunction, decoded, map_texts
+from tillroll.llm.texts import CHUNK_BYTES, ChunkFunction, decoded, map_texts, runs_within
 
 # How byte-level BPE splits a text into pieces, given the classes of letters and of numbers.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
@@ -99,19 +99,31 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Null gives null. Null or unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
-    token_bytes = pa.array([*vocabulary.token_bytes, b""], pa.large_binary())
-    unknown = len(vocabulary.token_bytes)
 
     @F.arrow_udf("string")
-    def joined(lists: pa.Array) -> pa.Array:
-        numbers = lists.values
-        is_known = pc.and_(pc.greater_equal(numbers, 0), pc.less(numbers, unknown))
-        pieces = token_bytes.take(pc.if_else(is_known, numbers, unknown).fill_null(unknown))
-        nested = pa.ListArray.from_arrays(lists.offsets, pieces)
-        texts = pc.binary_join(nested, pa.scalar(b"", pa.large_binary())).to_pylist()
-        return pc.if_else(lists.is_valid(), pa.array(map(decoded, texts), pa.string()), None)
-
-    return joined(ids)
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts_of = decoder(vocabulary)
+        for lists in batches:
+            for part in runs_within(4 * np.diff(lists.offsets), CHUNK_BYTES):
+                yield texts_of(lists[part])
+
+    return by_chunk(ids)
+
+
+def decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
+    """What `decode` runs on each chunk, for callers that are in a Python task already."""
+    token_bytes = pa.array([*vocabulary.token_bytes, b""])
+    unknown = len(vocabulary.token_bytes)
+
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        offsets = lists.offsets.to_numpy()
+        numbers = lists.values[offsets[0] : offsets[-1]].fill_null(unknown).to_numpy()
+        pieces = token_bytes.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], pieces), b"")
+        texts = pa.array(map(decoded, joined.to_pylist()), pa.string())
+        return pc.if_else(lists.is_valid(), texts, None)
+
+    return texts_of
 
 
 def tokenize_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

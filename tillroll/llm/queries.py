@@ -3,8 +3,9 @@
 Where SQL can state a result, it stands beside the query, in DuckDB's dialect.
 """
 
-import hashlib
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,19 +90,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
+    model = vocabulary()
 
-    @F.arrow_udf("string")
-    def sha256_of_ids(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+    # An iterator function like the encoder, so Spark runs both in one Python worker.
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digests(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts_of = bpe.decoder(model)
+        for lists in chunks:
+            yield pa.array(
+                {
+                    "n_tokens": len(ids),
+                    "ids_sha256": sha256(ids.values.to_numpy().astype("<u4")).hexdigest(),
+                    "decoded_sha256": sha256(text.as_buffer()).hexdigest(),
+                }
+                for ids, text in zip(lists, texts_of(lists))
+            )
 
-    model = vocabulary()
-    return bpe.tokenize_documents(read(spark, data_dir, "documents"), model).select(
-        "doc_id",
-        "n_tokens",
-        sha256_of_ids("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", model), 256).alias("decoded_sha256"),
-    )
+    docs = read(spark, data_dir, "documents")
+    digested = docs.select("doc_id", digests(bpe.encode("text", model)).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +143,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that share four fifths of their words with earlier ones."""
+    """Each document without the lines that have a Jaccard similarity of 0.8 with earlier ones."""
     return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 
