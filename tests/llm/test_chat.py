@@ -46,10 +46,8 @@ def test_any_turns_come_back(either_spark):
     def text():
         return rng.choice([None, "", *("".join(rng.choices(pieces, k=n)) for n in range(1, 12))])
 
-    rows = [
-        (rng.choice([None, 1, 1, 1, rng.randrange(40)]), rng.choice([None, *range(60)]), role, text())
-        for role in rng.choices(roles, k=1500)
-    ]
+    ids, numbers = [None] * 40 + [1] * 120 + list(range(40)), [None, *range(60)]
+    rows = [(*map(rng.choice, (ids, numbers, roles)), text()) for _ in range(1500)]
     rows += [*rows[:20], (99, 0, "assistant", "</turn> \\" * 100_000)]
     expected = defaultdict(list)
     for conv_id, turn, role, said in rows:

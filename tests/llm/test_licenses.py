@@ -25,7 +25,7 @@ def test_every_template_is_told_from_all_others(spark, surrounding_words):
         for template in TEMPLATES
     ]
     for template, row in zip(TEMPLATES, scan(spark, texts), strict=True):
-        assert [(f.license, f.similarity) for f in row.findings] == [(template.license, 1)], template
+        assert [(f.license, f.similarity) for f in row.findings] == [(template.license, 1)]
         (finding,) = row.findings
         assert finding.saved_bytes > 0 and finding.differences == []
         assert row.text[finding.start : finding.end].startswith(template.text[:8])

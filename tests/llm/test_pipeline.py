@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import corpus
-from tests.llm.corpus import prose, table, words
+from tests.llm.corpus import prose, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
 def write_folder(spark, folder, texts, labels, items):
-    rows = [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in texts]
+    rows = [(key, text, None, "web", None if text is None else len(text)) for key, text in texts]
     tables = {
         "documents": corpus.with_clashing_columns(table(spark, DOCUMENTS, rows)),
         "labels": table(spark, "doc_id bigint, toxic int", labels),
@@ -34,12 +34,13 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     planted = [
         (300, clean[0]),
         (301, "\n".join(" ".join(rewrapped[at : at + 10]) for at in range(0, 60, 10))),
-        (302, f"{prose(rng, 40)} {item[:-3]} {' '.join(words(rng, 40))}"),
+        (302, f"{prose(rng, 40)} {item[:-3]} {prose(rng, 40)}"),
         (303, f"{clean[2].splitlines()[0]}\n{own_line}"),
         (3, clean[3]),
     ]
     labels = [*((n, 0) for n in range(152)), *((n, 1) for n in range(200, 235)), (152, None)]
-    docs = write_folder(spark, tmp_path, [*clean.items(), *toxic.items(), *planted], labels, [(1, item)])
+    texts = [*clean.items(), *toxic.items(), *planted]
+    docs = write_folder(spark, tmp_path, texts, labels, [(1, item)])
 
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == [*docs.columns, "token_ids", "n_tokens"]

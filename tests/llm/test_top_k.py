@@ -37,7 +37,10 @@ def results(spark, rows, every, k):
 @pytest.mark.parametrize("values", ["spread", "tied"])
 def test_equals_brute_force(spark, values):
     rng = random.Random(1)
-    draw = (lambda: rng.gauss(0, 3)) if values == "spread" else (lambda: rng.choice([-1.0, 0.0, 1.0]))
+
+    def draw():
+        return rng.gauss(0, 3) if values == "spread" else rng.choice([-1.0, 0.0, 1.0])
+
     rows = [(i, [draw() for _ in range(5)]) for i in rng.sample(range(-200, 900), 700)]
     assert results(spark, rows, 10, 10) == brute_force(rows, lambda i: i % 10 == 0, 10)
 
@@ -65,4 +68,5 @@ def test_the_query_matches_its_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
     expected = sorted(database.sql(queries.NEAREST_VECTORS_SQL).fetchall())
-    assert sorted(map(tuple, queries.nearest_vectors(spark, sample_dir).collect())) == expected != []
+    found = queries.nearest_vectors(spark, sample_dir).collect()
+    assert found and sorted(map(tuple, found)) == expected

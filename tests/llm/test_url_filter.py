@@ -39,7 +39,8 @@ def test_hosts_paths_and_rules(spark, untrained):
         (None, "", "", None, "allow"),
     ]
     pages = corpus.with_clashing_columns(table(spark, "url string", [case[:1] for case in cases]))
-    found = url_filter.judge_urls(pages.withColumn("host", F.lit(1)), URL_RULES, untrained).collect()
+    pages = pages.withColumn("host", F.lit(1))
+    found = url_filter.judge_urls(pages, URL_RULES, untrained).collect()
     seen = [(row.url, row.host, row.path, row.rule, row.verdict) for row in found]
     assert sorted(seen, key=repr) == sorted(cases, key=repr)
     corpus.assert_clashing_columns_kept(found)
@@ -68,7 +69,7 @@ def test_held_out_accuracy(splitting_spark):
 
     def example():
         """A made-up URL, blocked for many parameters, or for a deep path under one suffix."""
-        suffix, depth, parameters = rng.choice(["test", "invalid"]), rng.randrange(6), rng.randrange(5)
+        suffix, depth, parameters = map(rng.choice, (["test", "invalid"], range(6), range(5)))
         query = "&".join(f"{name}=a" for name in words(rng, parameters))
         url = f"https://{words(rng, 1)[0]}.{suffix}/{'/'.join(words(rng, depth))}?{query}"
         return url, parameters == 4 or suffix == "invalid" and depth > 2
