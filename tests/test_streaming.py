@@ -168,7 +168,7 @@ def test_a_stray_file_stops_the_stream_until_it_is_replaced(spark, tmp_path, del
     job, feed = EntryIngest(spark, f"{tmp_path}/store"), tmp_path / "feed"
     deliver(job, [entry(1)])
     write_rows(feed / "1.parquet", CODED_LEDGER, postings("a 2020-01-01 Purchase 1"))
-    with pytest.raises(StreamingQueryException, match="has no 'entry_id'"):
+    with pytest.raises(SchemaMismatch, match="1.parquet: 'entry_id' is missing"):
         job.catch_up(Feed(str(feed)))
     write_rows(feed / "1.parquet", job.feed_schema, [entry(2)])
     assert sorted(row.entry_id for row in job.catch_up(Feed(str(feed))).collect()) == [1, 2]
