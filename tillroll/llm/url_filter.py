@@ -163,8 +163,9 @@ def _features(block_rate: float) -> dict[str, Column]:
     }
     for kind in _SUFFIXES:
         urls, blocked = F.zeroifnull(f"{kind}_urls"), F.zeroifnull(f"{kind}_blocked")
-        features[f"{kind}_count"] = urls
-        features[f"{kind}_block_rate"] = (blocked + _SMOOTHING * block_rate) / (urls + _SMOOTHING)
+        excess = (blocked - block_rate * urls) / (urls + _SMOOTHING)
+        # Only what speaks against a suffix counts, so one never seen is taken for a harmless one.
+        features[f"{kind}_excess_blocked"] = F.greatest(excess, F.lit(0.0))
     return features
 
 
