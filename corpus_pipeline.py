@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py DATA_DIR OUTPUT
 
 DATA_DIR holds `documents`, `labels` and `benchmark`. Every stage works on all that the one before
-it kept, and all but the last return the columns of the documents.
+it kept, and all but the last return the columns of the documents. Other columns, whatever their
+names and nulls, are carried along, and an empty table gives an empty one.
 """
 
 import argparse
@@ -24,12 +25,19 @@ from tillroll.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels finds toxic."""
+    """Drop the documents that a model learned from the folder's labels finds toxic.
+
+    Null and empty texts stay, long ones are judged whole, and repeated rows share their fate.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that repeat earlier ones, and documents that had no others; recount `n_chars`."""
+    """Drop lines that repeat earlier ones, and documents that had no others; recount `n_chars`.
+
+    Null and empty texts stay unchanged. Of equal lines, the one under the smallest id stays.
+    Repeated rows are one document, and each gets its result.
+    """
     kept = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return kept
@@ -37,17 +45,23 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words, null included, all stay. Of repeated rows with words, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` and `n_tokens`."""
+    """Add `token_ids` and `n_tokens`. Null and empty texts get none; no text is truncated."""
     return tokenize_documents(docs, queries.vocabulary())
 
 
@@ -61,13 +75,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet in between.
-
-    Documents with a null or empty text pass every filter and get no tokens. No text is cut for its
-    length. Of repeated rows with words, one stays. Nulls in other columns, and other columns of any
-    name, are carried along, except that `token_ids` and `n_tokens` are replaced. An empty table
-    gives an empty one.
-    """
+    """Apply the stages to the folder's documents, storing each result as Parquet in between."""
 
     def through_stages() -> DataFrame:
         docs = queries.read(spark, sf_dir, "documents")
