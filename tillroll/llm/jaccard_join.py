@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.segments import BAND_MASK, Segmentation
+from tillroll.llm.own_subsets import count_own_subsets, holder_of
+from tillroll.llm.segments import Segmentation
 from tillroll.llm.texts import as_fraction, digest, map_texts
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import null_safe_join, spread_join
@@ -100,27 +101,15 @@ def _of_each_text(function: Callable[[bytes], object], result_type: str) -> Colu
 
 def _contested_sets(texts: DataFrame, outlines: DataFrame, scheme: Segmentation) -> DataFrame:
     """Each different text that has too few subsets of its own in some band, under a `node` id."""
-    holder = F.xxhash64("digest").alias("holder")
-    subsets = F.explode(_of_each_text(scheme.filled_subsets, "array<bigint>")).alias("signature")
-    own_subsets = (
-        texts.select(holder, subsets)
-        .groupBy("signature")
-        .agg(F.min("holder").alias("holder"), F.max("holder").alias("last_holder"))
-        .where("holder = last_holder")
-        .groupBy("holder", F.col("signature").bitwiseAND(BAND_MASK).cast("int").alias("band"))
-        .agg(F.count("*").alias("own"))
-    )
-    needs = (
-        outlines.select("doc_id", "digest", "size", F.explode("needed").alias("band", "needed"))
-        .groupBy("digest", "size", "band", "needed")
-        .agg(F.min("doc_id").alias("doc_id"))
-    )
+    in_bands = outlines.select("*", F.explode("needed").alias("band", "count"))
+    by_band = dict(in_bands.groupBy("band").sum("count").collect())
+    needs = in_bands.groupBy("digest", "size", "band", "count").agg(F.min("doc_id").alias("doc_id"))
     # Should two texts ever get the same holder, the count is neither's, and both are kept.
     is_alone = F.count("*").over(Window.partitionBy("holder", "band")) == 1
     contested = (
-        needs.select("*", holder)
-        .join(own_subsets, ["holder", "band"], "left")
-        .withColumn("is_free", is_alone & (F.zeroifnull("own") >= F.col("needed")))
+        needs.withColumn("holder", holder_of("digest"))
+        .join(count_own_subsets(texts, scheme, by_band), ["holder", "band"], "left")
+        .withColumn("is_free", is_alone & (F.zeroifnull("own") >= F.col("count")))
         .where("not is_free")
         .select("doc_id", "digest", "size")
         .distinct()
