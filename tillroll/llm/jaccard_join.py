@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.list_probing import pairs_within_reach
 from tillroll.llm.own_subsets import count_own_subsets, holder_of
 from tillroll.llm.segments import Segmentation
 from tillroll.llm.texts import as_fraction, digest, map_texts
@@ -31,7 +32,6 @@ _ENTRIES = """array<struct<
     band: int, subsets: int, spare: int, segments: array<int>, signatures: array<bigint>,
     sample: array<bigint>, parity: array<bigint>
 >>"""
-_LIST = ["signature", "is_deletion"]
 
 # About 100 MB in a Python worker.
 _LINKS_PER_TASK = 500_000
@@ -39,8 +39,6 @@ _LINKS_PER_TASK = 500_000
 _CHEAP_PROBE = 256
 # ...or once a pass over their heads alone leaves more than this share of the cost.
 _STALLED = 0.9
-# Longer lists are stored in several pieces.
-_LIST_PIECE = 1024
 
 
 def near_duplicate_groups(
@@ -140,7 +138,7 @@ def _components(sets: DataFrame, scheme: Segmentation) -> DataFrame:
             return groups
         open_nodes = probes.select("node").distinct()
         if cost <= lists * _CHEAP_PROBE or cost > last_cost * _STALLED:
-            return groups_after(_within_reach(_whole_lists(probes, index), index, scheme))
+            return groups_after(pairs_within_reach(probes, index, scheme))
         at_random = probes.withColumn("rank", F.xxhash64("node", F.lit(len(links))))
         groups, last_cost = groups_after(_list_heads(at_random)), cost
 
@@ -153,7 +151,7 @@ def _postings(index: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
-    """The lists that each set has to probe, with their `cost` and `length`.
+    """The lists that each set has to probe, with their `cost`.
 
     A segment shows its first difference by probing for equal subsets. It shows its second by also
     probing for its subset among the deletions and for its deletions among the subsets. The dearest
@@ -167,7 +165,6 @@ def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(~is_deletion, 1 / F.col("members"))).alias("as_subset"),
             F.sum(F.when(is_deletion, 1 / F.col("members"))).alias("as_deletion"),
-            F.count("*").alias("length"),
             (F.min("group") != F.max("group")).alias("is_mixed"),
         )
         .where("is_mixed and as_subset is not null")
@@ -182,7 +179,7 @@ def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
     options = F.inline(F.array(among_subsets.cast(probe), among_deletions.cast(probe)))
     possible = (
         spread_join(own, lists.hint("shuffle_hash"), ["signature"], spread_by="node")
-        .select("node", "band", "spare", "segment", "signature", "length", options)
+        .select("node", "band", "spare", "segment", "signature", options)
         .where("cost is not null")
         .repartition("node")
     )
@@ -193,7 +190,7 @@ def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
         possible.withColumn("price", F.sum("cost").over(through_step))
         .withColumn("dearness", F.dense_rank().over(dearest))
         .where("dearness > spare and cost > 0")
-        .select("node", "band", *_LIST, "cost", "length")
+        .select("node", "band", "signature", "is_deletion", "cost")
         .join(sets.hint("shuffle_hash"), "node")
     )
 
@@ -219,50 +216,6 @@ def _list_heads(probes: DataFrame) -> DataFrame:
     return met.groupBy("node", "band").agg(F.mode("other").alias("other")).drop("band").distinct()
 
 
-def _whole_lists(probes: DataFrame, index: DataFrame) -> DataFrame:
-    """Every candidate pair across components. Either set would find it; only one of them looks.
-
-    That is the one in the smaller component. Lists are stored by component, with all the single
-    sets together, so a set passes over its own component without reading it.
-    """
-    sets = probes.select("node", "group", "members").distinct()
-    probed = materialize(probes.select(*_LIST, "length").distinct())
-    postings = _postings(index, materialize(sets)).select(*_LIST, *sets.columns)
-    component = F.when(F.col("members") > 1, F.struct("members", "group"))
-    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("length") / _LIST_PIECE)).alias("piece")
-    lists = materialize(
-        spread_join(postings, probed.hint("shuffle_hash"), _LIST, spread_by="node")
-        .groupBy(*_LIST, piece, component.alias("owner"))
-        .agg(F.collect_list("node").alias("others"))
-    )
-    later_singles = F.filter("others", lambda other: other > F.col("node"))
-    others = F.when(F.isnull("owner"), later_singles).otherwise(F.col("others"))
-    return (
-        spread_join(probes, lists, _LIST, spread_by="node")
-        .where(component.isNull() | (component < F.col("owner")))
-        .groupBy("node", "band", "piece")
-        .agg(F.array_distinct(F.flatten(F.collect_list(others))).alias("others"))
-        .select("node", "band", F.explode("others").alias("other"))
-    )
-
-
-def _within_reach(pairs: DataFrame, index: DataFrame, scheme: Segmentation) -> DataFrame:
-    """The pairs that sizes and parities don't rule out. These are far smaller than the texts."""
-    own = index.select("node", "band", "size", "parity")
-    others = own.toDF("other", "band", "other_size", "other_parity")
-    flips = F.zip_with("parity", "other_parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    by_parity = F.aggregate(flips, F.lit(0), lambda total, more: total + more)
-    differences = F.greatest(by_parity, F.abs(F.col("size") - F.col("other_size")))
-    part, whole = scheme.threshold.as_integer_ratio()
-    return (
-        spread_join(materialize(pairs), others, ["other", "band"], spread_by="node")
-        .join(own, ["node", "band"])
-        .where(differences * (whole + part) <= F.expr("size + other_size") * (whole - part))
-        .select("node", "other")
-        .distinct()
-    )
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, scheme: Segmentation) -> DataFrame:
     @F.arrow_udf("boolean")
     def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:

@@ -12,8 +12,8 @@ from fractions import Fraction
 import numpy as np
 import xxhash
 
-# The lowest bits of a signature name its size band.
-BAND_MASK = 63
+# The lowest bits of a signature name its size band, and the next bit is always 0.
+BAND_MASK = 31
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Segments beyond those that the bound needs, so that empty and common ones can be passed over.
@@ -23,10 +23,10 @@ _PARITY_BITS_PER_SHINGLE = 4
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
-    """Hash 64-bit values again, and leave the bits of the band free."""
+    """Hash 64-bit values again, and leave their lowest bits free."""
     for _ in range(2):
         values = (values ^ (values >> np.uint64(32))) * _MULTIPLIER
-    return values & ~np.uint64(BAND_MASK)
+    return values & ~np.uint64(2 * BAND_MASK + 1)
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class Segmentation:
             return {}
         largest = size * self.threshold.denominator // self.threshold.numerator
         bands = range((size - 1).bit_length(), (largest - 1).bit_length() + 1)
-        return {band: self._most_differences(size + min(largest, 2**band)) + 1 for band in bands}
+        return {band: self.most_differences(size + min(largest, 2**band)) + 1 for band in bands}
 
     def outline(self, text: bytes) -> dict:
         """The size of the text's set, and its `differences_needed`."""
@@ -99,7 +99,8 @@ class Segmentation:
             )
         return entries
 
-    def _most_differences(self, both_sizes: int) -> int:
+    def most_differences(self, both_sizes: int | np.ndarray) -> int | np.ndarray:
+        """In how many shingles two similar sets can differ, given the sum of their sizes."""
         part, whole = self.threshold.as_integer_ratio()
         return both_sizes * (whole - part) // (whole + part)
 
@@ -114,7 +115,7 @@ class Segmentation:
 
     def _subsets(self, hashes: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
         """Each segment's signature, a sum of hashes from which one can be taken out again."""
-        needed = self._most_differences(2 * 2**band) + 1
+        needed = self.most_differences(2 * 2**band) + 1
         count = int(needed * (1 + _SPARE_SHARE)) + _SPARE_SEGMENTS
         segment_of = (hashes >> np.uint64(32)).astype(np.int64) * count >> 32
         signatures = _scramble(np.arange(1, count + 1, dtype=np.uint64)) + np.uint64(band)
