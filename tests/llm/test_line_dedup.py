@@ -27,13 +27,18 @@ def brute_force(rows, threshold):
     return result
 
 
-def results(docs, threshold=0.8):
-    found = dedup_lines(docs, threshold, counters=512).collect()
+@pytest.fixture(params=[False, True], ids=["functions", "numpy"])
+def with_numpy(request):
+    return request.param
+
+
+def results(docs, with_numpy, threshold=0.8):
+    found = dedup_lines(docs, threshold, 512, with_numpy).collect()
     return {row.doc_id: (row.text, row.removed_lines) for row in found}
 
 
 @pytest.mark.parametrize(("session", "threshold"), [("spark", "4/5"), ("splitting_spark", "3/5")])
-def test_equals_brute_force(request, session, threshold):
+def test_equals_brute_force(request, with_numpy, session, threshold):
     rng = random.Random(1)
     sizes = [1, 2, 3, 4, 5, 8, 9, 10, 15, 20, 40, 300]
     originals = [words(rng, size, among) for size in sizes for among in (WORDS, WORDS[:12])]
@@ -49,10 +54,10 @@ def test_equals_brute_force(request, session, threshold):
     assert sum(len(removed) for _, removed in expected.values()) > 100
     assert sum(len(text.splitlines()) for text, _ in expected.values()) > 50
     docs = documents(request.getfixturevalue(session), rows)
-    assert results(docs, float(Fraction(threshold))) == expected
+    assert results(docs, with_numpy, float(Fraction(threshold))) == expected
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, with_numpy):
     long_line = " ".join(f"w{number}" for number in range(50_000))
     many_lines = "\n".join(f"only{number}" for number in range(20_000))
     cases = [
@@ -70,13 +75,13 @@ def test_odd_rows(spark):
         (9, f"{many_lines}\n{long_line} more", many_lines, [20_000]),
     ]
     docs = corpus.with_clashing_columns(documents(spark, [case[:2] for case in cases]))
-    found = dedup_lines(docs, counters=512).collect()
+    found = dedup_lines(docs, counters=512, with_numpy=with_numpy).collect()
     seen = [(row.doc_id, row.text, row.removed_lines) for row in found]
     assert sorted(seen, key=repr) == sorted([(c[0], c[2], c[3]) for c in cases], key=repr)
     corpus.assert_clashing_columns_kept(found)
 
 
-def test_a_large_group_of_near_copies_is_not_paired_off(spark, monkeypatch):
+def test_a_large_group_of_near_copies_is_not_paired_off(spark, with_numpy, monkeypatch):
     shared = prose(random.Random(2), 40)
     compared, verified = [], line_dedup._verified
 
@@ -86,11 +91,11 @@ def test_a_large_group_of_near_copies_is_not_paired_off(spark, monkeypatch):
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
     rows = [(n, f"{shared} own{n}") for n in range(2000)] + [(-1, None), (-2, " \n")]
-    kept = drop_repeated_lines(documents(spark, rows), counters=512)
+    kept = drop_repeated_lines(documents(spark, rows), counters=512, with_numpy=with_numpy)
     assert kept.columns == ["doc_id", "text"]
     assert {row.doc_id for row in kept.collect()} == {0, -1, -2}
     assert sum(compared) < 20 * len(rows)
 
 
-def test_empty_table(spark):
-    assert results(documents(spark, [])) == {}
+def test_empty_table(spark, with_numpy):
+    assert results(documents(spark, []), with_numpy) == {}

@@ -1,19 +1,22 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly.
 
 This is an exact set-similarity self-join (Xiao, Wang, Lin and Yu, "Efficient similarity joins for
-near duplicate detection", 2008), in DataFrame functions only. With every line's words ordered from
-rare to common, two similar lines must share a word within a short prefix of both. Lines that meet
-on such a word pass a length, a positional and a parity filter, and are then compared word by word.
+near duplicate detection", 2008). With every line's words ordered from rare to common, two similar
+lines must share a word within a short prefix of both. Lines that meet on such a word pass a length,
+a positional and a parity filter, and are then compared word by word; see `line_words`.
 
 A line needs only one earlier match to go, so the pairs within a group of copies are never listed.
 """
 
 import math
 from fractions import Fraction
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm import line_words, line_words_numpy
+from tillroll.llm.line_words import SEPARATORS, passes_filters
 from tillroll.llm.texts import as_fraction, digest, let, or_empty
 from tillroll.operators.skew import estimate_key_sizes, null_safe_join, spread_join
 from tillroll.sources.scratch import materialize, materialize_result
@@ -23,53 +26,53 @@ _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _SKETCH = ["size", "parity", "half"]
 
-# A token is a word's frequency class followed by this many bits of its hash.
-_HASH_BITS = 40
-# Beyond this many words, a line needs a second parity map to be told from unrelated ones.
-_LONG_LINE = 72
 # Each probing pass takes this many times the lines of the pass before.
 _GROWTH = 16
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 2**20) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, threshold: float = 0.8, counters: int = 2**20, with_numpy: bool = False
+) -> DataFrame:
     """The documents with `text` rid of repeated lines, and `removed_lines`: their numbers from 0.
 
     A line is the set of its lower-cased words, split at spaces, tabs and carriage returns. It goes
     if its Jaccard similarity with any earlier line, kept or not, reaches `threshold`. Lines are
     ordered by `doc_id` (null first) and then by position, so repeats within a document go too.
     Words are counted over the whole corpus in `counters` hashed counters, a power of two that only
-    affects speed.
+    affects speed. By default only DataFrame functions are used; `with_numpy` gives the same result
+    in less CPU time.
 
     Lines without words always stay, so null and empty texts are unchanged. Texts and lines of any
     length are read whole. Rows equal in id and text are one document and all get its result; other
     rows that share an id are ordered by a hash of their text. An empty table gives an empty one.
     Other columns are kept whatever their name, except that `removed_lines` is replaced.
     """
-    edited = _edited(docs, threshold, counters)
+    edited = _edited(docs, threshold, counters, with_numpy, keep_emptied=True)
     row = F.col("row").withField("removed_lines", F.col("removed"))
     return edited.select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, counters: int = 2**20
+    docs: DataFrame, threshold: float = 0.8, counters: int = 2**20, with_numpy: bool = False
 ) -> DataFrame:
     """As `dedup_lines`, but with no added column and without documents that lose all words."""
-    return _edited(docs, threshold, counters, keep_emptied=False).select("row.*")
+    return _edited(docs, threshold, counters, with_numpy, keep_emptied=False).select("row.*")
 
 
 def _edited(
-    docs: DataFrame, threshold: float, counters: int, keep_emptied: bool = True
+    docs: DataFrame, threshold: float, counters: int, with_numpy: bool, keep_emptied: bool
 ) -> DataFrame:
     """Each `row` with its new text, and the numbers of the `removed` lines."""
     ratio = as_fraction(threshold)
     version = F.xxhash64("text").alias("version")
     texts = docs.select("doc_id", version, "text")
-    kept = materialize_result(docs.sparkSession, lambda: _kept_lines(texts, ratio, counters))
+    words = line_words_numpy if with_numpy else line_words
+    kept = materialize_result(docs.sparkSession, lambda: _kept_lines(texts, ratio, counters, words))
 
     rows = docs.select("doc_id", version, F.struct("*").alias("row"))
     joined = null_safe_join(rows, kept.hint("shuffle_hash"), _DOCUMENT, "left")
     if not keep_emptied:
-        had_no_words = ~or_empty("row.text").rlike("[^ \t\r\n]")
+        had_no_words = ~or_empty("row.text").rlike(f"[^{SEPARATORS}\n]")
         joined = joined.where(F.isnotnull("kept") | had_no_words)
     edits = F.inline(F.array(let(F.split("row.text", "\n"), _with_kept_lines)))
     text = F.when(F.isnotnull("row.text"), F.col("text"))
@@ -89,25 +92,20 @@ def _with_kept_lines(lines: Column) -> Column:
     return let(removed, without)
 
 
-def _kept_lines(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
+def _kept_lines(
+    texts: DataFrame, threshold: Fraction, counters: int, words: ModuleType
+) -> DataFrame:
     """For each document, the numbers of the lines with words that match no earlier line."""
-    lines = materialize(_distinct_lines(texts, threshold, counters))
-    suspects = materialize(_in_order_with_text(_screen(lines, threshold), texts))
-    repeats = suspects.join(_later_matches(suspects, threshold), "line_id", "left_semi")
+    lines = materialize(_distinct_lines(words.with_sketches(_lines(texts), threshold, counters)))
+    suspects = materialize(_in_order_with_text(_screen(lines, threshold, words), texts))
+    matched = _later_matches(suspects, threshold, words.are_similar(threshold))
+    repeats = suspects.join(matched, "line_id", "left_semi")
     kept = null_safe_join(lines.select(*_PLACE), repeats.select(*_PLACE), _PLACE, "left_anti")
     return kept.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("kept"))
 
 
 def _has_words(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r")) != ""
-
-
-def _fields(line: Column) -> Column:
-    """The line's words, and an empty string wherever two separators meet."""
-    for separator in "\t\r":
-        line = F.replace(line, F.lit(separator), F.lit(" "))
-    # Splitting at a fixed character takes a third of the time that a pattern does.
-    return F.split(F.lower(line), " ")
+    return F.btrim(line, F.lit(SEPARATORS)) != ""
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -115,113 +113,30 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select(*_DOCUMENT, numbered).where(_has_words(F.col("line")))
 
 
-def _counter(hashed: Column, counters: int) -> Column:
-    return hashed.bitwiseAND(counters - 1).cast("int")
-
-
-def _frequency_classes(texts: DataFrame, counters: int) -> DataFrame:
-    """One row with an array of one byte per counter, which ascends with the words counted there."""
-    words = _lines(texts).select(F.explode(_fields(F.col("line"))).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64("word"), counters).alias("counter")).count()
-    every_counter = texts.sparkSession.range(counters).withColumn("count", F.lit(1))
-    frequency = F.floor(2 * F.log2(F.sum("count"))).alias("class")
-    by_counter = counts.union(every_counter).groupBy("counter").agg(frequency)
-    in_order = F.sort_array(F.collect_list(F.col("counter") * 128 + F.col("class")))
-    classes = F.transform(in_order, lambda packed: (packed % 128).cast("tinyint"))
-    return materialize(by_counter.agg(classes.alias("classes")))
-
-
-def _distinct_lines(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
-    """Each different line once: where it first occurs, its sketch and its prefix, but no text.
-
-    Spark interprets whatever stands inside a lambda or its arguments, so the hashes are made a
-    column first, by a generator of one row, and the lambdas do as little as they can.
-    """
-
-    def token(hashed: Column) -> Column:
-        frequency = F.get("classes", _counter(hashed, counters)).cast("bigint")
-        return F.shiftleft(frequency, _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
-
-    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
-    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-    size = F.size("hashes").cast("bigint")
-    may_miss = F.col("size") * (threshold.denominator - threshold.numerator) / threshold.denominator
-    described = (
-        _lines(texts)
-        .withColumn("hashes", F.explode(F.array(hashes)))
-        # A lambda may not name a subquery. Used only once, this column is inlined, not copied.
-        .withColumn("classes", _frequency_classes(texts, counters).scalar())
-        .select(
-            *_PLACE,
-            digest("line").alias("digest"),
-            size.alias("size"),
-            _parity(F.col("hashes")).alias("parity"),
-            F.when(size > _LONG_LINE, _parity(F.col("hashes"), negative_only=True)).alias("half"),
-            F.sort_array(F.transform("hashes", token)).alias("tokens"),
-        )
-        .withColumn("prefix", F.slice("tokens", 1, may_miss.cast("int") + 1))
-    )
+def _distinct_lines(sketched: DataFrame) -> DataFrame:
+    """Each different line once: where it first occurs and its sketch, but no text."""
+    described = sketched.select(digest("line").alias("digest"), *_PLACE, *_SKETCH, "prefix")
     occurrence = F.row_number().over(Window.partitionBy("digest").orderBy(*_PLACE))
     earliest = described.withColumn("occurrence", occurrence).where("occurrence = 1")
     line_id = F.monotonically_increasing_id().alias("line_id")
     return earliest.select(line_id, *_PLACE, *_SKETCH, "prefix")
 
 
-def _parity(hashes: Column, negative_only: bool = False) -> Column:
-    """A map of 64 bits, of which each word, or each with a negative hash, flips one.
-
-    Two lines differ in at least as many words as their maps do in bits (Sandes, Teodoro and Melo,
-    "Bitmap filter", 2020).
-    """
-
-    def flip(bits: Column, hashed: Column) -> Column:
-        one = F.shiftrightunsigned(hashed, 63) if negative_only else F.lit(1).cast("bigint")
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, hashed.bitwiseAND(63)))
-
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
-
-
 def _postings(lines: DataFrame) -> DataFrame:
     """One row per prefix token; `rest` counts the line's tokens from that one on."""
     tokens = lines.select("line_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
     return tokens.withColumn("rest", F.col("size") - F.col("position")).drop("position")
 
 
-def _suffices(overlap: Column, threshold: Fraction) -> Column:
-    """Whether the lines `own` and `other` of a join are similar if they share so many words."""
-    part, whole = threshold.as_integer_ratio()
-    return overlap * (whole + part) >= (F.col("own.size") + F.col("other.size")) * part
-
-
-def _passes_filters(threshold: Fraction) -> Column:
-    """Whether all upper bounds on the overlap suffice, if this is the first shared token."""
-
-    def overlap_if(differences: Column) -> Column:
-        return F.shiftright(F.col("own.size") + F.col("other.size") - differences, 1)
-
-    flips, in_half = F.expr("own.parity ^ other.parity"), F.expr("own.half ^ other.half")
-    by_halves = F.zeroifnull(F.bit_count(in_half) + F.bit_count(flips.bitwiseXOR(in_half)))
-    by_length = F.least("own.size", "other.size")
-    by_position = F.least("own.rest", "other.rest")
-    # The first test is the one that nearly all pairs fail.
-    return _suffices(overlap_if(F.bit_count(flips)), threshold) & _suffices(
-        F.least(by_length, by_position, overlap_if(by_halves)), threshold
-    )
-
-
-def _screen(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The lines that pass the filters with any other. A semi-join finds them and lists no pairs.
+def _screen(lines: DataFrame, threshold: Fraction, words: ModuleType) -> DataFrame:
+    """The lines that pass the filters with any other, found without listing pairs.
 
     The lines of a token too frequent for one task all count as such; later joins salt that token.
     """
     postings = _postings(lines)
     is_hot = estimate_key_sizes(postings, ["token"]).is_hot()
-    usual = postings.where(~is_hot)
-    meets = F.expr("own.token = other.token and own.line_id != other.line_id")
-    # The two sides have the same plan, so they read one shuffle.
-    others = usual.hint("merge").alias("other")
-    found = usual.alias("own").join(others, _passes_filters(threshold) & meets, "left_semi")
-    ids = found.union(postings.where(is_hot)).select("line_id").distinct()
+    found = words.suspects_among(postings.where(~is_hot), threshold)
+    ids = found.union(postings.where(is_hot).select("line_id")).distinct()
     return lines.join(materialize(ids), "line_id", "left_semi")
 
 
@@ -242,7 +157,7 @@ def _in_order_with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return once.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _later_matches(lines: DataFrame, threshold: Fraction, are_similar: Column) -> DataFrame:
     """The `line_id` of every line that is similar to an earlier one.
 
     Lines without a match probe ever larger random shares of the index, and at last all of it. A
@@ -256,22 +171,20 @@ def _later_matches(lines: DataFrame, threshold: Fraction) -> DataFrame:
         share = postings.where(F.xxhash64("line_id") % _GROWTH**step == 0)
         probes = postings.join(matched, "line_id", "left_anti")
         met = spread_join(share.alias("other"), probes.alias("own"), ["token"], spread_by="line_id")
-        passed = met.where(_passes_filters(threshold) & F.expr("other.line_id < own.line_id"))
+        passed = met.where(passes_filters(threshold) & F.expr("other.line_id < own.line_id"))
         later = F.col("own.line_id").alias("later")
         likeliest = F.expr("min_by(other.line_id, bit_count(own.parity ^ other.parity)) line_id")
         if step:
             pairs = passed.groupBy(later).agg(likeliest)
         else:
             pairs = passed.select(later, "other.line_id").distinct()
-        matched = matched.union(materialize(_verified(materialize(pairs), lines, threshold)))
+        matched = matched.union(materialize(_verified(materialize(pairs), lines, are_similar)))
     return matched
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, are_similar: Column) -> DataFrame:
     """The `later` lines, as `line_id`, that are similar to the `line_id` they are paired with."""
     texts = lines.select("line_id", "size", "line")
     earlier = spread_join(pairs, texts, ["line_id"], spread_by="later").alias("other")
     both = earlier.join(texts.alias("own"), F.expr("later = own.line_id"))
-    shared = F.array_intersect(_fields(F.col("own.line")), _fields(F.col("other.line")))
-    overlap = F.size(F.array_remove(shared, "")).cast("bigint")
-    return both.where(_suffices(overlap, threshold)).select("own.line_id").distinct()
+    return both.where(are_similar).select("own.line_id").distinct()

@@ -144,9 +144,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that have a Jaccard similarity of 0.8 with earlier ones."""
-    return dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs, with_numpy=True)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document states, where it does so and in what words."""
-    return scan_licenses(read(spark, data_dir, "documents")).select("doc_id", "licenses", "findings")
+    docs = read(spark, data_dir, "documents")
+    return scan_licenses(docs).select("doc_id", "licenses", "findings")

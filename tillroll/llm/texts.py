@@ -14,7 +14,10 @@ from pyspark.sql.types import DataType
 # Working on a text can take a hundred times its size, and Spark bounds a batch at tens of MB.
 CHUNK_BYTES = 2**20
 
-ChunkFunction = Callable[[list[bytes]], list]
+# 2^64 divided by the golden ratio, the usual multiplier for hashing.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+ChunkFunction = Callable[[list[bytes]], list | pa.Array]
 
 
 def map_texts(text: Column | str, start: Callable[[], ChunkFunction], result_type: str) -> Column:
@@ -48,6 +51,13 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of unsigned 64-bit values."""
+    for _ in range(2):
+        values = (values ^ values >> 32) * GOLDEN_RATIO
+    return values ^ values >> 32
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null as empty."""
     return F.coalesce(text, F.lit(""))
