@@ -15,7 +15,12 @@ from tillroll.errors import SchemaMismatch
 from tillroll.sources.batches import AppendTable, UpsertTable
 from tillroll.sources.exports import scan_ledger
 from tillroll.sources.schemas import CODED_LEDGER, RAW_LEDGER, UNKEYED_LEDGER
-from tillroll.sources.scratch import discarding_intermediates, materialize, scratch_path
+from tillroll.sources.scratch import (
+    discarding_intermediates,
+    materialize,
+    materialize_result,
+    scratch_path,
+)
 from tillroll.sources.tables import read_table, write_table
 
 PAIRS = {"key": "string", "value": "bigint"}
@@ -119,3 +124,11 @@ def test_only_intermediates_made_inside_the_block_are_discarded(spark, tmp_path)
         (inside,) = together(spark, lambda: folder_of(materialize(rows)))
         output = folder_of(write_table(rows, f"{tmp_path}/output"))
     assert earlier.exists() and output.exists() and not inside.exists()
+
+
+def test_a_result_outlives_the_tables_of_its_steps(spark):
+    scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+    before = set(scratch.glob("*"))
+    result = materialize_result(spark, lambda: materialize(spark.range(5)).where("id > 2"))
+    assert len(set(scratch.glob("*")) - before) == 1
+    assert sorted(row.id for row in result.collect()) == [3, 4]
