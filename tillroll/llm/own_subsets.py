@@ -1,7 +1,7 @@
 """Counting, for every text of a corpus, the segment subsets that no other text has.
 
-There are about two subsets for every three words, so they are shuffled as arrays, in buckets of a
-fixed size, rather than as a row each.
+There are about two subsets for every three words, so they go to the task of their signature, and
+back to that of their holder, as arrays in buckets of a fixed size rather than as a row each.
 """
 
 import math
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.segments import BAND_MASK, Segmentation
 from tillroll.llm.texts import runs_within
 
+_DEALT = "band bigint, bucket bigint, keys array<bigint>, values array<bigint>"
+
 # Stands for the holder of a signature that several have.
 _SEVERAL = 0
 _TEXT_BYTES_AT_ONCE = 2**23
@@ -42,16 +44,23 @@ def count_own_subsets(
             for rows in (batch[part] for part in runs_within(sizes, _TEXT_BYTES_AT_ONCE)):
                 subsets = list(map(scheme.filled_subsets, rows["text"].to_pylist()))
                 holders = np.repeat(rows["holder"].to_numpy(), list(map(len, subsets)))
-                yield _in_buckets(*_once_each(np.concatenate(subsets), holders), buckets)
+                signatures, holders = _once_each(np.concatenate(subsets), holders)
+                yield _dealt(signatures & BAND_MASK, signatures, holders, buckets)
+
+    def count(rows: pa.Table) -> pa.Table:
+        band, signatures, holders = _gathered(rows)
+        _, holders = _once_each(signatures, holders)
+        holders, own = np.unique(holders[holders != _SEVERAL], return_counts=True)
+        return pa.table(_dealt(np.full_like(own, band), holders, own, buckets))
 
     return (
         texts.dropna(subset="text")
         .select(holder_of("digest").alias("holder"), F.col("text").cast("binary"))
-        .mapInArrow(deal, "bucket bigint, signatures array<bigint>, holders array<bigint>")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "holder bigint, band int, own bigint")
-        .groupBy("holder", "band")
-        .agg(F.sum("own").alias("own"))
+        .mapInArrow(deal, _DEALT)
+        .groupBy("band", "bucket")
+        .applyInArrow(count, _DEALT)
+        .groupBy("band", "bucket")
+        .applyInArrow(_add_up, "holder bigint, own bigint, band bigint")
     )
 
 
@@ -69,19 +78,26 @@ def _once_each(signatures: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
     return np.delete(signatures, repeats), np.delete(holders, repeats)
 
 
-def _in_buckets(signatures: np.ndarray, holders: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    bands = signatures & BAND_MASK
-    buckets = (np.cumsum(counts) - counts)[bands] + (signatures >> 8) % counts[bands]
+def _dealt(
+    bands: np.ndarray, keys: np.ndarray, values: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row of keys and values for each bucket, of which a band has `counts[band]`."""
+    buckets = (np.cumsum(counts) - counts)[bands] + (keys >> 8) % counts[bands]
     order = np.argsort(buckets.astype(np.min_scalar_type(counts.sum())), kind="stable")
     starts = np.flatnonzero(np.diff(buckets[order], prepend=-1))
     offsets = np.append(starts, len(order)).astype(np.int32)
-    lists = (pa.ListArray.from_arrays(offsets, values[order]) for values in (signatures, holders))
-    return pa.record_batch([buckets[order[starts]], *lists], ["bucket", "signatures", "holders"])
+    lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in (keys, values))
+    names = ["band", "bucket", "keys", "values"]
+    return pa.record_batch([bands[order[starts]], buckets[order[starts]], *lists], names)
+
+
+def _gathered(rows: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
+    keys, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("keys", "values"))
+    return rows["band"][0].as_py(), keys, values
 
 
-def _count_bucket(rows: pa.Table) -> pa.Table:
-    columns = (pc.list_flatten(rows[name]).to_numpy() for name in ("signatures", "holders"))
-    signatures, holders = _once_each(*columns)
-    holders, own = np.unique(holders[holders != _SEVERAL], return_counts=True)
-    bands = np.full(len(own), signatures[0] & BAND_MASK, np.int32)
-    return pa.table({"holder": holders, "band": bands, "own": own})
+def _add_up(rows: pa.Table) -> pa.Table:
+    band, holders, own = _gathered(rows)
+    holders, places = np.unique(holders, return_inverse=True)
+    totals = np.bincount(places, own).astype(np.int64)
+    return pa.table({"holder": holders, "own": totals, "band": np.full_like(totals, band)})
