@@ -13,15 +13,15 @@ has to show over its segments so that the index lists it must probe are as short
 
 import math
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.list_probing import pairs_within_reach
+from tillroll.llm.list_probing import allocate, pairs_within_reach
 from tillroll.llm.own_subsets import count_own_subsets, holder_of
-from tillroll.llm.segments import Segmentation
+from tillroll.llm.segments import BAND_MASK, Segmentation
 from tillroll.llm.texts import as_fraction, digest, map_texts
 from tillroll.operators.components import connected_components
 from tillroll.operators.skew import null_safe_join, spread_join
@@ -30,9 +30,10 @@ from tillroll.sources.scratch import materialize, materialize_result
 _OUTLINE = "struct<size: bigint, needed: map<int, int>>"
 _ENTRIES = """array<struct<
     band: int, subsets: int, spare: int, segments: array<int>, signatures: array<bigint>,
-    sample: array<bigint>, parity: array<bigint>
+    parity: array<bigint>
 >>"""
 
+_SAMPLED_SEGMENTS = 64
 # About 100 MB in a Python worker.
 _LINKS_PER_TASK = 500_000
 # Lists are probed whole once they hold no more than this many other components for each probe...
@@ -120,7 +121,6 @@ def _contested_sets(texts: DataFrame, outlines: DataFrame, scheme: Segmentation)
 def _components(sets: DataFrame, scheme: Segmentation) -> DataFrame:
     """The `group` of every `node` that has a link."""
     entries = F.inline(_of_each_text(scheme.index_entries, _ENTRIES))
-    index = materialize(sets.select("node", "size", entries))
     links = []
 
     def groups_after(pairs: DataFrame) -> DataFrame:
@@ -128,11 +128,12 @@ def _components(sets: DataFrame, scheme: Segmentation) -> DataFrame:
         so_far = reduce(DataFrame.union, links)
         return connected_components(so_far, "node", "other", _LINKS_PER_TASK)
 
-    groups = groups_after(_list_heads(_by_typicality(index)))
+    groups = groups_after(_list_heads(_by_typicality(sets, scheme)))
     open_nodes, last_cost = sets.select("node"), math.inf
     while True:
-        open_sets = materialize(_with_groups(open_nodes, groups))
-        probes = materialize(_allocate(index, open_sets))
+        open_sets = sets.join(_with_groups(open_nodes, groups), "node")
+        index = materialize(open_sets.select("node", "size", "group", "members", entries))
+        probes = materialize(allocate(index))
         lists, cost = probes.agg(F.count("*"), F.sum("cost")).first()
         if not lists:
             return groups
@@ -143,64 +144,15 @@ def _components(sets: DataFrame, scheme: Segmentation) -> DataFrame:
         groups, last_cost = groups_after(_list_heads(at_random)), cost
 
 
-def _postings(index: DataFrame, sets: DataFrame) -> DataFrame:
-    """The index entries of these sets, one per row, with the sets' own columns."""
-    numbered = F.posexplode("signatures").alias("at", "signature")
-    places = {"segment": F.get("segments", "at"), "is_deletion": F.col("at") >= F.col("subsets")}
-    return index.join(sets.hint("shuffle_hash"), "node").select("*", numbered).withColumns(places)
-
-
-def _allocate(index: DataFrame, sets: DataFrame) -> DataFrame:
-    """The lists that each set has to probe, with their `cost`.
-
-    A segment shows its first difference by probing for equal subsets. It shows its second by also
-    probing for its subset among the deletions and for its deletions among the subsets. The dearest
-    steps that a set can spare are left out. Steps that meet no other component are never listed,
-    and a component's members cost 1 together. A set without probes can gain no further link.
-    """
-    postings = _postings(index, sets)
-    is_deletion = F.col("is_deletion")
-    lists = materialize(
-        postings.groupBy("signature")
-        .agg(
-            F.sum(F.when(~is_deletion, 1 / F.col("members"))).alias("as_subset"),
-            F.sum(F.when(is_deletion, 1 / F.col("members"))).alias("as_deletion"),
-            (F.min("group") != F.max("group")).alias("is_mixed"),
-        )
-        .where("is_mixed and as_subset is not null")
-        .drop("is_mixed")
-    )
-    own = postings.select("node", "band", "spare", "segment", "signature", "is_deletion")
-    among_subsets = F.struct(1 + is_deletion.cast("int"), F.lit(False), "as_subset")
-    # Listed even if it is free, because it is lost together with the first step.
-    of_subset = F.when(~is_deletion, F.zeroifnull("as_deletion"))
-    among_deletions = F.struct(F.lit(2), F.lit(True), of_subset)
-    probe = "struct<step: int, is_deletion: boolean, cost: double>"
-    options = F.inline(F.array(among_subsets.cast(probe), among_deletions.cast(probe)))
-    possible = (
-        spread_join(own, lists.hint("shuffle_hash"), ["signature"], spread_by="node")
-        .select("node", "band", "spare", "segment", "signature", options)
-        .where("cost is not null")
-        .repartition("node")
-    )
-    # A second step is priced with the first, so it is always left out before that one.
-    through_step = Window.partitionBy("node", "band", "segment").orderBy("step")
-    dearest = Window.partitionBy("node", "band").orderBy(F.desc("price"), "segment", F.desc("step"))
-    return (
-        possible.withColumn("price", F.sum("cost").over(through_step))
-        .withColumn("dearness", F.dense_rank().over(dearest))
-        .where("dearness > spare and cost > 0")
-        .select("node", "band", "signature", "is_deletion", "cost")
-        .join(sets.hint("shuffle_hash"), "node")
-    )
-
-
-def _by_typicality(index: DataFrame) -> DataFrame:
+def _by_typicality(sets: DataFrame, scheme: Segmentation) -> DataFrame:
     """A few subsets of every set, with a `rank` that grows with how widely they are shared.
 
     Among many edited copies it is highest for their original.
     """
-    sample = index.select("node", "band", F.explode("sample").alias("signature"))
+    first_subsets = partial(scheme.filled_subsets, segments=_SAMPLED_SEGMENTS)
+    signature = F.explode(_of_each_text(first_subsets, "array<bigint>")).alias("signature")
+    band = F.col("signature").bitwiseAND(BAND_MASK)
+    sample = materialize(sets.select("node", signature)).withColumn("band", band)
     shared = materialize(sample.groupBy("signature").count().where("count > 1"))
     rank = F.sum(F.log("count")).over(Window.partitionBy("node", "band")) + F.hash("node") / 2**42
     in_lists = spread_join(sample, shared, ["signature"], spread_by="node")

@@ -1,4 +1,4 @@
-"""Probing whole index lists of the Jaccard join, one block of the index at a time.
+"""Choosing the index lists that each set of the Jaccard join probes, and probing them by blocks.
 
 Edited copies that lie just short of the threshold meet most of their group in every list they
 probe. Those meetings stay inside the task that holds the block, where sizes and parities rule
@@ -24,22 +24,82 @@ _SHINGLES_PER_BLOCK = 500_000
 # Larger components have blocks of their own, which their members never probe.
 _POOLED_MEMBERS = 64
 
+_PROBE = "node bigint, band int, signature bigint, cost double, is_deletion boolean"
 _BLOCK = ["owner_members", "owner", "piece"]
 _SET = ["node", "band", "size", "members", "group", "parity"]
 
 
+def allocate(index: DataFrame) -> DataFrame:
+    """The lists that each set has to probe, by `signature` and `is_deletion`, with their `cost`.
+
+    A segment shows its first difference by probing for equal subsets. It shows its second by also
+    probing for its subset among the deletions and for its deletions among the subsets. The dearest
+    steps that a set can spare are left out. Lists without another component are free and need no
+    probe, and a component's members cost 1 together. A set without probes can gain no further link.
+    """
+    numbered = F.posexplode("signatures").alias("at", "signature")
+    is_deletion = F.col("at") >= F.col("subsets")
+    postings = index.select("*", numbered)
+    lists = materialize(
+        postings.groupBy("signature")
+        .agg(
+            F.sum(F.when(~is_deletion, 1 / F.col("members"))).alias("as_subset"),
+            F.zeroifnull(F.sum(F.when(is_deletion, 1 / F.col("members")))).alias("as_deletion"),
+            (F.min("group") != F.max("group")).alias("is_mixed"),
+        )
+        .where("is_mixed and as_subset is not null")
+        .drop("is_mixed")
+    )
+    places = F.get("segments", "at").alias("segment"), is_deletion.alias("is_deletion")
+    own = postings.select("node", "band", "spare", "signature", *places)
+    return (
+        spread_join(own, lists.hint("shuffle_hash"), ["signature"], spread_by="node")
+        .groupBy(F.pmod(F.xxhash64("node"), F.lit(_blocks_for(index))))
+        .applyInArrow(_cheapest_steps, _PROBE)
+        .join(index.select("node", "band", "members", "group"), ["node", "band"])
+    )
+
+
+def _blocks_for(sets: DataFrame) -> int:
+    return math.ceil((sets.agg(F.sum("size")).first()[0] or 1) / _SHINGLES_PER_BLOCK)
+
+
+def _cheapest_steps(entries: pa.Table) -> pa.Table:
+    names = ("band", "spare", "segment", "is_deletion", "as_subset", "as_deletion")
+    columns = (entries[name].to_numpy() for name in names)
+    band, spare, segment, is_deletion, as_subset, as_deletion = columns
+    node = entries["node"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    owner = node * (BAND_MASK + 1) + band
+    segments, place = np.unique(owner << 32 | segment, return_inverse=True)
+    first = np.bincount(place, as_subset * ~is_deletion)
+    second = np.bincount(place, np.where(is_deletion, as_subset, as_deletion))
+    # A second step is priced with the first and stands before it, so it is left out sooner.
+    prices, owners = np.column_stack([first + second, first]).ravel(), np.repeat(segments >> 32, 2)
+    dearer = np.empty_like(owners)
+    dearer[np.lexsort((-prices, owners))] = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    takes_second, takes_first = dearer.reshape(-1, 2)[place].T >= spare
+
+    def probes(is_taken: np.ndarray, among_deletions: bool, costs: np.ndarray) -> pa.Table:
+        chosen = entries.select(["node", "band", "signature"]).append_column("cost", [costs])
+        chosen = chosen.filter(is_taken & (costs > 0))
+        return chosen.append_column("is_deletion", [np.full(len(chosen), among_deletions)])
+
+    of_subsets = probes(np.where(is_deletion, takes_second, takes_first), False, as_subset)
+    return pa.concat_tables([of_subsets, probes(takes_second & ~is_deletion, True, as_deletion)])
+
+
 def pairs_within_reach(probes: DataFrame, index: DataFrame, scheme: Segmentation) -> DataFrame:
     """Each `node` with every `other` set in the lists it probes that may be similar to it.
 
     Either set of a similar pair would find the other, so only that of the smaller component looks.
     """
-    probing = probes.select("node", "band", "members", "group").distinct()
-    sets = materialize(index.join(probing, ["node", "band"]))
+    sets = materialize(index.join(probes.select("node", "band").distinct(), ["node", "band"]))
     held = _in_blocks(sets)
     key = _list_key(F.col("signature"), F.col("is_deletion"))
-    asked = probes.select(*probing.columns, key.alias("key"))
-    routes = held.select(*_BLOCK, F.explode("keys").alias("key")).distinct()
-    routes = materialize(routes.join(asked.select("key").distinct(), "key"))
+    asked = probes.select("node", "band", "members", "group", key.alias("key"))
+    in_lists = held.select(*_BLOCK, F.explode("keys").alias("key"))
+    probed = materialize(asked.select("key").distinct()).hint("shuffle_hash")
+    routes = materialize(spread_join(in_lists, probed, ["key"], "left_semi", "piece").distinct())
     visiting = (
         spread_join(asked, routes, ["key"], spread_by="node")
         .where("members <= owner_members and group != owner")
@@ -64,9 +124,8 @@ def _list_key(signature: Column, is_deletion: Column) -> Column:
 def _in_blocks(sets: DataFrame) -> DataFrame:
     """Each set with its block, and the `keys` of all the lists it is in."""
     is_pooled = F.col("members") <= _POOLED_MEMBERS
-    pooled_pieces = math.ceil(sets.agg(F.sum("size")).first()[0] / _SHINGLES_PER_BLOCK)
     own_pieces = F.ceil(F.col("members") * F.pow(2, "band") / _SHINGLES_PER_BLOCK)
-    pieces = F.when(is_pooled, pooled_pieces).otherwise(own_pieces)
+    pieces = F.when(is_pooled, _blocks_for(sets)).otherwise(own_pieces)
     keys = F.transform("signatures", lambda one, at: _list_key(one, at >= F.col("subsets")))
     return sets.select(
         F.greatest("members", F.lit(_POOLED_MEMBERS)).alias("owner_members"),

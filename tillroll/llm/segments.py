@@ -12,21 +12,19 @@ from fractions import Fraction
 import numpy as np
 import xxhash
 
+from tillroll.llm.texts import GOLDEN_RATIO, scrambled
+
 # The lowest bits of a signature name its size band, and the next bit is always 0.
 BAND_MASK = 31
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Segments beyond those that the bound needs, so that empty and common ones can be passed over.
 _SPARE_SHARE, _SPARE_SEGMENTS = 0.4, 6
-_SAMPLED = 64
 _PARITY_BITS_PER_SHINGLE = 4
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit values again, and leave their lowest bits free."""
-    for _ in range(2):
-        values = (values ^ (values >> np.uint64(32))) * _MULTIPLIER
-    return values & ~np.uint64(2 * BAND_MASK + 1)
+    return scrambled(values) & ~np.uint64(2 * BAND_MASK + 1)
 
 
 @dataclass(frozen=True)
@@ -64,21 +62,21 @@ class Segmentation:
         size = len(self._hashes(text))
         return {"size": size, "needed": list(self.differences_needed(size).items())}
 
-    def filled_subsets(self, text: bytes) -> np.ndarray:
-        """The signatures of the set's non-empty subsets, in all its bands."""
+    def filled_subsets(self, text: bytes, segments: int | None = None) -> np.ndarray:
+        """The signatures of the set's non-empty subsets in all, or each band's first, segments."""
         hashes = self._hashes(text)
         signatures = [hashes[:0]]
         for band in self.differences_needed(len(hashes)):
             subsets, segment_of = self._subsets(hashes, band)
-            signatures.append(subsets[np.flatnonzero(np.bincount(segment_of))])
+            signatures.append(subsets[np.flatnonzero(np.bincount(segment_of)[:segments])])
         return np.concatenate(signatures).view(np.int64)
 
     def index_entries(self, text: bytes) -> list[dict]:
         """Per band, the signature of every segment's subset and then of each with one deletion.
 
         Every segment can show two differences; `spare` counts those that the set does not need.
-        `sample` has the non-empty subsets of the first segments. In `parity` each shingle flips a
-        bit, so two sets differ in at least as many shingles as their parities do in bits.
+        In `parity` each shingle flips a bit, so two sets differ in at least as many shingles as
+        their parities do in bits.
         """
         hashes = self._hashes(text)
         entries = []
@@ -93,7 +91,6 @@ class Segmentation:
                     "spare": 2 * len(subsets) - needed,
                     "segments": np.append(np.arange(len(subsets)), segment_of).astype(np.int32),
                     "signatures": np.append(subsets, subsets[segment_of] - hashes).view(np.int64),
-                    "sample": subsets[np.unique(segment_of[segment_of < _SAMPLED])].view(np.int64),
                     "parity": np.packbits(flips % 2).view(np.int64),
                 }
             )
@@ -109,7 +106,7 @@ class Segmentation:
         of_words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         rolled = of_words
         for start in range(1, min(self.shingle_words, len(words))):
-            rolled = rolled[:-1] * _MULTIPLIER + of_words[start:]
+            rolled = rolled[:-1] * GOLDEN_RATIO + of_words[start:]
         rolled = np.sort(rolled)
         return _scramble(np.append(rolled[:1], rolled[1:][rolled[1:] != rolled[:-1]]))
 
