@@ -6,13 +6,15 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Working on a text can take a hundred times its size, and Spark bounds a batch at tens of MB.
+# Working on a text can take a hundred times its size.
 CHUNK_BYTES = 2**20
+# Spark's own 64 MB are held several times over, outside the heap and in the Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -24,8 +26,11 @@ def map_texts(text: Column | str, start: Callable[[], ChunkFunction], result_typ
     """One result per text, computed in Python a chunk at a time. Other columns stay in the JVM.
 
     Each task calls `start` once, for the function that maps a list of UTF-8 texts to their results.
-    Null is passed as empty. A chunk holds at most `CHUNK_BYTES` beside its last text.
+    Null is passed as empty. A chunk holds at most `CHUNK_BYTES` beside its last text. Unless the
+    session names a size for Arrow batches, this sets one that suits texts.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
