@@ -4,6 +4,7 @@ The tagger learns from labelled tokens. Where only whole documents are labelled,
 derives those first. `train` does both and then calibrates the document score.
 """
 
+import math
 import re
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,8 +28,8 @@ _JUDGEMENT = """struct<
 
 # A cue is this many times as frequent in toxic documents as in others...
 _CUE_RATIO = 20
-# ...and chance explains its count this many nats worse.
-_CUE_EVIDENCE = 9.0
+# ...and so unlikely by chance that, of all forms seen often enough, any passes only this rarely.
+_CUE_RISK, _SEEN_OFTEN_ENOUGH = 0.01, 5
 _WINDOW_TOKENS = 16
 _TAGGER_PENALTY = 0.3
 _CALIBRATION_PENALTY = 0.3
@@ -151,7 +152,9 @@ def _cues(tokenized: DataFrame) -> list[str]:
     by_chance = toxic * F.log(F.lit(share)) + clean * F.log(F.lit(1 - share))
     as_seen = sum(F.zeroifnull(n * F.log(F.try_divide(n, toxic + clean))) for n in (toxic, clean))
     is_frequent = toxic / share >= _CUE_RATIO * clean / (1 - share)
-    found = by_form.where(is_frequent & (as_seen - by_chance >= _CUE_EVIDENCE))
+    tested = materialize(by_form.where(F.col("toxic") + clean >= _SEEN_OFTEN_ENOUGH))
+    evidence_needed = math.log((tested.count() + 1) / _CUE_RISK)
+    found = tested.where(is_frequent & (as_seen - by_chance >= evidence_needed))
     return [row.form for row in found.select("form").collect()]
 
 
