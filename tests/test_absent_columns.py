@@ -55,7 +55,7 @@ def test_a_later_file_with_another_type_is_named(spark, tmp_path):
 
 
 def test_nulls_and_values_that_look_like_markers_are_accepted(spark, tmp_path):
-    write_rows(tmp_path / "a.parquet", UNKEYED_LEDGER, [(-(2**63) + 1, *POSTING)])
+    write_rows(tmp_path / "a.parquet", UNKEYED_LEDGER, [(-(2**63) + 25, *POSTING)])
     write_rows(tmp_path / "b.parquet", UNKEYED_LEDGER, [(None,) * 6])
     assert read_table(spark, str(tmp_path), UNKEYED_LEDGER).count() == 2
 

@@ -1,9 +1,9 @@
 """What each member will do in the months after a cutoff.
 
 Members are described as they stood on that day, and the models learn from the same description at
-earlier days. Where such a day lies less than a horizon back, its outcome is what happened
-up to the cutoff, so a short ledger can be learned from too. For `member_outlook` the cutoff is the
-last purchase. The other two test the same models with a cutoff one horizon earlier, and return what
+earlier days. Where such a day lies less than a horizon back, its outcome is what happened up to the
+cutoff, so a short ledger can be learned from too. For `member_outlook` the cutoff is the last
+purchase. The other two test the same models with a cutoff one horizon earlier, and return what
 really happened.
 """
 

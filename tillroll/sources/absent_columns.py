@@ -1,7 +1,7 @@
 """Noticing that a column is absent from some of a table's files.
 
 Spark takes a folder's schema from one file and reads what another lacks as nulls. Given a default
-value, it reads that instead. So every column gets a marker as its default, a value at the very end
+value, it reads that instead. So every column gets a marker as its default, a value near the end
 of its type's range. A search for the markers is pushed down to the files that have all the columns,
 where the statistics in the footer rule it out, and only a faulty file is read any further.
 """
@@ -14,7 +14,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -23,11 +23,11 @@ from tillroll.sources.schemas import Schema, ddl
 
 # By type, the marker as a SQL literal. Parquet can filter on all of these types.
 _MARKERS = {
-    "int": "-2147483647",
-    "bigint": "-9223372036854775807L",
+    "int": "-2147483629",
+    "bigint": "-9223372036854775783L",
     "double": "-1.7E308D",
-    AMOUNT: "-9999999999999999.97BD",
-    "date": "DATE '9999-12-29'",
+    AMOUNT: "-9999999999999997.13BD",
+    "date": "DATE '9999-11-23'",
     "string": "'\U0010ffff absent'",
 }
 _TYPE_MISMATCH = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH.* reading file (\S+)\. ")

@@ -42,6 +42,7 @@ def _requiring_columns(rows: DataFrame, schema: Schema) -> DataFrame:
     ]
     message = F.format_string("a delivered row has no '%s' in %s", "_absent", "_metadata.file_path")
     checked = F.when(F.isnull("_absent"), True).otherwise(F.raise_error(message))
+    # Other metadata takes the place of the defaults, which must not reach the stored tables.
     unmarked = (F.col(name).alias(name, metadata={"checked": True}) for name in schema)
     return rows.withColumn("_absent", F.coalesce(*faults)).where(checked).select(*unmarked)
 
