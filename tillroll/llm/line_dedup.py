@@ -169,7 +169,7 @@ def _later_matches(lines: DataFrame, threshold: Fraction, are_similar: Column) -
     matched = lines.select("line_id").limit(0)
     for step in reversed(range(max(1, math.ceil(math.log(longest, _GROWTH))))):
         share = postings.where(F.xxhash64("line_id") % _GROWTH**step == 0)
-        probes = postings.join(matched, "line_id", "left_anti")
+        probes = _postings(lines.join(matched, "line_id", "left_anti"))
         met = spread_join(share.alias("other"), probes.alias("own"), ["token"], spread_by="line_id")
         passed = met.where(passes_filters(threshold) & F.expr("other.line_id < own.line_id"))
         later = F.col("own.line_id").alias("later")
