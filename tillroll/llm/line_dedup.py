@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import line_words, line_words_numpy
 from tillroll.llm.line_words import SEPARATORS, passes_filters
-from tillroll.llm.texts import as_fraction, digest, let, or_empty
+from tillroll.llm.texts import as_fraction, let, or_empty
 from tillroll.operators.skew import estimate_key_sizes, null_safe_join, spread_join
 from tillroll.sources.scratch import materialize, materialize_result
 
@@ -25,6 +25,8 @@ from tillroll.sources.scratch import materialize, materialize_result
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
 _SKETCH = ["size", "parity", "half"]
+# Equal lines are known by 128 bits: two hashes, seeded with these column names.
+_FINGERPRINT = ["high", "low"]
 
 # Each probing pass takes this many times the lines of the pass before.
 _GROWTH = 16
@@ -110,13 +112,14 @@ def _has_words(line: Column) -> Column:
 
 def _lines(texts: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    return texts.select(*_DOCUMENT, numbered).where(_has_words(F.col("line")))
+    lines = texts.select(*_DOCUMENT, numbered).where(_has_words(F.col("line")))
+    return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT})
 
 
 def _distinct_lines(sketched: DataFrame) -> DataFrame:
     """Each different line once: where it first occurs and its sketch, but no text."""
-    described = sketched.select(digest("line").alias("digest"), *_PLACE, *_SKETCH, "prefix")
-    occurrence = F.row_number().over(Window.partitionBy("digest").orderBy(*_PLACE))
+    described = sketched.select(*_FINGERPRINT, *_PLACE, *_SKETCH, "prefix")
+    occurrence = F.row_number().over(Window.partitionBy(*_FINGERPRINT).orderBy(*_PLACE))
     earliest = described.withColumn("occurrence", occurrence).where("occurrence = 1")
     line_id = F.monotonically_increasing_id().alias("line_id")
     return earliest.select(line_id, *_PLACE, *_SKETCH, "prefix")
