@@ -91,7 +91,9 @@ def _with_kept_lines(lines: Column) -> Column:
         text = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
         return F.struct(text.alias("text"), F.coalesce(numbers, none).alias("removed"))
 
-    return let(removed, without)
+    unchanged = F.struct(F.col("row.text").alias("text"), none.alias("removed"))
+    keeps_all = F.array_size("kept") == F.array_size(lines)
+    return F.when(keeps_all, unchanged).otherwise(let(removed, without))
 
 
 def _kept_lines(
