@@ -100,7 +100,8 @@ def _kept_lines(
     texts: DataFrame, threshold: Fraction, counters: int, words: ModuleType
 ) -> DataFrame:
     """For each document, the numbers of the lines with words that match no earlier line."""
-    lines = materialize(_distinct_lines(words.with_sketches(_lines(texts), threshold, counters)))
+    sketched = words.with_sketches(_lines(texts), texts, threshold, counters)
+    lines = materialize(_distinct_lines(sketched))
     suspects = materialize(_in_order_with_text(_screen(lines, threshold, words), texts))
     matched = _later_matches(suspects, threshold, words.are_similar(threshold))
     repeats = suspects.join(matched, "line_id", "left_semi")

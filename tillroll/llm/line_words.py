@@ -20,8 +20,10 @@ HASH_BITS = 40
 _LONG_LINE = 72
 
 
-def with_sketches(lines: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
-    """Add the sketch of each `line`, with words counted over all of them.
+def with_sketches(
+    lines: DataFrame, texts: DataFrame, threshold: Fraction, counters: int
+) -> DataFrame:
+    """Add the sketch of each `line`, with words counted over every `text`.
 
     Spark interprets whatever stands inside a lambda or its arguments, so the hashes are made a
     column first, by a generator of one row, and the lambdas do as little as they can.
@@ -39,7 +41,7 @@ def with_sketches(lines: DataFrame, threshold: Fraction, counters: int) -> DataF
     return (
         lines.withColumn("hashes", F.explode(F.array(hashes)))
         # A lambda may not name a subquery. Used only once, this column is inlined, not copied.
-        .withColumn("classes", _frequency_classes(lines, counters).scalar())
+        .withColumn("classes", _frequency_classes(texts, counters).scalar())
         .select(
             *lines.columns,
             size.alias("size"),
@@ -98,8 +100,9 @@ def _counter(hashed: Column, counters: int) -> Column:
     return hashed.bitwiseAND(counters - 1).cast("int")
 
 
-def _frequency_classes(lines: DataFrame, counters: int) -> DataFrame:
+def _frequency_classes(texts: DataFrame, counters: int) -> DataFrame:
     """One row with an array of one byte per counter, which ascends with the words counted there."""
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
     words = lines.select(F.explode(_fields(F.col("line"))).alias("word"))
     counts = words.groupBy(_counter(F.xxhash64("word"), counters).alias("counter")).count()
     every_counter = lines.sparkSession.range(counters).withColumn("count", F.lit(1))

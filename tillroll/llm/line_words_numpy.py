@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.line_words import HASH_BITS, SEPARATORS
-from tillroll.llm.texts import CHUNK_BYTES, decoded, map_texts, runs_within, scrambled
+from tillroll.llm.texts import CHUNK_BYTES, decoded, map_texts, or_empty, runs_within, scrambled
 
 _SKETCH = "struct<size: bigint, parity: bigint, half: bigint, prefix: array<bigint>>"
 _COUNTS = "first int, counts array<bigint>"
@@ -28,9 +28,11 @@ _POSTINGS_PER_BUCKET = 500_000
 _CROWDED = 1024
 
 
-def with_sketches(lines: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
-    """Add the sketch of each `line`, with words counted over all of them."""
-    classes = (2 * np.log2(_word_counts(lines, counters) + 1)).astype(np.uint8)
+def with_sketches(
+    lines: DataFrame, texts: DataFrame, threshold: Fraction, counters: int
+) -> DataFrame:
+    """Add the sketch of each `line`, with words counted over every `text`."""
+    classes = (2 * np.log2(_word_counts(texts, counters) + 1)).astype(np.uint8)
 
     def sketches(texts: list[bytes]) -> pa.Array:
         runs = (texts[at : at + _LINES_AT_ONCE] for at in range(0, len(texts), _LINES_AT_ONCE))
@@ -84,19 +86,19 @@ def _hashed_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.diff(np.searchsorted(starts, line_breaks))
 
 
-def _word_counts(lines: DataFrame, counters: int) -> np.ndarray:
+def _word_counts(texts: DataFrame, counters: int) -> np.ndarray:
     """Each task counts into an array of its own, and stretches of these are added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(counters, np.int64)
-        for texts in (batch["line"] for batch in batches):
-            for part in runs_within(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
-                np.add.at(counts, _hashed_words(texts[part].to_pylist())[0] & counters - 1, 1)
+        for some in (batch["text"] for batch in batches):
+            for part in runs_within(pc.binary_length(some).to_numpy(), CHUNK_BYTES):
+                np.add.at(counts, _hashed_words(some[part].to_pylist())[0] & counters - 1, 1)
         return _as_stretches(counts)
 
     summed = partial(_summed, counters=counters)
     stretches = (
-        lines.select(F.col("line").cast("binary"))
+        texts.select(or_empty("text").cast("binary").alias("text"))
         .mapInArrow(count, _COUNTS)
         .repartition("first")
         .mapInArrow(lambda batches: _as_stretches(summed(batches)), _COUNTS)
