@@ -73,6 +73,7 @@ def test_odd_rows(spark, with_numpy):
         (7, "other words", "other words", []),
         (8, long_line, long_line, []),
         (9, f"{many_lines}\n{long_line} more", many_lines, [20_000]),
+        (10, "ÉTÉ Über\nété\tüBER", "ÉTÉ Über", [1]),
     ]
     docs = corpus.with_clashing_columns(documents(spark, [case[:2] for case in cases]))
     found = dedup_lines(docs, counters=512, with_numpy=with_numpy).collect()

@@ -63,12 +63,13 @@ def are_similar(threshold: Fraction) -> Column:
 
 
 def _spaced(text: bytes) -> bytes:
-    return decoded(text).lower().encode().translate(_TO_SPACES)
+    lowered = text.lower() if text.isascii() else decoded(text).lower().encode()
+    return lowered.translate(_TO_SPACES)
 
 
 def _hashed_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of the lines, and how many words each line has."""
-    content = _spaced(b"\n".join([b"", *lines, b" " * 8]))
+    content = b"\n".join([b"", *map(_spaced, lines), b" " * 8])
     codes = np.frombuffer(content, np.uint8)
     in_word = (codes != ord(" ")) & (codes != ord("\n"))
     starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
