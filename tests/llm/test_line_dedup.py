@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm import corpus
 from tests.llm.corpus import WORDS, documents, edited, prose, words
-from tillroll.llm import line_dedup
+from tillroll.llm import line_dedup, line_words, line_words_numpy
 from tillroll.llm.line_dedup import dedup_lines, drop_repeated_lines
+from tillroll.operators.skew import KeySizes, key_hash
 
 
 def brute_force(rows, threshold):
@@ -98,5 +99,25 @@ def test_a_large_group_of_near_copies_is_not_paired_off(spark, with_numpy, monke
     assert sum(compared) < 20 * len(rows)
 
 
+@pytest.mark.parametrize("steps", [line_words, line_words_numpy], ids=["functions", "numpy"])
+def test_suspects_meet_in_any_bucket_and_hot_tokens_are_left_out(spark, steps):
+    prefixes = {1: [10, 11], 2: [10, 12], 3: [23, 24], 4: [23, 25], 5: [31, 39], 6: [32, 39]}
+    lines = spark.createDataFrame(
+        [(line_id, 5, 0, 0, prefix) for line_id, prefix in prefixes.items()],
+        "line_id bigint, size bigint, parity bigint, half bigint, prefix array<bigint>",
+    )
+
+    def suspects(hot):
+        postings = line_words.postings_of(lines)
+        hashes = postings.where(postings.token.isin(hot)).select(key_hash(["token"])).collect()
+        tokens = KeySizes(["token"], 3_500_000, {row[0]: 1e6 for row in hashes}, hot)
+        found = steps.suspects_among(lines, tokens, Fraction(4, 5))
+        return {row.line_id for row in found.collect()}
+
+    # Lines 5 and 6 meet too late in their prefixes to be similar.
+    assert suspects(hot=[]) == {1, 2, 3, 4}
+    assert suspects(hot=[10, 11, 12]) == {3, 4}
+
+
 def test_empty_table(spark, with_numpy):
     assert results(documents(spark, []), with_numpy) == {}

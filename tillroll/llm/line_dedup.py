@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import line_words, line_words_numpy
-from tillroll.llm.line_words import SEPARATORS, passes_filters
+from tillroll.llm.line_words import SEPARATORS, SKETCH, passes_filters, postings_of
 from tillroll.llm.texts import as_fraction, let, or_empty
 from tillroll.operators.skew import estimate_key_sizes, null_safe_join, spread_join
 from tillroll.sources.scratch import materialize, materialize_result
@@ -24,7 +24,6 @@ from tillroll.sources.scratch import materialize, materialize_result
 # A hash of the text tells apart documents that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-_SKETCH = ["size", "parity", "half"]
 # Equal lines are known by 128 bits: two hashes, seeded with these column names.
 _FINGERPRINT = ["high", "low"]
 
@@ -121,17 +120,11 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _distinct_lines(sketched: DataFrame) -> DataFrame:
     """Each different line once: where it first occurs and its sketch, but no text."""
-    described = sketched.select(*_FINGERPRINT, *_PLACE, *_SKETCH, "prefix")
+    described = sketched.select(*_FINGERPRINT, *_PLACE, *SKETCH, "prefix")
     occurrence = F.row_number().over(Window.partitionBy(*_FINGERPRINT).orderBy(*_PLACE))
     earliest = described.withColumn("occurrence", occurrence).where("occurrence = 1")
     line_id = F.monotonically_increasing_id().alias("line_id")
-    return earliest.select(line_id, *_PLACE, *_SKETCH, "prefix")
-
-
-def _postings(lines: DataFrame) -> DataFrame:
-    """One row per prefix token; `rest` counts the line's tokens from that one on."""
-    tokens = lines.select("line_id", *_SKETCH, F.posexplode("prefix").alias("position", "token"))
-    return tokens.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+    return earliest.select(line_id, *_PLACE, *SKETCH, "prefix")
 
 
 def _screen(lines: DataFrame, threshold: Fraction, words: ModuleType) -> DataFrame:
@@ -139,17 +132,17 @@ def _screen(lines: DataFrame, threshold: Fraction, words: ModuleType) -> DataFra
 
     The lines of a token too frequent for one task all count as such; later joins salt that token.
     """
-    postings = _postings(lines)
-    is_hot = estimate_key_sizes(postings, ["token"]).is_hot()
-    found = words.suspects_among(postings.where(~is_hot), threshold)
-    ids = found.union(postings.where(is_hot).select("line_id")).distinct()
+    postings = postings_of(lines)
+    tokens = estimate_key_sizes(postings, ["token"])
+    found = words.suspects_among(lines, tokens, threshold)
+    ids = found.union(postings.where(tokens.is_hot()).select("line_id")).distinct()
     return lines.join(materialize(ids), "line_id", "left_semi")
 
 
 def _in_order_with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines with their text as `line`, and with a new `line_id` that ascends with place."""
     by_document = lines.groupBy(*_DOCUMENT).agg(
-        F.collect_list(F.struct("line_no", *_SKETCH, "prefix")).alias("wanted")
+        F.collect_list(F.struct("line_no", *SKETCH, "prefix")).alias("wanted")
     )
     picked = let(
         F.split("text", "\n"),
@@ -170,12 +163,12 @@ def _later_matches(lines: DataFrame, threshold: Fraction, are_similar: Column) -
     line with many matches finds one in a small share and stops, so it meets about `_GROWTH` of them
     however many there are. Before the last pass, it is only compared with the likeliest.
     """
-    postings = materialize(_postings(lines))
+    postings = materialize(postings_of(lines))
     longest = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 1
     matched = lines.select("line_id").limit(0)
     for step in reversed(range(max(1, math.ceil(math.log(longest, _GROWTH))))):
         share = postings.where(F.xxhash64("line_id") % _GROWTH**step == 0)
-        probes = _postings(lines.join(matched, "line_id", "left_anti"))
+        probes = postings_of(lines.join(matched, "line_id", "left_anti"))
         met = spread_join(share.alias("other"), probes.alias("own"), ["token"], spread_by="line_id")
         passed = met.where(passes_filters(threshold) & F.expr("other.line_id < own.line_id"))
         later = F.col("own.line_id").alias("later")

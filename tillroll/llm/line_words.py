@@ -11,10 +11,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.skew import KeySizes
 from tillroll.sources.scratch import materialize
 
 SEPARATORS = " \t\r"
 HASH_BITS = 40
+SKETCH = ["size", "parity", "half"]
 
 # Beyond this many words, a line needs its second parity map to be told from unrelated ones.
 _LONG_LINE = 72
@@ -52,8 +54,18 @@ def with_sketches(
     )
 
 
-def suspects_among(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `line_id` of each posting that passes the filters with another, found by a semi-join."""
+def postings_of(lines: DataFrame) -> DataFrame:
+    """One row per prefix token; `rest` counts the line's tokens from that one on."""
+    tokens = lines.select("line_id", *SKETCH, F.posexplode("prefix").alias("position", "token"))
+    return tokens.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+
+
+def suspects_among(lines: DataFrame, tokens: KeySizes, threshold: Fraction) -> DataFrame:
+    """The `line_id` of each line that passes the filters with another, on a token that is not hot.
+
+    It is listed once for each such token.
+    """
+    postings = postings_of(lines).where(~tokens.is_hot())
     meets = F.expr("own.token = other.token and own.line_id != other.line_id")
     # The two sides have the same plan, so they read one shuffle.
     others = postings.hint("merge").alias("other")

@@ -12,11 +12,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.line_words import HASH_BITS, SEPARATORS
+from tillroll.llm.line_words import HASH_BITS, SEPARATORS, SKETCH
 from tillroll.llm.texts import CHUNK_BYTES, decoded, map_texts, or_empty, runs_within, scrambled
+from tillroll.operators.skew import KeySizes
 
-_SKETCH = "struct<size: bigint, parity: bigint, half: bigint, prefix: array<bigint>>"
+_SKETCH_TYPE = "struct<size: bigint, parity: bigint, half: bigint, prefix: array<bigint>>"
 _COUNTS = "first int, counts array<bigint>"
+_PACKS = "bucket bigint, postings binary"
+_POSTING = np.dtype(
+    [(name, "<i8") for name in ("token", "line_id", "parity", "half")]
+    + [(name, "<i4") for name in ("size", "rest")]
+)
 _TO_SPACES = bytes.maketrans(SEPARATORS.encode(), b" " * len(SEPARATORS))
 
 _COUNTERS_PER_ROW = 4096
@@ -38,15 +44,20 @@ def with_sketches(
         runs = (texts[at : at + _LINES_AT_ONCE] for at in range(0, len(texts), _LINES_AT_ONCE))
         return pa.concat_arrays([_sketches(run, classes, threshold) for run in runs])
 
-    sketched = lines.withColumn("sketch", map_texts("line", lambda: sketches, _SKETCH))
+    sketched = lines.withColumn("sketch", map_texts("line", lambda: sketches, _SKETCH_TYPE))
     return sketched.select(*lines.columns, "sketch.*")
 
 
-def suspects_among(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `line_id` of each posting that passes the filters with another."""
-    buckets = max(1, math.ceil(postings.count() / _POSTINGS_PER_BUCKET))
-    by_bucket = postings.groupBy(F.col("token") % buckets)
-    return by_bucket.applyInArrow(lambda rows: _suspects(rows, threshold), "line_id bigint")
+def suspects_among(lines: DataFrame, tokens: KeySizes, threshold: Fraction) -> DataFrame:
+    """The `line_id` of each line that passes the filters with another, on a token that is not hot.
+
+    Postings travel to their token's bucket in packs, which spares Spark sorting them one by one.
+    """
+    buckets = max(1, math.ceil(tokens.rows / _POSTINGS_PER_BUCKET))
+    packed = partial(_packed, buckets=buckets, hot=np.array(tokens.leading, np.int64))
+    sketches = lines.select("line_id", *SKETCH, "prefix")
+    by_bucket = sketches.mapInArrow(lambda batches: map(packed, batches), _PACKS).groupBy("bucket")
+    return by_bucket.applyInArrow(lambda packs: _suspects(packs, threshold), "line_id bigint")
 
 
 def are_similar(threshold: Fraction) -> Column:
@@ -141,15 +152,36 @@ def _sketches(lines: list[bytes], classes: np.ndarray, threshold: Fraction) -> p
     return pa.StructArray.from_arrays([sizes, *parities, prefixes], names)
 
 
-def _suspects(postings: pa.Table, threshold: Fraction) -> pa.Table:
+def _packed(lines: pa.RecordBatch, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
+    """The lines' postings, but for those of `hot` tokens, as one row of bytes per bucket."""
+    tokens = lines["prefix"].flatten().to_numpy()
+    lengths = lines["prefix"].value_lengths().to_numpy()
+    chosen = np.flatnonzero(~np.isin(tokens, hot))
+    chosen = chosen[np.argsort(tokens[chosen] % buckets)]
+    line = np.repeat(np.arange(len(lines)), lengths)[chosen]
+
+    postings = np.empty(len(chosen), _POSTING)
+    for name in ("line_id", *SKETCH):
+        postings[name] = lines[name].to_numpy()[line]
+    positions = chosen - (lengths.cumsum() - lengths)[line]
+    postings["token"], postings["rest"] = tokens[chosen], postings["size"] - positions
+
+    bucket = postings["token"] % buckets
+    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    packs = [pack.tobytes() for pack in np.split(postings, firsts)[1:]]
+    return pa.record_batch({"bucket": bucket[firsts], "postings": pa.array(packs, pa.binary())})
+
+
+def _suspects(packs: pa.Table, threshold: Fraction) -> pa.Table:
     """In order of token and size, a posting can only match a run of those that follow it."""
     part, whole = threshold.as_integer_ratio()
-    lists = postings["token"].combine_chunks().dictionary_encode().indices.to_numpy()
-    places = lists.astype(np.int64) << 32 | postings["size"].to_numpy()
+    postings = np.frombuffer(b"".join(packs["postings"].to_pylist()), _POSTING)
+    lists = pa.array(postings["token"]).dictionary_encode().indices.to_numpy()
+    places = lists.astype(np.int64) << 32 | postings["size"]
     order = np.argsort(places)
     places = places[order]
     names = ("line_id", "size", "rest", "parity", "half")
-    ids, size, rest, parity, half = (postings[name].to_numpy()[order] for name in names)
+    ids, size, rest, parity, half = (postings[name].astype(np.int64)[order] for name in names)
     halves = (parity ^ half).view(np.uint64), half.view(np.uint64)
 
     largest = np.clip(rest * (whole + part) // part - size, 0, 2**32 - 1)
