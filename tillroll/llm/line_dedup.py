@@ -104,8 +104,12 @@ def _kept_lines(
     suspects = materialize(_in_order_with_text(_screen(lines, threshold, words), texts))
     matched = _later_matches(suspects, threshold, words.are_similar(threshold))
     repeats = suspects.join(matched, "line_id", "left_semi")
-    kept = null_safe_join(lines.select(*_PLACE), repeats.select(*_PLACE), _PLACE, "left_anti")
-    return kept.groupBy(*_DOCUMENT).agg(F.collect_list("line_no").alias("kept"))
+    marked = lines.select(*_PLACE).unionByName(
+        repeats.select(*_DOCUMENT, F.col("line_no").alias("repeat")), allowMissingColumns=True
+    )
+    kept = F.array_except(F.collect_list("line_no"), F.collect_list("repeat")).alias("kept")
+    # A document's lines lie in different files, so listing them before the shuffle gains nothing.
+    return marked.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(kept).where("size(kept) > 0")
 
 
 def _has_words(line: Column) -> Column:
