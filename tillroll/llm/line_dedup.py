@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import line_words, line_words_numpy
-from tillroll.llm.line_words import SEPARATORS, SKETCH, passes_filters, postings_of
+from tillroll.llm.line_words import (
+    FINGERPRINT,
+    SEPARATORS,
+    SKETCH,
+    has_words,
+    passes_filters,
+    postings_of,
+)
 from tillroll.llm.texts import as_fraction, let, or_empty
 from tillroll.operators.skew import estimate_key_sizes, null_safe_join, spread_join
 from tillroll.sources.scratch import materialize, materialize_result
@@ -24,8 +31,6 @@ from tillroll.sources.scratch import materialize, materialize_result
 # A hash of the text tells apart documents that share an id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
-# Equal lines are known by 128 bits: two hashes, seeded with these column names.
-_FINGERPRINT = ["high", "low"]
 
 # Each probing pass takes this many times the lines of the pass before.
 _GROWTH = 16
@@ -82,7 +87,7 @@ def _edited(
 
 def _with_kept_lines(lines: Column) -> Column:
     none = F.array().cast("array<int>")
-    worded = F.transform(lines, lambda line, number: F.when(_has_words(line), number))
+    worded = F.transform(lines, lambda line, number: F.when(has_words(line), number))
     removed = F.array_except(F.array_compact(worded), F.coalesce("kept", none))
 
     def without(numbers: Column) -> Column:
@@ -99,8 +104,8 @@ def _kept_lines(
     texts: DataFrame, threshold: Fraction, counters: int, words: ModuleType
 ) -> DataFrame:
     """For each document, the numbers of the lines with words that match no earlier line."""
-    sketched = words.with_sketches(_lines(texts), texts, threshold, counters)
-    lines = materialize(_distinct_lines(sketched))
+    with words.sketched_lines(texts, threshold, counters) as sketched:
+        lines = materialize(_distinct_lines(sketched))
     suspects = materialize(_in_order_with_text(_screen(lines, threshold, words), texts))
     matched = _later_matches(suspects, threshold, words.are_similar(threshold))
     repeats = suspects.join(matched, "line_id", "left_semi")
@@ -112,20 +117,10 @@ def _kept_lines(
     return marked.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(kept).where("size(kept) > 0")
 
 
-def _has_words(line: Column) -> Column:
-    return F.btrim(line, F.lit(SEPARATORS)) != ""
-
-
-def _lines(texts: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = texts.select(*_DOCUMENT, numbered).where(_has_words(F.col("line")))
-    return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _FINGERPRINT})
-
-
 def _distinct_lines(sketched: DataFrame) -> DataFrame:
     """Each different line once: where it first occurs and its sketch, but no text."""
-    described = sketched.select(*_FINGERPRINT, *_PLACE, *SKETCH, "prefix")
-    occurrence = F.row_number().over(Window.partitionBy(*_FINGERPRINT).orderBy(*_PLACE))
+    described = sketched.select(*FINGERPRINT, *_PLACE, *SKETCH, "prefix")
+    occurrence = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy(*_PLACE))
     earliest = described.withColumn("occurrence", occurrence).where("occurrence = 1")
     line_id = F.monotonically_increasing_id().alias("line_id")
     return earliest.select(line_id, *_PLACE, *SKETCH, "prefix")

@@ -6,8 +6,11 @@ in `half` each word of one half of the hashes. Two lines differ in at least as m
 maps do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,40 +20,60 @@ from tillroll.sources.scratch import materialize
 SEPARATORS = " \t\r"
 HASH_BITS = 40
 SKETCH = ["size", "parity", "half"]
+# Equal lines are known by 128 bits: two hashes, seeded with these column names.
+FINGERPRINT = ["high", "low"]
 
 # Beyond this many words, a line needs its second parity map to be told from unrelated ones.
 _LONG_LINE = 72
 
 
-def with_sketches(
-    lines: DataFrame, texts: DataFrame, threshold: Fraction, counters: int
-) -> DataFrame:
-    """Add the sketch of each `line`, with words counted over every `text`.
+def has_words(line: Column) -> Column:
+    """Whether the line holds anything but separators."""
+    return F.btrim(line, F.lit(SEPARATORS)) != ""
 
-    Spark interprets whatever stands inside a lambda or its arguments, so the hashes are made a
-    column first, by a generator of one row, and the lambdas do as little as they can.
+
+def lines_of(texts: DataFrame) -> DataFrame:
+    """In place of each `text`, its lines with words: `line_no`, `line` and the fingerprint."""
+    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    lines = texts.select("*", numbered).drop("text").where(has_words(F.col("line")))
+    return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in FINGERPRINT})
+
+
+@contextmanager
+def sketched_lines(texts: DataFrame, threshold: Fraction, counters: int) -> Iterator[DataFrame]:
+    """The `lines_of` the texts with a sketch in place of `line`; words are counted over them all.
+
+    Within the block, the hashes of the words stay on the executors' disks, so that counting and
+    sketching share them. Spark computes again those that a lost executor held.
     """
+    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
+    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    hashed = lines_of(texts).withColumn("hashes", distinct).drop("line")
+    try:
+        yield _sketches(hashed.persist(StorageLevel.DISK_ONLY), threshold, counters)
+    finally:
+        hashed.unpersist(blocking=True)
+
+
+def _sketches(lines: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
+    """Spark interprets whatever stands inside a lambda, so these do as little as they can."""
 
     def token(hashed: Column) -> Column:
         frequency = F.get("classes", _counter(hashed, counters)).cast("bigint")
-        return F.shiftleft(frequency, HASH_BITS) + F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+        own_bits = F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+        # Spark sorts an array without boxing its numbers only if none of them can be null.
+        return F.coalesce(F.shiftleft(frequency, HASH_BITS).bitwiseOR(own_bits), F.lit(0))
 
-    hashes = F.transform(_fields(F.col("line")), lambda word: F.xxhash64(word))
-    hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
     size = F.size("hashes").cast("bigint")
     may_miss = size * (threshold.denominator - threshold.numerator) / threshold.denominator
     prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, may_miss.cast("int") + 1)
-    return (
-        lines.withColumn("hashes", F.explode(F.array(hashes)))
-        # A lambda may not name a subquery. Used only once, this column is inlined, not copied.
-        .withColumn("classes", _frequency_classes(texts, counters).scalar())
-        .select(
-            *lines.columns,
-            size.alias("size"),
-            _parity(F.col("hashes")).alias("parity"),
-            F.when(size > _LONG_LINE, _parity(F.col("hashes"), negative_only=True)).alias("half"),
-            prefix.alias("prefix"),
-        )
+    # A lambda may not name a subquery. Used only once, this column is inlined, not copied.
+    return lines.withColumn("classes", _frequency_classes(lines, counters).scalar()).select(
+        *lines.drop("hashes").columns,
+        size.alias("size"),
+        _parity(F.col("hashes")).alias("parity"),
+        F.when(size > _LONG_LINE, _parity(F.col("hashes"), negative_only=True)).alias("half"),
+        prefix.alias("prefix"),
     )
 
 
@@ -112,11 +135,10 @@ def _counter(hashed: Column, counters: int) -> Column:
     return hashed.bitwiseAND(counters - 1).cast("int")
 
 
-def _frequency_classes(texts: DataFrame, counters: int) -> DataFrame:
+def _frequency_classes(lines: DataFrame, counters: int) -> DataFrame:
     """One row with an array of one byte per counter, which ascends with the words counted there."""
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    words = lines.select(F.explode(_fields(F.col("line"))).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64("word"), counters).alias("counter")).count()
+    words = lines.select(F.explode("hashes").alias("word"))
+    counts = words.groupBy(_counter(F.col("word"), counters).alias("counter")).count()
     every_counter = lines.sparkSession.range(counters).withColumn("count", F.lit(1))
     frequency = F.floor(2 * F.log2(F.sum("count"))).alias("class")
     by_counter = counts.union(every_counter).groupBy("counter").agg(frequency)

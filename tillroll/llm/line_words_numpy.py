@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
 
@@ -12,11 +13,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.line_words import HASH_BITS, SEPARATORS, SKETCH
+from tillroll.llm.line_words import HASH_BITS, SEPARATORS, SKETCH, lines_of
 from tillroll.llm.texts import CHUNK_BYTES, decoded, map_texts, or_empty, runs_within, scrambled
 from tillroll.operators.skew import KeySizes
 
-_SKETCH_TYPE = "struct<size: bigint, parity: bigint, half: bigint, prefix: array<bigint>>"
+_SKETCHES = "struct<size: bigint, parity: bigint, half: bigint, prefix: array<bigint>>"
 _COUNTS = "first int, counts array<bigint>"
 _PACKS = "bucket bigint, postings binary"
 _POSTING = np.dtype(
@@ -34,18 +35,17 @@ _POSTINGS_PER_BUCKET = 500_000
 _CROWDED = 1024
 
 
-def with_sketches(
-    lines: DataFrame, texts: DataFrame, threshold: Fraction, counters: int
-) -> DataFrame:
-    """Add the sketch of each `line`, with words counted over every `text`."""
+@contextmanager
+def sketched_lines(texts: DataFrame, threshold: Fraction, counters: int) -> Iterator[DataFrame]:
+    """The `lines_of` the texts with a sketch in place of `line`; words are counted over all."""
     classes = (2 * np.log2(_word_counts(texts, counters) + 1)).astype(np.uint8)
 
     def sketches(texts: list[bytes]) -> pa.Array:
         runs = (texts[at : at + _LINES_AT_ONCE] for at in range(0, len(texts), _LINES_AT_ONCE))
         return pa.concat_arrays([_sketches(run, classes, threshold) for run in runs])
 
-    sketched = lines.withColumn("sketch", map_texts("line", lambda: sketches, _SKETCH_TYPE))
-    return sketched.select(*lines.columns, "sketch.*")
+    sketched = lines_of(texts).withColumn("sketch", map_texts("line", lambda: sketches, _SKETCHES))
+    yield sketched.select("*", "sketch.*").drop("line", "sketch")
 
 
 def suspects_among(lines: DataFrame, tokens: KeySizes, threshold: Fraction) -> DataFrame:
