@@ -9,6 +9,8 @@ maps do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 from collections.abc import Iterator
 from contextlib import contextmanager
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -125,10 +127,11 @@ def _suffices(overlap: Column, threshold: Fraction) -> Column:
 
 def _fields(line: Column) -> Column:
     """The line's words, and an empty string wherever two separators meet."""
-    for separator in SEPARATORS[1:]:
-        line = F.replace(line, F.lit(separator), F.lit(" "))
+    others = SEPARATORS[1:]
+    has_others = reduce(or_, (line.contains(separator) for separator in others))
+    spaced = F.when(has_others, F.regexp_replace(line, f"[{others}]", " ")).otherwise(line)
     # Splitting at a fixed character takes a third of the time that a pattern does.
-    return F.split(F.lower(line), " ")
+    return F.split(F.lower(spaced), " ")
 
 
 def _counter(hashed: Column, counters: int) -> Column:
