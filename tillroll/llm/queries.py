@@ -145,7 +145,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that have a Jaccard similarity of 0.8 with earlier ones."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return dedup_lines(docs, with_numpy=True)
+    return dedup_lines(docs)
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
