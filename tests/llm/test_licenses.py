@@ -31,6 +31,26 @@ def test_every_template_is_told_from_all_others(spark, surrounding_words):
         assert row.text[finding.start : finding.end].startswith(template.text[:8])
 
 
+@pytest.mark.parametrize(
+    ("license", "notice"),
+    [("MIT", "Released under the MIT License"), ("All-Rights-Reserved", "All rights reserved")],
+)
+def test_short_notices_are_found_in_any_document(spark, larger_sample_dir, license, notice):
+    docs = spark.read.parquet(f"{larger_sample_dir}/documents.parquet").dropna(subset="text")
+    texts, starts = [], []
+    for row in docs.collect():
+        lines = row.text.split("\n")
+        for at in (len(lines) // 2, len(lines)):
+            texts.append("\n".join([*lines[:at], f"{notice}.", *lines[at:]]))
+            starts.append(sum(len(line) + 1 for line in lines[:at]))
+    missed = [
+        row.doc_id
+        for start, row in zip(starts, scan(spark, texts), strict=True)
+        if (license, start, 1) not in [(f.license, f.start, f.similarity) for f in row.findings]
+    ]
+    assert texts and missed == []
+
+
 def test_differences_in_wording_are_listed(spark):
     altered = TEMPLATES[0].text.replace("free of charge", "for a fee").replace("sublicense, ", "")
     (row,) = scan(spark, [altered.replace("any person", "any natural person")])

@@ -1,8 +1,9 @@
 """Finding license wording in documents by conditional compression.
 
 A block of text that restates a template compresses to fewer bytes when zstandard is given that
-template as a raw dictionary. Templates are ranked by the bytes they save, and the winners are
-confirmed by lining up their words with the block's, which also yields every difference in wording.
+template as a raw dictionary. Templates are ranked by the bytes they save, but none is ruled out by
+that, since what a short notice saves is lost in the noise of a long block. All whose key words the
+block has are confirmed by lining up their words with it, which also yields the changes in wording.
 """
 
 import re
@@ -26,8 +27,6 @@ _FINDINGS = """array<struct<
 # A version number is one word. A hyphenated name is several, since lines may break inside it.
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 _COMPRESSION_LEVEL = 6
-# A template is a winner if it saves this share of the bytes that it saves on its own text.
-_WINNING_SHARE = 0.3
 
 
 class Finding(NamedTuple):
@@ -111,10 +110,12 @@ class _Dictionary:
         raw = zstandard.ZstdCompressionDict(self.content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dict_data=raw)
 
+    def may_be_among(self, words: set[str]) -> bool:
+        """Whether these include all the key words, without which no stretch can match."""
+        return self._key_words <= words
+
     def align(self, block: list[str], min_similarity: float) -> _Alignment | None:
         """The best stretch of the block that is similar enough and has the key words in place."""
-        if not self._key_words <= set(block):
-            return None
         # An occurrence has every key word, so it lies around a place of the first.
         anchor = next((at for at, word in enumerate(self.words) if word in self._key_words), 0)
         slack = int(len(self.words) * (1 / min_similarity - 1))
@@ -160,10 +161,6 @@ class _Scanner:
         self._cues, self._min_similarity = cues, min_similarity
         self._plain = zstandard.ZstdCompressor(_COMPRESSION_LEVEL)
         self._dictionaries = list(map(_Dictionary, templates))
-        self._own_savings = [
-            len(self._plain.compress(one.content)) - len(one.compressor.compress(one.content))
-            for one in self._dictionaries
-        ]
         stretches = (pairwise([0, *_cue_positions(t.text, cues), len(t.text)]) for t in templates)
         # Twice what the templates need, for indentation, comment marks and added words.
         self._reach = 2 * max((b - a for of_one in stretches for a, b in of_one), default=0)
@@ -196,13 +193,13 @@ class _Scanner:
         return stretches
 
     def _confirmed(self, words: list[str], start: int, end: int) -> Iterator[tuple]:
-        """The best confirmed winner of a block, and then those of what lies before and after it."""
+        """The best confirmed template of a block, then those of what lies before and after it."""
         block = words[start:end]
         if not any(cue in word for word in block for cue in self._cues):
             return
         aligned = (
             (one.license, saved, one.align(block, self._min_similarity))
-            for saved, one in self._winners(block)
+            for saved, one in self._ranked(block)
         )
         if best := max((found for found in aligned if found[2]), key=_merit, default=None):
             license, saved, alignment = best
@@ -211,17 +208,16 @@ class _Scanner:
             yield from self._confirmed(words, start, first)
             yield from self._confirmed(words, after, end)
 
-    def _winners(self, block: list[str]) -> list[tuple[int, _Dictionary]]:
-        """The templates that shorten the block enough, by the bytes they save, most first."""
-        content = _as_content(block)
+    def _ranked(self, block: list[str]) -> list[tuple[int, _Dictionary]]:
+        """The templates whose key words the block has, by the bytes they save, most first."""
+        content, present = _as_content(block), set(block)
         alone = len(self._plain.compress(content))
-        savings = (alone - len(one.compressor.compress(content)) for one in self._dictionaries)
-        winners = [
-            (saved, one)
-            for saved, one, own in zip(savings, self._dictionaries, self._own_savings)
-            if saved >= _WINNING_SHARE * own
+        savings = [
+            (alone - len(one.compressor.compress(content)), one)
+            for one in self._dictionaries
+            if one.may_be_among(present)
         ]
-        return sorted(winners, key=lambda winner: winner[0], reverse=True)
+        return sorted(savings, key=lambda saving: saving[0], reverse=True)
 
 
 def _merit(found: tuple[str, int, _Alignment]) -> tuple[int, int]:
