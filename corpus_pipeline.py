@@ -53,8 +53,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark.
+    """Drop the documents that hold an item of the folder's benchmark, or 13 words in a row of one.
 
+    Passages count because removing repeated lines can leave just a part of an item behind.
     Null and empty texts stay, long ones are searched whole, and repeated rows share their fate.
     """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))

@@ -70,6 +70,27 @@ def test_planted_items_and_odd_rows(spark, block_chars):
     corpus.assert_clashing_columns_kept(found)
 
 
+def test_every_passage_of_an_item_is_found(spark):
+    rng = random.Random(3)
+    words = corpus.words(rng, 40)
+    item, passages = " ".join(words), [" ".join(words[at : at + 13]) for at in range(28)]
+    # The typing errors are made up for the test.
+    mistyped = f"{passages[5][:20]}##{passages[5][22:]}"
+    cases = [
+        *((passage, [(0, passage, False)]) for passage in passages),
+        (mistyped, [(2, mistyped, False)]),
+        (" ".join(words[3:30]), [(0, passages[3], False)]),
+        (item, [(0, item, True)]),
+        (" ".join(words[10:20]), []),
+    ]
+    texts = [f"{prose(rng, 20)} {planted} {prose(rng, 20)}" for planted, _ in cases]
+    docs, benchmark = documents(spark, list(enumerate(texts))), table(spark, ITEMS, [(7, item)])
+    found = sorted(find_benchmark_items(docs, benchmark).collect())
+    for (_, expected), row in zip(cases, found, strict=True):
+        assert [(m.distance, row.text[m.start : m.end], m.whole) for m in row.matches] == expected
+        assert all(m.item_id == 7 for m in row.matches)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, QUESTION)]), table(spark, ITEMS, [(1, QUESTION)])
     assert drop_contaminated(docs, benchmark).collect() == []

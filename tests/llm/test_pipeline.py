@@ -52,6 +52,20 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     corpus.assert_clashing_columns_kept(rows)
 
 
+def test_an_item_is_still_found_after_it_lost_a_repeated_line(spark, tmp_path):
+    rng = random.Random(2)
+    first, middle, last = prose(rng, 15), prose(rng, 12), prose(rng, 6)
+    item = f"{first}\n{middle}\n{last}"
+    texts = [(n, f"{prose(rng, 30)} {item} {prose(rng, 30)}") for n in (1, 2)]
+    docs = write_folder(spark, tmp_path, [*texts, (3, prose(rng, 60))], [], [(1, item)])
+
+    shortened = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    left = shortened.where("doc_id = 2").first().text
+    assert first in left and middle not in left
+    kept = corpus_pipeline.remove_contaminated(spark, shortened, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("no_corpus"))

@@ -1,4 +1,4 @@
-"""Finding benchmark items in training documents, also where they were slightly edited.
+"""Finding benchmark items in training documents, also slightly edited or only in part.
 
 The benchmark goes to the executors in blocks of bounded size, and each block is one pass over the
 documents without a shuffle. See `edit_matching` for the search itself.
@@ -8,6 +8,7 @@ import math
 import re
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillroll.llm.edit_matching import Match, PatternSet
 from tillroll.llm.texts import ChunkFunction, decoded, map_texts
 from tillroll.sources.scratch import materialize
 
-_MATCHES = "array<struct<item_id: bigint, distance: int, start: int, end: int>>"
+_MATCHES = "array<struct<item_id: bigint, distance: int, start: int, end: int, whole: boolean>>"
 
 
 def find_benchmark_items(
@@ -25,28 +26,36 @@ def find_benchmark_items(
     error_rate: float = 0.1,
     min_chars: int = 16,
     block_chars: int = 2_000_000,
+    passage_words: int = 13,
 ) -> DataFrame:
     """Add `contaminated`, and `matches` with the closest occurrence of each item found in `text`.
 
     Texts and items (`item_id`, `text`) are compared in lower case, with white space collapsed. An
     item is found if some part of the text is within floor(`error_rate` * its length) insertions,
-    deletions and substitutions of it; none is missed. A match has the `item_id`, that `distance`,
-    and the `start` and `end` of the words it touches, in code points of the original text (from 0,
-    the end excluded). Of equally close occurrences it is the first. Items that are null or under
-    `min_chars` long are ignored, since any text might hold them by chance.
+    deletions and substitutions of it, or failing that of any run of `passage_words` of its words,
+    which has a budget for its own length; none is missed. A match has the `item_id`, that
+    `distance`, the `start` and `end` of the words it touches, in code points of the original text
+    (from 0, the end excluded), and whether it is of the `whole` item or of such a passage. Of
+    equally close occurrences it is the first.
+
+    Items that are null or under `min_chars` long are ignored, since any text might hold them by
+    chance.
 
     Null and empty texts hold nothing, and texts of any length are searched whole. Repeated rows
     each get their result, and repeated items count once. An empty benchmark leaves all documents
     clean, and no documents give no rows. Other columns are kept, unless they have one of the two
-    names. About `block_chars` characters of items are searched for in each pass.
+    names. About `block_chars` characters of items and passages are searched for in each pass.
     """
     if not 0 <= error_rate < 1:
         raise ValueError(f"the error rate must be at least 0 and below 1, not {error_rate}")
+    if passage_words < 1:
+        raise ValueError("a passage needs at least one word")
     rate = Fraction(error_rate).limit_denominator(10_000)
+    finder = partial(_finder, rate=rate, min_chars=min_chars, passage_words=passage_words)
     found = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
+    for number, items in enumerate(_blocks(benchmark, block_chars, passage_words)):
         shared = docs.sparkSession.sparkContext.broadcast(items)
-        more = map_texts("text", lambda b=shared: _finder(b.value, rate, min_chars), _MATCHES)
+        more = map_texts("text", lambda b=shared: finder(b.value), _MATCHES)
         # Storing the passes one by one keeps a single block in a worker's memory.
         so_far = materialize(found) if number else found
         found = so_far.withColumn("matches", F.sort_array(F.concat("matches", more)))
@@ -60,9 +69,15 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float)
     return searched.where("not contaminated").select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(
+    benchmark: DataFrame, block_chars: int, passage_words: int
+) -> Iterator[list[tuple[int, str]]]:
     items = benchmark.select("item_id", "text").dropna(subset="text").distinct()
-    count = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
+    # A character is searched for in its item and in up to `passage_words` passages.
+    words = F.size(F.split("text", r"(?U)\s+"))
+    passages = F.when(words > passage_words, words - passage_words + 1).otherwise(0)
+    chars = F.length("text").cast("bigint") * (1 + F.least(passages, F.lit(passage_words)))
+    count = math.ceil((items.agg(F.sum(chars)).first()[0] or 0) / block_chars)
     for block in range(count):
         in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block
         yield list(map(tuple, items.where(in_block).collect()))
@@ -72,20 +87,38 @@ def _normalized(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _finder(items: list[tuple[int, str]], rate: Fraction, min_chars: int) -> ChunkFunction:
+def _passages(item: str, length: int) -> list[str]:
+    """Every different run of `length` words of an item that has more than those."""
+    words = item.split()
+    starts = range(len(words) - length + 1) if len(words) > length else ()
+    return list(dict.fromkeys(" ".join(words[at : at + length]) for at in starts))
+
+
+def _finder(
+    items: list[tuple[int, str]], rate: Fraction, min_chars: int, passage_words: int
+) -> ChunkFunction:
     ids_by_text: dict[str, list[int]] = {}
     for item_id, text in items:
         if len(pattern := _normalized(text)) >= max(min_chars, 1):
             ids_by_text.setdefault(pattern, []).append(item_id)
     ids = list(ids_by_text.values())
-    patterns = PatternSet(list(ids_by_text), [int(rate * len(text)) for text in ids_by_text])
+    wanted, part_of = list(ids_by_text), {}
+    for number, item in enumerate(ids_by_text):
+        for passage in _passages(item, passage_words):
+            part_of[len(wanted)] = number
+            wanted.append(passage)
+    patterns = PatternSet(wanted, [int(rate * len(text)) for text in wanted], part_of)
 
     def described(text: str, normal: str, matches: list[Match]) -> list[tuple]:
         words = [word.span() for word in re.finditer(r"\S+", text)] if matches else []
+        closest: dict[int, Match] = {}
+        for match in sorted(matches, key=lambda one: (one.distance, one.end)):
+            closest.setdefault(part_of.get(match.pattern, match.pattern), match)
         rows = []
-        for pattern, distance, start, end in matches:
+        for number, (pattern, distance, start, end) in closest.items():
             first, last = normal.count(" ", 0, start + 1), normal.count(" ", 0, end - 1)
-            rows += [(item, distance, words[first][0], words[last][1]) for item in ids[pattern]]
+            span = words[first][0], words[last][1]
+            rows += [(item, distance, *span, pattern == number) for item in ids[number]]
         return rows
 
     def find(encoded: list[bytes]) -> list[list[tuple]]:

@@ -5,10 +5,13 @@ unchanged. Piece hits are checked in two steps (Navarro and Baeza-Yates, 1999),
 bit-parallel distance. Consecutive pieces form sections that fit a machine word, and by the same
 pigeonhole argument some section of n pieces has under n edits. That is tested for many hits at
 once, and only around the few that pass is the whole pattern matched.
+
+Most hits are ruled out before that. Such a section has a group of two or three pieces with fewer
+edits than pieces, so beside its unchanged piece, half of another is unchanged and nearly in place.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
@@ -17,6 +20,7 @@ import numpy as np
 
 _WORD_BITS = 64
 _HITS_AT_ONCE = 8192
+_GROUP_EDITS = 2
 
 
 class Match(NamedTuple):
@@ -66,12 +70,46 @@ def _symbols(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint8)
 
 
+def _quads(symbols: np.ndarray) -> np.ndarray:
+    """For each position, the four symbols from there on as one number."""
+    padded = np.append(symbols, np.zeros(4, np.uint8))
+    return np.ndarray(len(symbols), "<u4", padded, strides=1).copy()
+
+
+def _partners(pieces: range) -> Iterator[tuple[int, int]]:
+    """For each piece of a section, the next and the previous one around its group."""
+    groups = max(1, len(pieces) // 2)
+    for first, after in pairwise([*pieces[: 2 * groups : 2], pieces.stop]):
+        size = after - first
+        yield from ((first + (at + 1) % size, first + (at - 1) % size) for at in range(size))
+
+
+def _halves(patterns: Sequence[str], pieces: np.ndarray, partners: list) -> Iterator[tuple]:
+    """Three halves of each piece's partners: the offset from its end, a mask and the first quad."""
+    quads = _quads(_symbols("".join(patterns)))
+    origins = np.cumsum([0, *map(len, patterns)])[pieces["pattern"]]
+    one, other = np.array(partners, np.int64).reshape(-1, 2).T
+    cuts = pieces["start"], (pieces["start"] + pieces["end"]) // 2, pieces["end"]
+    for partner, half in ((one, 0), (one, 1), (other, 0)):
+        start, end = cuts[half][partner], cuts[half + 1][partner]
+        masks = ((1 << 8 * np.minimum(end - start, 4)) - 1).astype(np.uint32)
+        yield start - pieces["end"], masks, quads[origins + start] & masks
+
+
 class PatternSet:
-    """Non-empty patterns, each with a budget of edits that is below its length."""
+    """Non-empty patterns, each with a budget of edits that is below its length.
 
-    def __init__(self, patterns: Sequence[str], budgets: Sequence[int]):
-        self._patterns, self._budgets = patterns, budgets
-        places, pieces, sections = defaultdict(list), [], []
+    `part_of` maps a pattern's number to that of an earlier one, whose match makes its own needless.
+    """
+
+    def __init__(
+        self,
+        patterns: Sequence[str],
+        budgets: Sequence[int],
+        part_of: Mapping[int, int] | None = None,
+    ):
+        self._patterns, self._budgets, self._part_of = patterns, budgets, part_of or {}
+        places, pieces, sections, partners = defaultdict(list), [], [], []
         for number, (pattern, budget) in enumerate(zip(patterns, budgets)):
             cuts = [len(pattern) * piece // (budget + 1) for piece in range(budget + 2)]
             per_section = max(1, _WORD_BITS // -(-len(pattern) // (budget + 1)))
@@ -81,21 +119,23 @@ class PatternSet:
                 for start, end in pairwise(cuts[first : after + 1]):
                     places[pattern[start:end]].append(len(pieces))
                     in_section = (end - cuts[first], len(section), after - first - 1)
-                    pieces.append((number, end, len(sections), *in_section))
+                    pieces.append((number, start, end, len(sections), *in_section))
+                partners += _partners(range(len(pieces) - (after - first), len(pieces)))
                 sections.append(section)
-        fields = ("pattern", "end", "section", "end_in_section", "section_length", "section_budget")
+        fields = "pattern start end section end_in_section section_length section_budget".split()
         self._pieces = np.array(pieces, [(name, np.int64) for name in fields])
+        self._halves = list(_halves(patterns, self._pieces, partners))
         self._masks = np.zeros((len(sections), 256), np.uint64)
-        for masks, section in zip(self._masks, sections):
-            bits = np.uint64(1) << np.arange(len(section), dtype=np.uint64)
-            np.bitwise_or.at(masks, _symbols(section), bits)
+        rows, positions = np.nonzero(np.arange(_WORD_BITS) < np.c_[list(map(len, sections))])
+        bits = np.uint64(1) << positions.astype(np.uint64)
+        np.bitwise_or.at(self._masks, (rows, _symbols("".join(sections))), bits)
         self._automaton = ahocorasick.Automaton()
         for piece, numbers in places.items():
             self._automaton.add_word(piece, numbers)
         self._automaton.make_automaton()
 
     def find(self, texts: Sequence[str]) -> list[list[Match]]:
-        """For each text, one match for every pattern that occurs in it within its budget."""
+        """For each text, one match for every needed pattern that it holds within its budget."""
         joined = "\n".join(texts)
         starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         origins = defaultdict(set)
@@ -104,19 +144,25 @@ class PatternSet:
             pattern_starts = ends - starts[owners] - pieces["end"]
             for owner, pattern, origin in np.c_[owners, pieces["pattern"], pattern_starts].tolist():
                 origins[owner, pattern].add(origin)
-        matches: list[list[Match]] = [[] for _ in texts]
+        matches: list[dict[int, Match]] = [{} for _ in texts]
         for (owner, pattern), places in sorted(origins.items()):
+            if self._part_of.get(pattern) in matches[owner]:
+                continue
             if match := self._closest(pattern, texts[owner], sorted(places)):
-                matches[owner].append(match)
-        return matches
+                matches[owner][pattern] = match
+        return [list(of_text.values()) for of_text in matches]
 
     def _plausible_hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Where the piece hits end whose section is within its budget, and their pieces."""
         symbols = _symbols(text)
+        quads = _quads(symbols)
         found = self._automaton.iter(text) if self._patterns else ()
         hits = ((last + 1, piece) for last, pieces in found for piece in pieces)
         while len(batch := np.fromiter(chain.from_iterable(islice(hits, _HITS_AT_ONCE)), np.int64)):
-            ends, pieces = batch[::2], self._pieces[batch[1::2]]
+            ends, numbers = batch[::2], batch[1::2]
+            if not (backed := self._has_half_nearby(quads, ends, numbers)).any():
+                continue
+            ends, pieces = ends[backed], self._pieces[numbers[backed]]
             lengths, budgets = pieces["section_length"], pieces["section_budget"]
             first, rows = ends - pieces["end_in_section"] - budgets, pieces["section"] * 256
             steps = range((lengths + 2 * budgets).max())
@@ -125,6 +171,16 @@ class PatternSet:
             passes = lowest.astype(np.int64) <= budgets
             yield ends[passes], pieces[passes]
 
+    def _has_half_nearby(
+        self, quads: np.ndarray, ends: np.ndarray, pieces: np.ndarray
+    ) -> np.ndarray:
+        found = np.zeros(len(ends), bool)
+        for offsets, masks, values in self._halves:
+            starts, mask, value = ends + offsets[pieces], masks[pieces], values[pieces]
+            for shift in range(-_GROUP_EDITS, _GROUP_EDITS + 1):
+                found |= quads.take(starts + shift, mode="clip") & mask == value
+        return found
+
     def _closest(self, number: int, text: str, origins: Sequence[int]) -> Match | None:
         pattern, budget = self._patterns[number], self._budgets[number]
         windows: list[list[int]] = []

@@ -137,7 +137,7 @@ QUALIFY rank <= 10
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the benchmark items it holds with at most one edit in ten characters."""
+    """For every document, the items it holds whole or in part, with up to one edit in ten."""
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     return find_benchmark_items(docs, benchmark).select("doc_id", "contaminated", "matches")
 
