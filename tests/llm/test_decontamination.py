@@ -55,7 +55,8 @@ def test_planted_items_and_odd_rows(spark, block_chars):
         (3, "x Name teh seventh mon of Kilora. y", [(None, 3, "Name teh seventh mon of Kilora.")]),
         (4, "Name teh sevnth mon of Kilora.", []),
         (5, f"{long_text} {other}", [(None, 0, other)]),
-        *((6, None, []), (7, "", []), (8, "yes", []), (8, "yes", []), (None, long_text, [])),
+        *((6, None, []), (7, "", []), (None, long_text, [])),
+        *[(8, "yes", [(10, 0, "yes")])] * 2,
     ]
     items = [(7, QUESTION), (7, QUESTION), (8, QUESTION), (None, other), (9, None), (10, "yes")]
     docs = corpus.with_clashing_columns(documents(spark, [case[:2] for case in cases]))
@@ -91,6 +92,21 @@ def test_every_passage_of_an_item_is_found(spark):
         assert all(m.item_id == 7 for m in row.matches)
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    # Made-up benchmark items.
+    benchmark = table(spark, ITEMS, [(1, "Moon of Kilora"), (2, "7+5=?")])
+    cases = [
+        ("the MOON\nof  Kilora, they say", [(1, 0, "MOON\nof  Kilora,")]),
+        ("honeymoon of Kilora or moon of Kilora", [(1, 0, "moon of Kilora")]),
+        ("7+5=? and 7+5=?", [(2, 0, "7+5=?")]),
+        *(("moon of Kiloran", []), ("moon of Kilara", []), ("17+5=?", [])),
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = sorted(find_benchmark_items(docs, benchmark).collect())
+    seen = [[(m.item_id, m.distance, r.text[m.start : m.end]) for m in r.matches] for r in found]
+    assert seen == [expected for _, expected in cases]
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, QUESTION)]), table(spark, ITEMS, [(1, QUESTION)])
     assert drop_contaminated(docs, benchmark).collect() == []

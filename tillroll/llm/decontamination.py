@@ -6,10 +6,11 @@ documents without a shuffle. See `edit_matching` for the search itself.
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
+import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tillroll.llm.texts import ChunkFunction, decoded, map_texts
 from tillroll.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id: bigint, distance: int, start: int, end: int, whole: boolean>>"
+_INSIDE_WORD = re.compile(r"(?<=\w)(?=\w)")
 
 
 def find_benchmark_items(
@@ -38,8 +40,8 @@ def find_benchmark_items(
     (from 0, the end excluded), and whether it is of the `whole` item or of such a passage. Of
     equally close occurrences it is the first.
 
-    Items that are null or under `min_chars` long are ignored, since any text might hold them by
-    chance.
+    An item under `min_chars` long must occur without edits, and not begin or end inside a word.
+    Null and blank items have nothing to find.
 
     Null and empty texts hold nothing, and texts of any length are searched whole. Repeated rows
     each get their result, and repeated items count once. An empty benchmark leaves all documents
@@ -94,20 +96,41 @@ def _passages(item: str, length: int) -> list[str]:
     return list(dict.fromkeys(" ".join(words[at : at + length]) for at in starts))
 
 
+def _exact_finder(patterns: list[str], first_number: int) -> Callable[[str], list[Match]]:
+    """Finds the first occurrence of each pattern that cuts through no word of a text."""
+    automaton = ahocorasick.Automaton()
+    for number, pattern in enumerate(patterns, first_number):
+        automaton.add_word(pattern, (number, len(pattern)))
+    automaton.make_automaton()
+
+    def find(text: str) -> list[Match]:
+        found: dict[int, Match] = {}
+        for last, (number, length) in automaton.iter(text) if patterns else ():
+            span = last + 1 - length, last + 1
+            if number not in found and not any(_INSIDE_WORD.match(text, at) for at in span):
+                found[number] = Match(number, 0, *span)
+        return list(found.values())
+
+    return find
+
+
 def _finder(
     items: list[tuple[int, str]], rate: Fraction, min_chars: int, passage_words: int
 ) -> ChunkFunction:
     ids_by_text: dict[str, list[int]] = {}
     for item_id, text in items:
-        if len(pattern := _normalized(text)) >= max(min_chars, 1):
+        if pattern := _normalized(text):
             ids_by_text.setdefault(pattern, []).append(item_id)
-    ids = list(ids_by_text.values())
-    wanted, part_of = list(ids_by_text), {}
-    for number, item in enumerate(ids_by_text):
+    long = [text for text in ids_by_text if len(text) >= min_chars]
+    short = [text for text in ids_by_text if len(text) < min_chars]
+    wanted, part_of = list(long), {}
+    for number, item in enumerate(long):
         for passage in _passages(item, passage_words):
             part_of[len(wanted)] = number
             wanted.append(passage)
     patterns = PatternSet(wanted, [int(rate * len(text)) for text in wanted], part_of)
+    find_short = _exact_finder(short, first_number=len(wanted))
+    ids = [ids_by_text.get(text) for text in wanted + short]
 
     def described(text: str, normal: str, matches: list[Match]) -> list[tuple]:
         words = [word.span() for word in re.finditer(r"\S+", text)] if matches else []
@@ -124,6 +147,7 @@ def _finder(
     def find(encoded: list[bytes]) -> list[list[tuple]]:
         texts = list(map(decoded, encoded))
         normal = list(map(_normalized, texts))
-        return list(map(described, texts, normal, patterns.find(normal)))
+        matches = (near + find_short(text) for near, text in zip(patterns.find(normal), normal))
+        return list(map(described, texts, normal, matches))
 
     return find
