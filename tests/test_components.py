@@ -1,10 +1,11 @@
-"""Connected components, however early the last links are finished in one task."""
+"""Connected components, however many links each partition merges beforehand."""
 
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
+from tillroll.operators import components
 from tillroll.operators.components import connected_components
 
 
@@ -19,3 +20,17 @@ def test_a_chain_a_star_and_a_cycle(spark, links_per_task):
     assert all(group in nodes for group, nodes in members.items())
     expected = [[-3, -2, -1], list(range(41)), list(range(100, 130))]
     assert sorted(map(sorted, members.values())) == expected
+
+
+def test_a_small_graph_is_finished_by_one_pass_of_contraction(spark, monkeypatch):
+    seeds, moves = [], components._moves
+
+    def recording(ends, seed):
+        seeds.append(seed)
+        return moves(ends, seed)
+
+    monkeypatch.setattr(components, "_moves", recording)
+    chain = spark.range(200, numPartitions=1).selectExpr("id as a", "id + 1 as b")
+    groups = dict(connected_components(chain, "a", "b", 1000).collect())
+    assert sorted(groups) == list(range(201)) and len(set(groups.values())) == 1
+    assert seeds == [0]

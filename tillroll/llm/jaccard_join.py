@@ -34,7 +34,7 @@ _ENTRIES = """array<struct<
 >>"""
 
 _SAMPLED_SEGMENTS = 64
-# About 100 MB in a Python worker.
+# Bounds the memory of the union-find in a Python worker.
 _LINKS_PER_TASK = 500_000
 # Lists are probed whole once they hold no more than this many other components for each probe...
 _CHEAP_PROBE = 256

@@ -6,7 +6,8 @@ merged group vanish, and the rest is contracted again. A chain about halves in e
 finished components drop out of the work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,12 +22,15 @@ def connected_components(
 ) -> DataFrame:
     """Every linked `node` with its `group`: one node, the same for the whole component.
 
-    Nodes are bigint. Links to null or from a node to itself count for nothing. Once contraction has
-    left no more than `links_per_task` links, a union-find over them saves the remaining passes.
+    Nodes are bigint. Links to null or from a node to itself count for nothing. With
+    `links_per_task`, each partition first merges its own links in Python, that many at a time,
+    which leaves fewer passes to the contraction. It finishes graphs of every size either way.
     """
     links = _distinct_links(pairs, one, another)
+    if links_per_task:
+        links = _distinct_links(_stars(links, links_per_task), "node", "group")
     passes = []
-    while (left := links.count()) > links_per_task:
+    while links.count():
         ends = links.withColumn("node", F.explode(F.array("low", "high"))).withColumn(
             "other", F.when(F.col("node") == F.col("low"), F.col("high")).otherwise(F.col("low"))
         )
@@ -39,10 +43,7 @@ def connected_components(
         )
         links = _distinct_links(moved, "one", "another")
 
-    if left:
-        groups = materialize(links.coalesce(1).mapInArrow(_union_find, "node bigint, group bigint"))
-    else:
-        groups = passes.pop() if passes else links.toDF("node", "group")
+    groups = passes.pop() if passes else links.toDF("node", "group")
     for moves in reversed(passes):
         onward = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
         groups = spread_join(moves, onward, ["group"], "left", spread_by="node").select(
@@ -67,8 +68,24 @@ def _moves(ends: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min(F.least(*candidates))["node"].alias("group"))
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars(links: DataFrame, at_once: int) -> DataFrame:
+    """Links with the same components, from each `node` to the centre of its `group` in a partition.
+
+    The centre has the lowest hash of the first pass, so a star that meets no other ends there.
+    """
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        while (stars := _union_find(islice(rows, at_once))).num_rows:
+            yield stars
+
+    hashes = (F.xxhash64(F.lit(0), end).alias(f"{end}_hash") for end in ("low", "high"))
+    return links.select("low", "high", *hashes).mapInArrow(merged, "node bigint, group bigint")
+
+
+def _union_find(links: Iterable[tuple[int, int, int, int]]) -> pa.RecordBatch:
     parent: dict[int, int] = {}
+    hashes: dict[int, int] = {}
 
     def root(node: int) -> int:
         while (above := parent.setdefault(node, node)) != node:
@@ -76,9 +93,10 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = above
         return node
 
-    for batch in batches:
-        for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
-            parent[root(high)] = root(low)
+    for low, high, low_hash, high_hash in links:
+        hashes[low], hashes[high] = low_hash, high_hash
+        centre, other = sorted((root(low), root(high)), key=hashes.get)
+        parent[other] = centre
     nodes = list(parent)
     columns = [pa.array(column, pa.int64()) for column in (nodes, map(root, nodes))]
-    yield pa.record_batch(columns, names=["node", "group"])
+    return pa.record_batch(columns, names=["node", "group"])
