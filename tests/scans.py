@@ -1,7 +1,7 @@
 """Counting what Spark reads, over all the jobs that a piece of code runs."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +12,16 @@ def _items(scala_sequence) -> list:
     return [scala_sequence.apply(index) for index in range(scala_sequence.size())]
 
 
-@contextmanager
-def recorded_scans(spark: SparkSession, path: str) -> Iterator[list[int]]:
+def recorded_scans(spark: SparkSession, path: str) -> AbstractContextManager[list[int]]:
     """After the block, the list holds the rows that each scan below `path` returned."""
+    return recorded_rows(spark, "Scan parquet", path)
+
+
+@contextmanager
+def recorded_rows(
+    spark: SparkSession, step: str, naming: str = "", metric: str = "output rows"
+) -> Iterator[list[int]]:
+    """After the block, the list holds the metric of each such step whose text has `naming`."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def last_execution() -> int:
@@ -22,19 +29,19 @@ def recorded_scans(spark: SparkSession, path: str) -> Iterator[list[int]]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return store.executionsList().last().executionId()
 
-    scans: list[int] = []
+    counts: list[int] = []
     first = last_execution()
     spark.conf.set(_PATH_LENGTH, "10000")
     try:
-        yield scans
+        yield counts
     finally:
         spark.conf.unset(_PATH_LENGTH)
     for execution in range(first + 1, last_execution()):
         values, counters = store.executionMetrics(execution).mkString("\0"), set()
         for node in _items(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet") and path in node.desc():
+            if node.name().startswith(step) and naming in node.desc():
                 metrics = _items(node.metrics())
-                counters |= {m.accumulatorId() for m in metrics if "output rows" in m.name()}
+                counters |= {m.accumulatorId() for m in metrics if metric in m.name()}
         for counter, _, value in (entry.partition(" -> ") for entry in values.split("\0")):
             if counter and int(counter) in counters:
-                scans.append(int(value.replace(",", "")))
+                counts.append(int(value.replace(",", "")))

@@ -145,36 +145,54 @@ def spend_concentration(ledger: DataFrame) -> DataFrame:
 def purchase_mix_cube(raw: DataFrame) -> DataFrame:
     """Raw purchases by month, payment device and sale or return, with every subtotal as 'all'.
 
-    The subtotals are formed member by member and then counted. A `cube` with a distinct count
-    would shuffle every member eight times.
+    Each pair of device and kind is one bit, and a member's mix is the bits of their purchases.
+    Members are counted by mix, and a subtotal adds up the mixes that share a bit with it. A `cube`
+    with a distinct count would hold every member once for each subtotal.
     """
-    device = F.col("device")
+    device, is_return = F.col("device"), F.col("value") < 0
     dimensions = {
         "month": month_start(),
         "device_group": F.when(device.isin(LOYALTY, PAYMENT), device).otherwise("other"),
-        "kind": F.when(F.col("value") < 0, "return").otherwise("sale"),
+        "kind": F.when(is_return, "return").otherwise("sale"),
     }
-    per_member = (
-        purchases_of(raw)
-        .withColumns(dimensions)
-        .groupBy("member", *dimensions)
-        .agg(
-            F.count("*").alias("purchases"),
-            total("value").alias("value_total"),
-            total("discount").alias("discount_total"),
-        )
-        .repartition("member")
+    device_bit = F.when(device == LOYALTY, 1).when(device == PAYMENT, 2).otherwise(4)
+    bit = F.when(is_return, F.shiftleft(device_bit, 3)).otherwise(device_bit)
+    purchases = purchases_of(raw).withColumns({**dimensions, "bit": bit})
+
+    cells = (
+        purchases.groupBy(*dimensions, "bit")
+        .agg(F.count("*").alias("purchases"), *(total(c).alias(c) for c in ("value", "discount")))
         .withColumn("month", month_label("month"))
     )
     for dimension in dimensions:
-        per_member = per_member.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
-    purchases = F.sum("purchases").alias("purchases")
-    amounts = [total(name).alias(name) for name in ("value_total", "discount_total")]
+        cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
+    subtotals = cells.groupBy(*dimensions).agg(
+        F.bit_or("bit").alias("bits"),
+        F.sum("purchases").alias("purchases"),
+        total("value").alias("value_total"),
+        total("discount").alias("discount_total"),
+    )
+
+    sharing = F.filter("mixes", lambda one: one["mix"].bitwiseAND(F.col("bits")) != 0)
+    members = F.aggregate(sharing, F.lit(0).cast("bigint"), lambda sum_, one: sum_ + one["count"])
     return (
-        per_member.groupBy("member", *dimensions)
-        .agg(purchases, *amounts)
-        .groupBy(*dimensions)
-        .agg(purchases, F.count("member").alias("members"), *amounts)
+        subtotals.join(_members_by_mix(purchases), "month", "left")
+        .withColumn("members", F.zeroifnull(members))
+        .select(*dimensions, "purchases", "members", "value_total", "discount_total")
+    )
+
+
+def _members_by_mix(purchases: DataFrame) -> DataFrame:
+    """For each month and for 'all', the `mixes` that occur, with the `count` of their members."""
+    return (
+        purchases.dropna(subset="member")
+        .withColumn("month", F.explode(F.array("month", F.lit(None))))
+        .groupBy("member", "month")
+        .agg(F.bit_or("bit").alias("mix"))
+        .groupBy("month", "mix")
+        .count()
+        .groupBy(F.coalesce(month_label("month"), F.lit(ALL)).alias("month"))
+        .agg(F.collect_list(F.struct("mix", "count")).alias("mixes"))
     )
 
 
