@@ -51,20 +51,39 @@ def missed_voucher_streaks(timelines: OrderedGroups, min_length: int = 3) -> Dat
 
 
 def voucher_usage_rollup(prepared: DataFrame) -> DataFrame:
-    """Purchases, members and spend in each state, by month, by year and for 'all'."""
-    periods = F.array(month_label("month"), year_label("month"), F.lit(ALL))
+    """Purchases, members and spend in each state, by month, by year and for 'all'.
+
+    In a longer period a member counts in the first month that finds them in the state. The monthly
+    figures then add up, and no member is held once for each period.
+    """
+
+    def period(label: Column, members: str) -> Column:
+        return F.struct(label.alias("period"), F.col(members).alias("members"))
+
+    periods = F.array(
+        period(month_label("month"), "in_month"),
+        period(year_label("month"), "new_in_year"),
+        period(F.lit(ALL), "new"),
+    )
+    earlier = F.lag("month").over(Window.partitionBy("member", "state").orderBy("month"))
     return (
         prepared.where(is_purchase())
         .groupBy("member", month_start().alias("month"), _state().alias("state"))
         .agg(F.count("*").alias("purchases"), total("value").alias("spend"))
-        .repartition("member")
-        .withColumn("period", F.explode(periods))
-        .groupBy("member", "period", "state")
-        .agg(F.sum("purchases").alias("purchases"), total("spend").alias("spend"))
+        .withColumn("earlier", earlier)
+        .groupBy("month", "state")
+        .agg(
+            F.sum("purchases").alias("purchases"),
+            total("spend").alias("spend"),
+            F.count("*").alias("in_month"),
+            F.count_if(~F.year("earlier").eqNullSafe(F.year("month"))).alias("new_in_year"),
+            F.count_if(F.isnull("earlier")).alias("new"),
+        )
+        .select("state", "purchases", "spend", F.inline(periods))
         .groupBy("period", "state")
         .agg(
             F.sum("purchases").alias("purchases"),
-            F.count("*").alias("members"),
+            F.sum("members").alias("members"),
             total("spend").alias("spend"),
         )
         .withColumn("share", _share_within("period", "purchases"))
