@@ -19,6 +19,7 @@ from tillroll.operators.skew import (
     estimate_key_sizes,
     hot_key_rows,
     null_safe_join,
+    repartition_by_size,
     shuffle_partitions,
 )
 from tillroll.operators.slices import SLICE, position_in, slicer
@@ -89,7 +90,7 @@ class OrderedGroups:
         """
         sizes = sizes or estimate_key_sizes(rows, keys)
         if not sizes.hot:
-            return cls.whole(rows, keys, order)
+            return cls.whole(rows, keys, order, sizes.rows)
         spark = rows.sparkSession
         useful = max(spark.sparkContext.defaultParallelism, int(sizes.rows / hot_key_rows(spark)))
         partitions = min(shuffle_partitions(spark), useful)
@@ -100,9 +101,19 @@ class OrderedGroups:
         return cls(keys, order, *layouts, sizes.is_hot())
 
     @classmethod
-    def whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Keep every group in one task, for groups that are known to be small."""
-        return cls(keys, list(map(_column, order)), _Layouts(rows, rows.repartition(*keys)))
+    def whole(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        expected_rows: float = 0,
+    ) -> Self:
+        """Keep every group in one task, for groups that are known to be small.
+
+        With `expected_rows`, a larger table gets more tasks and not larger ones.
+        """
+        by_group = repartition_by_size(rows, keys, expected_rows)
+        return cls(keys, list(map(_column, order)), _Layouts(rows, by_group))
 
     @property
     def is_sliced(self) -> bool:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.tillroll.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+# Session setting: about how many rows of whole groups one task sorts and sums up at most.
+TASK_ROWS_SETTING = "spark.tillroll.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 # Expected draws from a key that is only just hot; its size is then known to about 15%.
 _DRAWS_PER_HOT_KEY = 50
@@ -36,6 +39,20 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def repartition_by_size(rows: DataFrame, keys: Sequence[str], expected_rows: float) -> DataFrame:
+    """Bring each key's rows together, in a number of tasks that grows with the table.
+
+    Adaptive execution sizes tasks by compressed bytes, and sorting and summing up ledger rows takes
+    many times those. It is left to choose only while a task per core is enough.
+    """
+    spark = rows.sparkSession
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    tasks = math.ceil(expected_rows / task_rows)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with. It comes from file sizes, so asking for it runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

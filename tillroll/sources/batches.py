@@ -106,6 +106,10 @@ class _BatchFolders:
         """The parts that such rows belong to. Settings or the calendar bound their number."""
         return [part for (part,) in rows.select(self.part).distinct().collect()]
 
+    def stored_rows(self, parts: Collection[int] | None = None) -> int:
+        """How many rows a reader goes through, replaced ones included. No column is read."""
+        return self._read(list(self._in_force()), self.schema, parts).count()
+
     def _in_force(self) -> Iterator[_Stored]:
         """The finished folders that no other supersedes, newest first.
 

@@ -49,7 +49,8 @@ class VoucherBalances(StreamJob):
         if not self.balances.has(0):
             ledger = read_table(self.spark, self.ledger_path, CODED_LEDGER)
             self.ledger_runs.append(0, _runs(ledger, ["seq"]))
-            self.balances.replace_all(0, _balances(self.ledger_runs.read(), self.feed_runs.read()))
+            runs = self.ledger_runs.read(), self.feed_runs.read()
+            self.balances.replace_all(0, _balances(*runs, self.ledger_runs.stored_rows()))
 
     def apply(self, delivered: DataFrame, batch: int) -> None:
         if self.balances.has(batch):
@@ -64,7 +65,8 @@ class VoucherBalances(StreamJob):
             return runs.join(touched, "member", "left_semi")
 
         runs = of_touched(self.ledger_runs.read(parts)), self.feed_runs.read(of_touched, parts)
-        self.balances.upsert(batch, _balances(*runs))
+        at_most = self.ledger_runs.stored_rows(parts) + self.feed_runs.stored_rows(parts)
+        self.balances.upsert(batch, _balances(*runs, at_most))
 
     def read(self) -> DataFrame:
         return self.balances.read()
@@ -79,12 +81,12 @@ def _runs(postings: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _balances(ledger_runs: DataFrame, feed_runs: DataFrame) -> DataFrame:
+def _balances(ledger_runs: DataFrame, feed_runs: DataFrame, expected_rows: int) -> DataFrame:
     runs = ledger_runs.withColumn("from_feed", F.lit(False)).unionByName(
         feed_runs.withColumn("from_feed", F.lit(True))
     )
     timelines = without_orphans(
-        OrderedGroups.whole(runs, ["member"], ["date", "trx_type", "from_feed"])
+        OrderedGroups.whole(runs, ["member"], ["date", "trx_type", "from_feed"], expected_rows)
     )
     opening_credit = depth_below_zero(F.min(F.col("before") + F.col("lowest")))
     return (
