@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_table
 from tests.made_up import FIRST_DAY, arrow_table, ledger_of, write_rows
-from tests.scans import recorded_scans
+from tests.scans import recorded_rows, recorded_scans
 from tests.stops import stopped_while_writing
 from tillroll.operators.features import prepare
 from tillroll.plans.refreshing import PreparedStore
@@ -89,6 +89,21 @@ def test_a_current_purchase_rewrites_only_the_end_of_a_long_timeline(spark, tmp_
     assert pq.read_table(tmp_path / "prepared/batch-00000001").num_rows == 31 + 1
 
 
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_whole_ledger(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    visits = [(str(n), FIRST_DAY + timedelta(day)) for n in range(20) for day in range(365)]
+    store = PreparedStore(session, str(tmp_path))
+    store.open(ledger_of(session, [(seq, *visit, *PURCHASE) for seq, visit in enumerate(visits)]))
+    posted = "2024-01-01 10:00:00"
+    entries = [(n, posted, str(n), "2024-01-01", *PURCHASE) for n in range(21)]
+    entries.append((21, posted, "0", "2023-01-02", "Redemption", "Loyalty Voucher", "-4", "0"))
+    with recorded_rows(session, "Exchange", metric="shuffle records written") as shuffles:
+        store.apply(session.createDataFrame(arrow_table(NEW_ENTRIES, entries)))
+    assert 0 < max(shuffles) < len(visits) / 4
+    assert_same_table(store.prepared.read(), prepare(store.ledger.read().select(*CODED_LEDGER)))
+
+
 def test_ends_of_timelines_add_up_to_a_full_run(spark, tmp_path):
     draw = random.Random(1)
 

@@ -33,17 +33,20 @@ def slicer(
     rate = min(1.0, _DRAWS_PER_SLICE * partitions / sum(sizes.hot.values()))
     draws = hot_rows.select(position.alias(_POSITION)).sample(fraction=rate, seed=0)
     cuts = _evenly_spaced(draws, partitions)
-    cuts_type = ArrayType(draws.schema[_POSITION].dataType)
+    # JSON gives nullable fields, and a position of any other type would be copied at every step.
+    cut_type = draws.schema[_POSITION].dataType.toNullable()
+    hot_position = F.when(is_hot, position.cast(cut_type))
 
     def with_slices(rows: DataFrame) -> DataFrame:
         # A binary search that finds one bit of the slice per step. Written out step by step it is
         # compiled with the scan; as a higher-order function it would cost more than the windows.
-        searched = rows.withColumns({_POSITION: F.when(is_hot, position), SLICE: F.lit(0)})
+        searched = rows.withColumns({_POSITION: hot_position, SLICE: F.lit(0)})
         for bit in reversed(range(len(cuts).bit_length())):
             of_this_step = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoints = F.from_json(F.lit(f"[{of_this_step}]"), cuts_type)
+            midpoints = F.from_json(F.lit(f"[{of_this_step}]"), ArrayType(cut_type))
             is_past = F.coalesce(F.col(_POSITION) >= F.get(midpoints, SLICE), F.lit(False))
-            searched = searched.withColumn(SLICE, F.col(SLICE) * 2 + is_past.cast("int"))
+            with_bit = F.shiftleft(SLICE, 1).bitwiseOR(is_past.cast("int"))
+            searched = searched.withColumn(SLICE, with_bit)
         by_hash = F.pmod(group, F.lit(partitions)).cast("int")
         chosen = F.when(F.isnull(_POSITION), by_hash).otherwise(F.col(SLICE))
         return searched.withColumn(SLICE, chosen).drop(_POSITION)

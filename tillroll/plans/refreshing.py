@@ -6,18 +6,18 @@ point and whether they bought. From those it tells whether the opening credit ha
 not, only the end of the timeline is derived again, from the last purchase before the new postings.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import together
 from tillroll.functions.discounts import DEFAULT_THRESHOLD
-from tillroll.functions.money import TOTAL, depth_below_zero, total
+from tillroll.functions.money import TOTAL, from_cents, to_cents, zero
 from tillroll.functions.periods import month_start
 from tillroll.functions.postings import is_complete, is_purchase, movement
 from tillroll.operators.edits import number_entries, unseen_entries
 from tillroll.operators.features import prepare, prepare_ends
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.skew import spread_join
+from tillroll.operators.skew import fits_broadcast, spread_join
 from tillroll.operators.timelines import TIMELINE_ORDER, without_orphans
 from tillroll.plans.jobs import JobResult, finish, require_apart
 from tillroll.sources.batches import AppendTable, UpsertTable, part_by_member, store_parts
@@ -29,6 +29,9 @@ from tillroll.sources.tables import read_table
 _MEMBER_MONTH = ["member", "month"]
 _MONTHS = {"member": "string", "month": "date", "net": TOTAL, "lowest": TOTAL, "bought": "boolean"}
 
+# Bounds the broadcast that narrows the ledger down, however many members a batch touches.
+_MEMBER_BUCKETS = 2**21
+
 
 class PreparedStore:
     """A ledger and its prepared rows, stored side by side and advanced in numbered batches.
@@ -54,7 +57,7 @@ class PreparedStore:
             together(
                 self.spark,
                 lambda: self.prepared.replace_all(0, prepare(stored, self.threshold)),
-                lambda: self.months.replace_all(0, _months(stored)),
+                lambda: self.months.replace_all(0, _months(_moves(stored))),
             )
         self._restate(self.ledger.last_batch())
 
@@ -74,10 +77,10 @@ class PreparedStore:
             return
         added = self.ledger.read_batch(batch).where(is_complete())
         touched = materialize(added.select("member", month_start().alias("month")).distinct())
-        in_months = self._ledger_from(touched).withColumn("month", month_start())
-        revised = materialize(_months(materialize(spread_join(in_months, touched, _MEMBER_MONTH))))
+        in_months = spread_join(_moves(self._ledger_from(touched)), touched, _MEMBER_MONTH)
+        revised = materialize(_months(materialize(in_months)))
 
-        stored = self.months.read_matching(touched.select("member").distinct())
+        stored = self.months.read_matching(touched.select("member"))
         starts = materialize(_starts(stored, revised))
         joined = spread_join(self._ledger_from(starts), starts, ["member"])
         ends = materialize(joined.where("date >= month").drop("month"))
@@ -85,20 +88,45 @@ class PreparedStore:
         self.months.upsert(batch, revised)
 
     def _ledger_from(self, member_months: DataFrame) -> DataFrame:
-        """The parts of the ledger that hold these members, from the earliest of the months on."""
+        """These members' rows from the earliest of their months on, among a few others.
+
+        Members too many to broadcast are hashed into buckets. A row older than the earliest month
+        of its bucket is wanted by none of them, and is dropped before any shuffle.
+        """
         parts, first = member_months.agg(F.collect_set(self.ledger.part), F.min("month")).first()
-        return self.ledger.read(parts).where(F.col("date") >= F.lit(first)).select(*CODED_LEDGER)
+        rows = self.ledger.read(parts).where(F.col("date") >= F.lit(first)).select(*CODED_LEDGER)
+        if fits_broadcast(member_months):
+            return rows
+        bucket = part_by_member(_MEMBER_BUCKETS)
+        earliest = member_months.groupBy(bucket.alias("bucket")).agg(F.min("month").alias("month"))
+        is_wanted = (bucket == F.col("bucket")) & (F.col("date") >= F.col("month"))
+        return materialize(rows.join(F.broadcast(earliest), is_wanted, "left_semi"))
+
+
+def _cents(amount: Column) -> Column:
+    """Most of these amounts are zero and need no decimal arithmetic."""
+    return F.when(amount != zero(), to_cents(amount)).otherwise(0)
 
 
-def _months(ledger: DataFrame) -> DataFrame:
-    dated = ledger.where(is_complete()).withColumn("month", month_start())
-    months = without_orphans(OrderedGroups.of(dated, _MEMBER_MONTH, TIMELINE_ORDER))
+def _amount(cents: Column) -> Column:
+    return F.when(cents != 0, from_cents(cents)).otherwise(zero()).cast(TOTAL)
+
+
+def _moves(ledger: DataFrame) -> DataFrame:
+    """Of each complete row, only its place in the timeline and the `cents` of credit it moves."""
+    return ledger.where(is_complete()).select(
+        "member", month_start().alias("month"), *TIMELINE_ORDER, _cents(movement()).alias("cents")
+    )
+
+
+def _months(moves: DataFrame) -> DataFrame:
+    months = without_orphans(OrderedGroups.of(moves, _MEMBER_MONTH, TIMELINE_ORDER))
     return (
-        months.with_columns(running=months.running_sum(movement()))
+        months.with_columns(running=months.running_sum("cents"))
         .rows.groupBy(*_MEMBER_MONTH)
         .agg(
-            total(movement()).alias("net"),
-            F.min("running").cast(TOTAL).alias("lowest"),
+            _amount(F.sum("cents")).alias("net"),
+            _amount(F.min("running")).alias("lowest"),
             F.bool_or(is_purchase()).alias("bought"),
         )
     )
@@ -108,32 +136,37 @@ def _starts(stored: DataFrame, revised: DataFrame) -> DataFrame:
     """For each revised member, the `month` from which rows can change and the `credit_before` it.
 
     A row looks ahead no further than to the next purchase, so that is the last month with one
-    before the revised months, unless the opening credit has changed.
+    before the revised months, unless the opening credit has changed. `stored` has the months of
+    these members as they were; old and new opening credit come from one pass over both.
     """
-    unrevised = stored.join(revised, _MEMBER_MONTH, "left_anti")
-    now = revised.withColumn("revised", F.col("month")).unionByName(
-        unrevised, allowMissingColumns=True
+    month, is_revised, is_current = F.col("month"), F.col("is_revised"), F.col("is_current")
+    both = (
+        stored.withColumn("is_revised", F.lit(False))
+        .unionByName(revised.withColumn("is_revised", F.lit(True)))
+        .withColumns({name: _cents(F.col(name)) for name in ("net", "lowest")})
+    )
+    versions = OrderedGroups.whole(both, ["member"], [month, is_revised])
+    marked = versions.with_columns(
+        is_current=~versions.next(month).eqNullSafe(month),
+        is_earlier=~versions.running_max(is_revised),
     )
-    member = Window.partitionBy("member")
-    before = F.sum("net").over(member.orderBy("month")) - F.col("net")
-    opening = depth_below_zero(F.min(F.col("before") + F.col("lowest")))
-    was = stored.withColumn("before", before).groupBy("member").agg(opening.alias("was"))
-
-    start = F.struct("month", "before")
-    is_earlier = F.col("month") < F.col("revised")
-    chosen = F.coalesce(F.when(F.col("opening") == F.col("was"), F.col("resumed")), "first")
+
+    def before(counts: Column) -> Column:
+        return F.when(counts, marked.running_sum(F.when(counts, F.col("net"))) - F.col("net"))
+
+    def opening(sum_before: str) -> Column:
+        return F.greatest(-F.min(F.col(sum_before) + F.col("lowest")), F.lit(0))
+
+    resumable = F.when(is_current & F.col("is_earlier") & F.col("bought"), month)
+    resumes = (opening("now") == opening("was")) & F.max(resumable).isNotNull()
+    credit = opening("now") + F.when(resumes, F.max_by("now", resumable)).otherwise(0)
     return (
-        now.withColumns({"before": before, "revised": F.min("revised").over(member)})
-        .dropna(subset="revised")
-        .groupBy("member")
+        marked.with_columns(now=before(is_current), was=before(~is_revised))
+        .rows.groupBy("member")
         .agg(
-            opening.alias("opening"),
-            F.min(start).alias("first"),
-            F.max(F.when(is_earlier & F.col("bought"), start)).alias("resumed"),
+            F.when(resumes, F.max(resumable)).otherwise(F.min(month)).alias("month"),
+            _amount(credit).alias("credit_before"),
         )
-        .join(was, "member", "left")
-        .withColumn("start", chosen)
-        .selectExpr("member", "start.month", "opening + start.before as credit_before")
     )
 
 

@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import null_safe_join, spread_join
+from tillroll.operators.skew import fits_broadcast, null_safe_join, spread_join
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import Schema, ddl
 from tillroll.sources.tables import SUCCESS_MARKER, empty_table, write_table
@@ -266,7 +266,9 @@ class UpsertTable(_BatchFolders):
         if self.spread_by:
             dated = spread_join(versions, newest, self.keys, "left", self.spread_by)
         else:
-            dated = null_safe_join(versions, newest, self.keys, "left")
+            # Looking the changed keys up by hash saves sorting all the rows of the table.
+            lookup = newest if fits_broadcast(newest) else newest.hint("shuffle_hash")
+            dated = null_safe_join(versions, lookup, self.keys, "left")
         return dated.where(F.col("_batch").eqNullSafe(F.col("_newest"))).drop("_newest")
 
     def _newest_changes(self, folders: Sequence[_Stored]) -> DataFrame:
