@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -119,5 +120,55 @@ def test_suspects_meet_in_any_bucket_and_hot_tokens_are_left_out(spark, steps):
     assert suspects(hot=[10, 11, 12]) == {3, 4}
 
 
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 3), Fraction(1)])
+def test_size_bands_part_unlike_lines_and_none_that_may_match(spark, threshold):
+    shapes = [(size, rest) for size in range(1, 60) for rest in range(1, size + 1)]
+    shapes = [(size, rest) for size, rest in shapes if rest >= threshold * size]
+    postings = spark.createDataFrame(
+        [(2**62, *shape) for shape in shapes], "token bigint, size bigint, rest bigint"
+    )
+    tokens = {shape: set() for shape in shapes}
+    for row in line_words.in_size_bands(postings, threshold).collect():
+        tokens[row.size, row.rest].add(row.token)
+
+    part, whole = threshold.as_integer_ratio()
+    for one, another in combinations(shapes, 2):
+        if min(one[1], another[1]) * (whole + part) >= (one[0] + another[0]) * part:
+            assert tokens[one] & tokens[another]
+    assert not tokens[10, 10] & tokens[59, 59]
+
+
+def test_lines_of_only_frequent_words_equal_brute_force(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{number}" for number in range(30)]
+    rows = [(n, " ".join(rng.sample(vocabulary, rng.randrange(1, 29)))) for n in range(600)]
+    expected = brute_force(rows, Fraction(4, 5))
+    assert 50 < sum(len(removed) for _, removed in expected.values()) < 550
+    assert results(documents(spark, rows), with_numpy=False) == expected
+
+
+def test_only_texts_and_postings_that_can_match_are_joined(spark, monkeypatch):
+    joined = []
+
+    def counting(join):
+        def counted(rows, *rest, **named):
+            joined.append(rows.count())
+            return join(rows, *rest, **named)
+
+        return counted
+
+    for name in ("null_safe_join", "spread_join"):
+        monkeypatch.setattr(line_dedup, name, counting(getattr(line_dedup, name)))
+    shared = " ".join(f"shared{number}" for number in range(40))
+    rows = [(n, f"only{n} here{n}") for n in range(500)]
+    rows += [(n, f"{shared} a{n} b{n} c{n} d{n}") for n in (500, 501)]
+    found = dedup_lines(documents(spark, rows)).where("size(removed_lines) > 0").collect()
+    assert [row.doc_id for row in found] == [501]
+    texts, postings = joined[:2]
+    assert texts < 50
+    # Each of the two lines has nine, and meets the other early enough on the fifth alone.
+    assert postings == 2
+
+
 def test_empty_table(spark, with_numpy):
     assert results(documents(spark, []), with_numpy) == {}

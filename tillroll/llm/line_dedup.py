@@ -12,28 +12,30 @@ import math
 from fractions import Fraction
 from types import ModuleType
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import line_words, line_words_numpy
 from tillroll.llm.line_words import (
-    FINGERPRINT,
+    DOCUMENT,
+    PLACE,
     SEPARATORS,
     SKETCH,
     has_words,
     passes_filters,
+    posting_bit,
     postings_of,
 )
 from tillroll.llm.texts import as_fraction, let, or_empty
+from tillroll.operators.prefilter import possibly_among
 from tillroll.operators.skew import estimate_key_sizes, null_safe_join, spread_join
+from tillroll.session import tuned
 from tillroll.sources.scratch import materialize, materialize_result
 
-# A hash of the text tells apart documents that share an id.
-_DOCUMENT = ["doc_id", "version"]
-_PLACE = [*_DOCUMENT, "line_no"]
-
 # Each probing pass takes this many times the lines of the pass before.
 _GROWTH = 16
+# The stored tables are mostly hashes, for which Parquet would build dictionaries in vain.
+_STORAGE_SETTINGS = {"parquet.enable.dictionary": "false"}
 
 
 def dedup_lines(
@@ -73,10 +75,12 @@ def _edited(
     version = F.xxhash64("text").alias("version")
     texts = docs.select("doc_id", version, "text")
     words = line_words_numpy if with_numpy else line_words
-    kept = materialize_result(docs.sparkSession, lambda: _kept_lines(texts, ratio, counters, words))
+    spark = docs.sparkSession
+    with tuned(spark, _STORAGE_SETTINGS):
+        kept = materialize_result(spark, lambda: _kept_lines(texts, ratio, counters, words))
 
     rows = docs.select("doc_id", version, F.struct("*").alias("row"))
-    joined = null_safe_join(rows, kept.hint("shuffle_hash"), _DOCUMENT, "left")
+    joined = null_safe_join(rows, kept.hint("shuffle_hash"), DOCUMENT, "left")
     if not keep_emptied:
         had_no_words = ~or_empty("row.text").rlike(f"[^{SEPARATORS}\n]")
         joined = joined.where(F.isnotnull("kept") | had_no_words)
@@ -105,69 +109,71 @@ def _kept_lines(
 ) -> DataFrame:
     """For each document, the numbers of the lines with words that match no earlier line."""
     with words.sketched_lines(texts, threshold, counters) as sketched:
-        lines = materialize(_distinct_lines(sketched))
+        line_id = F.monotonically_increasing_id().alias("line_id")
+        lines = materialize(sketched.select(line_id, *PLACE, *SKETCH, "prefix"))
     suspects = materialize(_in_order_with_text(_screen(lines, threshold, words), texts))
-    matched = _later_matches(suspects, threshold, words.are_similar(threshold))
+    matched = _later_matches(suspects, threshold, words)
     repeats = suspects.join(matched, "line_id", "left_semi")
-    marked = lines.select(*_PLACE).unionByName(
-        repeats.select(*_DOCUMENT, F.col("line_no").alias("repeat")), allowMissingColumns=True
+    marked = lines.select(*PLACE).unionByName(
+        repeats.select(*DOCUMENT, F.col("line_no").alias("repeat")), allowMissingColumns=True
     )
     kept = F.array_except(F.collect_list("line_no"), F.collect_list("repeat")).alias("kept")
     # A document's lines lie in different files, so listing them before the shuffle gains nothing.
-    return marked.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(kept).where("size(kept) > 0")
-
-
-def _distinct_lines(sketched: DataFrame) -> DataFrame:
-    """Each different line once: where it first occurs and its sketch, but no text."""
-    described = sketched.select(*FINGERPRINT, *_PLACE, *SKETCH, "prefix")
-    occurrence = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy(*_PLACE))
-    earliest = described.withColumn("occurrence", occurrence).where("occurrence = 1")
-    line_id = F.monotonically_increasing_id().alias("line_id")
-    return earliest.select(line_id, *_PLACE, *SKETCH, "prefix")
+    return marked.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(kept).where("size(kept) > 0")
 
 
 def _screen(lines: DataFrame, threshold: Fraction, words: ModuleType) -> DataFrame:
     """The lines that pass the filters with any other, found without listing pairs.
 
+    `passed` has the bits of the postings on which they do; no other posting can lead to a match.
     The lines of a token too frequent for one task all count as such; later joins salt that token.
     """
     postings = postings_of(lines)
     tokens = estimate_key_sizes(postings, ["token"])
     found = words.suspects_among(lines, tokens, threshold)
-    ids = found.union(postings.where(tokens.is_hot()).select("line_id")).distinct()
-    return lines.join(materialize(ids), "line_id", "left_semi")
+    untested = postings.where(tokens.is_hot()).select("line_id", posting_bit())
+    passed = F.bit_or("passed").alias("passed")
+    ids = materialize(found.union(untested).groupBy("line_id").agg(passed))
+    return materialize(possibly_among(lines, ids, ["line_id"]).join(ids, "line_id"))
+
+
+def _passed_postings(lines: DataFrame) -> DataFrame:
+    postings = postings_of(lines, "passed")
+    return postings.where(F.col("passed").bitwiseAND(posting_bit()) != 0).drop("passed")
 
 
 def _in_order_with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines with their text as `line`, and with a new `line_id` that ascends with place."""
-    by_document = lines.groupBy(*_DOCUMENT).agg(
-        F.collect_list(F.struct("line_no", *SKETCH, "prefix")).alias("wanted")
-    )
+    wanted = F.collect_list(F.struct("line_no", *SKETCH, "prefix", "passed")).alias("wanted")
+    by_document = lines.repartition(*DOCUMENT).groupBy(*DOCUMENT).agg(wanted)
     picked = let(
         F.split("text", "\n"),
         lambda all_lines: F.transform(
             "wanted", lambda line: line.withField("line", all_lines[line["line_no"]])
         ),
     )
-    found = null_safe_join(texts, by_document.hint("shuffle_hash"), _DOCUMENT, "inner")
-    stored = materialize(found.select(*_DOCUMENT, F.inline(picked)))
-    once = stored.repartitionByRange(*_PLACE).dropDuplicates(_PLACE).sortWithinPartitions(*_PLACE)
+    needed = possibly_among(texts, lines, DOCUMENT)
+    found = null_safe_join(needed, by_document.hint("shuffle_hash"), DOCUMENT, "inner")
+    stored = materialize(found.select(*DOCUMENT, F.inline(picked)))
+    once = stored.repartitionByRange(*PLACE).dropDuplicates(PLACE).sortWithinPartitions(*PLACE)
     return once.withColumn("line_id", F.monotonically_increasing_id())
 
 
-def _later_matches(lines: DataFrame, threshold: Fraction, are_similar: Column) -> DataFrame:
+def _later_matches(lines: DataFrame, threshold: Fraction, words: ModuleType) -> DataFrame:
     """The `line_id` of every line that is similar to an earlier one.
 
     Lines without a match probe ever larger random shares of the index, and at last all of it. A
     line with many matches finds one in a small share and stops, so it meets about `_GROWTH` of them
     however many there are. Before the last pass, it is only compared with the likeliest.
     """
-    postings = materialize(postings_of(lines))
+    postings = materialize(_passed_postings(lines))
     longest = postings.groupBy("token").count().agg(F.max("count")).first()[0] or 1
     matched = lines.select("line_id").limit(0)
     for step in reversed(range(max(1, math.ceil(math.log(longest, _GROWTH))))):
         share = postings.where(F.xxhash64("line_id") % _GROWTH**step == 0)
-        probes = postings_of(lines.join(matched, "line_id", "left_anti"))
+        # A hash table spares sorting the probes, but cannot spill as the whole index may have to.
+        share = share.hint("shuffle_hash") if step else share
+        probes = _passed_postings(lines.join(matched, "line_id", "left_anti"))
         met = spread_join(share.alias("other"), probes.alias("own"), ["token"], spread_by="line_id")
         passed = met.where(passes_filters(threshold) & F.expr("other.line_id < own.line_id"))
         later = F.col("own.line_id").alias("later")
@@ -176,13 +182,16 @@ def _later_matches(lines: DataFrame, threshold: Fraction, are_similar: Column) -
             pairs = passed.groupBy(later).agg(likeliest)
         else:
             pairs = passed.select(later, "other.line_id").distinct()
-        matched = matched.union(materialize(_verified(materialize(pairs), lines, are_similar)))
+        verified = _verified(materialize(pairs), lines, threshold, words)
+        matched = matched.union(materialize(verified))
     return matched
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, are_similar: Column) -> DataFrame:
+def _verified(
+    pairs: DataFrame, lines: DataFrame, threshold: Fraction, words: ModuleType
+) -> DataFrame:
     """The `later` lines, as `line_id`, that are similar to the `line_id` they are paired with."""
     texts = lines.select("line_id", "size", "line")
     earlier = spread_join(pairs, texts, ["line_id"], spread_by="later").alias("other")
-    both = earlier.join(texts.alias("own"), F.expr("later = own.line_id"))
-    return both.where(are_similar).select("own.line_id").distinct()
+    paired = F.expr("later = own.line_id")
+    return words.similar_to_any(texts.alias("own"), earlier, paired, threshold)

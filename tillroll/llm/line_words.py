@@ -1,11 +1,12 @@
 """The steps of line deduplication that touch every word, in DataFrame functions only.
 
 A line's sketch is its `size`, two parity maps, and the `prefix` of its rarest tokens. A token is a
-word's frequency class followed by bits of its hash. In `parity` each word flips one of 64 bits, and
-in `half` each word of one half of the hashes. Two lines differ in at least as many words as their
-maps do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+word's frequency class followed by bits of its hash. In `parity` each word flips at most one of 64
+bits, and in `half` each word of one half of the hashes. Two lines differ in at least as many words
+as their maps do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from fractions import Fraction
@@ -13,25 +14,46 @@ from functools import reduce
 from operator import or_
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.bits import one_bit
 from tillroll.operators.skew import KeySizes
+from tillroll.session import tuned
 from tillroll.sources.scratch import materialize
 
 SEPARATORS = " \t\r"
-HASH_BITS = 40
 SKETCH = ["size", "parity", "half"]
 # Equal lines are known by 128 bits: two hashes, seeded with these column names.
 FINGERPRINT = ["high", "low"]
+# A hash of the text tells apart documents that share an id.
+DOCUMENT = ["doc_id", "version"]
+PLACE = [*DOCUMENT, "line_no"]
 
 # Beyond this many words, a line needs its second parity map to be told from unrelated ones.
 _LONG_LINE = 72
+# A token is a word's hash with the frequency class in place of the highest byte.
+_CLASS_SHIFT = 56
+# Tokens from here on were counted some 64 times or more.
+_FREQUENT_TOKEN = 12 << _CLASS_SHIFT
+# The line sizes of one band lie within this factor.
+_BAND_WIDTH = 1.4
+# A counting task sends on all its counters, so it should read many more words than that.
+_LINES_PER_COUNTING_TASK = 500_000
+
+# A batch of hashes is copied several times on its way to disk, so it should fit the CPU's cache.
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": "500"}
+# Room for a million counters in the fastest of Spark's hash tables for aggregates.
+_COUNTING_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 
 
 def has_words(line: Column) -> Column:
     """Whether the line holds anything but separators."""
-    return F.btrim(line, F.lit(SEPARATORS)) != ""
+    # To trim on the right as well, Spark would index every character of the line.
+    return F.ltrim(line, F.lit(SEPARATORS)) != ""
 
 
 def lines_of(texts: DataFrame) -> DataFrame:
@@ -41,9 +63,15 @@ def lines_of(texts: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in FINGERPRINT})
 
 
+def first_occurrences(lines: DataFrame) -> DataFrame:
+    """Of the rows that share a fingerprint, the one with the earliest place."""
+    occurrence = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy(*PLACE))
+    return lines.withColumn("occurrence", occurrence).where("occurrence = 1").drop("occurrence")
+
+
 @contextmanager
 def sketched_lines(texts: DataFrame, threshold: Fraction, counters: int) -> Iterator[DataFrame]:
-    """The `lines_of` the texts with a sketch in place of `line`; words are counted over them all.
+    """The `first_occurrences` of lines, with a sketch for their text; all words are counted.
 
     Within the block, the hashes of the words stay on the executors' disks, so that counting and
     sketching share them. Spark computes again those that a lost executor held.
@@ -52,56 +80,101 @@ def sketched_lines(texts: DataFrame, threshold: Fraction, counters: int) -> Iter
     distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
     hashed = lines_of(texts).withColumn("hashes", distinct).drop("line")
     try:
-        yield _sketches(hashed.persist(StorageLevel.DISK_ONLY), threshold, counters)
+        with tuned(texts.sparkSession, _CACHE_SETTINGS):
+            hashed.persist(StorageLevel.DISK_ONLY)
+        earliest = first_occurrences(_prefixes(hashed, threshold, counters))
+        sketched = earliest.join(_parities(hashed).hint("shuffle_hash"), FINGERPRINT)
+        yield sketched.withColumn("half", F.when(F.col("size") > _LONG_LINE, F.col("half")))
     finally:
         hashed.unpersist(blocking=True)
 
 
-def _sketches(lines: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
-    """Spark interprets whatever stands inside a lambda, so these do as little as they can."""
+def _prefixes(lines: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
+    """Spark interprets whatever stands inside a lambda, so this one does as little as it can."""
+    bits = max(counters.bit_length() - 1, 64 - _CLASS_SHIFT)
 
     def token(hashed: Column) -> Column:
-        frequency = F.get("classes", _counter(hashed, counters)).cast("bigint")
-        own_bits = F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+        classed = hashed.bitwiseXOR(F.get("masks", _counter(hashed, bits)))
         # Spark sorts an array without boxing its numbers only if none of them can be null.
-        return F.coalesce(F.shiftleft(frequency, HASH_BITS).bitwiseOR(own_bits), F.lit(0))
+        return F.coalesce(classed, F.lit(0))
 
     size = F.size("hashes").cast("bigint")
     may_miss = size * (threshold.denominator - threshold.numerator) / threshold.denominator
     prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, may_miss.cast("int") + 1)
     # A lambda may not name a subquery. Used only once, this column is inlined, not copied.
-    return lines.withColumn("classes", _frequency_classes(lines, counters).scalar()).select(
-        *lines.drop("hashes").columns,
-        size.alias("size"),
-        _parity(F.col("hashes")).alias("parity"),
-        F.when(size > _LONG_LINE, _parity(F.col("hashes"), negative_only=True)).alias("half"),
-        prefix.alias("prefix"),
+    return lines.withColumn("masks", _class_masks(lines, bits).scalar()).select(
+        *FINGERPRINT, *PLACE, size.alias("size"), prefix.alias("prefix")
+    )
+
+
+def _parities(lines: DataFrame) -> DataFrame:
+    """The two parity maps of each fingerprint, by aggregates, which Spark compiles.
+
+    Each word sets a bit in the map of its quarter of the hashes, so copies of a line change
+    nothing. When these maps are folded together, a word has at most one bit to flip.
+    """
+    word = F.col("word")
+    first, second, third, fourth = (
+        F.bit_or((word.bitwiseAND(3 << 6) == quarter << 6).cast("bigint") * one_bit(word))
+        for quarter in range(4)
     )
+    half = first.bitwiseXOR(second)
+    parity = half.bitwiseXOR(third).bitwiseXOR(fourth)
+    words = lines.select(*FINGERPRINT, F.explode("hashes").alias("word"))
+    return words.groupBy(*FINGERPRINT).agg(parity.alias("parity"), half.alias("half"))
 
 
-def postings_of(lines: DataFrame) -> DataFrame:
+def postings_of(lines: DataFrame, *carried: str) -> DataFrame:
     """One row per prefix token; `rest` counts the line's tokens from that one on."""
-    tokens = lines.select("line_id", *SKETCH, F.posexplode("prefix").alias("position", "token"))
+    numbered = F.posexplode("prefix").alias("position", "token")
+    tokens = lines.select("line_id", *SKETCH, *carried, numbered)
     return tokens.withColumn("rest", F.col("size") - F.col("position")).drop("position")
 
 
+def posting_bit() -> Column:
+    """The bit that stands for a posting among those of its line; very long lines share bits."""
+    return one_bit(F.col("rest"))
+
+
+def in_size_bands(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings, with each frequent token divided into one token per band of line sizes.
+
+    Two lines meet in the band of the larger. So a posting goes to the band of its own line, and on
+    to that of the largest line with which it would still pass the positional filter.
+    """
+    part, whole = threshold.as_integer_ratio()
+
+    def band(size: Column) -> Column:
+        number = F.floor(F.log(size) / math.log(_BAND_WIDTH))
+        return F.when(F.col("token") >= _FREQUENT_TOKEN, number).otherwise(0)
+
+    largest = F.greatest("size", F.expr(f"rest * {whole + part} div {part} - size"))
+    banded = postings.withColumn("band", F.explode(F.sequence(band(F.col("size")), band(largest))))
+    # Spark sorts by radix only where the key is a single number.
+    return banded.withColumn("token", F.col("token") + F.col("band")).drop("band")
+
+
 def suspects_among(lines: DataFrame, tokens: KeySizes, threshold: Fraction) -> DataFrame:
     """The `line_id` of each line that passes the filters with another, on a token that is not hot.
 
-    It is listed once for each such token.
+    It is listed at least once for each such token, with the `posting_bit` as `passed`.
     """
-    postings = postings_of(lines).where(~tokens.is_hot())
+    postings = in_size_bands(postings_of(lines).where(~tokens.is_hot()), threshold)
     meets = F.expr("own.token = other.token and own.line_id != other.line_id")
     # The two sides have the same plan, so they read one shuffle.
     others = postings.hint("merge").alias("other")
     found = postings.alias("own").join(others, passes_filters(threshold) & meets, "left_semi")
-    return found.select("line_id")
+    return found.select("line_id", posting_bit().alias("passed"))
+
 
+def similar_to_any(own: DataFrame, other: DataFrame, on: Column, threshold: Fraction) -> DataFrame:
+    """The `line_id` of each line that reaches the threshold, word by word, with one it joins.
 
-def are_similar(threshold: Fraction) -> Column:
-    """Whether the lines `own` and `other` of a join reach the threshold, word by word."""
+    A line is compared with no further ones once it has a match.
+    """
     shared = F.array_intersect(_fields(F.col("own.line")), _fields(F.col("other.line")))
-    return _suffices(F.size(F.array_remove(shared, "")).cast("bigint"), threshold)
+    are_similar = _suffices(F.size(F.array_remove(shared, "")).cast("bigint"), threshold)
+    return own.join(other, on & are_similar, "left_semi").select("line_id")
 
 
 def passes_filters(threshold: Fraction) -> Column:
@@ -134,25 +207,27 @@ def _fields(line: Column) -> Column:
     return F.split(F.lower(spaced), " ")
 
 
-def _counter(hashed: Column, counters: int) -> Column:
-    return hashed.bitwiseAND(counters - 1).cast("int")
+def _counter(hashed: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(hashed, 64 - bits).cast("int")
 
 
-def _frequency_classes(lines: DataFrame, counters: int) -> DataFrame:
-    """One row with an array of one byte per counter, which ascends with the words counted there."""
-    words = lines.select(F.explode("hashes").alias("word"))
-    counts = words.groupBy(_counter(F.col("word"), counters).alias("counter")).count()
-    every_counter = lines.sparkSession.range(counters).withColumn("count", F.lit(1))
-    frequency = F.floor(2 * F.log2(F.sum("count"))).alias("class")
-    by_counter = counts.union(every_counter).groupBy("counter").agg(frequency)
-    in_order = F.sort_array(F.collect_list(F.col("counter") * 128 + F.col("class")))
-    classes = F.transform(in_order, lambda packed: (packed % 128).cast("tinyint"))
-    return materialize(by_counter.agg(classes.alias("classes")))
+def _class_masks(lines: DataFrame, bits: int) -> DataFrame:
+    """One row with an array that has, per counter, the bits that turn its hashes into tokens.
 
+    A counter's hashes all have the same highest byte. Its class ascends with the words counted.
+    """
 
-def _parity(hashes: Column, negative_only: bool = False) -> Column:
-    def flip(bits: Column, hashed: Column) -> Column:
-        one = F.shiftrightunsigned(hashed, 63) if negative_only else F.lit(1).cast("bigint")
-        return bits.bitwiseXOR(F.call_function("shiftleft", one, hashed.bitwiseAND(63)))
+    def mask(packed: Column) -> Column:
+        highest_byte = F.shiftright(packed, bits)
+        return F.shiftleft(packed.bitwiseXOR(highest_byte), _CLASS_SHIFT)
 
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), flip)
+    spark = lines.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, lines.count() // _LINES_PER_COUNTING_TASK)
+    words = lines.coalesce(tasks).select(F.explode("hashes").alias("word"))
+    counts = words.groupBy(_counter(F.col("word"), bits).alias("counter")).count()
+    every_counter = spark.range(2**bits).withColumn("count", F.lit(1))
+    frequency = F.floor(2 * F.log2(F.sum("count"))).alias("class")
+    by_counter = counts.union(every_counter).groupBy("counter").agg(frequency)
+    in_order = F.sort_array(F.collect_list(F.col("counter") * 256 + F.col("class")))
+    with tuned(spark, _COUNTING_SETTINGS):
+        return materialize(by_counter.agg(F.transform(in_order, mask).alias("masks")))

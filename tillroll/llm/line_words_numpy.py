@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.line_words import HASH_BITS, SEPARATORS, SKETCH, lines_of
+from tillroll.llm.line_words import SEPARATORS, SKETCH, first_occurrences, lines_of
 from tillroll.llm.texts import CHUNK_BYTES, decoded, map_texts, or_empty, runs_within, scrambled
 from tillroll.operators.skew import KeySizes
 
@@ -27,8 +27,9 @@ _POSTING = np.dtype(
 _TO_SPACES = bytes.maketrans(SEPARATORS.encode(), b" " * len(SEPARATORS))
 
 _COUNTERS_PER_ROW = 4096
+_HASH_BITS = 40
 # A token, with seven bits for its class, and the number of its line fit one sort key.
-_TOKEN_BITS = HASH_BITS + 7
+_TOKEN_BITS = _HASH_BITS + 7
 _LINES_AT_ONCE = 2 ** (63 - _TOKEN_BITS)
 _POSTINGS_PER_BUCKET = 500_000
 # Where a posting has more possible partners than this, all of them are suspects without a test.
@@ -37,7 +38,7 @@ _CROWDED = 1024
 
 @contextmanager
 def sketched_lines(texts: DataFrame, threshold: Fraction, counters: int) -> Iterator[DataFrame]:
-    """The `lines_of` the texts with a sketch in place of `line`; words are counted over all."""
+    """The `first_occurrences` of lines, with a sketch for their text; all words are counted."""
     classes = (2 * np.log2(_word_counts(texts, counters) + 1)).astype(np.uint8)
 
     def sketches(texts: list[bytes]) -> pa.Array:
@@ -45,23 +46,25 @@ def sketched_lines(texts: DataFrame, threshold: Fraction, counters: int) -> Iter
         return pa.concat_arrays([_sketches(run, classes, threshold) for run in runs])
 
     sketched = lines_of(texts).withColumn("sketch", map_texts("line", lambda: sketches, _SKETCHES))
-    yield sketched.select("*", "sketch.*").drop("line", "sketch")
+    yield first_occurrences(sketched.select("*", "sketch.*").drop("line", "sketch"))
 
 
 def suspects_among(lines: DataFrame, tokens: KeySizes, threshold: Fraction) -> DataFrame:
     """The `line_id` of each line that passes the filters with another, on a token that is not hot.
 
     Postings travel to their token's bucket in packs, which spares Spark sorting them one by one.
+    All of a suspect's postings count as `passed`.
     """
     buckets = max(1, math.ceil(tokens.rows / _POSTINGS_PER_BUCKET))
     packed = partial(_packed, buckets=buckets, hot=np.array(tokens.leading, np.int64))
     sketches = lines.select("line_id", *SKETCH, "prefix")
     by_bucket = sketches.mapInArrow(lambda batches: map(packed, batches), _PACKS).groupBy("bucket")
-    return by_bucket.applyInArrow(lambda packs: _suspects(packs, threshold), "line_id bigint")
+    found = by_bucket.applyInArrow(lambda packs: _suspects(packs, threshold), "line_id bigint")
+    return found.withColumn("passed", F.lit(-1).cast("bigint"))
 
 
-def are_similar(threshold: Fraction) -> Column:
-    """Whether the lines `own` and `other` of a join reach the threshold, word by word."""
+def similar_to_any(own: DataFrame, other: DataFrame, on: Column, threshold: Fraction) -> DataFrame:
+    """The `line_id` of each line that reaches the threshold, word by word, with one it joins."""
     part, whole = threshold.as_integer_ratio()
 
     @F.arrow_udf("boolean")
@@ -70,7 +73,8 @@ def are_similar(threshold: Fraction) -> Column:
         verdicts = [len(a & b) * whole >= len(a | b) * part for a, b in zip(*sets)]
         return pa.array(verdicts, pa.bool_())
 
-    return compared(F.col("own.line").cast("binary"), F.col("other.line").cast("binary"))
+    are_similar = compared(F.col("own.line").cast("binary"), F.col("other.line").cast("binary"))
+    return own.join(other, on).where(are_similar).select("own.line_id").distinct()
 
 
 def _spaced(text: bytes) -> bytes:
@@ -134,8 +138,8 @@ def _summed(batches: Iterator[pa.RecordBatch], counters: int) -> np.ndarray:
 
 def _sketches(lines: list[bytes], classes: np.ndarray, threshold: Fraction) -> pa.Array:
     hashes, words = _hashed_words(lines)
-    tokens = classes[hashes & len(classes) - 1].astype(np.int64) << HASH_BITS
-    tokens |= hashes >> 64 - HASH_BITS & 2**HASH_BITS - 1
+    tokens = classes[hashes & len(classes) - 1].astype(np.int64) << _HASH_BITS
+    tokens |= hashes >> 64 - _HASH_BITS & 2**_HASH_BITS - 1
     line_keys = np.arange(len(lines)) << _TOKEN_BITS
     keys = np.sort(np.repeat(line_keys, words) | tokens)
     keys = keys[np.append(True, keys[1:] != keys[:-1])]
